@@ -9,14 +9,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from offerlens.functions.binding import let
+from offerlens.functions.decimals import nan_to_null
+
 # One field and the comma after it. Possessive, so that matching is linear in the line's length.
-FIELD = r'((?:[^,"]++|"[^"]*+"?)*+)(?:,|\z)'
-DECIMAL = r"\A\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z"
+FIELD = r'\G([^,"]*+(?:"[^"]*+"[^,"]*+)*+),'
 
 
 def split_fields(line: Column | str) -> Column:
-    """The fields of a line, still in their quotes. Quoted commas do not separate."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"(?!\z){FIELD}"), 1)
+    """The fields of a line, still in their quotes, up to any quote that is never closed."""
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD), 1)
 
 
 def has_open_quote(line: Column | str) -> Column:
@@ -36,11 +38,14 @@ def quote(text: Column) -> Column:
     return F.coalesce(F.when(text.rlike(r'[,"\r\n]'), quoted), text, F.lit(""))
 
 
-def read_value(text: Column, sql_type: str) -> Column:
-    """Unquoted text as a value of ``sql_type``; null if empty, not finite or unreadable."""
+def read_field(field: Column, sql_type: str) -> Column:
+    """A field as a value of ``sql_type``; null if it is empty, not finite or unreadable."""
+    text = unquote(field)
     if sql_type == "string":
-        return F.when(text != "", text)
-    value = text.try_cast(sql_type)
-    if sql_type == "double":
-        return F.when(text.rlike(DECIMAL) & (F.abs(value) < float("inf")), value)
-    return value
+        return let(text, lambda value: F.when(value != "", value))
+    # A cast alone would also accept Java's spellings, such as 5d, Infinity and 0x1p3.
+    ends_like_a_number = F.substring(F.rtrim(text), -1, 1).between(".", "9")
+    is_hexadecimal = field.contains("x") | field.contains("X")
+    number = F.when(ends_like_a_number & ~is_hexadecimal, text.try_cast(sql_type))
+    # The remainder keeps every finite number, and turns an overflow such as 1e999 into NaN.
+    return nan_to_null(number % float("inf")) if sql_type == "double" else number

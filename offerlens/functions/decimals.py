@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from offerlens.functions.binding import let
+
 # Every whole number below this is a double.
 EXACT_INTEGERS = 2.0**53
 # Splits a double into two halves whose products with a small number are exact (Dekker, 1971).
@@ -21,14 +23,21 @@ def nan_to_null(number: Column | str) -> Column:
     return F.nanvl(number, F.lit(None))
 
 
+def _product_error(number: Column, scale: int) -> Column:
+    """By how much the exact product of ``number`` and ``scale`` exceeds the computed one."""
+    stretched = number * SPLITTER
+    high = stretched - (stretched - number)
+    return (high * scale - number * scale) + (number - high) * scale
+
+
 def _rounded_units(magnitude: Column, scale: int) -> Column:
     """The whole number nearest to the exact product of ``magnitude`` and ``scale``, ties up."""
     product = magnitude * scale
-    stretched = magnitude * SPLITTER
-    high = stretched - (stretched - magnitude)
-    lost = (high * scale - product) + (magnitude - high) * scale
-    whole = F.floor(product)
-    return whole + (product - whole - 0.5 + lost >= 0).cast("bigint")
+    nearest = F.rint(product)
+    # A computed product can only mislead if it has landed exactly on a half.
+    error = let(magnitude, lambda number: _product_error(number, scale))
+    off_the_half = product + F.when(error < 0, -0.5).otherwise(0.5)
+    return F.when(F.abs(product - nearest) == 0.5, off_the_half).otherwise(nearest).cast("bigint")
 
 
 def round_fixed(number: Column, decimals: int) -> Column:

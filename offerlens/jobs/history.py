@@ -5,14 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlens.operators.cleaning import (
-    align_snapshots,
-    clean_offers,
-    dedupe_offers,
-    standard_configs,
-    unit_price,
-    with_day,
-)
+from offerlens.operators.cleaning import clean_offers, with_day
 from offerlens.schema import CLEAN_KEY, DAILY_OFFERS
 from offerlens.sources.daily_files import classify_lines, in_file_order, typed_offers
 from offerlens.sources.stored_table import StoredTable
@@ -33,12 +26,12 @@ class CleanHistory:
 
     def rebuild(self, offers: DataFrame) -> None:
         """Clean ``offers`` and replace the days that they cover."""
-        self.table.overwrite(with_day(clean_offers(offers)))
+        self.table.overwrite(with_day(clean_offers(offers, whole_rows=True)))
 
     def merge_offers(self, offers: DataFrame) -> None:
         """Add observations. One that arrived before a stored row takes that row's place."""
         self.table.upsert(
-            with_day(clean_offers(offers)),
+            with_day(clean_offers(offers, whole_rows=True)),
             CLEAN_KEY,
             supersedes=lambda new, stored: stored.seq.isNull() | (new.seq < stored.seq),
             time="ts",
@@ -46,9 +39,6 @@ class CleanHistory:
 
     def merge_files(self, lines: DataFrame) -> None:
         """Add what daily files know beyond the stored rows. Nothing stored is rewritten."""
-        offers = align_snapshots(standard_configs(in_file_order(typed_offers(classify_lines(lines)))))
-        # Packed into one column, the fields share one copy of the long file-and-line order.
-        fields = F.struct(*[name for name in offers.columns if name not in (*CLEAN_KEY, "seq")])
-        firsts = dedupe_offers(offers.select(*CLEAN_KEY, "seq", fields.alias("fields")))
-        unpacked = firsts.select(*CLEAN_KEY, "fields.*", F.lit(None).cast("bigint").alias("seq"))
-        self.table.upsert(unit_price(unpacked), CLEAN_KEY, supersedes=None)
+        rows = clean_offers(in_file_order(typed_offers(classify_lines(lines))), whole_rows=True)
+        rows = rows.withColumn("seq", F.lit(None).cast("bigint"))
+        self.table.upsert(rows, CLEAN_KEY, supersedes=None, time="ts")

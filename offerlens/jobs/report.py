@@ -12,10 +12,11 @@ from offerlens.jobs.loading import screen_lines
 from offerlens.operators import pricing, spreads
 from offerlens.operators.cleaning import clean_offers, single_config, union_snapshots
 from offerlens.operators.matching import matched_pairs
-from offerlens.schema import CLEAN_KEY
 from offerlens.session import checkpoint
 from offerlens.sources.daily_files import in_file_order, typed_offers
 
+NEEDED_COLUMNS = ("id", "machine_id", "num_gpus", "dph_total")
+
 
 def market_summary(single: DataFrame, pairs: DataFrame) -> DataFrame:
     """One row: the coverage of the pairs, their typical spread and each side's median price."""
@@ -45,8 +46,8 @@ def analyze_market(lines: DataFrame, folder: str) -> DataFrame:
     The files are parsed and cleaned once for all tables, which are then written side by side.
     """
     spark = lines.sparkSession
-    offers = in_file_order(typed_offers(screen_lines(lines, folder)))
-    clean = checkpoint(clean_offers(offers).select(*CLEAN_KEY, "id", "dph_total", "price_per_gpu"))
+    offers = in_file_order(typed_offers(screen_lines(lines, folder), NEEDED_COLUMNS))
+    clean = checkpoint(clean_offers(offers, whole_rows=True).drop("seq", "day", "timestamp"))
     # Clean rows have no rivals left, so a constant can stand in for their arrival order.
     tables = report_tables(clean.withColumn("seq", F.lit(0)))
 

@@ -8,10 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens.operators.cleaning import clean_offers, single_config
-from offerlens.primitives.joins import broadcast_if_small
 from offerlens.primitives.quantiles import percentiles
-from offerlens.schema import LINE_KEY
-from offerlens.session import cached, checkpoint
+from offerlens.session import checkpoint
 from offerlens.sources.daily_files import (
     classify_lines,
     file_digests,
@@ -28,9 +26,8 @@ SOURCES = "file_path string, digest string, side string, day date"
 
 def _single_offers(lines: DataFrame, files: DataFrame) -> DataFrame:
     """What the summary needs of the 1-GPU offers in ``files``."""
-    chosen = lines.join(files.select("file_path"), "file_path", "left_semi")
-    offers = single_config(typed_offers(classify_lines(chosen)))
-    return offers.select(*LINE_KEY, *DAY_KEY, "timestamp", "machine_id", "num_gpus", "dph_total")
+    columns = ("machine_id", "num_gpus", "dph_total")
+    return single_config(typed_offers(classify_lines(lines, files), columns))
 
 
 class DailySummary:
@@ -52,26 +49,24 @@ class DailySummary:
         """Bring the summary in line with ``lines``, which are all the files as they are now."""
         self.days.recover()
         self.sources.recover()
-        known = self.sources.read()
-        version = ["file_path", "digest"]
-        current = checkpoint(file_digests(lines.where(file_side().isNotNull())).select(*version))
-        intact = known.join(current, version, "left_semi")
-        outdated = known.join(current, version, "left_anti")
-        fresh = broadcast_if_small(current.join(known, version, "left_anti"))
-        if fresh.isEmpty() and outdated.isEmpty():
+        current = file_digests(lines.where(file_side().isNotNull()))
+        files = checkpoint(self.sources.read().join(current, ["file_path", "digest"], "full"))
+        is_fresh, is_outdated = F.col("side").isNull(), F.col("n_lines").isNull()
+        if files.where(is_fresh | is_outdated).isEmpty():
             return
 
-        with cached(_single_offers(lines, fresh)) as offers:
-            found = offers.select("file_path", "day").distinct()
-            fresh_days = fresh.join(found, "file_path", "left").withColumn("side", file_side())
-            touched = self.days.partitions_of(outdated.unionByName(fresh_days).dropna())
-            neighbours = intact.where(self.days.within(touched))
-            if not neighbours.isEmpty():
-                offers = offers.unionByName(_single_offers(lines, broadcast_if_small(neighbours)))
-            self._restate(touched, offers)
-            # Last, so that a run that stops earlier still finds the same files changed.
-            sources = intact.unionByName(fresh_days)
-            self.sources.rewrite(self.sources.partitions(), lambda _: sources)
+        fresh, intact = files.where(is_fresh), files.where(~is_fresh & ~is_outdated)
+        offers = checkpoint(_single_offers(lines, fresh))
+        found = offers.select("file_path", "day").distinct()
+        fresh = fresh.drop("day").join(found, "file_path", "left").withColumn("side", file_side())
+        changes = files.where(is_outdated).unionByName(fresh)
+        touched = self.days.partitions_of(changes.dropna(subset="day"))
+        neighbours = intact.where(self.days.within(touched))
+        if not neighbours.isEmpty():
+            offers = offers.unionByName(_single_offers(lines, neighbours))
+        self._restate(touched, offers)
+        # Last, so that a run that stops earlier still finds the same files changed.
+        self.sources.rewrite(self.sources.partitions(), lambda _: intact.unionByName(fresh))
 
     def refresh(self, lines: DataFrame) -> DataFrame:
         """Update the summary, and return each day's figures from before and after."""

@@ -10,12 +10,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlens.functions.decimals import nan_to_null, round_fixed
 from offerlens.functions.times import MINUTE, floor_time, utc_day
-from offerlens.schema import CLEAN_KEY, OFFER_FIELDS, STANDARD_GPU_COUNTS, Field
+from offerlens.schema import OFFER_FIELDS, PAIR_KEY, STANDARD_GPU_COUNTS, Field
 
 
 def conform_offers(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -24,7 +24,7 @@ def conform_offers(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     Absent fields become null. Other columns are dropped unless named in ``keep``.
     """
 
-    def stored(field: Field):
+    def stored(field: Field) -> Column:
         if field.name not in present:
             return F.lit(None).cast(field.type)
         value = F.col(field.name).try_cast(field.type)
@@ -77,15 +77,20 @@ def with_day(rows: DataFrame, time: str = "timestamp") -> DataFrame:
     return rows.withColumn("day", utc_day(time))
 
 
-def dedupe_offers(aligned: DataFrame) -> DataFrame:
+def dedupe_offers(aligned: DataFrame, whole_rows: bool = False) -> DataFrame:
     """Keep the first arrival, the lowest ``seq``, of each listing and minute.
 
-    Rows with equal ``seq`` must be copies. Each column is its own aggregate: repeats collapse
-    before the shuffle, and columns that the caller does not use are never read.
+    Rows with equal ``seq`` must be copies. Repeats collapse before the shuffle, and columns that
+    the caller does not use are never read. An aggregate per column is fastest for the few columns
+    of an analysis; ask for ``whole_rows`` when most are kept, as a ranking is then twice as fast.
     """
-    others = [name for name in aligned.columns if name not in (*CLEAN_KEY, "seq")]
+    key = [*PAIR_KEY, "side"]
+    if whole_rows:
+        arrival = F.row_number().over(Window.partitionBy(*key).orderBy("seq"))
+        return aligned.withColumn("arrival", arrival).where("arrival = 1").drop("arrival")
+    others = [name for name in aligned.columns if name not in (*key, "seq")]
     firsts = [F.expr(f"min_by(`{name}`, seq) AS `{name}`") for name in others]
-    return aligned.groupBy(*CLEAN_KEY).agg(F.min("seq").alias("seq"), *firsts)
+    return aligned.groupBy(*key).agg(F.min("seq").alias("seq"), *firsts)
 
 
 def unit_price(offers: DataFrame) -> DataFrame:
@@ -93,6 +98,8 @@ def unit_price(offers: DataFrame) -> DataFrame:
     return offers.withColumn("price_per_gpu", F.try_divide("dph_total", "num_gpus"))
 
 
-def clean_offers(offers: DataFrame, counts: Sequence[int] = STANDARD_GPU_COUNTS) -> DataFrame:
+def clean_offers(
+    offers: DataFrame, counts: Sequence[int] = STANDARD_GPU_COUNTS, whole_rows: bool = False
+) -> DataFrame:
     """Standard bundle sizes, one row per listing and minute, with ``ts`` and ``price_per_gpu``."""
-    return unit_price(dedupe_offers(align_snapshots(standard_configs(offers, counts))))
+    return unit_price(dedupe_offers(align_snapshots(standard_configs(offers, counts)), whole_rows))

@@ -6,20 +6,22 @@ market is.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlens.functions.times import minutes_between
 from offerlens.operators.cleaning import align_snapshots
+from offerlens.primitives.joins import broadcast_if_small
 from offerlens.primitives.running import running_max
 from offerlens.schema import ASK, BID, SIDES, SNAPSHOT
+from offerlens.session import checkpoint
 
 # The market is polled every five minutes.
 POLL_MINUTES = 5
 ALERT_AFTER_MINUTES = 2 * POLL_MINUTES
 
 
-def _all_ok():
+def _all_ok() -> Column:
     """Aggregate over a minute's outcomes: both sides answered, and nothing failed."""
     answered = F.bool_or(F.col("side") == ASK) & F.bool_or(F.col("side") == BID)
     return answered & (F.count("failure") == 0)
@@ -74,12 +76,33 @@ def feed_gaps(offers: DataFrame, poll_minutes: int = POLL_MINUTES) -> DataFrame:
 
 
 def late_arrivals(offers: DataFrame) -> DataFrame:
-    """Polls with rows that arrived after a newer poll of their side, and how far behind."""
-    arrivals = offers.select("side", "seq", "timestamp").distinct()
-    delay = F.unix_millis("max_before") - F.unix_millis("timestamp")
+    """Polls with rows that arrived after a newer poll of their side, and how far behind.
+
+    A row is late once any newer poll has begun, and a poll's last row is its latest. So the first
+    and last arrival of each poll settle nearly everything, and only the late rows are shuffled.
+    Finding those polls runs Spark jobs.
+    """
+    poll = ["side", "timestamp"]
+    polls = checkpoint(
+        offers.groupBy(*poll).agg(F.min("seq").alias("first"), F.max("seq").alias("last"))
+    )
+    ends = polls.select(*poll, F.explode(F.array_distinct(F.array("first", "last"))).alias("seq"))
+    delays = (
+        running_max(ends, ["side"], "seq", "timestamp")
+        .where(F.col("max_before") > F.col("timestamp"))
+        .groupBy(*poll)
+        .agg((F.max(F.unix_millis("max_before")) - F.unix_millis("timestamp")).alias("max_delay_ms"))
+    )
+    # With time and arrival both reversed, the running maximum is the first start of a newer poll.
+    mirrored = polls.select(
+        *poll, (-F.unix_micros("timestamp")).alias("age"), F.bitwise_not("first").alias("earliness")
+    )
+    overtakings = running_max(mirrored, ["side"], "age", "earliness").select(
+        *poll, F.bitwise_not("max_before").alias("overtaken_at")
+    )
     return (
-        running_max(arrivals, ["side"], "seq", "timestamp")
-        .where(delay > 0)
-        .groupBy("side", "timestamp")
-        .agg(F.count("*").alias("n_late"), F.max(delay).alias("max_delay_ms"))
+        offers.join(broadcast_if_small(delays.join(overtakings, poll)), poll)
+        .where(F.col("seq") > F.col("overtaken_at"))
+        .groupBy(*poll)
+        .agg(F.count_distinct("seq").alias("n_late"), F.max("max_delay_ms").alias("max_delay_ms"))
     )

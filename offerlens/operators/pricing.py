@@ -92,13 +92,16 @@ def config_comparison(clean: DataFrame) -> DataFrame:
     """
     keys = ["side", "num_gpus"]
     cells = clean.groupBy(*keys, "id", "price_per_gpu").count()
-    ids = cells.groupBy(*keys).agg(F.count_distinct(F.struct("id")).alias("n_offers"))
+    ids = cells.groupBy(*keys).agg(
+        F.sum("count").alias("n_sightings"), F.count_distinct(F.struct("id")).alias("n_offers")
+    )
     base = F.max(F.when(F.col("num_gpus") == 1, F.col("median"))).over(Window.partitionBy("side"))
     medians = percentiles(cells, keys, "price_per_gpu", {"median": 50}, weight="count")
     return (
         join_on(medians.withColumn("delta_pct", percent_above("median", base)), ids, keys)
         .groupBy("num_gpus")
         .agg(
+            of_side(ASK, "n_sightings").alias("n_asks"),
             of_side(ASK, "n_offers").alias("n_offers"),
             *[
                 of_side(side, name).alias(f"{side}_{name}")
@@ -106,7 +109,8 @@ def config_comparison(clean: DataFrame) -> DataFrame:
                 for side in SIDES
             ],
         )
-        .where(F.col("n_offers").isNotNull())
+        .where(F.col("n_asks") > 0)
+        .drop("n_asks")
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlens.functions.times import HOUR, MINUTE, floor_time, minutes_between
-from offerlens.operators.cleaning import priced
+from offerlens.operators.cleaning import known_machines, priced
 from offerlens.operators.pricing import PRICE_TOLERANCE
 from offerlens.primitives.joins import join_on
 from offerlens.primitives.quantiles import percentiles
@@ -68,7 +68,7 @@ def spot_time_to_outbid(bids: DataFrame) -> DataFrame:
     """
     listing = ["machine_id", "num_gpus"]
     return (
-        priced(bids)
+        priced(known_machines(bids))
         .select(*listing, F.unix_seconds("ts").alias("second"), "dph_total")
         .repartition(*listing)
         .sortWithinPartitions(*listing, F.desc("second"))
@@ -91,7 +91,8 @@ def _add_next_higher(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     current, records = None, []
     for batch in batches:
         outbid = []
-        for machine, size, second, price in zip(*(column.to_pylist() for column in batch.columns)):
+        columns = [column.to_numpy().tolist() for column in batch.columns]
+        for machine, size, second, price in zip(*columns):
             if (machine, size) != current:
                 current, records = (machine, size), []
             while records and records[-1][0] <= price:

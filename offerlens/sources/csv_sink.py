@@ -13,6 +13,7 @@ from offerlens.functions.times import format_instant, utc_day
 from offerlens.schema import CSV_COLUMNS, CSV_HEADER, OFFER_FIELDS, Field
 from offerlens.sources import folders
 from offerlens.sources.stored_table import partitioned_writer
+from offerlens.sources.tables import without_nan
 
 BY_SIDE_AND_DAY = ("side", "day")
 
@@ -27,14 +28,19 @@ DIALECT = {
 }
 
 
-def offer_text(offers: DataFrame) -> DataFrame:
-    """Typed offers as ``side``, ``day`` and the CSV columns as text."""
+def offer_text(offers: DataFrame, as_sent: Column | None = None) -> DataFrame:
+    """Typed offers as ``side``, ``day`` and the CSV columns as text.
+
+    ``as_sent`` maps field names to the text to write where a field has no typed value.
+    """
 
     def text(field: Field) -> Column:
         value = F.col(field.name)
         if field.decimals:
-            return format_fixed(value, field.decimals)
-        return format_plain(value) if field.type == "double" else value.cast("string")
+            formatted = format_fixed(value, field.decimals)
+        else:
+            formatted = format_plain(value) if field.type == "double" else value.cast("string")
+        return formatted if as_sent is None else F.coalesce(formatted, as_sent[field.name])
 
     return offers.select(
         "side",
@@ -60,9 +66,16 @@ def write_offer_csv(offers: DataFrame, folder: str, mode: str = "append") -> Non
 
 def _read_text(spark: SparkSession, folder: str) -> DataFrame:
     schema = ", ".join(f"{name} string" for name in (*CSV_COLUMNS, "side")) + ", day date"
-    if not folders.matching(spark, f"{folder}/side=*"):
-        return spark.read.schema(schema).csv([])
-    return spark.read.schema(schema).options(**DIALECT, multiLine="true").csv(folder)
+    reader = spark.read.schema(schema).options(**DIALECT, multiLine="true")
+    sides = folders.matching(spark, f"{folder}/side=*")
+    return reader.option("basePath", folder).csv(sides) if sides else reader.csv([])
+
+
+def written_offers(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the records under ``folder`` back as typed offers. Words in numeric fields are null."""
+    values = [f"try_cast({field.name} AS {field.type}) AS {field.name}" for field in OFFER_FIELDS]
+    text = _read_text(spark, folder)
+    return without_nan(text.selectExpr("side", "timestamp(timestamp) AS timestamp", *values))
 
 
 def written_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,14 +6,17 @@ itself against its file's header, so a huge file is read by many tasks.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from offerlens.functions.csv_text import has_open_quote, read_value, split_fields, unquote
+from offerlens.functions.binding import let
+from offerlens.functions.csv_text import has_open_quote, read_field, split_fields, unquote
 from offerlens.functions.times import parse_instant, utc_day
 from offerlens.primitives.joins import broadcast_if_small
-from offerlens.schema import CSV_COLUMNS, CSV_HEADER, LINE_KEY, OFFER_FIELDS
-from offerlens.sources import folders
+from offerlens.schema import CSV_COLUMNS, CSV_HEADER, LINE_KEY, OFFER_COLUMNS, OFFER_FIELDS
+from offerlens.sources import csv_sink, folders
 
 # An offer file is named like 2026-06-15-asks.csv, or is a part file written by this library.
 FLAT_FILE = r"-(ask|bid)s\.csv\z"
@@ -30,14 +33,14 @@ REJECTED = {
 KEPT = {"short": "n_short", "complete": "n_complete"}
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all ``.csv`` files under ``folder``, with paths relative to it.
+def read_lines(spark: SparkSession, folder: str, names: str = "*.csv") -> DataFrame:
+    """The lines of the files under ``folder`` that match ``names``, with paths relative to it.
 
     Lines are numbered within each block of a file, and a first pass counts the lines of the
     blocks before it. Files may grow meanwhile, but must not be replaced.
     """
     block = ["uri", "block_start"]
-    text = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter="*.csv").select(
+    text = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter=names).select(
         F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("row_id"),
@@ -73,25 +76,25 @@ def file_day() -> Column:
 
 
 def _field(name: str) -> Column:
-    return unquote(F.get("fields", F.col(f"positions.{name}")))
+    return F.expr(f"get(fields, positions.{name})")
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """The lines of offer files, split into ``fields`` and given a ``status``.
+def classify_lines(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
+    """The lines of all offer files, or of ``files``, split into ``fields`` and given a ``status``.
 
     The status is ``header`` for line 1, and otherwise a key of ``REJECTED`` or ``KEPT``.
     """
+    first_lines = lines.where((F.col("line_no") == 1) & file_side().isNotNull())
+    if files is not None:
+        first_lines = first_lines.join(files, "file_path", "left_semi")
     positions = [f"int(array_position(names, '{name}') - 1) AS {name}" for name in CSV_COLUMNS]
-    headers = (
-        lines.where((F.col("line_no") == 1) & file_side().isNotNull())
-        .withColumn("names", F.transform(split_fields("line_text"), unquote))
-        .select(
-            "file_path",
-            file_side().alias("side"),
-            F.col("line_text").alias("header"),
-            F.size("names").alias("width"),
-            F.expr(f"struct({', '.join(positions)})").alias("positions"),
-        )
+    names = F.transform(split_fields("line_text"), unquote)
+    headers = first_lines.withColumn("names", names).select(
+        "file_path",
+        file_side().alias("side"),
+        F.col("line_text").alias("header"),
+        F.size("names").alias("width"),
+        F.expr(f"struct({', '.join(positions)})").alias("positions"),
     )
     line = F.col("line_text")
     status = (
@@ -108,19 +111,20 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         lines.join(broadcast_if_small(headers), "file_path")
         # Behind a generator the split runs once, not again for every filter pushed down to it.
         .withColumn("fields", F.explode(F.array(split_fields(line))))
-        .withColumn("timestamp", parse_instant(_field("timestamp")))
+        .withColumn("timestamp", let(unquote(_field("timestamp")), parse_instant))
         .withColumn("status", status)
     )
 
 
-def typed_offers(classified: DataFrame) -> DataFrame:
-    """One row per usable line: its file and number, side, day, timestamp and the offer fields."""
+def typed_offers(classified: DataFrame, columns: Sequence[str] = OFFER_COLUMNS) -> DataFrame:
+    """One row per usable line: its file and number, side, day, timestamp and offer ``columns``."""
+    fields = [field for field in OFFER_FIELDS if field.name in columns]
     return classified.where(F.col("status").isin(*KEPT)).select(
         *LINE_KEY,
         "side",
         utc_day("timestamp").alias("day"),
         "timestamp",
-        *[read_value(_field(field.name), field.type).alias(field.name) for field in OFFER_FIELDS],
+        *[read_field(_field(field.name), field.type).alias(field.name) for field in fields],
     )
 
 
@@ -174,5 +178,6 @@ def compare_files(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def read_offer_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """The typed offers in all daily files under ``folder``, whatever their column order."""
-    return typed_offers(classify_lines(read_lines(spark, folder)))
+    """The offers under ``folder``: in daily files of any column order, and in our own layout."""
+    flat = typed_offers(classify_lines(read_lines(spark, folder, "*-{asks,bids}.csv")))
+    return flat.select("side", *CSV_COLUMNS).unionByName(csv_sink.written_offers(spark, folder))

@@ -6,12 +6,16 @@ as received, and the ``error`` if there was one. A response may be delivered mor
 
 from __future__ import annotations
 
+import operator
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlens.functions.decimals import format_fixed, format_plain
-from offerlens.functions.times import format_instant, utc_day
+from offerlens.functions.binding import let
 from offerlens.schema import OFFER_FIELDS, RESPONSES, SEARCH_FIELDS, SIDES, Field, ddl
+from offerlens.sources.csv_sink import offer_text
 from offerlens.sources.tables import MAX_BYTES_PER_BATCH
 
 STRICT_JSON = {
@@ -19,6 +23,8 @@ STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_mismatch",
 }
+# Asked for text, the JSON reader converts any other value without complaint. It then looks so.
+OTHER_JSON_VALUE = r"\A(?:[-\d{\[]|true\z|false\z)"
 
 
 def read_responses(spark: SparkSession, landing: str) -> DataFrame:
@@ -54,50 +60,79 @@ def _unusable() -> Column:
     )
 
 
+def _parsed_body(element_type: str) -> Column:
+    """The body's ``offers``. ``_mismatch`` is not null if anything in it had another type."""
+    return F.from_json("body", f"offers array<{element_type}>, _mismatch string", STRICT_JSON)
+
+
 def response_outcomes(responses: DataFrame) -> DataFrame:
     """Each response without its body: ``failure`` says why it failed, ``n_offers`` what it held.
 
     A body whose ``offers`` are absent, null or empty is a success.
     """
-    body = F.from_json("body", "offers array<string>, _mismatch string", STRICT_JSON)
-    mismatch = F.when(F.col("parsed._mismatch").isNotNull(), "offers is not an array")
+
+    def length(body: Column) -> Column:
+        return F.when(body["_mismatch"].isNull(), F.zeroifnull(F.array_size(body["offers"])))
+
+    # Skipping over objects is quick; elements of any kind can only be counted as text.
+    counted = F.coalesce(*[let(_parsed_body(kind), length) for kind in ("struct<>", "string")])
+    mismatch = F.when(F.col("n_offers").isNull(), "offers is not an array")
     return (
         responses.withColumn("failure", _unusable())
-        .withColumn("parsed", F.when(F.col("failure").isNull(), body))
+        .withColumn("n_offers", F.when(F.col("failure").isNull(), counted.cast("bigint")))
         .select(
             "response_id",
             "side",
             "timestamp",
-            F.coalesce(F.array_size("parsed.offers"), F.lit(0)).cast("bigint").alias("n_offers"),
+            F.zeroifnull("n_offers").alias("n_offers"),
             F.coalesce("failure", mismatch).alias("failure"),
         )
     )
 
 
-def _elements(responses: DataFrame, members: str) -> DataFrame:
-    """One row per array element of each successful response, with the ``members`` in ``offer``."""
-    element = f"struct<{members}>"
-
-    def offers(element_type: str) -> Column:
-        return F.from_json("body", f"offers array<{element_type}>", STRICT_JSON)["offers"]
-
-    # An element that is no object spoils the whole array, which is then read piece by piece.
-    one_by_one = F.transform(offers("string"), lambda text: F.from_json(text, element, STRICT_JSON))
-    array = F.when(_unusable().isNull(), F.coalesce(offers(element), one_by_one))
-    return responses.select(
-        "response_id", "side", "timestamp", F.posexplode(array).alias("index", "offer")
-    )
-
+def _checked_member_sql(field: Field) -> str:
+    """A variant member of ``m`` as its field's type. A bare cast would convert other kinds."""
+    member = f"m.{field.name}"
+    kind, value = f"schema_of_variant({member})", f"try_cast({member} AS {field.type})"
+    if field.type in ("string", "boolean"):
+        fits = f"{kind} = '{field.type.upper()}'"
+    else:
+        fits = f"{kind} NOT IN ('STRING', 'BOOLEAN') AND {value} = try_cast({member} AS double)"
+    return f"if({fits}, {value}, NULL) AS {field.name}"
 
-def _is_text(member: Column) -> Column:
-    return F.schema_of_variant(member) == "STRING"
 
+def _offers(responses: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """One row per array element of each successful response, with ``position`` and ``fields``.
 
-def _whole_number(member: Column, sql_type: str) -> Column:
-    """A JSON number without a fraction. A bare cast would accept text and cut fractions off."""
-    value = member.try_cast(sql_type)
-    is_number = ~F.schema_of_variant(member).isin("STRING", "BOOLEAN")
-    return F.when(is_number & (value.cast("double") == member.try_cast("double")), value)
+    Nearly all bodies hold just the declared types, and are read in one go. The others are taken
+    apart member by member, and their rows also keep each member's text in the map ``_as_sent``.
+    """
+    variants = ddl(field._replace(type="variant") for field in fields)
+    member_by_member = F.expr(f"""
+        transform(
+            from_json(body, 'offers array<string>').offers,
+            element -> transform(
+                array(from_json(element, '{variants}')),
+                m -> struct(
+                    {", ".join(map(_checked_member_sql, fields))},
+                    from_json(element, 'map<string, string>') AS _as_sent
+                )
+            )[0]
+        )""")
+    texts = [field.name for field in fields if field.type == "string"]
+
+    def maybe_converted(offer: Column) -> Column:
+        return reduce(operator.or_, [offer[name].rlike(OTHER_JSON_VALUE) for name in texts])
+
+    def elements(body: Column) -> Column:
+        irregular = body["_mismatch"].isNotNull() | F.exists(body["offers"], maybe_converted)
+        return F.when(irregular, member_by_member).otherwise(body["offers"])
+
+    declared = _parsed_body(f"struct<{ddl(fields)}, _as_sent map<string, string>>")
+    offers = F.posexplode(F.when(_unusable().isNull(), let(declared, elements)))
+    return responses.select("*", offers.alias("index", "offer")).selectExpr(
+        "response_id", "index + 1 AS position", "side", "timestamp", "offer.*"
+    )
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
@@ -105,27 +140,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
 
     A member that is absent or of the wrong kind is null, and the rest of the offer stays.
     """
-    fields = OFFER_FIELDS + SEARCH_FIELDS
-    # The JSON reader is strict for these types. The others it would convert, so they are read as
-    # variants, which remember their kind.
-    strict = ("double", "boolean")
-
-    def typed(field: Field) -> Column:
-        member = F.col(f"offer.{field.name}")
-        if field.type in strict:
-            return member
-        if field.type == "string":
-            return F.when(_is_text(member), member.cast("string"))
-        return _whole_number(member, field.type)
-
-    members = ddl(f if f.type in strict else f._replace(type="variant") for f in fields)
-    return _elements(responses, members).select(
-        "response_id",
-        (F.col("index") + 1).alias("position"),
-        "side",
-        "timestamp",
-        *[typed(field).alias(field.name) for field in fields],
-    )
+    return _offers(responses, OFFER_FIELDS + SEARCH_FIELDS).drop("_as_sent")
 
 
 def response_text(responses: DataFrame) -> DataFrame:
@@ -134,20 +149,4 @@ def response_text(responses: DataFrame) -> DataFrame:
     Unlike in ``parse_responses``, a word in a numeric field is kept, so that the files record
     what the market said.
     """
-
-    def text(field: Field) -> Column:
-        member = F.col(f"offer.{field.name}")
-        kind, number = F.schema_of_variant(member), member.try_cast("double")
-        if field.decimals:
-            formatted = format_fixed(number, field.decimals)
-        else:
-            formatted = F.when(kind != "BIGINT", format_plain(number))
-        return F.coalesce(F.when(~kind.isin("STRING", "BOOLEAN"), formatted), member.cast("string"))
-
-    members = ddl(field._replace(type="variant") for field in OFFER_FIELDS)
-    return _elements(responses, members).select(
-        "side",
-        utc_day("timestamp").alias("day"),
-        format_instant("timestamp").alias("timestamp"),
-        *[text(field).alias(field.name) for field in OFFER_FIELDS],
-    )
+    return offer_text(_offers(responses, OFFER_FIELDS), as_sent=F.col("_as_sent"))

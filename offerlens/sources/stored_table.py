@@ -30,12 +30,6 @@ def partitioned_writer(rows: DataFrame, columns: Sequence[str], mode: str) -> Da
     return writer.mode(mode).option("partitionOverwriteMode", "dynamic")
 
 
-def time_span(rows: DataFrame, time: str) -> Column:
-    """A filter for the range of ``time`` that ``rows`` cover, by which Parquet can skip files."""
-    ends = rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
-    return F.col(time).between(*(F.timestamp_micros(F.lit(end).cast("bigint")) for end in ends))
-
-
 def differs(new: Column, stored: Column) -> Column:
     """The upsert rule under which any change replaces the stored row."""
     return ~new.eqNullSafe(stored)
@@ -59,7 +53,8 @@ class StoredTable:
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions in which ``rows`` belong."""
-        return {tuple(row[0]) for row in rows.select(self._partition()).distinct().collect()}
+        values = rows.select(*self.partition_by).distinct().select(self._partition())
+        return {tuple(row[0]) for row in values.collect()}
 
     def within(self, scope: Collection[Partition]) -> Column:
         """Whether a row belongs in one of the partitions of ``scope``."""
@@ -76,6 +71,17 @@ class StoredTable:
         reader = self.spark.read.schema(self._file_schema).option("basePath", self.path)
         return reader.parquet(*paths).where(F.col(VACANT).isNull()).selectExpr(*self.columns)
 
+    def read_around(self, rows: DataFrame, time: str) -> DataFrame:
+        """The stored rows in the partitions of ``rows`` and within their range of ``time``."""
+        micros = F.unix_micros(time)
+        ranges = rows.groupBy(*self.partition_by).agg(self._partition(), F.min(micros), F.max(micros))
+        spans = ranges.drop(*self.partition_by).collect()
+        if not spans:
+            return self.read([])
+        scope, firsts, lasts = zip(*spans)
+        ends = [F.timestamp_micros(F.lit(end)) for end in (min(firsts), max(lasts))]
+        return self.read(scope).where(F.col(time).between(*ends))
+
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``."""
         self._write(rows.selectExpr(*self.columns), "append")
@@ -141,9 +147,7 @@ class StoredTable:
             return kept.unionByName(added.selectExpr(*self.columns))
 
         with cached(rows):
-            stored = self.read(self.partitions_of(rows))
-            if time:
-                stored = stored.where(time_span(rows, time))
+            stored = self.read_around(rows, time) if time else self.read(self.partitions_of(rows))
             changed = self.partitions_of(replacements(stored)) if supersedes else set()
             elsewhere = rows.where(~self.within(changed))
             self.append(join_on(elsewhere, stored.select(*key), key, "left_anti"))

@@ -22,7 +22,7 @@ from offerlens.operators.matching import matched_pairs
 from offerlens.operators.pricing import PRICE_PERCENTS, price_bands
 from offerlens.operators.spreads import SPREAD_PERCENTS, spread_bands
 from offerlens.session import cached
-from offerlens.sources.stored_table import StoredTable, time_span
+from offerlens.sources.stored_table import StoredTable
 from offerlens.streaming.live_table import LiveTable
 
 QUARTER = 15 * MINUTE
@@ -49,8 +49,7 @@ class LiveSeries(LiveTable):
 
     def logged_at(self, times: DataFrame) -> DataFrame:
         """The log's rows at ``times``. Other days are not listed, and other files are skipped."""
-        days = self.log.read(self.log.partitions_of(with_day(times, "ts")))
-        return days.where(time_span(times, "ts")).join(times, "ts", "left_semi")
+        return self.log.read_around(with_day(times, "ts"), "ts").join(times, "ts", "left_semi")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         sightings = self.sightings(batch)
