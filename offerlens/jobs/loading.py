@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens.schema import DAILY_OFFERS, LINE_KEY, LINES
+from offerlens.session import checkpoint
 from offerlens.sources.daily_files import (
     classify_lines,
     damage_report,
@@ -28,11 +29,15 @@ def loaded_table(spark: SparkSession, folder: str) -> StoredTable:
     return StoredTable(spark, f"{folder}/offers", schema, ["side", "day"])
 
 
+def _file_paths(lines: DataFrame) -> DataFrame:
+    return lines.where(F.col("line_no") == 1).select("file_path")
+
+
 def screen_lines(lines: DataFrame, folder: str) -> DataFrame:
     """Classify lines, and make the rejected ones these files' entries in the quarantine."""
     classified = classify_lines(lines)
     quarantine = quarantine_table(lines.sparkSession, folder)
-    files = lines.where(F.col("line_no") == 1).select("file_path")
+    files = _file_paths(lines)
     rejected = rejected_lines(classified).withColumn("file_day", file_day())
     quarantine.rewrite(
         quarantine.partitions_of(files.withColumn("file_day", file_day())),
@@ -49,9 +54,24 @@ def validate_daily_csv(lines: DataFrame, folder: str) -> DataFrame:
 def load_daily_csv(lines: DataFrame, folder: str) -> DataFrame:
     """Load files into the typed table and return it.
 
-    Rows are keyed by file and line. Loading a file again adds only its new lines and corrects
-    those that changed, such as a last line that was still being written.
+    Rows are keyed by file and line. Loading a file again adds only its new lines, corrects those
+    that changed, such as a last line that was still being written, and drops those that are gone.
     """
     table = loaded_table(lines.sparkSession, folder)
-    table.upsert(typed_offers(screen_lines(lines, folder)), LINE_KEY)
+    offers = typed_offers(screen_lines(lines, folder))
+    if table.partitions():
+        offers = checkpoint(offers)
+        _drop_vanished_lines(table, _file_paths(lines), offers)
+    table.upsert(offers, LINE_KEY)
     return table.read()
+
+
+def _drop_vanished_lines(table: StoredTable, files: DataFrame, offers: DataFrame) -> None:
+    key = [*LINE_KEY, *table.partition_by]
+
+    def vanished(stored: DataFrame) -> DataFrame:
+        return stored.join(files, "file_path", "left_semi").join(offers, key, "left_anti")
+
+    table.recover()
+    if scope := table.partitions_of(vanished(table.read())):
+        table.rewrite(scope, lambda stored: stored.join(vanished(stored), key, "left_anti"))

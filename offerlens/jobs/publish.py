@@ -34,8 +34,8 @@ def search_and_collect(
 
 
 def export_history_csv(offers: DataFrame, folder: str) -> DataFrame:
-    """Write each stored observation once as daily CSV files, and return their manifest."""
-    write_offer_csv(offers.distinct(), folder, mode="overwrite")
+    """Write each observation once, in arrival order, as daily CSV files; return their manifest."""
+    write_offer_csv(offers.distinct(), folder, mode="overwrite", order=["seq"])
     return manifest(offers.sparkSession, folder)
 
 

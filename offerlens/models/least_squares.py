@@ -21,16 +21,16 @@ def normal_sums(features: Sequence[str], target: str, weight: str) -> Column:
     return F.expr(f"array({', '.join(sums)})")
 
 
-def solve(sums: Sequence[float | None], penalties: Sequence[float]) -> list[float]:
+def solve(sums: Sequence[float | None], penalties: Sequence[float]) -> np.ndarray:
     """The coefficients for ``normal_sums``, with a ridge penalty per feature. No rows give zeros."""
     size = len(penalties) + 1
     products = np.zeros((size, size))
     products[np.triu_indices(size)] = [value or 0.0 for value in sums]
     products += np.triu(products, 1).T
     gram, moments = products[:-1, :-1] + np.diag(penalties), products[:-1, -1]
-    return np.linalg.lstsq(gram, moments, rcond=None)[0].tolist()
+    return np.linalg.lstsq(gram, moments, rcond=None)[0]
 
 
 def linear(features: Sequence[str], coefficients: Sequence[float]) -> Column:
     """The sum of the features, each times its coefficient."""
-    return F.expr(" + ".join(f"{value!r}D * {name}" for name, value in zip(features, coefficients)))
+    return F.expr(" + ".join(f"{value}D * {name}" for name, value in zip(features, coefficients)))

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+import math
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offerlens.models.least_squares import linear, normal_sums, solve
 from offerlens.session import checkpoint
 
 FEATURES = ("cpu_cores_ask", "cpu_ram_ask", "inet_down_ask")
+TERMS = ("1", *(f"ln({name})" for name in FEATURES))
+PENALTIES = (0.0, 1.0, 1.0, 1.0)
+# Newton's method doubles its correct digits at each step, so one this small is the last needed.
+FINAL_STEP = 1e-5
 
 
 def negative_spread_chance(pairs: DataFrame) -> DataFrame:
@@ -28,15 +34,35 @@ def negative_spread_chance(pairs: DataFrame) -> DataFrame:
 
     chance = F.col("label")
     if n_pairs and 0 < n_negative < n_pairs:
-        cells = cells.withColumn("features", array_to_vector(F.array(*map(F.log, FEATURES))))
-        # MLlib averages the loss, so the penalty is divided by the number of pairs too.
-        regression = LogisticRegression(
-            weightCol="count", regParam=1 / n_pairs, standardization=False, tol=1e-12, maxIter=500
-        )
-        cells = regression.fit(cells).transform(cells)
-        chance = vector_to_array(F.col("probability"))[1]
+        chance = _logistic(_fit(cells, math.log(n_negative / (n_pairs - n_negative))))
     return cells.groupBy("machine_id").agg(
         pair_count.alias("n_pairs"),
         negative_count.alias("n_negative"),
         (F.sum(F.col("count") * chance) / pair_count).alias("probability"),
     )
+
+
+def _logistic(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))
+
+
+def _fit(cells: DataFrame, overall_log_odds: float) -> Column:
+    """The fitted log odds, by Newton's method: a few passes, where MLlib's solver needs dozens."""
+    log_odds, label, count = F.col("log_odds"), F.col("label"), F.col("count")
+    chance = _logistic(log_odds)
+    variance = F.greatest(chance * (1 - chance), F.lit(1e-12))
+    working = {"weight": count * variance, "target": log_odds + (label - chance) / variance}
+    log_loss = F.greatest(log_odds, F.lit(0.0)) + F.log1p(F.exp(-F.abs(log_odds))) - label * log_odds
+
+    best, best_loss = np.array([overall_log_odds, 0, 0, 0]), math.inf
+    step = np.zeros_like(best)
+    while best_loss == math.inf or np.abs(step).max() > FINAL_STEP:
+        trial = best + step
+        rows = cells.withColumn("log_odds", linear(TERMS, trial)).withColumns(working)
+        loss, sums = rows.agg(F.sum(count * log_loss), normal_sums(TERMS, "target", "weight")).first()
+        loss += trial**2 @ PENALTIES / 2
+        if loss <= best_loss * (1 + 1e-12):
+            best, best_loss, step = trial, loss, solve(sums, PENALTIES) - trial
+        else:
+            step /= 2
+    return linear(TERMS, best + step)

@@ -12,7 +12,6 @@ from offerlens.functions.decimals import format_fixed, format_plain
 from offerlens.functions.times import format_instant, utc_day
 from offerlens.schema import CSV_COLUMNS, CSV_HEADER, OFFER_FIELDS, Field
 from offerlens.sources import folders
-from offerlens.sources.stored_table import partitioned_writer
 from offerlens.sources.tables import without_nan
 
 BY_SIDE_AND_DAY = ("side", "day")
@@ -29,7 +28,7 @@ DIALECT = {
 
 
 def offer_text(offers: DataFrame, as_sent: Column | None = None) -> DataFrame:
-    """Typed offers as ``side``, ``day`` and the CSV columns as text.
+    """Turn the CSV columns of typed offers into their text.
 
     ``as_sent`` maps field names to the text to write where a field has no typed value.
     """
@@ -42,32 +41,36 @@ def offer_text(offers: DataFrame, as_sent: Column | None = None) -> DataFrame:
             formatted = format_plain(value) if field.type == "double" else value.cast("string")
         return formatted if as_sent is None else F.coalesce(formatted, as_sent[field.name])
 
-    return offers.select(
-        "side",
-        utc_day("timestamp").alias("day"),
-        format_instant("timestamp").alias("timestamp"),
-        *[text(field).alias(field.name) for field in OFFER_FIELDS],
-    )
+    fields = {field.name: text(field) for field in OFFER_FIELDS}
+    return offers.withColumns({"timestamp": format_instant("timestamp"), **fields})
 
 
 def write_text(
-    text: DataFrame, folder: str, mode: str, partition_by: Sequence[str] = BY_SIDE_AND_DAY
+    text: DataFrame, folder: str, mode: str, partition_by: Sequence[str], order: Sequence[str]
 ) -> None:
-    """Write rows of CSV columns. Without rows, no file is written."""
-    writer = partitioned_writer(text.selectExpr(*CSV_COLUMNS, *partition_by), partition_by, mode)
+    """Write the CSV columns, each file in ``order``. Without rows, no file is written."""
+    lines = text.sortWithinPartitions(*partition_by, *order).selectExpr(*CSV_COLUMNS, *partition_by)
+    writer = lines.write.partitionBy(*partition_by).mode(mode).options(**DIALECT)
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    writer.options(**DIALECT).csv(folder)
+    writer.option("partitionOverwriteMode", "dynamic").csv(folder)
+
 
+def write_offer_csv(
+    offers: DataFrame, folder: str, mode: str = "append", order: Sequence[str] = ("timestamp", "id")
+) -> None:
+    """Append offers to the daily files or, with ``overwrite``, replace the days they fall on.
 
-def write_offer_csv(offers: DataFrame, folder: str, mode: str = "append") -> None:
-    """Append offers to the daily files or, with ``overwrite``, replace the days they fall on."""
-    write_text(offer_text(offers), folder, mode)
+    A large day is cut into several files, which follow each other in ``order`` too.
+    """
+    days = offers.withColumn("day", utc_day("timestamp"))
+    text = offer_text(days.repartitionByRange(*BY_SIDE_AND_DAY, *order))
+    write_text(text, folder, mode, BY_SIDE_AND_DAY, order)
 
 
 def _read_text(spark: SparkSession, folder: str) -> DataFrame:
     schema = ", ".join(f"{name} string" for name in (*CSV_COLUMNS, "side")) + ", day date"
     reader = spark.read.schema(schema).options(**DIALECT, multiLine="true")
-    sides = folders.matching(spark, f"{folder}/side=*")
+    sides = [folders.literal(side) for side in folders.matching(spark, folder, "side=*")]
     return reader.option("basePath", folder).csv(sides) if sides else reader.csv([])
 
 

@@ -40,7 +40,8 @@ def read_lines(spark: SparkSession, folder: str, names: str = "*.csv") -> DataFr
     blocks before it. Files may grow meanwhile, but must not be replaced.
     """
     block = ["uri", "block_start"]
-    text = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter=names).select(
+    files = spark.read.text(folders.literal(folder), recursiveFileLookup=True, pathGlobFilter=names)
+    text = files.select(
         F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("row_id"),

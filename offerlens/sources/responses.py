@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens.functions.binding import let
+from offerlens.functions.times import utc_day
 from offerlens.schema import OFFER_FIELDS, RESPONSES, SEARCH_FIELDS, SIDES, Field, ddl
 from offerlens.sources.csv_sink import offer_text
 from offerlens.sources.tables import MAX_BYTES_PER_BATCH
@@ -110,7 +111,7 @@ def _offers(responses: DataFrame, fields: Sequence[Field]) -> DataFrame:
     variants = ddl(field._replace(type="variant") for field in fields)
     member_by_member = F.expr(f"""
         transform(
-            from_json(body, 'offers array<string>').offers,
+            from_json(body, 'offers array<string>', map('allowSingleQuotes', 'false')).offers,
             element -> transform(
                 array(from_json(element, '{variants}')),
                 m -> struct(
@@ -144,9 +145,10 @@ def parse_responses(responses: DataFrame) -> DataFrame:
 
 
 def response_text(responses: DataFrame) -> DataFrame:
-    """One row per offer: ``side``, ``day`` and the CSV columns as text.
+    """One row per offer, with its ``day`` and with the CSV columns as text.
 
     Unlike in ``parse_responses``, a word in a numeric field is kept, so that the files record
     what the market said.
     """
-    return offer_text(_offers(responses, OFFER_FIELDS), as_sent=F.col("_as_sent"))
+    offers = _offers(responses, OFFER_FIELDS).withColumn("day", utc_day("timestamp"))
+    return offer_text(offers, as_sent=F.col("_as_sent")).drop("_as_sent")

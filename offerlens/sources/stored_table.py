@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,18 +18,13 @@ from offerlens.sources import folders
 
 # The values of a partition's columns, as text.
 Partition = tuple[str, ...]
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # Spark replaces only partitions that receive rows. One that loses all its rows is therefore
 # overwritten with a single marker row, in which this column is true and which reading skips.
 VACANT = "_vacant"
 
 
-def partitioned_writer(rows: DataFrame, columns: Sequence[str], mode: str) -> DataFrameWriter:
-    """A writer that splits large partitions, merges small ones and never clears the others."""
-    writer = rows.hint("rebalance", *columns).write.partitionBy(*columns)
-    return writer.mode(mode).option("partitionOverwriteMode", "dynamic")
-
-
 def differs(new: Column, stored: Column) -> Column:
     """The upsert rule under which any change replaces the stored row."""
     return ~new.eqNullSafe(stored)
@@ -45,10 +40,10 @@ class StoredTable:
 
     def partitions(self) -> set[Partition]:
         """The partitions that have been written."""
-        pattern = "/".join([self.path, *[f"{name}=*" for name in self.partition_by]])
+        pattern = "/".join(f"{name}=*" for name in self.partition_by)
         return {
             tuple(part.partition("=")[2] for part in path.split("/")[-len(self.partition_by) :])
-            for path in folders.matching(self.spark, pattern)
+            for path in folders.matching(self.spark, self.path, pattern)
         }
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
@@ -69,7 +64,8 @@ class StoredTable:
         if not paths:
             return self.spark.createDataFrame([], self._file_schema).limit(0).drop(VACANT)
         reader = self.spark.read.schema(self._file_schema).option("basePath", self.path)
-        return reader.parquet(*paths).where(F.col(VACANT).isNull()).selectExpr(*self.columns)
+        rows = reader.parquet(*map(folders.literal, paths))
+        return rows.where(F.col(VACANT).isNull()).selectExpr(*self.columns)
 
     def read_around(self, rows: DataFrame, time: str) -> DataFrame:
         """The stored rows in the partitions of ``rows`` and within their range of ``time``."""
@@ -84,10 +80,12 @@ class StoredTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``."""
+        self.recover()
         self._write(rows.selectExpr(*self.columns), "append")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the partitions in which ``rows`` belong. They must not come from this table."""
+        self.recover()
         self._write(rows.selectExpr(*self.columns), "overwrite")
 
     def rewrite(
@@ -113,7 +111,7 @@ class StoredTable:
 
     def recover(self) -> None:
         """Finish a rewrite that was stopped while it was publishing."""
-        for flag in folders.matching(self.spark, f"{self.path}/_staging/*/publishing/*"):
+        for flag in folders.matching(self.spark, self.path, "_staging/*/publishing/*"):
             staging = flag.rsplit("/", 2)[0]
             if not folders.exists(self.spark, f"{staging}/recovered"):
                 self._write(self._staged(staging), "overwrite")
@@ -155,16 +153,19 @@ class StoredTable:
                 self.rewrite(changed, merged)
 
     def _partition(self) -> Column:
-        return F.array(*[F.col(name).cast("string") for name in self.partition_by])
+        values = [f"coalesce(string({name}), '{NULL_PARTITION}')" for name in self.partition_by]
+        return F.array(*map(F.expr, values))
 
     def _folder(self, partition: Partition) -> str:
         return "/".join([self.path, *map("{}={}".format, self.partition_by, partition)])
 
     def _write(self, rows: DataFrame, mode: str) -> None:
-        partitioned_writer(rows, self.partition_by, mode).parquet(self.path)
+        # Rebalancing splits a large partition over many tasks and gives a small one a single file.
+        writer = rows.hint("rebalance", *self.partition_by).write.partitionBy(*self.partition_by)
+        writer.mode(mode).option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
     def _staged(self, staging: str) -> DataFrame:
-        return self.spark.read.schema(self._file_schema).parquet(f"{staging}/rows")
+        return self.spark.read.schema(self._file_schema).parquet(folders.literal(f"{staging}/rows"))
 
     def _markers(self, partitions: Collection[Partition]) -> DataFrame:
         values = self.spark.range(1).select(F.explode(F.lit([*map(list, partitions)])).alias("of"))

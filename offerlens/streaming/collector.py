@@ -86,7 +86,10 @@ class CsvCollector(Collector):
 
     def store(self, responses: DataFrame, batch_id: int) -> None:
         text = response_text(responses).withColumn("batch", F.lit(batch_id))
-        csv_sink.write_text(text, self.offers_folder, "overwrite", LAYOUT)
+        as_received = ("timestamp", "response_id", "position")
+        csv_sink.write_text(
+            text.hint("rebalance", "side", "day"), self.offers_folder, "overwrite", LAYOUT, as_received
+        )
 
     def read(self) -> DataFrame:
         return csv_sink.written_lines(self.spark, self.offers_folder)

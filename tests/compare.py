@@ -21,7 +21,7 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def _plain(value):
@@ -68,3 +68,14 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> int
     assert columns(actual) == columns(expected), f"{columns(actual)} != {columns(expected)}"
     assert_same_rows(actual, expected)
     return len(actual)
+
+
+def physical_plan(result: DataFrame) -> str:
+    """The plan as text: the one that was run if ``result`` has been collected, else the first."""
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    return plan.partition("== Initial Plan ==")[0]
+
+
+def stored_files(folder: str | Path, pattern: str = "part-*") -> set[Path]:
+    """The data files under a folder. Spark never reuses a name, so equal sets mean no write."""
+    return set(Path(folder).rglob(pattern))
