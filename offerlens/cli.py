@@ -115,7 +115,8 @@ def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         table = LIVE_TABLES[options.table](spark, options.output)
         return _keep_current(table, stream_table(spark, options.data_dir, "offers"), options)
     kind = LivenessAlerts if options.command == "watch" else COLLECTORS[options.format]
-    return _keep_current(kind(spark, options.output), stream_responses(spark, options.landing), options)
+    landed = stream_responses(spark, options.landing)
+    return _keep_current(kind(spark, options.output), landed, options)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from offerlens.jobs.loading import screen_lines
 from offerlens.operators import pricing, spreads
-from offerlens.operators.cleaning import clean_offers, single_config, union_snapshots
+from offerlens.operators.cleaning import clean_offers, single_config
 from offerlens.operators.matching import matched_pairs
+from offerlens.primitives.joins import one_row
 from offerlens.session import checkpoint
+from offerlens.sources import folders
 from offerlens.sources.daily_files import in_file_order, typed_offers
 
 NEEDED_COLUMNS = ("id", "machine_id", "num_gpus", "dph_total")
@@ -21,8 +23,7 @@ NEEDED_COLUMNS = ("id", "machine_id", "num_gpus", "dph_total")
 def market_summary(single: DataFrame, pairs: DataFrame) -> DataFrame:
     """One row: the coverage of the pairs, their typical spread and each side's median price."""
     medians = pricing.price_range(single).select("ask_median", "bid_median")
-    parts = union_snapshots(spreads.match_coverage(pairs), spreads.spread_stats(pairs), medians)
-    return parts.agg(*[F.max(name).alias(name) for name in parts.columns])
+    return one_row(spreads.match_coverage(pairs), spreads.spread_stats(pairs), medians)
 
 
 def report_tables(clean: DataFrame) -> dict[str, DataFrame]:
@@ -40,10 +41,16 @@ def report_tables(clean: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def report_path(folder: str, name: str) -> str:
+    """Where the report in ``folder`` keeps one of its tables, as Parquet."""
+    return f"{folder}/table={name}"
+
+
 def analyze_market(lines: DataFrame, folder: str) -> DataFrame:
-    """Write each report table, and the quarantine, under ``folder``. Returns the summary.
+    """Write the report tables and the quarantine under ``folder``, and return the summary.
 
-    The files are parsed and cleaned once for all tables, which are then written side by side.
+    The files are parsed and cleaned once for all tables, which are then written side by side. A
+    table of an earlier report stays until its successor is complete.
     """
     spark = lines.sparkSession
     offers = in_file_order(typed_offers(screen_lines(lines, folder), NEEDED_COLUMNS))
@@ -53,8 +60,9 @@ def analyze_market(lines: DataFrame, folder: str) -> DataFrame:
 
     @inheritable_thread_target(spark)
     def write(name: str) -> None:
-        tables[name].write.mode("overwrite").parquet(f"{folder}/{name}")
+        writer = tables[name].withColumn("table", F.lit(name)).write.partitionBy("table")
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(folder)
 
     with ThreadPoolExecutor(len(tables)) as pool:
         list(pool.map(write, tables))
-    return spark.read.schema(tables["summary"].schema).parquet(f"{folder}/summary")
+    return spark.read.parquet(folders.literal(report_path(folder, "summary")))

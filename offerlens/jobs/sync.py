@@ -33,13 +33,14 @@ class FileCopy:
         """Make the copy's ``.csv`` files equal the source's, and say what happened to each."""
         self.table.recover()
         is_csv = F.col("file_path").endswith(".csv")
-        actions = checkpoint(
-            compare_files(file_digests(self.read().where(is_csv)), file_digests(source.where(is_csv)))
-        )
-        changed = broadcast_if_small(actions.where(F.col("action") != "unchanged").select("file_path"))
+        before, after = (file_digests(lines.where(is_csv)) for lines in (self.read(), source))
+        actions = checkpoint(compare_files(before, after))
+        changed = broadcast_if_small(actions.where("action != 'unchanged'").select("file_path"))
         fresh = source.join(changed, "file_path", "left_semi").withColumn("file_day", file_day())
+
+        def updated(stored: DataFrame) -> DataFrame:
+            return stored.join(changed, "file_path", "left_anti").unionByName(fresh)
+
         if scope := self.table.partitions_of(changed.withColumn("file_day", file_day())):
-            self.table.rewrite(
-                scope, lambda stored: stored.join(changed, "file_path", "left_anti").unionByName(fresh)
-            )
+            self.table.rewrite(scope, updated)
         return actions

@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 
 from offerlens.functions.times import utc_day
 from offerlens.operators import runs
-from offerlens.operators.cleaning import clean_offers, dedupe_offers, known_machines, priced, with_day
+from offerlens.operators.cleaning import (
+    align_snapshots,
+    dedupe_offers,
+    known_machines,
+    priced,
+    standard_configs,
+    with_day,
+)
 from offerlens.schema import LISTING
 from offerlens.sources.stored_table import Partition, StoredTable
 
@@ -66,7 +73,8 @@ class Timeline(ABC):
         recent = self.pieces(self.log.read(days_from(self.log, cut)))
 
         def restitched(stored: DataFrame) -> DataFrame:
-            earlier = stored.select(*self.shared_columns, F.inline("days")).where(F.col("day") < cut)
+            pieces = stored.select(*self.shared_columns, F.inline("days"))
+            earlier = pieces.where(F.col("day") < cut)
             return self.stitch(earlier.unionByName(recent))
 
         # A run that ended just before midnight may yet be continued.
@@ -94,7 +102,7 @@ class PriceHistory(Timeline):
     shared_columns = (*LISTING, "dph_total")
 
     def sightings(self, offers: DataFrame) -> DataFrame:
-        return with_day(clean_offers(known_machines(offers)), "ts")
+        return with_day(align_snapshots(standard_configs(known_machines(offers))))
 
     def pieces(self, log: DataFrame) -> DataFrame:
         return runs.price_pieces(priced(dedupe_offers(log)))

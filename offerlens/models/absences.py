@@ -43,19 +43,26 @@ PRIOR_PULL = 0.1
 EM_STEPS = 200
 
 
-def absences(clean: DataFrame) -> DataFrame:
-    """Each absence of an on-demand listing that ended in a return, with its clues."""
+def _sightings(clean: DataFrame) -> DataFrame:
+    """Each on-demand sighting, with what happened between it and the listing's next one."""
     history = Window.partitionBy("machine_id", "num_gpus").orderBy("ts", "side")
     past = history.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     last_bid = F.max(F.when(F.col("side") == BID, F.col("ts"))).over(past)
-    asks = one_side(with_calendar(clean).withColumn("last_bid", last_bid), ASK).withColumns(
-        {
-            "returned_ts": F.lead("ts").over(history),
-            "n_absent": F.lead("snapshot_no").over(history) - F.col("snapshot_no") - 1,
-            "id_changed": F.lead("id").over(history) != F.col("id"),
-            "seen_on_spot": F.lead("last_bid").over(history) >= F.col("next_ts"),
-        }
+    return one_side(with_calendar(clean).withColumn("last_bid", last_bid), ASK).select(
+        "machine_id",
+        "num_gpus",
+        "host_id",
+        "ts",
+        "next_ts",
+        F.lead("ts").over(history).alias("returned_ts"),
+        (F.lead("snapshot_no").over(history) - F.col("snapshot_no") - 1).alias("n_absent"),
+        (F.lead("id").over(history) != F.col("id")).alias("id_changed"),
+        (F.lead("last_bid").over(history) >= F.col("next_ts")).alias("seen_on_spot"),
     )
+
+
+def _absences(asks: DataFrame) -> DataFrame:
+    """Each absence that ended in a return, with its clues."""
     n_absent = F.col("n_absent")
     # Per host and snapshot: its machines, and those among them of which no offer stayed.
     hosts = (
@@ -91,15 +98,19 @@ def absences(clean: DataFrame) -> DataFrame:
 
 
 def absence_causes(clean: DataFrame) -> DataFrame:
-    """Each absence with the chance of every cause, and the likeliest as ``cause``."""
-    found = checkpoint(absences(clean))
+    """Each absence of an on-demand listing, with its clues and the chance of every cause."""
+    return _with_causes(checkpoint(_sightings(clean)))
+
+
+def _with_causes(asks: DataFrame) -> DataFrame:
+    found = checkpoint(_absences(asks))
     patterns = found.groupBy(*PRIOR_CLUES).count().toArrow()
     chances = _fit_mixture(patterns)
     verdicts = patterns.drop_columns("count")
     for cause, column in zip(CAUSES, chances.T):
         verdicts = verdicts.append_column(f"p_{cause}", pa.array(column))
     likeliest = pa.array(np.take(CAUSES, chances.argmax(axis=1)), pa.string())
-    verdicts = clean.sparkSession.createDataFrame(verdicts.append_column("cause", likeliest))
+    verdicts = asks.sparkSession.createDataFrame(verdicts.append_column("cause", likeliest))
     return found.join(F.broadcast(verdicts), list(PRIOR_CLUES)).select(
         *found.columns, *[f"p_{cause}" for cause in CAUSES], "cause"
     )
@@ -113,18 +124,13 @@ def listing_utilisation(clean: DataFrame) -> DataFrame:
     have left the market for good.
     """
     listing = ["machine_id", "num_gpus"]
-    away = absence_causes(clean).groupBy(*listing).agg(
-        F.count("*").alias("n_absences"),
-        *[
-            F.sum(F.col("n_absent") * F.col(f"p_{cause}")).alias(f"{cause}_snapshots")
-            for cause in CAUSES
-        ],
-    )
+    asks = checkpoint(_sightings(clean))
+    expected = [F.expr(f"sum(n_absent * p_{cause}) AS {cause}_snapshots") for cause in CAUSES]
+    away = _with_causes(asks).groupBy(*listing).agg(F.count("*").alias("n_absences"), *expected)
     listed = F.col("listed_snapshots")
     rented, down, missed = (F.col(f"{cause}_snapshots") for cause in CAUSES)
     return (
-        one_side(clean, ASK)
-        .groupBy(*listing)
+        asks.groupBy(*listing)
         .agg(F.count("*").alias("listed_snapshots"))
         .join(away, listing, "left")
         .fillna(0)

@@ -32,6 +32,7 @@ def delisting_features(single_asks: DataFrame) -> DataFrame:
     past = history.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     number, missed = F.col("snapshot_no"), F.col("missed")
     sightings = F.count("*").over(past)
+    spell_start = F.max(F.when(~missed.eqNullSafe(0), number)).over(past)
     angle = F.unix_seconds("ts") % DAY * (2 * math.pi / DAY)
 
     def log_rate(event):
@@ -43,7 +44,7 @@ def delisting_features(single_asks: DataFrame) -> DataFrame:
     features = {
         "rate of one-poll absences": log_rate(missed == 1),
         "rate of longer absences": log_rate(missed > 1),
-        "age of the spell": F.log1p(number - F.max(F.when(~missed.eqNullSafe(0), number)).over(past)),
+        "age of the spell": F.log1p(number - spell_start),
         "share of time listed": sightings / (number - F.min(number).over(past) + 1),
         "sightings so far": F.log(sightings),
         "price against the market": markup(F.col("market_level")),

@@ -58,7 +58,8 @@ def fair_prices(offers: DataFrame, folds: int = 5) -> DataFrame:
 
     training = copies.where(~held_out)
     estimate = _fit(training)
-    error = F.greatest(F.least(F.col("log_price") - estimate, F.lit(HUBER_LIMIT)), F.lit(-HUBER_LIMIT))
+    residual = F.col("log_price") - estimate
+    error = F.signum(residual) * F.least(F.abs(residual), F.lit(HUBER_LIMIT))
     premiums = training.groupBy("model", "country").agg(
         (F.sum(error) / (F.count("*") + COUNTRY_PRIOR)).alias("premium")
     )

@@ -51,7 +51,8 @@ def spot_price_forecast(single_bids: DataFrame) -> DataFrame:
 
     mean, target_hour = F.col("mean"), F.col("hour") + 1
     pulls = {f"to_{anchor}": F.col(anchor) - mean for anchor in ANCHORS}
-    rows = hourly.dropna(subset="next_mean").withColumns({**pulls, "move": F.col("next_mean") - mean})
+    move = F.col("next_mean") - mean
+    rows = hourly.dropna(subset="next_mean").withColumns({**pulls, "move": move})
     training = rows.where(target_hour < first_scored)
 
     expected_move = F.col("to_latest") / 2

@@ -24,7 +24,9 @@ PLAIN_TERMS = ("pci_gen", "reliability2")
 CLUSTERING_ATTEMPTS = 20
 
 
-def latest_offers(offers: DataFrame, positive: Sequence[str], also: Sequence[str] = ()) -> DataFrame:
+def latest_offers(
+    offers: DataFrame, positive: Sequence[str], also: Sequence[str] = ()
+) -> DataFrame:
     """Each machine's latest 1-GPU ask in which all ``positive`` columns are above zero."""
     usable = single_config(one_side(known_machines(offers), ASK)).where(
         " AND ".join(f"{name} > 0" for name in positive)
@@ -61,15 +63,12 @@ def hardware_clusters(offers: DataFrame, k: int = 6) -> DataFrame:
     points = checkpoint(machines.groupBy("point").count())
     classified = _classify(machines, points, min(k, points.count()))
 
-    axes = range(len(PROFILE))
-    centres = classified.groupBy("cluster").agg(
-        F.array(*[F.avg(F.col("point")[axis]) for axis in axes]).alias("centre")
-    )
-    distance = F.sqrt(sum((F.col("point")[axis] - F.col("centre")[axis]) ** 2 for axis in axes))
-    # There are at most k centres.
-    return classified.join(F.broadcast(centres), "cluster").select(
-        "machine_id", "cluster", distance.alias("distance")
-    )
+    point = F.col("point")
+    means = F.array(*[F.avg(point[axis]) for axis in range(len(PROFILE))])
+    centres = [centre for _, centre in sorted(classified.groupBy("cluster").agg(means).collect())]
+    centre = F.get(F.lit(centres).cast("array<array<double>>"), F.col("cluster"))
+    distance = F.sqrt(sum((point[axis] - centre[axis]) ** 2 for axis in range(len(PROFILE))))
+    return classified.select("machine_id", "cluster", distance.alias("distance"))
 
 
 def _classify(machines: DataFrame, points: DataFrame, k: int) -> DataFrame:

@@ -22,7 +22,7 @@ def normal_sums(features: Sequence[str], target: str, weight: str) -> Column:
 
 
 def solve(sums: Sequence[float | None], penalties: Sequence[float]) -> np.ndarray:
-    """The coefficients for ``normal_sums``, with a ridge penalty per feature. No rows give zeros."""
+    """The coefficients for ``normal_sums``, with a ridge penalty each. No rows give zeros."""
     size = len(penalties) + 1
     products = np.zeros((size, size))
     products[np.triu_indices(size)] = [value or 0.0 for value in sums]

@@ -52,14 +52,15 @@ def _fit(cells: DataFrame, overall_log_odds: float) -> Column:
     chance = _logistic(log_odds)
     variance = F.greatest(chance * (1 - chance), F.lit(1e-12))
     working = {"weight": count * variance, "target": log_odds + (label - chance) / variance}
-    log_loss = F.greatest(log_odds, F.lit(0.0)) + F.log1p(F.exp(-F.abs(log_odds))) - label * log_odds
+    softplus = F.greatest(log_odds, F.lit(0.0)) + F.log1p(F.exp(-F.abs(log_odds)))
+    log_loss = F.sum(count * (softplus - label * log_odds))
 
     best, best_loss = np.array([overall_log_odds, 0, 0, 0]), math.inf
     step = np.zeros_like(best)
     while best_loss == math.inf or np.abs(step).max() > FINAL_STEP:
         trial = best + step
         rows = cells.withColumn("log_odds", linear(TERMS, trial)).withColumns(working)
-        loss, sums = rows.agg(F.sum(count * log_loss), normal_sums(TERMS, "target", "weight")).first()
+        loss, sums = rows.agg(log_loss, normal_sums(TERMS, "target", "weight")).first()
         loss += trial**2 @ PENALTIES / 2
         if loss <= best_loss * (1 + 1e-12):
             best, best_loss, step = trial, loss, solve(sums, PENALTIES) - trial

@@ -87,11 +87,12 @@ def late_arrivals(offers: DataFrame) -> DataFrame:
         offers.groupBy(*poll).agg(F.min("seq").alias("first"), F.max("seq").alias("last"))
     )
     ends = polls.select(*poll, F.explode(F.array_distinct(F.array("first", "last"))).alias("seq"))
+    delay = F.unix_millis("max_before") - F.unix_millis("timestamp")
     delays = (
         running_max(ends, ["side"], "seq", "timestamp")
-        .where(F.col("max_before") > F.col("timestamp"))
+        .where(delay > 0)
         .groupBy(*poll)
-        .agg((F.max(F.unix_millis("max_before")) - F.unix_millis("timestamp")).alias("max_delay_ms"))
+        .agg(F.max(delay).alias("max_delay_ms"))
     )
     # With time and arrival both reversed, the running maximum is the first start of a newer poll.
     mirrored = polls.select(

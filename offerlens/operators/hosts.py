@@ -56,7 +56,8 @@ def linked_host_groups(offers: DataFrame) -> DataFrame:
     )
     # Tying each owner to the machine's lowest one connects them all without listing every pair.
     lowest_owners = owned.groupBy("machine_id").agg(F.min("host_id").alias("lowest_owner"))
-    groups = connected_components(owned.join(lowest_owners, "machine_id"), "host_id", "lowest_owner")
+    links = owned.join(lowest_owners, "machine_id")
+    groups = connected_components(links, "host_id", "lowest_owner")
     members = owned.join(groups, F.col("host_id") == F.col("node"), "left").select(
         "host_id", "machine_id", F.coalesce("component", "host_id").alias("group_id")
     )

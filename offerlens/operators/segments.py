@@ -13,15 +13,29 @@ from offerlens.primitives.joins import join_on
 from offerlens.primitives.quantiles import percentiles
 
 
-def _summarise(cells: DataFrame, keys: Sequence[str], price: str, median: str) -> DataFrame:
+def _summarise(
+    cells: DataFrame, keys: Sequence[str], price: str, median: str, subtotals: Sequence[str] = ()
+) -> DataFrame:
     """Rows, machines and median price per group, from row counts per machine and price.
 
     Prices change far less often than polls are taken, so the cells are much fewer than the rows.
     """
-    totals = cells.groupBy(*keys).agg(
-        F.sum("count").alias("n_rows"), F.count_distinct("machine_id").alias("n_machines")
+
+    def counts_by(column: str) -> DataFrame:
+        if not subtotals:
+            return cells
+        # Medians and distinct counts do not add up, so each count joins every subtotal above it.
+        counts = cells.groupBy(*keys, column).agg(F.sum("count").alias("count"))
+        for name in subtotals:
+            counts = counts.withColumn(name, F.explode(F.array(name, F.lit(None))))
+        return counts
+
+    totals = (
+        counts_by("machine_id")
+        .groupBy(*keys)
+        .agg(F.sum("count").alias("n_rows"), F.count_distinct("machine_id").alias("n_machines"))
     )
-    medians = percentiles(cells, keys, price, {median: 50}, weight="count")
+    medians = percentiles(counts_by(price), keys, price, {median: 50}, weight="count")
     return join_on(totals, medians.drop("n_rows"), keys)
 
 
@@ -47,16 +61,13 @@ def daily_market_rollup(clean: DataFrame) -> DataFrame:
 
     A null in one of those three columns means "all".
     """
-    dimensions = ["day", "country", "num_gpus"]
+    keys = ["side", "day", "country", "num_gpus"]
     cells = (
         clean.withColumns({"day": utc_day("ts"), "country": country("geolocation")})
-        .groupBy("side", *dimensions, "machine_id", "price_per_gpu")
+        .groupBy(*keys, "machine_id", "price_per_gpu")
         .count()
     )
-    # Medians and distinct counts do not add up, so each cell joins all eight of its groups.
-    for name in dimensions:
-        cells = cells.withColumn(name, F.explode(F.array(name, F.lit(None))))
-    return _summarise(cells, ["side", *dimensions], "price_per_gpu", "median_price_per_gpu")
+    return _summarise(cells, keys, "price_per_gpu", "median_price_per_gpu", subtotals=keys[1:])
 
 
 def hour_of_day_profile(single: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ def best_value_offers(single_asks: DataFrame, slices: int = SLICES) -> DataFrame
     meet in one task.
     """
     candidates = single_asks.where(
-        (F.col("dph_total") > 0) & F.col("reliability2").isNotNull() & F.col("inet_down").isNotNull()
+        "dph_total > 0 AND reliability2 IS NOT NULL AND inet_down IS NOT NULL"
     ).select("machine_id", *MERITS)
     local_fronts = _front(candidates, "ts", F.pmod(F.xxhash64("machine_id"), F.lit(slices)))
     winners = join_on(candidates, _front(local_fronts, "ts"), MERITS, "left_semi")

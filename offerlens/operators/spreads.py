@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from offerlens.functions.labels import country, percent_above, regime
 from offerlens.functions.times import minutes_between
-from offerlens.primitives.joins import join_on
+from offerlens.primitives.joins import join_on, one_row
 from offerlens.primitives.quantiles import named_percentiles, percentiles
 from offerlens.primitives.running import number_runs
 from offerlens.schema import PAIR_KEY
@@ -76,8 +76,9 @@ def spread_summary(pairs: DataFrame, by: str = "num_gpus") -> DataFrame:
 
 def spread_stats(pairs: DataFrame) -> DataFrame:
     """One row, even without pairs: the median and the mean of all spreads."""
-    summary = spread_summary(pairs.withColumn("everything", F.lit(True)), by="everything")
-    return summary.agg(*[F.max(name).alias(name) for name in ("median_spread", "mean_spread")])
+    whole = pairs.withColumn("everything", F.lit(True))
+    median = percentiles(whole, ["everything"], "spread", {"median_spread": 50})
+    return one_row(median.select("median_spread"), pairs.agg(F.avg("spread").alias("mean_spread")))
 
 
 def hot_machines(pairs: DataFrame) -> DataFrame:

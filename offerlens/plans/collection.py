@@ -128,7 +128,8 @@ FROM ranked WHERE rank <= 512
 def search_and_collect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the standing search over every poll and store its 512 cheapest offers."""
     market = read_raw_table(spark, data_dir, "market_offers")
-    return publish.search_and_collect(market, scratch_folder(spark, "found")).select(*RANKED_COLUMNS)
+    stored = publish.search_and_collect(market, scratch_folder(spark, "found"))
+    return stored.select(*RANKED_COLUMNS)
 
 
 RUN_SAVED_SEARCHES_SQL = f"""{WITH_MARKET}
@@ -175,7 +176,8 @@ def format_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
         for field in OFFER_FIELDS
         if field.decimals
     ]
-    return read_raw_table(spark, data_dir, "market_offers").select("side", "timestamp", "id", *texts)
+    market = read_raw_table(spark, data_dir, "market_offers")
+    return market.select("side", "timestamp", "id", *texts)
 
 
 WRITE_OFFER_CSV_SQL = f"""{WITH_MARKET}
@@ -198,4 +200,5 @@ FROM (SELECT DISTINCT ON (seq) * FROM history) GROUP BY ALL
 
 def export_history_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the history in the collector's CSV format, and return the manifest."""
-    return publish.export_history_csv(inputs.offers(spark, data_dir), scratch_folder(spark, "export"))
+    folder = scratch_folder(spark, "export")
+    return publish.export_history_csv(inputs.offers(spark, data_dir), folder)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from offerlens.operators.cleaning import single_config
 from offerlens.plans.collection import FEED_HEALTH_SQL, PARSE_RESPONSES_SQL
 from offerlens.plans.inputs import STORED_FIELDS, WITH_HISTORY, percentiles_sql
+from offerlens.plans.preparation import OBSERVATION
 from offerlens.schema import CLEAN_KEY
 from offerlens.session import scratch_folder
 from offerlens.sources.tables import stream_table
@@ -154,7 +155,8 @@ WHERE ts + INTERVAL 11 MINUTE <= (SELECT max(timestamp) FROM history WHERE num_g
 
 def stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean rows, appended once for each minute that a ten-minute watermark has closed."""
-    deduped = closed_minutes.stream_dedupe(stream_table(spark, data_dir, "offers"))
+    offers = stream_table(spark, data_dir, "offers").select(*OBSERVATION)
+    deduped = closed_minutes.stream_dedupe(offers)
     stored = closed_minutes.store_closed_minutes(deduped, scratch_folder(spark, "closed"))
     return stored.select(*CLEAN_KEY, "seq", "id", "dph_total")
 

@@ -125,7 +125,8 @@ def config_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BULK_DISCOUNT_WITHIN_MACHINE_SQL = f"""{WITH_HISTORY}, compared AS (
-    SELECT side, b.num_gpus, machine_id, (b.price_per_gpu - s.dph_total) / s.dph_total * 100 AS delta
+    SELECT side, b.num_gpus, machine_id,
+        (b.price_per_gpu - s.dph_total) / s.dph_total * 100 AS delta
     FROM clean b JOIN single s USING (side, ts, machine_id)
     WHERE b.num_gpus > 1 AND b.dph_total IS NOT NULL AND s.dph_total > 0
 )
@@ -241,7 +242,8 @@ FROM clean GROUP BY side, CUBE (day, country, num_gpus)
 
 def daily_market_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored reporting table by day, country and bundle size, with every subtotal."""
-    return publish.store_market_rollup(inputs.clean(spark, data_dir), scratch_folder(spark, "rollup"))
+    folder = scratch_folder(spark, "rollup")
+    return publish.store_market_rollup(inputs.clean(spark, data_dir), folder)
 
 
 def approx_price_ladder(spark: SparkSession, data_dir: str) -> DataFrame:

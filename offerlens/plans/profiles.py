@@ -50,7 +50,8 @@ def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LATE_ARRIVALS_SQL = f"""{WITH_HISTORY}, delays AS (
     SELECT side, timestamp,
-        epoch_ms(max(timestamp) OVER (PARTITION BY side ORDER BY seq)) - epoch_ms(timestamp) AS delay
+        epoch_ms(max(timestamp) OVER (PARTITION BY side ORDER BY seq)) - epoch_ms(timestamp)
+            AS delay
     FROM (SELECT DISTINCT side, seq, timestamp FROM history)
 )
 SELECT side, timestamp, count(*) AS n_late, max(delay) AS max_delay_ms

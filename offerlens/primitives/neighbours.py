@@ -45,11 +45,12 @@ def nearest_neighbours(points: DataFrame, k: int, cell_points: int = CELL_POINTS
     # A point is its own nearest neighbour, hence k + 1. For the same reason, of any number of
     # equal points only k + 1 can be anyone's peer, and one search serves them all.
     wanted = k + 1
-    peers = checkpoint(top_per_group(points.select("id", "point"), ["point"], [F.col("id")], wanted))
+    points = points.select("id", "point")
+    peers = checkpoint(top_per_group(points, ["point"], [F.col("id")], wanted))
     count = max(peers.count(), 1)
     fraction = min(1.0, SAMPLE_PER_CELL / cell_points, MAX_SAMPLE / count)
-    sample = peers.sample(fraction, seed=0).select("point").toArrow()["point"].to_pylist()
-    cells = points.sparkSession.sparkContext.broadcast(_cut_cells(np.array(sample), wanted))
+    sample = peers.sample(fraction, seed=0).select("point").toArrow()["point"].to_numpy()
+    cells = points.sparkSession.sparkContext.broadcast(_cut_cells(np.array([*sample]), wanted))
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -68,7 +69,8 @@ def nearest_neighbours(points: DataFrame, k: int, cell_points: int = CELL_POINTS
         if visits.empty or residents.empty:
             return pd.DataFrame()
         residents = residents.sort_values("id")
-        nearest, distances = _closest(np.stack(visits["point"]), np.stack(residents["point"]), wanted)
+        origins, targets = np.stack(visits["point"]), np.stack(residents["point"])
+        nearest, distances = _closest(origins, targets, wanted)
         row, column = np.nonzero(distances <= visits["radius"].to_numpy()[:, None])
         return visits.iloc[row][["point"]].assign(
             peer_id=residents["id"].to_numpy()[nearest[row, column]],
@@ -89,7 +91,7 @@ def nearest_neighbours(points: DataFrame, k: int, cell_points: int = CELL_POINTS
         rank = F.row_number().over(Window.partitionBy(owner).orderBy("distance", "peer_id"))
         return pairs.withColumn("rank", rank).where(F.col("rank") <= limit)
 
-    shared = points.select("id", "point").join(closest(found, "point", wanted), "point")
+    shared = points.join(closest(found, "point", wanted), "point")
     others = shared.where(F.col("id") != F.col("peer_id"))
     return closest(others, "id", k).select("id", "rank", "peer_id", "distance")
 

@@ -30,7 +30,7 @@ DIALECT = {
 def offer_text(offers: DataFrame, as_sent: Column | None = None) -> DataFrame:
     """Turn the CSV columns of typed offers into their text.
 
-    ``as_sent`` maps field names to the text to write where a field has no typed value.
+    ``as_sent`` is a struct of what to write instead where a field has no typed value.
     """
 
     def text(field: Field) -> Column:
@@ -39,7 +39,9 @@ def offer_text(offers: DataFrame, as_sent: Column | None = None) -> DataFrame:
             formatted = format_fixed(value, field.decimals)
         else:
             formatted = format_plain(value) if field.type == "double" else value.cast("string")
-        return formatted if as_sent is None else F.coalesce(formatted, as_sent[field.name])
+        if as_sent is None:
+            return formatted
+        return F.coalesce(formatted, as_sent[field.name].cast("string"))
 
     fields = {field.name: text(field) for field in OFFER_FIELDS}
     return offers.withColumns({"timestamp": format_instant("timestamp"), **fields})

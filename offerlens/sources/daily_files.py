@@ -16,6 +16,7 @@ from offerlens.functions.csv_text import has_open_quote, read_field, split_field
 from offerlens.functions.times import parse_instant, utc_day
 from offerlens.primitives.joins import broadcast_if_small
 from offerlens.schema import CSV_COLUMNS, CSV_HEADER, LINE_KEY, OFFER_COLUMNS, OFFER_FIELDS
+from offerlens.session import checkpoint
 from offerlens.sources import csv_sink, folders
 
 # An offer file is named like 2026-06-15-asks.csv, or is a part file written by this library.
@@ -36,16 +37,19 @@ KEPT = {"short": "n_short", "complete": "n_complete"}
 def read_lines(spark: SparkSession, folder: str, names: str = "*.csv") -> DataFrame:
     """The lines of the files under ``folder`` that match ``names``, with paths relative to it.
 
-    Lines are numbered within each block of a file, and a first pass counts the lines of the
-    blocks before it. Files may grow meanwhile, but must not be replaced.
+    Lines are numbered within each block of a file, and then shifted by the lines of the blocks
+    before it. The text is checkpointed first: a second reading could cut other blocks, since
+    Spark sizes them by the executors at hand, and the files may be growing.
     """
     block = ["uri", "block_start"]
     files = spark.read.text(folders.literal(folder), recursiveFileLookup=True, pathGlobFilter=names)
-    text = files.select(
-        F.col("_metadata.file_path").alias("uri"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.monotonically_increasing_id().alias("row_id"),
-        F.col("value").alias("line_text"),
+    text = checkpoint(
+        files.select(
+            F.col("_metadata.file_path").alias("uri"),
+            F.col("_metadata.file_block_start").alias("block_start"),
+            F.monotonically_increasing_id().alias("row_id"),
+            F.col("value").alias("line_text"),
+        )
     )
     root = rf"\A[^:]+:(?://[^/]*)?(?:/[^/]+){{{folders.depth(spark, folder)}}}/"
     relative = F.replace(F.regexp_replace("uri", root, ""), F.lit("+"), F.lit("%2B"))

@@ -49,7 +49,9 @@ def unique_responses(responses: DataFrame) -> DataFrame:
 def _unusable() -> Column:
     """Why a response cannot be looked into at all, or null."""
     labelled = (
-        F.col("response_id").isNotNull() & F.col("timestamp").isNotNull() & F.col("side").isin(*SIDES)
+        F.col("response_id").isNotNull()
+        & F.col("timestamp").isNotNull()
+        & F.col("side").isin(*SIDES)
     )
     # from_json stops after the first value. In an array, whatever follows it is checked too.
     one_value = F.json_array_length(F.concat(F.lit("["), "body", F.lit(",0]"))) == 2
@@ -106,7 +108,7 @@ def _offers(responses: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """One row per array element of each successful response, with ``position`` and ``fields``.
 
     Nearly all bodies hold just the declared types, and are read in one go. The others are taken
-    apart member by member, and their rows also keep each member's text in the map ``_as_sent``.
+    apart member by member, and their rows also keep the untyped members in ``_as_sent``.
     """
     variants = ddl(field._replace(type="variant") for field in fields)
     member_by_member = F.expr(f"""
@@ -116,7 +118,7 @@ def _offers(responses: DataFrame, fields: Sequence[Field]) -> DataFrame:
                 array(from_json(element, '{variants}')),
                 m -> struct(
                     {", ".join(map(_checked_member_sql, fields))},
-                    from_json(element, 'map<string, string>') AS _as_sent
+                    m AS _as_sent
                 )
             )[0]
         )""")
@@ -129,7 +131,7 @@ def _offers(responses: DataFrame, fields: Sequence[Field]) -> DataFrame:
         irregular = body["_mismatch"].isNotNull() | F.exists(body["offers"], maybe_converted)
         return F.when(irregular, member_by_member).otherwise(body["offers"])
 
-    declared = _parsed_body(f"struct<{ddl(fields)}, _as_sent map<string, string>>")
+    declared = _parsed_body(f"struct<{ddl(fields)}, _as_sent struct<{variants}>>")
     offers = F.posexplode(F.when(_unusable().isNull(), let(declared, elements)))
     return responses.select("*", offers.alias("index", "offer")).selectExpr(
         "response_id", "index + 1 AS position", "side", "timestamp", "offer.*"

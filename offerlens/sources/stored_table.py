@@ -70,7 +70,8 @@ class StoredTable:
     def read_around(self, rows: DataFrame, time: str) -> DataFrame:
         """The stored rows in the partitions of ``rows`` and within their range of ``time``."""
         micros = F.unix_micros(time)
-        ranges = rows.groupBy(*self.partition_by).agg(self._partition(), F.min(micros), F.max(micros))
+        by_partition = rows.groupBy(*self.partition_by)
+        ranges = by_partition.agg(self._partition(), F.min(micros), F.max(micros))
         spans = ranges.drop(*self.partition_by).collect()
         if not spans:
             return self.read([])

@@ -58,7 +58,7 @@ class Collector(LiveTable):
             self.ledger.append(outcomes.withColumn("batch", F.lit(batch_id).cast("bigint")))
         failed = (F.col("batch") == batch_id) & F.col("failure").isNotNull()
         if n_failed := self.ledger.read(days).where(failed).distinct().count():
-            log.warning("%d responses failed in batch %d; see %s", n_failed, batch_id, self.ledger.path)
+            log.warning("Batch %d: %d responses failed; see %s", batch_id, n_failed, self.folder)
 
     def failures(self) -> DataFrame:
         """The responses that failed, with the reason in ``failure``."""
@@ -71,7 +71,8 @@ class TableCollector(Collector):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.offers = StoredTable(spark, self.offers_folder, f"{DAILY_OFFERS}, batch bigint", LAYOUT)
+        schema = f"{DAILY_OFFERS}, batch bigint"
+        self.offers = StoredTable(spark, self.offers_folder, schema, LAYOUT)
 
     def store(self, responses: DataFrame, batch_id: int) -> None:
         offers = with_day(conform_offers(parse_responses(responses)))
@@ -86,9 +87,12 @@ class CsvCollector(Collector):
 
     def store(self, responses: DataFrame, batch_id: int) -> None:
         text = response_text(responses).withColumn("batch", F.lit(batch_id))
-        as_received = ("timestamp", "response_id", "position")
         csv_sink.write_text(
-            text.hint("rebalance", "side", "day"), self.offers_folder, "overwrite", LAYOUT, as_received
+            text.hint("rebalance", "side", "day"),
+            self.offers_folder,
+            mode="overwrite",
+            partition_by=LAYOUT,
+            order=("timestamp", "response_id", "position"),
         )
 
     def read(self) -> DataFrame:

@@ -24,7 +24,7 @@ MOVES = (
 
 
 class LiveCleanOffers(LiveTable):
-    """The clean history. New minutes are appended; a day is rewritten only if a row is displaced."""
+    """The clean history. New minutes are appended; only a displaced row rewrites its day."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)

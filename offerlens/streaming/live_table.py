@@ -17,9 +17,11 @@ POLL_INTERVAL = "5 minutes"
 
 
 def triggered(stream: DataFrame, folder: str, interval: str | None) -> DataStreamWriter:
-    """A writer that starts at once and runs every ``interval``, or, without one, until caught up."""
+    """A writer that starts at once and runs every ``interval`` or, without one, until caught up."""
     writer = stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
-    return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    if interval is None:
+        return writer.trigger(availableNow=True)
+    return writer.trigger(processingTime=interval)
 
 
 class LiveTable(ABC):

@@ -12,7 +12,7 @@ from offerlens.functions.labels import country
 from offerlens.functions.times import HOUR, MINUTE, floor_time
 from offerlens.jobs.timelines import SIGHTINGS
 from offerlens.operators.cleaning import (
-    clean_offers,
+    align_snapshots,
     dedupe_offers,
     known_machines,
     single_config,
@@ -21,7 +21,7 @@ from offerlens.operators.cleaning import (
 from offerlens.operators.matching import matched_pairs
 from offerlens.operators.pricing import PRICE_PERCENTS, price_bands
 from offerlens.operators.spreads import SPREAD_PERCENTS, spread_bands
-from offerlens.session import cached
+from offerlens.primitives.joins import broadcast_if_small
 from offerlens.sources.stored_table import StoredTable
 from offerlens.streaming.live_table import LiveTable
 
@@ -37,11 +37,12 @@ class LiveSeries(LiveTable):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.log = StoredTable(spark, f"{folder}/log", self.log_schema, ["day"])
-        self.series = StoredTable(spark, f"{folder}/series", f"{self.series_schema}, day date", ["day"])
+        by_day = f"{self.series_schema}, day date"
+        self.series = StoredTable(spark, f"{folder}/series", by_day, ["day"])
 
     def sightings(self, batch: DataFrame) -> DataFrame:
         """What the log keeps of a batch, with a time ``ts``."""
-        return single_config(clean_offers(batch))
+        return align_snapshots(single_config(batch))
 
     @abstractmethod
     def points(self, times: DataFrame) -> DataFrame:
@@ -54,8 +55,8 @@ class LiveSeries(LiveTable):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         sightings = self.sightings(batch)
         self.log.append(with_day(sightings, "ts"))
-        with cached(sightings.select("ts").distinct()) as times:
-            self.series.upsert(with_day(self.points(times), self.key[-1]), self.key)
+        times = broadcast_if_small(sightings.select("ts").distinct())
+        self.series.upsert(with_day(self.points(times), self.key[-1]), self.key)
 
     def read(self) -> DataFrame:
         return self.series.read().drop("day")
@@ -93,7 +94,7 @@ def _quarters(direction: int) -> Column:
 
 
 class LiveSlidingSupply(LiveSeries):
-    """Machines that offered one GPU, and their lowest price, in the hour from every quarter hour."""
+    """Machines that offered one GPU, and their lowest price, in the hour from each quarter hour."""
 
     key = ("side", "country", "period_start")
     log_schema = (
@@ -117,9 +118,9 @@ class LiveSlidingSupply(LiveSeries):
         )
 
     def points(self, times: DataFrame) -> DataFrame:
-        starts = times.select(_quarters(-1).alias("ts"))
+        starts = times.select(_quarters(-1).alias("ts")).distinct()
         return (
-            self.logged_at(starts.select(_quarters(1).alias("ts")))
+            self.logged_at(starts.select(_quarters(1).alias("ts")).distinct())
             .withColumn("ts", _quarters(-1))
             .join(starts, "ts", "left_semi")
             .groupBy("side", "country", F.col("ts").alias("period_start"))

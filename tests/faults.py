@@ -9,9 +9,7 @@ import pytest
 
 from offerlens.sources.stored_table import StoredTable
 
-
-class Stopped(Exception):
-    pass
+REASON = "stopped by the test"
 
 
 @contextmanager
@@ -26,8 +24,8 @@ def stopped_while_writing(table: str = "") -> Iterator[None]:
         if not self.path.endswith(table):
             return write(self, rows, mode)
         write(self, rows.where(f"hash({', '.join(self.columns)}) % 2 = 0"), mode)
-        raise Stopped("stopped by the test")
+        raise RuntimeError(REASON)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match=REASON):
         patch.setattr(StoredTable, "_write", torn_write)
         yield

@@ -210,7 +210,8 @@ def odd_responses(seed: int = 0) -> list[dict]:
 
     def element(side: str) -> dict:
         members = {k: v for k, v in _odd_raw_offer(rng, side).items() if v == v}
-        members[rng.choice(["cpu_ram", "dph_total", "cpu_cores"])] = rng.choice(["n/a", "12", 2.5, 7])
+        spoiled = rng.choice(["n/a", "12", 2.5, 7])
+        members[rng.choice(["cpu_ram", "dph_total", "cpu_cores"])] = spoiled
         members |= rng.choice(
             [{}, {"timestamp": 1}, {"fees": {"id": 9}}, {"ID": 3}, {"rentable": "true"}]
             + [{"geolocation": 5}, {"num_gpus": 2.0}, {"num_gpus": 2**40}, {"id": 2**62 + 1}]
@@ -258,7 +259,8 @@ def odd_files(seed: int = 0) -> tuple[dict[str, list[str]], dict[str, list[str]]
                 files[path] = [header, *(damaged(line, header) for line in lines)]
     files["site-a/2024-01-09-asks.csv"] = csv_file([])
     files["site-a/clockless-bids.csv"] = ["id,num_gpus", "1,1"]
-    files["site-a/2024-01-01-ASKS.csv"] = files["site-a/2024-01-01-asks.csv.bak"] = csv_file(offers[:5])
+    files["site-a/2024-01-01-ASKS.csv"] = csv_file(offers[:5])
+    files["site-a/2024-01-01-asks.csv.bak"] = csv_file(offers[:5])
     files["site-a/notes.txt"] = ["rack 3 is noisy"]
 
     older = {path: lines for path, lines in files.items() if "01-04" not in path}

@@ -4,7 +4,16 @@ from __future__ import annotations
 
 import math
 
-from offerlens.operators import availability, feed, matching, pricing, search, shortlist, spot, spreads
+from offerlens.operators import (
+    availability,
+    feed,
+    matching,
+    pricing,
+    search,
+    shortlist,
+    spot,
+    spreads,
+)
 from offerlens.operators.cleaning import clean_offers, conform_offers, union_snapshots
 from offerlens.schema import CSV_COLUMNS, MARKET_OFFERS
 from tests.compare import assert_same_rows
@@ -69,7 +78,8 @@ def test_sizes_seen_only_on_spot_are_not_reported_and_a_zero_base_gives_no_delta
 
 
 def test_price_bands_include_their_lower_edge(spark):
-    clean = cleaned(spark, *[offer("ask", 0, n, p) for n, p in enumerate([0.3999, 0.4, 0.6999, 0.7])])
+    prices = [0.3999, 0.4, 0.6999, 0.7]
+    clean = cleaned(spark, *[offer("ask", 0, n, price) for n, price in enumerate(prices)])
     bands = pricing.price_band_supply(clean).select("price_band", "share")
     assert_same_rows(bands, [("cheap", 0.25), ("mid", 0.5), ("expensive", 0.25)])
 
@@ -88,7 +98,8 @@ def test_a_gap_in_collection_ends_no_spell_but_an_absence_does(spark):
     clean = cleaned(spark, *rows, offer("ask", 0, 2, 0.4, id=1), offer("ask", 150, 2, 0.9, id=2))
     spells = availability.availability_spells(clean).select("machine_id", "n_snapshots", "is_open")
     assert_same_rows(spells, [(1, 4, True), (2, 1, False), (2, 1, True)])
-    assert_same_rows(availability.inferred_rentals(clean), [(2, 1, at(60), at(150), 2, 0.4, 0.6, True)])
+    rentals = availability.inferred_rentals(clean)
+    assert_same_rows(rentals, [(2, 1, at(60), at(150), 2, 0.4, 0.6, True)])
 
 
 def test_an_equal_price_does_not_outbid_and_batches_do_not_matter(spark, configure):

@@ -65,17 +65,22 @@ def test_days_and_hours_are_utc(spark):
 
 
 def test_only_commas_outside_quotes_separate(spark):
+    def unquoted_fields(line):
+        return F.transform(csv_text.split_fields(line), csv_text.unquote)
+
     cases = {
         "": [""],
         "a,,b,": ["a", "", "b", ""],
         '"a,b","say ""hi"", then",c': ["a,b", 'say "hi", then', "c"],
         '"",' + '"x,' + '""' * 20_000 + '"': ["", "x," + '"' * 20_000],
     }
-    assert_maps(spark, lambda v: F.transform(csv_text.split_fields(v), csv_text.unquote), "string", cases)
+    assert_maps(spark, unquoted_fields, "string", cases)
 
 
 def test_unreadable_fields_are_null(spark):
-    words = dict.fromkeys(["", "n/a", "NaN", "Infinity", "1e999", "5d", "0x1p3", "1.2.3", ".", None])
+    words = dict.fromkeys(
+        ["", "n/a", "NaN", "Infinity", "1e999", "5d", "0x1p3", "1.2.3", ".", "-", None]
+    )
     cases = {"0.284": 0.284, '"5"': 5.0, " 5. ": 5.0, "-1e-2": -0.01, **words}
     assert_maps(spark, lambda v: csv_text.read_field(v, "double"), "string", cases)
     cases = {"8": 8, "-8": -8, "8.0": None, "8.": None, "1e1": None, "3000000000": None, **words}

@@ -38,7 +38,9 @@ def test_search_and_collect_stores_rounded_offers_by_side_and_day(spark, tmp_pat
     for _ in range(2):
         publish.search_and_collect(frame(spark, rows, MARKET_OFFERS), str(tmp_path), search)
     stored = spark.read.parquet(str(tmp_path / "side=bid" / "day=2024-01-01"))
-    assert_same_rows(stored.select("rank", "dph_total", "cpu_ghz"), [(1, 0.4063, 1.0), (2, 1.4063, 1.0)])
+    assert_same_rows(
+        stored.select("rank", "dph_total", "cpu_ghz"), [(1, 0.4063, 1.0), (2, 1.4063, 1.0)]
+    )
 
 
 def test_an_export_keeps_arrival_order_replaces_itself_and_matches_its_manifest(spark, tmp_path):
@@ -77,7 +79,8 @@ def test_loading_again_adds_new_lines_and_mends_those_that_were_cut_off(spark, t
 def test_loading_a_replaced_file_drops_the_rows_it_no_longer_has(spark, tmp_path):
     first = {"a-asks.csv": daily(0, 0.1, 0.2, 0.3), "b-asks.csv": daily(0, 0.9)}
     loading.load_daily_csv(lines_frame(spark, first), str(tmp_path))
-    loaded = loading.load_daily_csv(lines_frame(spark, {"a-asks.csv": daily(1, 0.4)}), str(tmp_path))
+    replaced = lines_frame(spark, {"a-asks.csv": daily(1, 0.4)})
+    loaded = loading.load_daily_csv(replaced, str(tmp_path))
     assert_same_rows(
         loaded.select("file_path", "day", "dph_total"),
         [("a-asks.csv", date(1), 0.4), ("b-asks.csv", date(0), 0.9)],
@@ -138,7 +141,8 @@ def test_the_summary_follows_added_changed_and_deleted_files(spark, tmp_path, st
             summary.update(lines_frame(spark, newer))
     summary.update(lines_frame(spark, newer))
     assert_same_rows(
-        summary.read(), [("ask", date(0), 1, 0.1), ("ask", date(1), 3, 0.5), ("bid", date(3), 1, 0.7)]
+        summary.read(),
+        [("ask", date(0), 1, 0.1), ("ask", date(1), 3, 0.5), ("bid", date(3), 1, 0.7)],
     )
     after = stored_files(tmp_path)
     summary.update(lines_frame(spark, newer))
@@ -164,7 +168,8 @@ def test_the_report_equals_the_same_analyses_of_a_history(spark, tmp_path):
         "supply_series": prices.SUPPLY_SERIES_SQL,
         "unit_price_series": prices.UNIT_PRICE_SERIES_SQL,
     }.items():
-        assert assert_matches_sql(spark.read.parquet(f"{folder}/{name}"), sql, data_dir)
+        written = spark.read.parquet(report.report_path(folder, name))
+        assert assert_matches_sql(written, sql, data_dir) > 0
     assert loading.quarantine_table(spark, folder).read().count() == 2
 
 

@@ -84,7 +84,8 @@ def test_there_are_as_many_classes_as_the_machines_allow(spark, sizes):
 
 def test_the_price_regression_equals_least_squares(spark, data_dir):
     rows = latest(data_dir, "dph_total", *hardware.LOGGED_TERMS, *hardware.PLAIN_TERMS)
-    design = np.c_[np.ones(len(rows)), logs(rows, hardware.LOGGED_TERMS), rows[[*hardware.PLAIN_TERMS]]]
+    terms = np.c_[logs(rows, hardware.LOGGED_TERMS), rows[[*hardware.PLAIN_TERMS]]]
+    design = np.c_[np.ones(len(rows)), terms]
     weights = np.linalg.lstsq(design, np.log(rows.dph_total))[0].tolist()
     terms = ["intercept", "ln_cpu_cores", "ln_cpu_ram", "ln_inet_down", "pci_gen", "reliability2"]
     expected = [(term, weight, len(rows)) for term, weight in zip(terms, weights)]
@@ -93,7 +94,7 @@ def test_the_price_regression_equals_least_squares(spark, data_dir):
 
 def test_the_price_regression_fits_fewer_machines_than_terms_exactly(spark):
     offers = offers_frame(spark, [machine(1, 2.0, 0.3), machine(2, 4.0, 0.8)])
-    weights = np.array([row.coefficient for row in hardware.hardware_price_regression(offers).collect()])
+    weights = hardware.hardware_price_regression(offers).toArrow()["coefficient"].to_numpy()
     for size, price in [(2.0, 0.3), (4.0, 0.8)]:
         terms = [1, math.log(size), math.log(1000), math.log(size), size, 0.9]
         assert math.exp(weights @ terms) == pytest.approx(price)
@@ -124,7 +125,8 @@ def test_the_mix_adjusted_index_equals_the_dense_solution(spark, data_dir):
         listings = pd.get_dummies(rows.machine_id * 10 + rows.num_gpus, dtype=float)
         design = np.c_[hours, listings]
         penalty = np.diag([1.0] * hours.shape[1] + [0.0] * listings.shape[1])
-        effects = np.linalg.solve(design.T @ design + penalty, design.T @ np.log(rows.price_per_gpu))
+        log_prices = np.log(rows.price_per_gpu)
+        effects = np.linalg.solve(design.T @ design + penalty, design.T @ log_prices)
         expected += [
             (side, hour.to_pydatetime(), int(hours[hour].sum()), 100 * math.exp(effect))
             for hour, effect in zip(hours, effects)
@@ -165,7 +167,8 @@ def test_labels_that_all_agree_are_their_own_probability(spark, bid, label):
 def test_delisting_risk_scores_the_right_rows(spark, data_dir, sample_dir):
     expected = select(
         """, asks AS (
-            SELECT ts, machine_id, dense_rank() OVER (ORDER BY ts) AS k, count(DISTINCT ts) OVER () AS n
+            SELECT ts, machine_id, dense_rank() OVER (ORDER BY ts) AS k,
+                count(DISTINCT ts) OVER () AS n
             FROM tracked WHERE side = 'ask' AND num_gpus = 1
         )
         SELECT a.ts, a.machine_id, b.k IS NULL AS gone
@@ -185,7 +188,8 @@ def test_the_forecast_scores_the_right_rows(spark, data_dir, sample_dir):
     expected = select(
         """, hours AS (
             SELECT machine_id, hour_start, avg(dph_total) AS actual,
-                dense_rank() OVER (ORDER BY hour_start) AS k, count(DISTINCT hour_start) OVER () AS n
+                dense_rank() OVER (ORDER BY hour_start) AS k,
+                count(DISTINCT hour_start) OVER () AS n
             FROM tracked WHERE side = 'bid' AND num_gpus = 1 AND dph_total > 0
             GROUP BY machine_id, hour_start
         )
@@ -217,7 +221,8 @@ def test_predictions_do_not_depend_on_the_future(spark):
     usual, shocked = (forecast.spot_price_forecast(market("bid", f)).drop("actual") for f in (1, 9))
     assert_same_rows(usual, shocked)
     before_shock = f"ts < '{at(30 * 58)}Z'"
-    usual, shocked = (delisting.delisting_risk(market("ask", f)).where(before_shock) for f in (1, 9))
+    risks = (delisting.delisting_risk(market("ask", factor)) for factor in (1, 9))
+    usual, shocked = (risk.where(before_shock) for risk in risks)
     assert usual.count() > 0
     assert_same_rows(usual, shocked, 1e-6)
 
@@ -252,7 +257,8 @@ def test_planted_causes_of_absence_are_recovered(spark):
             offer_id, rented_until = 1000 * number, 0
             for step in range(steps):
                 if rented_until < step < steps - 40 and step not in outage and rng.random() < 0.015:
-                    rented_until, offer_id = step + rng.randrange(5, 30), offer_id + rng.choice([0, 1])
+                    rented_until = step + rng.randrange(5, 30)
+                    offer_id += rng.choice([0, 1])
                 cause = "rental" if step < rented_until else "outage" if step in outage else None
                 for side in ("bid", "ask"):
                     missed = 0 < step < steps - 1 and rng.random() < 0.02

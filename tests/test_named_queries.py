@@ -27,7 +27,8 @@ def check(spark, name: str, data_dir: str) -> int:
 @pytest.fixture(scope="module")
 def checks(request, spark):
     """The selected cases, run side by side: on small data a query mostly waits for planning."""
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
     pool = ThreadPoolExecutor(6)
     yield {
         (case["name"], case["folder"]): pool.submit(

@@ -50,7 +50,8 @@ def test_percentiles_equal_numpy(groups, readings, weight):
         points = np.percentile(known, PERCENTS).tolist() if known else [None] * len(PERCENTS)
         expected.append((name, len(values), *points))
     rows = readings.groupBy("name", "x").count() if weight else readings
-    assert_same_rows(percentiles(rows, ["name"], "x", named_percentiles(PERCENTS), weight), expected)
+    result = percentiles(rows, ["name"], "x", named_percentiles(PERCENTS), weight)
+    assert_same_rows(result, expected)
 
 
 def test_cumulative_counts_follow_the_sorted_values(groups, readings):

@@ -20,7 +20,7 @@ from tests.markets import in_arrival_order, offer, offers_frame, write_tables
 def crowded_dir(tmp_path_factory):
     """More different prices and machines than a sketch can hold exactly."""
     price = np.random.default_rng(9).lognormal(size=120_000).tolist()
-    rows = (offer("ask", 1440 * (0, 6, 7)[n % 3], n // 2, price[n], id=n) for n in range(len(price)))
+    rows = (offer("ask", 1440 * (0, 6, 7)[n % 3], n // 2, p, id=n) for n, p in enumerate(price))
     return write_tables(tmp_path_factory.mktemp("crowded"), offers=in_arrival_order(rows))
 
 

@@ -1,4 +1,4 @@
-"""Reading responses and daily files, and writing CSV. The damaged input is made up for the tests."""
+"""Reading responses and daily files, and writing CSV. All damaged input here is made up."""
 
 from __future__ import annotations
 
@@ -33,7 +33,9 @@ def test_a_member_of_the_wrong_kind_is_null_and_the_rest_stays(spark):
     landed = [response(1, "ask", 0, elements), response(2, "bid", 0, [{"geolocation": 5, "id": 6}])]
     parsed = responses.parse_responses(responses_frame(spark, landed))
     assert_same_rows(
-        parsed.select("response_id", "position", "id", "dph_total", "num_gpus", "geolocation", "rentable"),
+        parsed.select(
+            "response_id", "position", "id", "dph_total", "num_gpus", "geolocation", "rentable"
+        ),
         [
             (1, 1, 1, None, None, None, None),
             (1, 2, None, 3.0, 2, None, None),

@@ -43,7 +43,9 @@ def in_three_deliveries(rows: list[dict]) -> list[list[dict]]:
 
 
 @pytest.mark.parametrize(
-    ("kind", "source", "fails_at", "sql"), LIVE_TABLES, ids=[case[0].__name__ for case in LIVE_TABLES]
+    ("kind", "source", "fails_at", "sql"),
+    LIVE_TABLES,
+    ids=[case[0].__name__ for case in LIVE_TABLES],
 )
 def test_a_live_table_equals_the_batch_result_after_every_delivery(
     spark, tmp_path, kind, source, fails_at, sql
@@ -123,7 +125,8 @@ def test_the_csv_collector_appends_each_response_once_and_in_order(spark, tmp_pa
     assert [int(line.split(",")[1]) for line in lines[2:]] == list(range(19, 9, -1))
 
     assert collect("2.json", first, response(3, "ask", -5000, [{"id": 3}])).count() == 13
-    failures = collector.CsvCollector(spark, str(output)).failures().select("response_id", "failure")
+    reported = collector.CsvCollector(spark, str(output)).failures()
+    failures = reported.select("response_id", "failure")
     assert_same_rows(failures, [(2, "no answer"), (None, "unreadable response record")])
     assert "2 responses failed" in caplog.text
 

@@ -123,7 +123,9 @@ def test_volume_and_entities_count_every_row(offers):
 
 def test_presence(clean):
     asks = presence.listing_presence(clean).where("side = 'ask'").drop("side")
-    assert_same_rows(asks, [(10, 1, 3, 1.0), (20, 1, 2, 2 / 3), (30, 1, 2, 2 / 3), (30, 2, 1, 1 / 3)])
+    assert_same_rows(
+        asks, [(10, 1, 3, 1.0), (20, 1, 2, 2 / 3), (30, 1, 2, 2 / 3), (30, 2, 1, 1 / 3)]
+    )
     churn = presence.churn_summary(clean, high=3, low=2).where("side = 'ask'")
     assert_same_rows(churn, [("ask", 4, 2.0, 2 / 3, 1, 1)])
 
