@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from offerlens.functions.times import HOUR
 from offerlens.schema import BID, LISTING
-from offerlens.session import cached
+from offerlens.session import cached, checkpoint
 
 SLOT = ("side", "hour")
 # The largest correction to a log price level that is still worth another pass.
@@ -26,13 +26,14 @@ TOLERANCE = 1e-11
 
 def mix_adjusted_price_index(clean: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """Per side and hour: the priced rows, and the index, whose geometric mean is 100."""
-    cells = (
+    cells = checkpoint(
         clean.where(F.col("dph_total") > 0)
         .groupBy(*LISTING, F.floor(F.unix_seconds("ts") / HOUR).alias("hour"))
         .agg(F.count("*").alias("n"), F.avg(F.log("price_per_gpu")).alias("log_price"))
-        .repartition(*LISTING)
-        .sortWithinPartitions(*LISTING)
     )
+    # Laid out by listing once, the cells are not shuffled again in any pass.
+    cells = cells.repartition(max(cells.rdd.getNumPartitions(), 1), *LISTING)
+    cells = cells.sortWithinPartitions(*LISTING)
     with cached(cells):
         slots = _excess_by_hour(cells, "log_price")
 

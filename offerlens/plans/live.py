@@ -147,6 +147,11 @@ def stream_machine_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _catch_up(listings.LiveMachineSessions, spark, data_dir)
 
 
+def _backlog_at_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored files are in no time order, so a watermark between batches would drop their rows."""
+    return stream_table(spark, data_dir, "offers", max_bytes_per_batch=None).select(*OBSERVATION)
+
+
 STREAM_DEDUPE_SQL = f"""{WITH_HISTORY}
 SELECT side, ts, machine_id, num_gpus, seq, id, dph_total FROM clean
 WHERE ts + INTERVAL 11 MINUTE <= (SELECT max(timestamp) FROM history WHERE num_gpus IN (1, 2, 4, 8))
@@ -155,8 +160,7 @@ WHERE ts + INTERVAL 11 MINUTE <= (SELECT max(timestamp) FROM history WHERE num_g
 
 def stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean rows, appended once for each minute that a ten-minute watermark has closed."""
-    offers = stream_table(spark, data_dir, "offers").select(*OBSERVATION)
-    deduped = closed_minutes.stream_dedupe(offers)
+    deduped = closed_minutes.stream_dedupe(_backlog_at_once(spark, data_dir))
     stored = closed_minutes.store_closed_minutes(deduped, scratch_folder(spark, "closed"))
     return stored.select(*CLEAN_KEY, "seq", "id", "dph_total")
 
@@ -171,6 +175,6 @@ GROUP BY ts
 
 def stream_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread bands, appended once for each minute that a ten-minute watermark has closed."""
-    offers = single_config(stream_table(spark, data_dir, "offers"))
+    offers = single_config(_backlog_at_once(spark, data_dir))
     bands = closed_minutes.stream_spread(closed_minutes.stream_dedupe(offers))
     return closed_minutes.store_closed_minutes(bands, scratch_folder(spark, "closed"))

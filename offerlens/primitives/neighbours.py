@@ -8,7 +8,6 @@ within that radius.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -28,13 +27,9 @@ MAX_SAMPLE = 2_000_000
 # Distances computed at a time within a task.
 BLOCK = 1_000_000
 
-
-class Cells(NamedTuple):
-    """A k-d tree as arrays: each node's box, and its first child, which is 0 for a leaf."""
-
-    low: np.ndarray
-    high: np.ndarray
-    child: np.ndarray
+# A k-d tree as three arrays: the low and the high corner of each node's box, and its first child,
+# which is 0 for a leaf.
+Cells = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def nearest_neighbours(points: DataFrame, k: int, cell_points: int = CELL_POINTS) -> DataFrame:
@@ -110,7 +105,7 @@ def _cut_cells(sample: np.ndarray, min_points: int) -> Cells:
             low += [low[node], np.where(on_axis, np.nextafter(edge, np.inf), low[node])]
             high += [np.where(on_axis, edge, high[node]), high[node]]
         parts[node] = None
-    return Cells(np.array(low), np.array(high), np.array(child))
+    return np.array(low), np.array(high), np.array(child)
 
 
 def _find_cut(part: np.ndarray, min_points: int) -> tuple[int, float] | None:
@@ -129,12 +124,13 @@ def _cells_within(
     cells: Cells, origins: np.ndarray, radii: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Every row of ``origins`` with every leaf that reaches into its radius."""
+    low, high, child = cells
     row, node = np.arange(len(origins)), np.zeros(len(origins), dtype=np.int64)
-    while (inner := cells.child[node] > 0).any():
-        first = cells.child[node[inner]]
+    while (inner := child[node] > 0).any():
+        first = child[node[inner]]
         row = np.concatenate([row[~inner], row[inner], row[inner]])
         node = np.concatenate([node[~inner], first, first + 1])
-        gap = np.maximum(cells.low[node] - origins[row], origins[row] - cells.high[node]).clip(0)
+        gap = np.maximum(low[node] - origins[row], origins[row] - high[node]).clip(0)
         near = np.hypot.reduce(gap, axis=1) <= radii[row]
         row, node = row[near], node[near]
     return row, node

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from contextlib import chdir
 from pathlib import Path
 
 import pytest
@@ -8,22 +9,23 @@ import pytest
 from offerlens.session import build_session
 from tests import markets
 
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "4g",
+    # The tests run thousands of tiny jobs, for which the JVM's quick compiler is enough.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.ui.showConsoleProgress": "false",
+    # A zone with an odd offset and daylight saving, to show that results are in UTC anyway.
+    "spark.sql.session.timeZone": "America/St_Johns",
+}
+
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session(
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
-            # The tests run thousands of tiny jobs, for which the JVM's quick compiler is enough.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
-            "spark.sql.ui.explainMode": "simple",
-            "spark.ui.showConsoleProgress": "false",
-            # A zone with an odd offset and daylight saving, to show that results are in UTC anyway.
-            "spark.sql.session.timeZone": "America/St_Johns",
-        },
-    )
+def spark(tmp_path_factory):
+    # Started elsewhere, Spark's workers cannot import the package, just as on a cluster.
+    with chdir(tmp_path_factory.mktemp("spark")):
+        session = build_session("local[*]", SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
