@@ -120,6 +120,7 @@ def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command in ``arguments`` and print the first rows of its result."""
     options = _parser().parse_args(arguments)
     if options.command == "list":
         for name, query in catalogue().items():

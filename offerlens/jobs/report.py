@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens.jobs.loading import screen_lines
@@ -18,6 +19,7 @@ from offerlens.sources import folders
 from offerlens.sources.daily_files import in_file_order, typed_offers
 
 NEEDED_COLUMNS = ("id", "machine_id", "num_gpus", "dph_total")
+COMPLETE = "_SUCCESS"
 
 
 def market_summary(single: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -41,28 +43,30 @@ def report_tables(clean: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def report_path(folder: str, name: str) -> str:
-    """Where the report in ``folder`` keeps one of its tables, as Parquet."""
-    return f"{folder}/table={name}"
+def latest_report(spark: SparkSession, folder: str) -> str | None:
+    """The newest complete report in ``folder``: a folder with one Parquet table per name."""
+    complete = folders.matching(spark, folder, f"report-*/{COMPLETE}")
+    return max(complete).removesuffix(f"/{COMPLETE}") if complete else None
 
 
 def analyze_market(lines: DataFrame, folder: str) -> DataFrame:
-    """Write the report tables and the quarantine under ``folder``, and return the summary.
+    """Write a new report, and the quarantine, under ``folder``. Returns the report's summary.
 
-    The files are parsed and cleaned once for all tables, which are then written side by side. A
-    table of an earlier report stays until its successor is complete.
+    The files are parsed and cleaned once for all tables, which are then written side by side.
+    Each report is named after its time, so earlier ones stay as they are.
     """
     spark = lines.sparkSession
     offers = in_file_order(typed_offers(screen_lines(lines, folder), NEEDED_COLUMNS))
     clean = checkpoint(clean_offers(offers, whole_rows=True).drop("seq", "day", "timestamp"))
     # Clean rows have no rivals left, so a constant can stand in for their arrival order.
     tables = report_tables(clean.withColumn("seq", F.lit(0)))
+    report = f"{folder}/report-{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S.%fZ}"
 
     @inheritable_thread_target(spark)
     def write(name: str) -> None:
-        writer = tables[name].withColumn("table", F.lit(name)).write.partitionBy("table")
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(folder)
+        tables[name].write.parquet(f"{report}/{name}")
 
     with ThreadPoolExecutor(len(tables)) as pool:
         list(pool.map(write, tables))
-    return spark.read.parquet(folders.literal(report_path(folder, "summary")))
+    folders.touch(spark, f"{report}/{COMPLETE}")
+    return spark.read.schema(tables["summary"].schema).parquet(folders.literal(f"{report}/summary"))

@@ -64,8 +64,10 @@ class DailySummary:
         neighbours = intact.where(self.days.within(touched))
         if not neighbours.isEmpty():
             offers = offers.unionByName(_single_offers(lines, neighbours))
+        # No file has this digest. If the run stops, the next one therefore restates these days,
+        # whatever has become of the files by then.
+        self.sources.append(fresh.withColumn("digest", F.lit("pending")))
         self._restate(touched, offers)
-        # Last, so that a run that stops earlier still finds the same files changed.
         self.sources.rewrite(self.sources.partitions(), lambda _: intact.unionByName(fresh))
 
     def refresh(self, lines: DataFrame) -> DataFrame:

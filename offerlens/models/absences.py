@@ -71,7 +71,9 @@ def _absences(asks: DataFrame) -> DataFrame:
         .groupBy("host_id", "ts")
         .agg(F.count("*").alias("n_machines"), F.count_if(~F.col("stayed")).alias("n_left"))
     )
-    others_left = F.try_divide(F.col("n_left") - 1, F.col("n_machines") - 1)
+    # A host's only machine says nothing by leaving, but rules an outage out if a bundle stays.
+    n_left, n_others = F.col("n_left"), F.col("n_machines") - 1
+    others_left = F.when(n_left == 0, 0).otherwise(F.try_divide(n_left - 1, n_others))
     clues = {
         "length": F.when(n_absent == 1, "one poll")
         .when(n_absent <= 3, "a few polls")
@@ -106,12 +108,13 @@ def _with_causes(asks: DataFrame) -> DataFrame:
     found = checkpoint(_absences(asks))
     patterns = found.groupBy(*PRIOR_CLUES).count().toArrow()
     chances = _fit_mixture(patterns)
-    verdicts = patterns.drop_columns("count")
+    readings = patterns.drop_columns("count")
     for cause, column in zip(CAUSES, chances.T):
-        verdicts = verdicts.append_column(f"p_{cause}", pa.array(column))
+        readings = readings.append_column(f"p_{cause}", pa.array(column))
     likeliest = pa.array(np.take(CAUSES, chances.argmax(axis=1)), pa.string())
-    verdicts = asks.sparkSession.createDataFrame(verdicts.append_column("cause", likeliest))
-    return found.join(F.broadcast(verdicts), list(PRIOR_CLUES)).select(
+    readings = asks.sparkSession.createDataFrame(readings.append_column("cause", likeliest))
+    # One row per combination of clues.
+    return found.join(F.broadcast(readings), list(PRIOR_CLUES)).select(
         *found.columns, *[f"p_{cause}" for cause in CAUSES], "cause"
     )
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from offerlens.functions.times import DAY
 from offerlens.operators.snapshots import listing_history, side_calendar
+from offerlens.primitives.joins import broadcast_if_small
 from offerlens.schema import SNAPSHOT
 from offerlens.session import checkpoint
 
@@ -54,7 +55,7 @@ def delisting_features(single_asks: DataFrame) -> DataFrame:
         "time of day, cosine": F.cos(angle),
     }
     return (
-        single_asks.join(snapshots, list(SNAPSHOT))
+        single_asks.join(broadcast_if_small(snapshots), list(SNAPSHOT))
         .withColumn("missed", number - F.lag(number).over(history) - 1)
         .select(
             "ts",

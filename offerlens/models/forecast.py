@@ -46,6 +46,7 @@ def hourly_prices(single_bids: DataFrame) -> DataFrame:
 def spot_price_forecast(single_bids: DataFrame) -> DataFrame:
     """Fit on the earliest 80% of hours, and forecast each later hour from the one before it."""
     hourly = checkpoint(hourly_prices(single_bids))
+    # One number per clock hour, 8,760 a year.
     hours = sorted(row.hour for row in hourly.select("hour").distinct().collect())
     first_scored = hours[len(hours) * TRAINING_PERCENT // 100] if hours else 0
 

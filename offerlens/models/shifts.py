@@ -41,7 +41,7 @@ def market_levels(clean: DataFrame) -> DataFrame:
 
 
 def detect_shifts(levels: DataFrame, min_shift_pct: float = 3, min_score: float = 3) -> DataFrame:
-    """Judge every hour of ``levels`` as the possible start of a lasting shift.
+    """Rate every hour of ``levels`` as the possible start of a lasting shift.
 
     ``shift_pct`` compares the day from this hour on with the day before it, and ``score`` measures
     that in units of the series' usual change from day to day. ``is_shift`` marks the hour with the

@@ -1 +1 @@
-"""The market analyses, as functions from DataFrame to DataFrame. None of them writes."""
+"""The market analyses, as functions from DataFrame to DataFrame. None stores a table."""

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from offerlens.primitives.joins import broadcast_if_small
 from offerlens.schema import LISTING, SNAPSHOT
 
 
@@ -43,5 +44,5 @@ def calendar(clean: DataFrame) -> DataFrame:
 
 
 def with_calendar(clean: DataFrame) -> DataFrame:
-    """Add ``snapshot_no`` and ``next_ts``. Spark broadcasts the calendar if it proves small."""
-    return clean.join(calendar(clean), list(SNAPSHOT))
+    """Add ``snapshot_no`` and ``next_ts``. Measuring the calendar for broadcast runs a job."""
+    return clean.join(broadcast_if_small(calendar(clean)), list(SNAPSHOT))

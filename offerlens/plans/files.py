@@ -12,7 +12,7 @@ from offerlens.jobs.sync import FileCopy
 from offerlens.operators import cleaning
 from offerlens.plans import inputs
 from offerlens.plans.inputs import WITH_HISTORY
-from offerlens.schema import CLEAN_KEY, CSV_HEADER, LINE_KEY, OFFER_FIELDS, Field
+from offerlens.schema import CLEAN_KEY, CSV_HEADER, OFFER_FIELDS, Field
 from offerlens.session import scratch_folder
 from offerlens.sources.daily_files import classify_lines, typed_offers
 from offerlens.sources.tables import read_table

@@ -7,6 +7,8 @@ from typing import NamedTuple
 
 
 class Field(NamedTuple):
+    """A column, its SQL type, and the decimals to which it is rounded when stored."""
+
     name: str
     type: str
     decimals: int | None = None

@@ -1,7 +1,7 @@
 """A partitioned Parquet folder that jobs update a few partitions at a time.
 
 Everything rests on Spark's append and dynamic partition overwrite. A table has one writer at a
-time. Partitions are sides, days or a fixed number of buckets, so a list of them stays small.
+time. Partitions are sides and days, so a list of them stays small however many rows there are.
 """
 
 from __future__ import annotations
@@ -31,6 +31,8 @@ def differs(new: Column, stored: Column) -> Column:
 
 
 class StoredTable:
+    """The table at ``path``. It need not exist yet, and then reads as empty."""
+
     def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str]):
         self.spark = spark
         self.path = path

@@ -29,6 +29,8 @@ QUARTER = 15 * MINUTE
 
 
 class LiveSeries(LiveTable):
+    """A series, and the log of sightings from which any of its points can be computed again."""
+
     log_schema = SIGHTINGS
     series_schema: str
     # The last key column is the time of the point.

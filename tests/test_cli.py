@@ -5,6 +5,7 @@ import json
 import pytest
 
 from offerlens.cli import main
+from offerlens.jobs.report import latest_report
 from offerlens.plans import catalogue
 from tests.compare import assert_same_rows
 from tests.markets import at, csv_file, deliver, in_arrival_order, iso, offer, response
@@ -29,7 +30,7 @@ def test_from_landed_responses_to_the_report(spark, tmp_path):
     (tmp_path / "landing/0.json").write_text("\n".join(json.dumps(r, default=iso) for r in landed))
     run("collect", tmp_path / "landing", tmp_path / "data", "--once")
     run("analyze", tmp_path / "data", tmp_path / "report")
-    summary = spark.read.parquet(str(tmp_path / "report/table=summary"))
+    summary = spark.read.parquet(latest_report(spark, str(tmp_path / "report")) + "/summary")
     assert_same_rows(summary, [(at(0), at(0), 1, 1, 0.3, 0.3, 0.5, 0.2)])
 
 

@@ -149,6 +149,17 @@ def test_the_summary_follows_added_changed_and_deleted_files(spark, tmp_path, st
     assert first_day and first_day < after == stored_files(tmp_path)
 
 
+def test_a_stopped_refresh_leaves_no_trace_of_a_file_that_is_then_withdrawn(spark, tmp_path):
+    kept = {"0-asks.csv": daily(0, 0.1)}
+    withdrawn = {"1-asks.csv": csv_file([offer("ask", day * DAY, 7, 0.5) for day in range(8)])}
+    summary = DailySummary(spark, str(tmp_path))
+    with stopped_while_writing("/summary"):
+        summary.update(lines_frame(spark, kept | withdrawn))
+    assert summary.read().count() > 1
+    summary.update(lines_frame(spark, kept))
+    assert_same_rows(summary.read(), [("ask", date(0), 1, 0.1)])
+
+
 def test_the_report_equals_the_same_analyses_of_a_history(spark, tmp_path):
     rows = sorted(markets.odd_offers(), key=lambda row: row["seq"])
     columns = ["timestamp", "id", "machine_id", "num_gpus", "dph_total"]
@@ -168,7 +179,7 @@ def test_the_report_equals_the_same_analyses_of_a_history(spark, tmp_path):
         "supply_series": prices.SUPPLY_SERIES_SQL,
         "unit_price_series": prices.UNIT_PRICE_SERIES_SQL,
     }.items():
-        written = spark.read.parquet(report.report_path(folder, name))
+        written = spark.read.parquet(f"{report.latest_report(spark, folder)}/{name}")
         assert assert_matches_sql(written, sql, data_dir) > 0
     assert loading.quarantine_table(spark, folder).read().count() == 2
 
