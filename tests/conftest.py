@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import chdir
 from pathlib import Path
 
@@ -12,9 +13,6 @@ from tests import markets
 SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.driver.memory": "4g",
-    # The tests run thousands of tiny jobs, for which the JVM's quick compiler is enough.
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
-    "spark.sql.ui.explainMode": "simple",
     "spark.ui.showConsoleProgress": "false",
     # A zone with an odd offset and daylight saving, to show that results are in UTC anyway.
     "spark.sql.session.timeZone": "America/St_Johns",
@@ -58,3 +56,27 @@ def configure(spark):
     yield change
     for key, value in earlier.items():
         spark.conf.set(key, value)
+
+
+@pytest.fixture(scope="module")
+def started_cases():
+    pool = ThreadPoolExecutor(6)
+    yield pool, {}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def side_by_side(request, started_cases):
+    """Run ``check`` for all selected cases of a test at once, and return this case's result.
+
+    On small data a job mostly waits for planning, so several together take little longer than one.
+    """
+    pool, futures = started_cases
+
+    def result_of(check):
+        for item in request.session.items:
+            if item.function is request.function and item not in futures:
+                futures[item] = pool.submit(check, **item.callspec.params)
+        return futures[request.node].result()
+
+    return result_of

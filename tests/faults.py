@@ -13,19 +13,19 @@ REASON = "stopped by the test"
 
 
 @contextmanager
-def stopped_while_writing(table: str = "") -> Iterator[None]:
-    """Expect the block to fail at its first write to a table whose path ends in ``table``.
+def stopped_while_writing(table: StoredTable, mode: str | None = None) -> Iterator[None]:
+    """Expect the block to fail at its first write to ``table``, or its first of that ``mode``.
 
     That write stores only about half of its rows, so a partition that it replaces is left damaged.
     """
-    write = StoredTable._write
+    write = table._write
 
-    def torn_write(self, rows, mode):
-        if not self.path.endswith(table):
-            return write(self, rows, mode)
-        write(self, rows.where(f"hash({', '.join(self.columns)}) % 2 = 0"), mode)
+    def torn_write(rows, write_mode):
+        if mode not in (None, write_mode):
+            return write(rows, write_mode)
+        write(rows.where(f"hash({', '.join(table.columns)}) % 2 = 0"), write_mode)
         raise RuntimeError(REASON)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match=REASON):
-        patch.setattr(StoredTable, "_write", torn_write)
+        patch.setattr(table, "_write", torn_write)
         yield

@@ -94,7 +94,7 @@ def test_a_stopped_sync_can_be_run_again_and_spares_other_files(spark, tmp_path)
     copy.seed(lines_frame(spark, older))
     unchanged_day = stored_files(tmp_path / "file_day=2024-01-01")
 
-    with stopped_while_writing():
+    with stopped_while_writing(copy.table):
         copy.sync(source)
     copy.sync(source)
     expected = {path: lines for path, lines in current.items() if path.endswith(".csv")}
@@ -113,7 +113,7 @@ def test_files_fill_gaps_in_the_history_and_change_nothing_in_it(spark, tmp_path
     original = stored_files(tmp_path)
     files = {"a/1-asks.csv": daily(1, 0.1, 0.2, 0.3, 0.4, 0.5), "B/1-asks.csv": daily(1, 0.6, 0.7)}
 
-    with stopped_while_writing():
+    with stopped_while_writing(history.table):
         history.merge_files(lines_frame(spark, files))
     history.merge_files(lines_frame(spark, files))
     merged = stored_files(tmp_path)
@@ -127,7 +127,7 @@ def test_files_fill_gaps_in_the_history_and_change_nothing_in_it(spark, tmp_path
     )
 
 
-@pytest.mark.parametrize("stop_at", [None, "/summary", "/sources"])
+@pytest.mark.parametrize("stop_at", [None, "days", "sources"])
 def test_the_summary_follows_added_changed_and_deleted_files(spark, tmp_path, stop_at):
     kept = {"a/0-asks.csv": daily(0, 0.1), "b/1-asks.csv": daily(1, 0.9, 0.4, 0.6)}
     older = kept | {"a/1-asks.csv": daily(1, 0.2), "a/2-asks.csv": daily(2, 0.3)}
@@ -137,7 +137,7 @@ def test_the_summary_follows_added_changed_and_deleted_files(spark, tmp_path, st
     first_day = stored_files(tmp_path / "summary" / "side=ask" / "day=2024-01-01")
 
     if stop_at:
-        with stopped_while_writing(stop_at):
+        with stopped_while_writing(getattr(summary, stop_at), "overwrite"):
             summary.update(lines_frame(spark, newer))
     summary.update(lines_frame(spark, newer))
     assert_same_rows(
@@ -153,7 +153,7 @@ def test_a_stopped_refresh_leaves_no_trace_of_a_file_that_is_then_withdrawn(spar
     kept = {"0-asks.csv": daily(0, 0.1)}
     withdrawn = {"1-asks.csv": csv_file([offer("ask", day * DAY, 7, 0.5) for day in range(8)])}
     summary = DailySummary(spark, str(tmp_path))
-    with stopped_while_writing("/summary"):
+    with stopped_while_writing(summary.days):
         summary.update(lines_frame(spark, kept | withdrawn))
     assert summary.read().count() > 1
     summary.update(lines_frame(spark, kept))

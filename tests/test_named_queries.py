@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import inspect
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -11,36 +10,21 @@ from offerlens.plans import catalogue
 from tests.compare import assert_matches_sql, physical_plan
 
 QUERIES = catalogue()
-FOLDERS = ("sample_dir", "odd_dir", "empty_dir")
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-def check(spark, name: str, data_dir: str) -> int:
-    query = QUERIES[name]
-    result = query(spark, data_dir)
-    plan = physical_plan(result)
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
-    sql = getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None)
-    return assert_matches_sql(result, sql, data_dir) if sql else len(result.toArrow())
-
-
-@pytest.fixture(scope="module")
-def checks(request, spark):
-    """The selected cases, run side by side: on small data a query mostly waits for planning."""
-    selected = [item for item in request.session.items if item.module is request.module]
-    cases = [item.callspec.params for item in selected]
-    pool = ThreadPoolExecutor(6)
-    yield {
-        (case["name"], case["folder"]): pool.submit(
-            check, spark, case["name"], request.getfixturevalue(case["folder"])
-        )
-        for case in cases
-    }
-    pool.shutdown(cancel_futures=True)
-
-
 @pytest.mark.parametrize("name", QUERIES)
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_query_gives_the_stated_result(checks, name, folder):
-    n_rows = checks[name, folder].result()
-    assert n_rows > 0 or folder == "empty_dir"
+@pytest.mark.parametrize("market", ["sample", "odd", "empty"])
+def test_query_gives_the_stated_result(
+    spark, side_by_side, sample_dir, odd_dir, empty_dir, name, market
+):
+    folders = {"sample": sample_dir, "odd": odd_dir, "empty": empty_dir}
+
+    def check(name: str, market: str) -> int:
+        result = QUERIES[name](spark, folders[market])
+        plan = physical_plan(result)
+        assert not [step for step in UNSCALABLE_STEPS if step in plan]
+        sql = getattr(inspect.getmodule(QUERIES[name]), f"{name.upper()}_SQL", None)
+        return assert_matches_sql(result, sql, folders[market]) if sql else len(result.toArrow())
+
+    assert side_by_side(check) > 0 or market == "empty"

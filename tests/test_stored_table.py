@@ -52,7 +52,7 @@ def test_a_partition_can_be_emptied_and_filled_again(spark, table):
 
 
 def test_a_rewrite_stopped_halfway_is_finished_once(spark, table):
-    with stopped_while_writing():
+    with stopped_while_writing(table):
         table.rewrite({("a",)}, lambda stored: stored.selectExpr("part", "key", "1 AS value"))
     assert table.read().count() < len(FIRST)
 
@@ -64,7 +64,7 @@ def test_a_rewrite_stopped_halfway_is_finished_once(spark, table):
 
 
 def test_a_stopped_rewrite_does_not_undo_later_writes(spark, table):
-    with stopped_while_writing():
+    with stopped_while_writing(table):
         table.rewrite({("a",)}, lambda stored: stored)
     table.overwrite(rows(spark, [("a", 7, 7)]))
     table.recover()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import random
+from operator import attrgetter
 
 import pytest
 
@@ -21,15 +22,15 @@ from tests.markets import at, deliver, iso, offer, offers_frame, response
 
 # Each live table, what it reads, the table whose write is made to fail, and its result as SQL.
 LIVE_TABLES = [
-    (listings.LiveCleanOffers, "offers", "/clean", live.STREAM_CLEAN_OFFERS_SQL),
-    (listings.LiveListingState, "offers", "/listings", live.STREAM_LISTING_STATE_SQL),
-    (listings.LivePriceMoves, "offers", "/moves", live.STREAM_PRICE_MOVES_SQL),
-    (listings.LiveMachineSessions, "offers", "/runs", live.STREAM_MACHINE_SESSIONS_SQL),
-    (series.LivePriceBands, "offers", "/series", live.STREAM_PRICE_PERCENTILES_SQL),
-    (series.LiveSpreadBands, "offers", "/log", live.STREAM_SPREAD_PERCENTILES_SQL),
-    (series.LiveSlidingSupply, "offers", "/series", live.STREAM_SLIDING_SUPPLY_SQL),
-    (collector.TableCollector, "api_responses", "/responses", live.STREAM_COLLECT_OFFERS_SQL),
-    (LivenessAlerts, "api_responses", "/alerts", live.STREAM_LIVENESS_ALERTS_SQL),
+    (listings.LiveCleanOffers, "offers", "history.table", live.STREAM_CLEAN_OFFERS_SQL),
+    (listings.LiveListingState, "offers", "listings", live.STREAM_LISTING_STATE_SQL),
+    (listings.LivePriceMoves, "offers", "moves", live.STREAM_PRICE_MOVES_SQL),
+    (listings.LiveMachineSessions, "offers", "sessions.runs", live.STREAM_MACHINE_SESSIONS_SQL),
+    (series.LivePriceBands, "offers", "series", live.STREAM_PRICE_PERCENTILES_SQL),
+    (series.LiveSpreadBands, "offers", "log", live.STREAM_SPREAD_PERCENTILES_SQL),
+    (series.LiveSlidingSupply, "offers", "series", live.STREAM_SLIDING_SUPPLY_SQL),
+    (collector.TableCollector, "api_responses", "ledger", live.STREAM_COLLECT_OFFERS_SQL),
+    (LivenessAlerts, "api_responses", "alerts", live.STREAM_LIVENESS_ALERTS_SQL),
 ]
 
 
@@ -42,29 +43,30 @@ def in_three_deliveries(rows: list[dict]) -> list[list[dict]]:
     return deliveries
 
 
-@pytest.mark.parametrize(
-    ("kind", "source", "fails_at", "sql"),
-    LIVE_TABLES,
-    ids=[case[0].__name__ for case in LIVE_TABLES],
-)
-def test_a_live_table_equals_the_batch_result_after_every_delivery(
-    spark, tmp_path, kind, source, fails_at, sql
-):
-    def catch_up():
-        table = kind(spark, str(tmp_path / "live"))
-        return table.catch_up(stream_table(spark, str(tmp_path), source))
+def follow_deliveries(spark, folder, kind, source, fails_at, sql):
+    def stream():
+        return stream_table(spark, str(folder), source)
 
     rows = markets.odd_offers() if source == "offers" else markets.odd_responses()
     for number, delivery in enumerate(in_three_deliveries(rows)):
-        deliver(tmp_path, source, delivery)
+        deliver(folder, source, delivery)
         if number == 1:
-            with stopped_while_writing(fails_at):
-                catch_up()
-        expected = run_sql(sql, tmp_path)
-        assert_same_rows(catch_up().select(*expected.column_names), expected)
+            doomed = kind(spark, str(folder / "live"))
+            with stopped_while_writing(attrgetter(fails_at)(doomed)):
+                doomed.catch_up(stream())
+        stored = kind(spark, str(folder / "live")).catch_up(stream())
+        expected = run_sql(sql, folder)
+        assert_same_rows(stored.select(*expected.column_names), expected)
     assert len(expected) > 0
 
 
+@pytest.mark.parametrize("case", LIVE_TABLES, ids=lambda case: case[0].__name__)
+def test_a_live_table_equals_the_batch_result_after_every_delivery(
+    spark, side_by_side, tmp_path, case
+):
+    side_by_side(lambda case: follow_deliveries(spark, tmp_path / case[0].__name__, *case))
+
+
 def test_a_late_row_joins_sessions_across_midnight(spark, tmp_path):
     sessions = listings.LiveMachineSessions(spark, str(tmp_path))
     sessions.apply(offers_frame(spark, [offer("ask", 830, 1, 0.5), offer("ask", 860, 1, 0.5)]), 0)
