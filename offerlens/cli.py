@@ -35,36 +35,29 @@ LIVE_TABLES = {
 
 
 def _sync(lines: DataFrame, folder: str) -> DataFrame:
-    """Make a stored copy equal to the daily files."""
     return FileCopy(lines.sparkSession, folder).sync(lines)
 
 
 def _merge(lines: DataFrame, folder: str) -> DataFrame:
-    """Merge the daily files into a stored clean history."""
     history = CleanHistory(lines.sparkSession, folder)
     history.merge_files(lines)
     return history.read()
 
 
 def _summarise(lines: DataFrame, folder: str) -> DataFrame:
-    """Refresh a stored daily summary, and show each day before and after."""
     return DailySummary(lines.sparkSession, folder).refresh(lines)
 
 
 FILE_JOBS = {
-    "sync": _sync,
-    "validate": loading.validate_daily_csv,
-    "load": loading.load_daily_csv,
-    "merge": _merge,
-    "summarise": _summarise,
-    "analyze": report.analyze_market,
+    "sync": (_sync, "Make a stored copy equal to the daily files."),
+    "validate": (loading.validate_daily_csv, "Count the damage per file; quarantine bad lines."),
+    "load": (loading.load_daily_csv, "Load the daily files into a typed table."),
+    "merge": (_merge, "Merge the daily files into a stored clean history."),
+    "summarise": (_summarise, "Refresh a stored daily summary."),
+    "analyze": (report.analyze_market, "Write the market report."),
 }
 
 
-def _headline(function) -> str:
-    return inspect.getdoc(function).splitlines()[0]
-
-
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="offerlens", description="GPU rental market analytics.")
     parser.add_argument("--show", type=int, default=20, metavar="N", help="result rows to print")
@@ -76,9 +69,9 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("data_dir")
     query.add_argument("--output", help="a new folder for the whole result, as Parquet")
 
-    for name, job in FILE_JOBS.items():
-        command = commands.add_parser(name, help=_headline(job))
-        command.add_argument("files", help="the folder of daily CSV files")
+    for name, (_, purpose) in FILE_JOBS.items():
+        command = commands.add_parser(name, help=purpose)
+        command.add_argument("files", help="a folder of daily CSV files, or a copy made by sync")
         command.add_argument("output")
 
     collect = commands.add_parser("collect", help="Turn landed responses into daily offers.")
@@ -96,6 +89,11 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _lines_in(spark: SparkSession, folder: str) -> DataFrame:
+    copy = FileCopy(spark, folder)
+    return copy.read() if copy.table.partitions() else read_lines(spark, folder)
+
+
 def _keep_current(table: LiveTable, stream: DataFrame, options: argparse.Namespace) -> DataFrame:
     table.start(stream, None if options.once else options.every).awaitTermination()
     return table.read()
@@ -110,7 +108,8 @@ def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         result.write.parquet(options.output)
         return spark.read.parquet(options.output)
     if options.command in FILE_JOBS:
-        return FILE_JOBS[options.command](read_lines(spark, options.files), options.output)
+        job, _ = FILE_JOBS[options.command]
+        return job(_lines_in(spark, options.files), options.output)
     if options.command == "follow":
         table = LIVE_TABLES[options.table](spark, options.output)
         return _keep_current(table, stream_table(spark, options.data_dir, "offers"), options)
@@ -124,7 +123,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     if options.command == "list":
         for name, query in catalogue().items():
-            print(f"{name:30}{_headline(query)}")
+            print(f"{name:30}{inspect.getdoc(query)}")
         return
     spark = SparkSession.getActiveSession() or build_session()
     run(spark, options).show(options.show, truncate=False)

@@ -10,35 +10,36 @@ from offerlens.schema import CLEAN_KEY, DAILY_OFFERS
 from offerlens.sources.daily_files import classify_lines, in_file_order, typed_offers
 from offerlens.sources.stored_table import StoredTable
 
-CLEAN_HISTORY = f"{DAILY_OFFERS}, seq bigint, ts timestamp, price_per_gpu double"
+CLEAN_HISTORY = f"{DAILY_OFFERS}, seq bigint, ts timestamp, price_per_gpu double, source string"
+# Rows from files count as having arrived after every observation of the history.
+LAST_ARRIVAL = 2**63 - 1
+
+
+def _stored_rows(offers: DataFrame, source: str) -> DataFrame:
+    return with_day(clean_offers(offers, whole_rows=True)).withColumn("source", F.lit(source))
 
 
 class CleanHistory:
-    """One row per listing and minute, with all offer fields. Rows from files have no ``seq``."""
+    """One row per listing and minute, with all offer fields."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.table = StoredTable(spark, folder, CLEAN_HISTORY, ["side", "day"])
 
     def read(self) -> DataFrame:
         """All rows, with ``source``: whether each came from the ``history`` or from a ``file``."""
-        source = F.when(F.col("seq").isNull(), "file").otherwise("history")
-        return self.table.read().withColumn("source", source)
+        return self.table.read()
 
     def rebuild(self, offers: DataFrame) -> None:
         """Clean ``offers`` and replace the days that they cover."""
-        self.table.overwrite(with_day(clean_offers(offers, whole_rows=True)))
+        self.table.overwrite(_stored_rows(offers, "history"))
 
     def merge_offers(self, offers: DataFrame) -> None:
         """Add observations. One that arrived before a stored row takes that row's place."""
-        self.table.upsert(
-            with_day(clean_offers(offers, whole_rows=True)),
-            CLEAN_KEY,
-            supersedes=lambda new, stored: stored.seq.isNull() | (new.seq < stored.seq),
-            time="ts",
-        )
+        rows = _stored_rows(offers, "history")
+        self.table.upsert(rows, CLEAN_KEY, lambda new, stored: new.seq < stored.seq, time="ts")
 
     def merge_files(self, lines: DataFrame) -> None:
         """Add what daily files know beyond the stored rows. Nothing stored is rewritten."""
-        rows = clean_offers(in_file_order(typed_offers(classify_lines(lines))), whole_rows=True)
-        rows = rows.withColumn("seq", F.lit(None).cast("bigint"))
+        offers = in_file_order(typed_offers(classify_lines(lines)))
+        rows = _stored_rows(offers, "file").withColumn("seq", F.lit(LAST_ARRIVAL))
         self.table.upsert(rows, CLEAN_KEY, supersedes=None, time="ts")

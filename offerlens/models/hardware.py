@@ -22,6 +22,8 @@ LOGGED_TERMS = ("cpu_cores", "cpu_ram", "inet_down")
 PLAIN_TERMS = ("pci_gen", "reliability2")
 
 CLUSTERING_ATTEMPTS = 20
+# Merged over partitions, the variance of a constant need not be exactly zero.
+ROUNDING_NOISE = 1e-24
 
 
 def latest_offers(
@@ -107,6 +109,7 @@ def hardware_price_regression(offers: DataFrame) -> DataFrame:
     weights = np.zeros(len(terms) + 1)
     if n_machines:
         matrix = np.reshape(covariances, (len(terms), len(variables)))
+        matrix[np.abs(matrix) < ROUNDING_NOISE] = 0
         weights[1:] = np.linalg.lstsq(matrix[:, :-1], matrix[:, -1], rcond=1e-12)[0]
         weights[0] = means[-1] - weights[1:] @ means[:-1]
     rows = F.arrays_zip(

@@ -77,6 +77,19 @@ def with_day(rows: DataFrame, time: str = "timestamp") -> DataFrame:
     return rows.withColumn("day", utc_day(time))
 
 
+def with_arrival_order(offers: DataFrame) -> DataFrame:
+    """Give offers without a ``seq`` the order in which the market returns them.
+
+    That is by poll, and within a poll cheapest first. A hash of the row settles remaining ties.
+    """
+    if "seq" in offers.columns:
+        return offers
+    unpriced = F.col("dph_total").isNull()
+    return offers.withColumn(
+        "seq", F.struct("timestamp", unpriced, "dph_total", "id", F.xxhash64(*offers.columns))
+    )
+
+
 def dedupe_offers(aligned: DataFrame, whole_rows: bool = False) -> DataFrame:
     """Keep the first arrival, the lowest ``seq``, of each listing and minute.
 
@@ -84,6 +97,7 @@ def dedupe_offers(aligned: DataFrame, whole_rows: bool = False) -> DataFrame:
     the caller does not use are never read. An aggregate per column is fastest for the few columns
     of an analysis; ask for ``whole_rows`` when most are kept, as a ranking is then twice as fast.
     """
+    aligned = with_arrival_order(aligned)
     key = [*PAIR_KEY, "side"]
     if whole_rows:
         arrival = F.row_number().over(Window.partitionBy(*key).orderBy("seq"))

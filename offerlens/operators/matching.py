@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from offerlens.operators.cleaning import with_arrival_order
 from offerlens.primitives.joins import join_on
-from offerlens.schema import CLEAN_KEY, PAIR_KEY, SIDES
+from offerlens.schema import ASK, CLEAN_KEY, PAIR_KEY, SIDES
 
 NEAREST_BID_MILLIS = 60_000
+NULL_ID_SALTS = 32
 
 
 def side_by_side(aligned: DataFrame, suffixes: tuple[str, str] = ("_ask", "_bid")) -> DataFrame:
@@ -17,6 +19,7 @@ def side_by_side(aligned: DataFrame, suffixes: tuple[str, str] = ("_ask", "_bid"
     The columns of an absent side are null, its ``seq`` included. The input need not be
     deduplicated: one aggregation does the work of deduplication and of a full outer join.
     """
+    aligned = with_arrival_order(aligned)
     others = [name for name in aligned.columns if name not in (*CLEAN_KEY, "seq")]
     firsts = []
     for side, suffix in zip(SIDES, suffixes):
@@ -47,17 +50,24 @@ def match_by_offer_id(
     """Join the sides on minute and offer id, with null ids equal.
 
     This misses listings whose id differs between the sides, and an id that several listings share
-    joins each to each. Adaptive execution splits such a key over many tasks.
+    joins each to each. The null id is the one that many share, so it is salted: each such ask
+    takes one salt, and each such bid all of them.
     """
-    keys = ["ts", "id"]
+    keys = ["ts", "id", "salt"]
     others = [name for name in clean.columns if name not in (*keys, "side")]
+    salts = (
+        F.when(F.col("id").isNotNull(), F.lit([0]))
+        .when(F.col("side") == ASK, F.array(F.pmod(F.hash("machine_id"), F.lit(NULL_ID_SALTS))))
+        .otherwise(F.sequence(F.lit(0), F.lit(NULL_ID_SALTS - 1)))
+    )
+    salted = clean.withColumn("salt", F.explode(salts))
     asks, bids = (
-        clean.where(F.col("side") == side).selectExpr(
+        salted.where(F.col("side") == side).selectExpr(
             *keys, *[f"`{name}` AS `{name}{suffix}`" for name in others]
         )
         for side, suffix in zip(SIDES, suffixes)
     )
-    return join_on(asks, bids, keys)
+    return join_on(asks, bids, keys).drop("salt")
 
 
 def match_coverage_series(aligned: DataFrame) -> DataFrame:

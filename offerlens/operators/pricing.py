@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlens.functions.labels import percent_above, price_band
-from offerlens.operators.cleaning import one_side, priced
+from offerlens.operators.cleaning import one_side, priced, with_arrival_order
 from offerlens.primitives.joins import join_on
 from offerlens.primitives.quantiles import cumulative_counts, named_percentiles, percentiles
 from offerlens.schema import ASK, BID, SIDES, SNAPSHOT, STANDARD_GPU_COUNTS
@@ -178,7 +178,8 @@ def bulk_discount_within_machine(
     keys = ["side", "num_gpus"]
     base, delta = F.col("base"), F.col("delta")
     cells = (
-        aligned.groupBy(*SNAPSHOT, "machine_id")
+        with_arrival_order(aligned)
+        .groupBy(*SNAPSHOT, "machine_id")
         .agg(first_price(1).alias("base"), F.array(*bundles).alias("bundles"))
         .select("side", "machine_id", "base", F.inline("bundles"))
         .where((base > 0) & F.col("price").isNotNull())

@@ -2,8 +2,6 @@ from __future__ import annotations
 
 import json
 
-import pytest
-
 from offerlens.cli import main
 from offerlens.jobs.report import latest_report
 from offerlens.plans import catalogue
@@ -34,16 +32,15 @@ def test_from_landed_responses_to_the_report(spark, tmp_path):
     assert_same_rows(summary, [(at(0), at(0), 1, 1, 0.3, 0.3, 0.5, 0.2)])
 
 
-@pytest.mark.parametrize(
-    ("command", "shown"),
-    [("sync", "added"), ("validate", "true"), ("merge", "0.4321"), ("summarise", "0.4321")],
-)
-def test_jobs_run_on_a_folder_of_daily_files(spark, tmp_path, capsys, command, shown):
+def test_jobs_run_on_a_synced_copy_of_the_daily_files(spark, tmp_path, capsys):
     (tmp_path / "data").mkdir()
     lines = csv_file([offer("ask", 0, 1, 0.4321)])
     (tmp_path / "data/2024-01-01-asks.csv").write_text("\n".join(lines))
-    run(command, tmp_path / "data", tmp_path / "output")
-    assert shown in capsys.readouterr().out
+    run("sync", tmp_path / "data", tmp_path / "copy")
+    assert "added" in capsys.readouterr().out
+    for command, shown in [("validate", "true"), ("merge", "0.4321"), ("summarise", "0.4321")]:
+        run(command, tmp_path / "copy", tmp_path / command)
+        assert shown in capsys.readouterr().out
 
 
 def test_a_query_and_a_live_table_on_the_same_folder(spark, tmp_path, capsys):

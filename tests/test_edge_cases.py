@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+import pytest
+
 from offerlens.operators import (
     availability,
     feed,
@@ -49,6 +51,14 @@ def test_the_earlier_of_two_equally_near_bids_wins_even_without_a_price(spark):
     )
 
 
+@pytest.mark.parametrize("whole_rows", [False, True])
+def test_without_an_arrival_order_the_earlier_poll_and_then_the_lower_price_wins(spark, whole_rows):
+    rows = [offer("ask", 0.5, 1, 0.1), *(offer("ask", 0, 1, p) for p in (None, 0.6, 0.5, 0.7))]
+    offers = offers_frame(spark, [*rows, offer("bid", 0, 1, 0.2)]).drop("seq")
+    pairs = matching.matched_pairs(clean_offers(offers, whole_rows=whole_rows))
+    assert_same_rows(pairs.select("dph_total_ask", "spread"), [(0.5, 0.3)])
+
+
 def test_unknown_machines_pair_with_each_other(spark):
     clean = cleaned(spark, offer("ask", 0, None, 0.5), offer("bid", 0, None, 0.2))
     assert_same_rows(matching.matched_pairs(clean).select("machine_id", "spread"), [(None, 0.3)])

@@ -11,6 +11,7 @@ from offerlens.jobs.history import CleanHistory
 from offerlens.jobs.summary import DailySummary
 from offerlens.jobs.sync import FileCopy
 from offerlens.jobs.timelines import PriceHistory
+from offerlens.operators.matching import matched_pairs
 from offerlens.operators.search import Search
 from offerlens.plans import premiums, prices
 from offerlens.schema import CSV_HEADER, MARKET_OFFERS
@@ -127,6 +128,16 @@ def test_files_fill_gaps_in_the_history_and_change_nothing_in_it(spark, tmp_path
     )
 
 
+def test_rows_from_files_are_matched_and_give_way_to_the_history(spark, tmp_path):
+    history = CleanHistory(spark, str(tmp_path))
+    files = {"0-asks.csv": daily(0, 0.5), "0-bids.csv": daily(0, 0.2)}
+    history.merge_files(lines_frame(spark, files))
+    assert_same_rows(matched_pairs(history.read()).select("spread"), [(0.3,)])
+    history.merge_offers(offers_frame(spark, [offer("ask", 0, 0, 0.9)]))
+    pairs = matched_pairs(history.read()).select("spread", "source_ask", "source_bid")
+    assert_same_rows(pairs, [(0.7, "history", "file")])
+
+
 @pytest.mark.parametrize("stop_at", [None, "days", "sources"])
 def test_the_summary_follows_added_changed_and_deleted_files(spark, tmp_path, stop_at):
     kept = {"a/0-asks.csv": daily(0, 0.1), "b/1-asks.csv": daily(1, 0.9, 0.4, 0.6)}

@@ -100,6 +100,13 @@ def test_the_price_regression_fits_fewer_machines_than_terms_exactly(spark):
         assert math.exp(weights @ terms) == pytest.approx(price)
 
 
+def test_a_fleet_of_identical_machines_gives_only_an_intercept(spark):
+    prices = np.random.default_rng(1).lognormal(size=777)
+    offers = offers_frame(spark, [machine(n, 3.7, price) for n, price in enumerate(prices)])
+    weights = hardware.hardware_price_regression(offers.repartition(13, "machine_id"))
+    assert_same_rows(weights.select("coefficient"), [(np.log(prices).mean(),)] + [(0.0,)] * 5)
+
+
 def test_fair_prices_beat_the_median(spark, sample_dir):
     found = fetched(estimates.fair_price_model(spark, sample_dir), "machine_id")
     np.testing.assert_array_equal(found.dph_total, latest(sample_dir, "dph_total").dph_total)
