@@ -13,6 +13,6 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
     Spark also compiles a projection that holds such an expression column by column. Fused into
     one method, the conversions of all offer fields are too long for the JVM's just-in-time
-    compiler, and run about ten times slower.
+    compiler, and run up to ten times slower.
     """
     return F.transform(F.array(value), body)[0]

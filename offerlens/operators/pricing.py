@@ -36,9 +36,14 @@ def price_percentiles(single: DataFrame, percents: Sequence[int] = PRICE_PERCENT
     return price_bands(single, percents).drop("n_offers")
 
 
+def supply_by_side(single: DataFrame) -> DataFrame:
+    """Offers per side and minute, priced or not. Minutes without any are absent."""
+    return single.groupBy(*SNAPSHOT).agg(F.count("*").alias("n_offers"))
+
+
 def supply(single: DataFrame, side: str = ASK) -> DataFrame:
-    """Offers per minute on one side, priced or not. Minutes without any are absent."""
-    return one_side(single, side).groupBy("ts").agg(F.count("*").alias("n_offers"))
+    """Offers per minute on one side."""
+    return supply_by_side(one_side(single, side)).drop("side")
 
 
 def config_domain(clean: DataFrame) -> DataFrame:

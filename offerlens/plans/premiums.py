@@ -126,6 +126,32 @@ def spread_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return spreads.spread_summary(inputs.pairs(spark, data_dir))
 
 
+SPREAD_SQL = f"{WITH_HISTORY} SELECT ts, machine_id, num_gpus, spread FROM pairs"
+
+
+def spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ask minus bid for the matched listings of every bundle size."""
+    return inputs.pairs(spark, data_dir).select(*PAIR_KEY, "spread")
+
+
+PREMIUM_PCT_SQL = f"{WITH_HISTORY} SELECT ts, machine_id, premium_pct FROM pairs WHERE num_gpus = 1"
+
+
+def premium_pct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how many percent on-demand is dearer than spot, for each 1-GPU pair."""
+    pairs = spreads.premium_pct(inputs.single_pairs(spark, data_dir))
+    return pairs.select("ts", "machine_id", "premium_pct")
+
+
+SPREAD_REGIME_SQL = f"{WITH_HISTORY} SELECT ts, machine_id, regime FROM pairs WHERE num_gpus = 1"
+
+
+def spread_regime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the spread of each 1-GPU pair is positive, zero or negative."""
+    pairs = spreads.spread_regime(inputs.single_pairs(spark, data_dir))
+    return pairs.select("ts", "machine_id", "regime")
+
+
 LISTING_PREMIUMS_SQL = f"""{WITH_HISTORY}
 SELECT ts, machine_id, num_gpus, dph_total_ask AS ask_price, dph_total_bid AS bid_price,
     spread AS premium, premium_pct, regime

@@ -34,6 +34,14 @@ def supply_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.supply(inputs.single(spark, data_dir))
 
 
+SUPPLY_SQL = f"{WITH_HISTORY} SELECT side, ts, count(*) AS n_offers FROM single GROUP BY ALL"
+
+
+def supply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many 1-GPU listings each side had in each minute."""
+    return pricing.supply_by_side(inputs.single(spark, data_dir))
+
+
 CONFIG_DOMAIN_SQL = f"""{WITH_HISTORY}
 SELECT DISTINCT num_gpus FROM clean WHERE side = 'ask' ORDER BY num_gpus
 """
