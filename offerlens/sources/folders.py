@@ -27,6 +27,12 @@ def depth(spark: SparkSession, path: str) -> int:
     return system.makeQualified(location).depth()
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """``path`` as a full URI, for libraries that do not know Spark's default file system."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def literal(path: str) -> str:
     """``path`` for a reader, which would otherwise take some of its characters for wildcards."""
     return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
