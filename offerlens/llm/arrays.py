@@ -51,6 +51,11 @@ def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(columns[0]))
 
 
+def numbered(values: np.ndarray) -> np.ndarray:
+    """Number the distinct values from zero, in the order in which they first occur."""
+    return pa.array(values).dictionary_encode().indices.to_numpy()
+
+
 def slices(sizes: np.ndarray, budget: int) -> Iterator[slice]:
     """Consecutive rows whose sizes add up to at most ``budget``. A larger row stands alone."""
     offsets, start = offsets_of(sizes), 0
@@ -98,6 +103,12 @@ def pack(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
+def excerpts(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """A binary column of these stretches of bytes, which may overlap."""
+    stretches = pa.LargeListViewArray.from_arrays(starts, lengths, pa.array(data))
+    return pack(stretches.flatten().to_numpy(), offsets_of(lengths))
+
+
 def to_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     """A list column of these values and offsets."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)

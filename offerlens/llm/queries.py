@@ -9,10 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens.llm import byte_bpe, token_files
+from offerlens.llm.frames import text_or_empty
+from offerlens.llm.jaccard_join import near_duplicate_groups
 from offerlens.llm.language_id import identify_language, train_language_model
 from offerlens.llm.licenses import scan_licenses
+from offerlens.llm.line_dedup import dedupe_lines
 from offerlens.llm.packing import pack_mixture
 from offerlens.llm.quality import assess_quality, train_quality_model
+from offerlens.llm.substring_dedup import remove_repeats
 from offerlens.llm.tokenizing import load_encoder, tokenizer_file
 from offerlens.session import scratch_folder
 
@@ -33,6 +37,61 @@ def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/labels.parquet")
 
 
+def removed_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each text without the 400-byte strings that occur more than once."""
+    return remove_repeats(read_documents(spark, data_dir)).select(
+        "doc_id",
+        F.octet_length(text_or_empty()).cast("long").alias("n_bytes"),
+        "n_removed",
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text without the lines that equal or nearly equal an earlier line of the corpus."""
+    return dedupe_lines(read_documents(spark, data_dir))
+
+
+SHINGLE_COMPONENTS_SQL = r"""
+WITH RECURSIVE texts AS (
+    SELECT row_number() OVER () AS row, doc_id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), numbered AS (
+    SELECT row, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS n
+    FROM texts
+), shingles AS (
+    SELECT DISTINCT row, string_agg(word, ' ') OVER (
+        PARTITION BY row ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS shingle
+    FROM numbered QUALIFY place = 1 OR place + 4 <= n
+), sizes AS (
+    SELECT row, count(*) AS n FROM shingles GROUP BY row
+), common AS (
+    SELECT a.row AS one, b.row AS other, count(*) AS n
+    FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
+), links AS (
+    SELECT one, other FROM common JOIN sizes a ON a.row = one JOIN sizes b ON b.row = other
+    WHERE 100 * common.n >= 75 * (a.n + b.n - common.n)
+), reachable(row, other) AS (
+    SELECT row, row FROM texts
+    UNION SELECT row, links.other FROM reachable JOIN links ON reachable.other = links.one
+), lowest AS (
+    SELECT reachable.row, min(doc_id) AS component_id
+    FROM reachable JOIN texts ON texts.row = other GROUP BY ALL
+)
+SELECT doc_id, coalesce(n, 0) AS n_shingles, component_id
+FROM texts JOIN lowest USING (row) LEFT JOIN sizes USING (row)
+"""
+
+
+def shingle_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under a Jaccard similarity of 0.75 between sets of 5-word shingles."""
+    groups = near_duplicate_groups(read_documents(spark, data_dir))
+    return groups.select("doc_id", "n_shingles", "component_id")
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text encoded by byte-level BPE and decoded again."""
     vocabulary = byte_bpe.Vocabulary.load(tokenizer_file(BYTE_VOCABULARY))

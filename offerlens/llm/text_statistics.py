@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 from offerlens.llm.arrays import (
     is_continuation,
     is_space,
+    numbered,
     owners,
     pack,
     row_counts,
@@ -57,7 +58,7 @@ def count_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
 
 def _classes(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Number the distinct pairs: how often each occurs, and the number of every given pair."""
-    classes = pa.array(first.astype(np.int64) << 32 | second).dictionary_encode().indices.to_numpy()
+    classes = numbered(first.astype(np.int64) << 32 | second)
     return np.bincount(classes), classes
 
 
