@@ -71,8 +71,11 @@ def _logistic(log_odds: np.ndarray) -> np.ndarray:
 def fit_forest(
     features: np.ndarray, labels: np.ndarray, monotonic: np.ndarray, settings: Boosting = Boosting()
 ) -> Forest:
-    """Minimise logistic loss. ``monotonic`` is 1 or -1 for features that may only raise or only
-    lower the probability, and 0 for the others."""
+    """Grow trees that minimise the logistic loss.
+
+    ``monotonic`` is 1 for a feature that may only raise the probability, -1 for one that may only
+    lower it, and 0 for the others.
+    """
     quantiles = np.quantile(features, np.linspace(0, 1, settings.n_bins + 1)[1:-1], axis=0)
     bins = np.column_stack([np.searchsorted(*pair) for pair in zip(quantiles.T, features.T)])
     prior = float(np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5)))
@@ -87,10 +90,10 @@ def fit_forest(
         roots.append(len(flat))
         nodes = [_Node(np.arange(len(labels)), -gradient.sum() / (curvature.sum() + settings.l2))]
         for node in nodes:
-            rows = node.rows
-            split = node.level < settings.depth and _best_split(
-                node, bins[rows][:, offered], gradient[rows], curvature[rows], monotonic[offered], settings
-            )
+            rows, split = node.rows, None
+            if node.level < settings.depth:
+                sample = bins[rows][:, offered], gradient[rows], curvature[rows]
+                split = _best_split(node, *sample, monotonic[offered], settings)
             if not split:
                 flat.append((0, np.inf, len(flat), settings.learning_rate * node.value))
                 log_odds[rows] += settings.learning_rate * node.value

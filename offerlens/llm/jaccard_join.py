@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from offerlens.llm import arrays
 from offerlens.llm.frames import group_count, private_name, stored, with_fields, workspace
-from offerlens.llm.set_similarity import group_similar_sets, least_overlap
+from offerlens.llm.set_similarity import group_similar_sets
 from offerlens.llm.union_find import unite
 
 SHINGLE_WORDS = 5
@@ -54,7 +54,7 @@ def near_duplicate_groups(
     """
     spark = docs.sparkSession
     numbered = stored(_in_chunks(docs), "documents")
-    texts = numbered.select("chunk", "node", F.col("row.doc_id").cast("long").alias("doc_id"), "row.text")
+    texts = numbered.selectExpr("chunk", "node", "bigint(row.doc_id) AS doc_id", "row.text")
     n_counters = group_count(spark, numbered.agg(F.sum("size")).first()[0], TEXT_BYTES_PER_COUNTER)
 
     def send_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,11 +68,12 @@ def near_duplicate_groups(
     with workspace(spark) as store:
         sent = texts.select("chunk", "text").mapInArrow(send_counts, COUNTS)
         totals = store(sent.groupBy("counter").applyInArrow(_shared_totals, COUNTS))
-        sets = texts.groupBy("chunk").cogroup(totals.groupBy("chunk")).applyInArrow(order_sets, SETS)
-        groups = stored(group_similar_sets(store(sets), percent, store, unite), "groups")
+        chunks = texts.groupBy("chunk").cogroup(totals.groupBy("chunk"))
+        sets = store(chunks.applyInArrow(order_sets, SETS))
+        groups = stored(group_similar_sets(sets, percent, store, unite), "groups")
 
     finding = private_name()
-    fields = F.struct(F.col("size").alias("n_shingles"), "component_id", "component_size", "is_first")
+    fields = F.expr("struct(size AS n_shingles, component_id, component_size, is_first)")
     joined = numbered.join(groups.select("node", fields.alias(finding)), "node")
     return with_fields(joined.select("row.*", finding), F.col(finding)).drop(finding)
 
@@ -172,7 +173,7 @@ def _ordered_sets(
     is_shared = frequency[index] > 1
     n_shared = np.bincount(doc[is_shared], minlength=len(chunk))
     # With too many shingles of its own, a document is similar to no other.
-    n_shared[n_shared < least_overlap(size, percent)] = 0
+    n_shared[n_shared < _least_overlap(size, percent)] = 0
     listed = is_shared & (n_shared[doc] > 0)
     doc, index = doc[listed], index[listed]
     index = index[np.lexsort((frequency[index], doc))]
@@ -188,6 +189,11 @@ def _ordered_sets(
     )
 
 
+def _least_overlap(size: np.ndarray, percent: int) -> np.ndarray:
+    """How many shingles a set of this size shares with any set that is similar to it."""
+    return (size * percent + 99) // 100
+
+
 def _frequencies(shingles: np.ndarray, totals: pa.Table, n_counters: int) -> np.ndarray:
     """In how many documents each shingle occurs, which is one unless its counter has answered."""
     frequency = np.ones(len(shingles), np.float32)
@@ -195,7 +201,8 @@ def _frequencies(shingles: np.ndarray, totals: pa.Table, n_counters: int) -> np.
         slots, offsets = arrays.unpack(totals["slots"], np.uint32)
         answered = np.repeat(totals["counter"].to_numpy(), np.diff(offsets)) << 32 | slots
         counter, slot = _addresses(shingles, n_counters)
-        found = pc.index_in(pa.array(counter << 32 | slot), pa.array(answered)).fill_null(-1).to_numpy()
+        found = pc.index_in(pa.array(counter << 32 | slot), pa.array(answered))
+        found = found.fill_null(-1).to_numpy()
         frequency[found >= 0] = arrays.unpack(totals["counts"], np.float32)[0][found[found >= 0]]
     return frequency
 
@@ -210,7 +217,7 @@ def choose_matches(
     of those postings, at most one in ``m`` has to be verified.
     """
     matches = np.arange(1, MAX_MATCHES + 1)
-    overlap, first = least_overlap(size, percent)[:, None], arrays.offsets_of(n_shared)[:-1, None]
+    overlap, first = _least_overlap(size, percent)[:, None], arrays.offsets_of(n_shared)[:-1, None]
     length = (n_shared[:, None] - overlap + matches).clip(0, n_shared[:, None])
     postings = np.concatenate([[0], np.cumsum(frequency - 1, dtype=np.float64)])
     scanned = postings[first + length] - postings[first]

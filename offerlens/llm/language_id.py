@@ -7,7 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.llm.arrays import unpack
@@ -54,8 +54,8 @@ def train_language_model(labelled: DataFrame, max_docs: int = MAX_TRAINING_DOCS)
     They are drawn by a hash of their text, about equally many for each language, so the model
     does not depend on the order or partitioning of the table.
     """
-    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER)).select(
-        F.col("lang").cast("string"), "text", F.shiftrightunsigned(F.xxhash64("text"), 1).alias("draw")
+    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER)).selectExpr(
+        "string(lang) AS lang", "text", "shiftrightunsigned(xxhash64(text), 1) AS draw"
     )
     counts = usable.groupBy("lang").agg(F.count("*"), F.min("draw")).take(MAX_LANGUAGES + 1)
     if len(counts) > MAX_LANGUAGES:
@@ -63,7 +63,7 @@ def train_language_model(labelled: DataFrame, max_docs: int = MAX_TRAINING_DOCS)
     if not counts:
         return LanguageModel([], None)
 
-    def by_language(field: int):
+    def by_language(field: int) -> Column:
         entries = (F.lit(value) for row in counts for value in (row[0], row[field]))
         return F.create_map(*entries)[F.col("lang")]
 

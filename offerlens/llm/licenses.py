@@ -32,7 +32,8 @@ def normalised_sentences(text: Column) -> Column:
     def normalise(sentence: Column) -> Column:
         spelt = F.replace(F.lower(sentence), F.lit("licenc"), F.lit("licens"))
         spelt = F.replace(spelt, F.lit("©"), F.lit(" copyright "))
-        return F.trim(F.regexp_replace(F.regexp_replace(spelt, NOT_WORD_OR_VERSION, " "), "  +", " "))
+        words = F.regexp_replace(spelt, NOT_WORD_OR_VERSION, " ")
+        return F.trim(F.regexp_replace(words, "  +", " "))
 
     return F.transform(F.split(F.regexp_replace(text, TAG_LINE, ". $1. "), SENTENCE_END), normalise)
 

@@ -27,13 +27,14 @@ NOT_BLANK = r"[^\x20\x09-\x0D]"
 SIGNING_SLICE_BYTES = 1024 * 1024
 KEYS_PER_GROUP = 1 << 20
 BYTES_PER_TILE = 128 * 1024
+PACKED_KEYS = "part long, keys binary, nodes binary"
 LINKS = "node long, other long"
 
 
 def dedupe_lines(
     docs: DataFrame, percent: int = SIMILARITY_PERCENT, recall: float = RECALL
 ) -> DataFrame:
-    """Rewrite ``text`` without its duplicate lines; add or replace ``n_lines``, ``n_lines_removed``.
+    """Drop duplicate lines from ``text``, and add or replace ``n_lines`` and ``n_lines_removed``.
 
     Lines end at line feeds. Two are duplicates if they are equal, or if their sets of 5-character
     shingles have a Jaccard similarity of at least ``percent``. A pair just at that threshold is
@@ -100,7 +101,7 @@ def _shared_buckets(lines: DataFrame, banding: minhash.Banding) -> DataFrame:
         is_shared = pc.is_in(pa.array(keys), pa.array(ordered[~arrays.changes(ordered)]))
         return pa.table({"bucket": keys, "node": nodes}).filter(is_shared)
 
-    sent = lines.select("node", "line").mapInArrow(send_keys, "part long, keys binary, nodes binary")
+    sent = lines.select("node", "line").mapInArrow(send_keys, PACKED_KEYS)
     return sent.groupBy("part").applyInArrow(keep_shared, "bucket long, node long")
 
 
@@ -130,8 +131,8 @@ def _deal_keys(keys: np.ndarray, nodes: np.ndarray, n_groups: int) -> pa.RecordB
 def _link_pairs(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = sum(np.asarray(pc.binary_length(batch[side])) for side in ("line", "other_line"))
-            for part in arrays.slices(sizes, arrays.SLICE_BYTES):
+            sizes = pc.add(pc.binary_length(batch["line"]), pc.binary_length(batch["other_line"]))
+            for part in arrays.slices(sizes.to_numpy(), arrays.SLICE_BYTES):
                 rows = batch[part]
                 similar = minhash.similar_pairs(rows["line"], rows["other_line"], percent)
                 yield rows.select(["node", "other"]).filter(similar)
@@ -166,14 +167,16 @@ def _link_tiles(unsettled: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _spanning_links(members: pa.StructArray, tile_offsets: np.ndarray, percent: int) -> pa.RecordBatch:
+def _spanning_links(
+    members: pa.StructArray, tile_offsets: np.ndarray, percent: int
+) -> pa.RecordBatch:
     """Compare each probe with all its tile's other lines at once; keep only links that unite."""
     shingles, offsets = minhash.shingle_sets(members.field("line"))
     sizes, in_probe = np.diff(offsets), np.zeros(shingles.max() + 1, np.int32)
     component = members.field("component").to_numpy().copy()
-    first_probe = tile_offsets[1:] - arrays.row_counts(np.asarray(members.field("is_probe")), tile_offsets)
+    n_probes = arrays.row_counts(np.asarray(members.field("is_probe")), tile_offsets)
     links = []
-    for start, middle, stop in zip(tile_offsets, first_probe, tile_offsets[1:]):
+    for start, middle, stop in zip(tile_offsets, tile_offsets[1:] - n_probes, tile_offsets[1:]):
         targets, labels = shingles[offsets[start] : offsets[middle]], component[start:stop]
         for probe in range(middle, stop):
             own = shingles[offsets[probe] : offsets[probe + 1]]

@@ -70,7 +70,7 @@ def bucket_components(postings: DataFrame, linker: Linker, store: Store) -> Data
 
 
 def with_components(rows: DataFrame, labels: DataFrame, node: str = "node") -> DataFrame:
-    """Add the ``component`` of the node in each row, which is the node itself if it has no label."""
+    """Add the ``component`` of each row's node, which is the node itself if it has no label."""
     labelled = rows.join(labels.withColumnRenamed("node", node), node, "left")
     return labelled.withColumn("component", F.coalesce("component", node))
 

@@ -39,8 +39,12 @@ def candidate_passages(docs: DataFrame, window: int, store: Store) -> DataFrame:
 
     def find_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         anchoring = Anchoring(window)
-        parts = (b[part] for b in batches for part in arrays.text_slices(b["text"], WINDOWS_PER_STEP))
-        found = (segments for part in parts for segments in anchoring.segments(part))
+        found = (
+            segments
+            for batch in batches
+            for part in arrays.text_slices(batch["text"], WINDOWS_PER_STEP)
+            for segments in anchoring.segments(batch[part])
+        )
         return arrays.gathered(found, SEGMENT_BYTES_PER_BATCH)
 
     def cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -71,7 +71,8 @@ def train_quality_model(
     sample = (
         docs.select("doc_id", "text")
         .join(F.broadcast(drawn), "doc_id")
-        .select("doc_id", "quality", over_texts(features, "array<double>")("text").alias("features"))
+        .withColumn("features", over_texts(features, "array<double>")("text"))
+        .drop("text")
         .orderBy(F.xxhash64("doc_id", "features"))
         .limit(max_docs)
         .toArrow()
@@ -83,7 +84,9 @@ def train_quality_model(
     return fit_forest(matrix, quality, np.array(list(FEATURES.values())), settings)
 
 
-def assess_quality(docs: DataFrame, model: Forest | None, min_score: float = MIN_SCORE) -> DataFrame:
+def assess_quality(
+    docs: DataFrame, model: Forest | None, min_score: float = MIN_SCORE
+) -> DataFrame:
     """Add or replace these columns, which are computed from the whole ``text``:
 
     - ``n_words``, and ``word_chars``, the characters in them;

@@ -18,11 +18,6 @@ from offerlens.llm.linking import Linker, bucket_components, tiles, with_compone
 POSTINGS_PER_TILE = 1000
 
 
-def least_overlap(size, percent: int):
-    """How many tokens any set must share with one of this size to reach a Jaccard of ``percent``."""
-    return (size * percent + 99) // 100
-
-
 def group_similar_sets(
     sets: DataFrame,
     percent: int,
@@ -105,7 +100,7 @@ def _with_enough_matches(pairs: DataFrame, percent: int) -> DataFrame:
     """From a row per pair and common prefix token, the pairs that have as many as they need."""
     matches = F.least("matches", "other_matches")
     return (
-        pairs.where(F.least("size", "other_size") * 100 >= F.greatest("size", "other_size") * percent)
+        pairs.where(f"100 * least(size, other_size) >= {percent} * greatest(size, other_size)")
         .where(_within_reach("", "other_size", matches, percent))
         .where(_within_reach("other_", "size", matches, percent))
         .groupBy(

@@ -152,7 +152,7 @@ class Shard:
         data_offsets: np.ndarray,
         at: np.ndarray,
     ) -> pa.Table:
-        """A row per part, of windows that are ordered by part and have their keys ``at`` in data."""
+        """A row per part, from windows ordered by part whose keys lie ``at`` in ``data``."""
         starts, counts = arrays.runs(part)
         entries = np.empty(len(windows), ENTRY)
         entries["at"] = at - np.repeat(data_offsets[:-1], counts)

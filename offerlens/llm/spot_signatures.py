@@ -53,7 +53,7 @@ def spot_signatures(
             anchored = F.transform(
                 spots, lambda place, n: signature(F.get(words, place), *chain(content, place - n))
             )
-            plain = F.transform(words, lambda word, place: signature(word, *chain(words, place + 1)))
+            plain = F.transform(words, lambda word, n: signature(word, *chain(words, n + 1)))
             return (
                 F.when(F.size(content) < F.size(words), anchored)
                 .when(F.size(words) > 0, plain)
@@ -123,5 +123,5 @@ def matching_documents(
             lambda links: connected_components(links, "node", "other"),
             length_partitions(F.col("size"), percent),
         )
-        columns = ("size AS n_signatures", "component_id AS group_id", "component_size AS group_size")
-        return stored(groups.selectExpr("doc_id", *columns), "matches")
+        groups = groups.select("doc_id", "size", "component_id", "component_size")
+        return stored(groups.toDF("doc_id", "n_signatures", "group_id", "group_size"), "matches")

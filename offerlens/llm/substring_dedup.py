@@ -80,7 +80,7 @@ def cut_spans(texts: pa.Array, spans: pa.Array, whole_characters: bool) -> pa.St
     data, offsets = arrays.unpack(texts)
     listed, list_offsets = arrays.from_lists(spans)
     doc = arrays.owners(np.diff(list_offsets))
-    start, stop = (np.sort(offsets[doc] + listed.field(end).to_numpy()) for end in ("start", "stop"))
+    start, stop = (np.sort(offsets[doc] + ends.to_numpy()) for ends in listed.flatten())
     if whole_characters:
         is_inside = np.append(arrays.is_continuation(data), False)
         is_inside[offsets] = False

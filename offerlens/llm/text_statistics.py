@@ -36,7 +36,8 @@ def count_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
     np.maximum.at(top_word_count, text_of_class, word_counts)
 
     cells = np.repeat(np.arange(len(texts)) * 256, np.diff(offsets)) + data
-    histogram, byte = np.bincount(cells, minlength=256 * len(texts)).reshape(-1, 256), np.arange(256)
+    histogram = np.bincount(cells, minlength=256 * len(texts)).reshape(-1, 256)
+    byte = np.arange(256)
 
     def count_of(members: bytes) -> np.ndarray:
         return histogram[:, list(members)].sum(axis=1)
