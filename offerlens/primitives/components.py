@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offerlens.primitives.joins import with_totals
 from offerlens.session import checkpoint
 
 
@@ -34,13 +35,14 @@ def _lowest_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's higher neighbours over to its lowest one."""
     lowest = _lowest_neighbours(links).withColumnRenamed("high", "low")
-    return links.join(lowest, "low", "left").selectExpr("high", "coalesce(lowest, low) AS low")
+    joined = with_totals(links, lowest, "low", "left")
+    return joined.selectExpr("high", "coalesce(lowest, low) AS low")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Tie each node, and its other lower neighbours, to its lowest one."""
     return (
-        links.join(_lowest_neighbours(links), "high")
+        with_totals(links, _lowest_neighbours(links), "high")
         .selectExpr("if(low = lowest, high, low) AS high", "lowest AS low")
         .distinct()
     )

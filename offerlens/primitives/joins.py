@@ -22,6 +22,15 @@ def join_on(
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def with_totals(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate by ``key``, in a way that lets Spark split a hot key over tasks.
+
+    Adaptive execution does that only where both sides come straight from a shuffle. An aggregate
+    is partitioned by its key already, so the key goes through an expression that hides this.
+    """
+    return rows.join(totals.withColumn(key, F.greatest(key, key)), key, how)
+
+
 def one_row(*parts: DataFrame) -> DataFrame:
     """Results of at most one row each, as exactly one row. An empty part gives nulls."""
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
