@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.llm.frames import Store
+from offerlens.primitives.joins import with_totals
 
 # With more comparisons than this left for each posting, further leaders are tried first.
 COMPARISONS_PER_POSTING = 200
@@ -98,7 +99,7 @@ def tiles(unsettled: DataFrame, weight: Column, capacity: int) -> tuple[DataFram
     grids = unsettled.groupBy("bucket").agg(
         count(F.when(F.col("is_outside"), weight)).alias("n_rows"), count(weight).alias("n_columns")
     )
-    placed = unsettled.join(grids, "bucket")
+    placed = with_totals(unsettled, grids, "bucket")
     in_row = along("n_columns", lambda column: tile(own("n_rows"), column)).alias("tile")
     in_column = along("n_rows", lambda row: tile(row, own("n_columns"))).alias("tile")
     return (
@@ -115,7 +116,7 @@ def _with_leaders(postings: DataFrame, rank: Column) -> DataFrame:
         .groupBy("bucket")
         .agg(*[F.min_by(name, "rank").alias(f"other_{name}") for name in fields])
     )
-    return postings.join(leaders, "bucket")
+    return with_totals(postings, leaders, "bucket")
 
 
 def _relabel(labels: DataFrame | None, links: DataFrame, linker: Linker) -> DataFrame:
@@ -134,5 +135,5 @@ def _unsettled(postings: DataFrame, labels: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("count", "component")).alias("largest"), F.count("*").alias("n"))
         .where("n > 1")
     )
-    is_outside = F.col("component") != F.col("largest.component")
-    return labelled.join(mixed, "bucket").select(*labelled.columns, is_outside.alias("is_outside"))
+    is_outside = (F.col("component") != F.col("largest.component")).alias("is_outside")
+    return with_totals(labelled, mixed, "bucket").select(*labelled.columns, is_outside)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from offerlens.llm import arrays
 from offerlens.llm.frames import Store, document_key
+from offerlens.primitives.joins import with_totals
 
 MAX_WINDOW_BYTES = 1 << 16
 WINDOWS_PER_STEP = 1 << 16
@@ -57,7 +58,7 @@ def candidate_passages(docs: DataFrame, window: int, store: Store) -> DataFrame:
     segments = store(texts.mapInArrow(find_segments, schema))
     repeated = segments.groupBy("anchor").agg(F.sum("weight").alias("total")).where("total > 1")
     by_document = store(
-        segments.join(repeated, "anchor")
+        with_totals(segments, repeated, "anchor")
         .groupBy("key")
         .agg(F.sort_array(F.collect_set(F.struct("start", *SEGMENT.names))).alias("segments"))
     )

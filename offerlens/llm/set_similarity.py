@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from offerlens.llm.frames import Store
 from offerlens.llm.linking import Linker, bucket_components, tiles, with_components
+from offerlens.primitives.joins import with_totals
 
 POSTINGS_PER_TILE = 1000
 
@@ -60,7 +61,7 @@ def group_similar_sets(
 
     linker = Linker(link_pairs, link_rest, connect, F.col("position"), pairs_are_final=False)
     labels = bucket_components(store(_postings(candidates, percent, partitions)), linker, store)
-    members = sets.drop("tokens", "matches").join(copies, "identity", "left")
+    members = with_totals(sets.drop("tokens", "matches"), copies, "identity", "left")
     members = members.withColumn("original", F.coalesce("original", "node"))
     return _name_groups(store(with_components(members, labels, "original")))
 
@@ -90,7 +91,7 @@ def _postings(sets: DataFrame, percent: int, partitions: Column | None) -> DataF
     )
     buckets = postings.groupBy("bucket").agg(F.min("size").alias("least"), F.count("*").alias("n"))
     return (
-        postings.join(buckets.where("n > 1"), "bucket")
+        with_totals(postings, buckets.where("n > 1"), "bucket")
         .where(_within_reach("", "least", F.col("matches"), percent))
         .select(postings.columns)
     )
@@ -128,7 +129,7 @@ def _name_groups(members: DataFrame) -> DataFrame:
     groups = members.groupBy("component").agg(
         F.min(order).alias("first"), F.count("*").alias("component_size")
     )
-    return members.join(groups, "component").selectExpr(
+    return with_totals(members, groups, "component").selectExpr(
         "node",
         "doc_id",
         "size",
