@@ -8,16 +8,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-# A text with none of these word stems has no sentence that a rule could use.
+_GRANTING = (
+    "(?:licensed|released|distributed|published|available|provided|covered|shared|modify it)"
+    "(?: to you)? under|governed by|subject to"
+)
+# A text with none of these has no sentence that a rule could use.
 KEYWORDS = (
-    "licen[cs]|copyright|©|rights reserved|redistribut|permission|warrant|public domain"
-    "|creative commons|cc.by|cc0|endorse|rechte vorbehalten|droits réservés|derechos reservados"
+    f"licen[cs]|copyright|©|redistribut|permission|public domain|{_GRANTING}"
+    "|rights reserved|rechte vorbehalten|droits réservés|derechos reservados"
 )
 
-_UNDER = (
-    "(?:(?:licensed|released|distributed|published|available|provided|covered|shared|modify it)"
-    "(?: to you)? under|governed by|subject to|^license|spdx license identifier)"
-)
+_UNDER = f"(?:{_GRANTING}|^license|spdx license identifier)"
 # A grant names its licence within a few words, perhaps after another one that it also offers.
 _GRANT = rf"{_UNDER}(?: \S+){{0,14}}?"
 _VERSION = "(?: as published by the free software foundation)?(?: either)?(?: version| v)? ?"

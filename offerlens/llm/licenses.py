@@ -80,8 +80,9 @@ def scan_licenses(
     - ``license``, the first of those. Otherwise it is ``Unknown`` if a sentence speaks of a licence
       that no rule knows, and else null.
 
-    Only texts in which ``keywords`` occurs are split into sentences. A null or empty text has empty
-    lists. Rows are independent, so repeated rows agree. Nothing is shuffled.
+    Only texts in which a word begins with one of the ``keywords`` are split into sentences. A null
+    or empty text has empty lists. Rows are independent, so repeated rows agree. Nothing is
+    shuffled.
     """
 
     def findings(ids: Column) -> Column:
@@ -97,6 +98,6 @@ def scan_licenses(
 
     text = F.col("text")
     # The words of a keyword may be wrapped like any others.
-    relevant = F.lower(text).rlike(keywords.replace(" ", r"\W+"))
+    relevant = F.lower(text).rlike(f"(?<![a-z])(?:{keywords})".replace(" ", r"\W+"))
     ids = F.when(relevant, sentence_ids(text, sentences)).otherwise(F.array())
     return with_fields(docs, let(ids, findings))
