@@ -15,7 +15,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens.llm.arrays import from_lists, mix, offsets_of, pack, ranges, slices, to_lists, unpack
@@ -176,8 +176,8 @@ class Vocabulary:
         return [self._ranks[piece[start:end]] for start, end in enumerate(end_of[:size]) if end]
 
 
-def _list_encoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
-    encoder = WordEncoder(vocabulary.encode)
+def _list_encoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
+    encoder = WordEncoder(vocabulary.encode).for_job(spark)
 
     def encode_texts(texts: pa.Array) -> pa.Array:
         ids, offsets = encoder(texts)
@@ -192,7 +192,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null or empty text has none. Of pairs with equal rank the leftmost merges first. Rows are
     independent, so repeated rows get equal ids. Nothing is shuffled.
     """
-    ids = over_texts(_list_encoder(vocabulary), "array<int>", ENCODING_SLICE_BYTES)
+    encode_texts = _list_encoder(docs.sparkSession, vocabulary)
+    ids = over_texts(encode_texts, "array<int>", ENCODING_SLICE_BYTES)
     return docs.withColumn("ids", ids("text"))
 
 
@@ -209,7 +210,7 @@ def decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``encode`` and then ``decode``, in one Python worker per task instead of two."""
-    encode_texts = _list_encoder(vocabulary)
+    encode_texts = _list_encoder(docs.sparkSession, vocabulary)
 
     def both_ways(texts: pa.Array) -> pa.Array:
         ids = encode_texts(texts)

@@ -126,6 +126,7 @@ def pack_mixture(
     """
     if weights and not all(0 <= weight < np.inf for weight in weights.values()):
         raise ValueError("Weights must be finite and not negative.")
+    encoder = encoder.for_job(docs.sparkSession)
     ids = over_texts(lambda texts: pack(*encoder(texts, end_id)), "binary", ENCODING_SLICE_BYTES)
     rows = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), "text").select(
         "doc_id", "source", F.xxhash64("doc_id", "text").alias("draw"), ids("text").alias("ids")

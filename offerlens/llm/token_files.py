@@ -100,7 +100,7 @@ def write_corpus(
     if folders.exists(spark, f"{path}/manifest"):
         raise FileExistsError(f"{path} already holds a corpus.")
     uri = folders.uri(spark, f"{path}/files")
-    slice_bytes = min(ENCODING_SLICE_BYTES, tokens_per_file)
+    encoder, slice_bytes = encoder.for_job(spark), min(ENCODING_SLICE_BYTES, tokens_per_file)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Sequence
-from itertools import chain, count, repeat
+from collections.abc import Callable
+from dataclasses import dataclass, field, replace
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from offerlens.llm.arrays import offsets_of, pack, ranges, unpack
+from offerlens.llm.arrays import hash_rows, pack, unpack
 
 # Ids and the offsets of each text's ids among them.
 Encoded = tuple[np.ndarray, np.ndarray]
@@ -20,12 +24,16 @@ Encoded = tuple[np.ndarray, np.ndarray]
 ID_TYPE = np.dtype("<u4")
 # Larger slices repeat more of their words.
 ENCODING_SLICE_BYTES = 2 * 1024 * 1024
-CACHE_BYTES = 64 * 1024 * 1024
-CACHE_ENTRY_BYTES = 120
+CACHE_BYTES = 56 * 1024 * 1024
 
 # First bytes of the UTF-8 forms of all white space outside ASCII.
 WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 BEGINS_WORD = np.array([byte > 0x20 and byte not in WIDE_SPACE_LEADS for byte in range(256)])
+IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+
+# No word holds this, since a text would be cut at its blank.
+WORD_SEPARATOR = "\0 !"
+WORDS_PER_CALL = 256
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -33,79 +41,115 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return str(Path(folder or os.environ["TOKENIZER_DIR"]) / name)
 
 
-def flatten(rows: Sequence[Sequence[int]]) -> Encoded:
-    """Lists of ids as one array with offsets."""
-    offsets = offsets_of(np.fromiter(map(len, rows), np.int64, len(rows)))
-    return np.fromiter(chain.from_iterable(rows), ID_TYPE, offsets[-1]), offsets
-
-
+def _no_values() -> pa.Array:
+    return pa.array([], pa.binary())
+
+
+@dataclass
+class WordCache:
+    """Words with their ids, found through a sorted array of the words' hashes."""
+
+    words: pa.Array = field(default_factory=_no_values)
+    ids: pa.Array = field(default_factory=_no_values)
+    hashes: np.ndarray = field(default_factory=lambda: np.array([2**64 - 1], np.uint64))
+    entries: np.ndarray = field(default_factory=lambda: np.array([-1], np.int32))
+
+    @property
+    def nbytes(self) -> int:
+        """The memory in use."""
+        return self.words.nbytes + self.ids.nbytes + self.hashes.nbytes + self.entries.nbytes
+
+    def ids_of(self, words: pa.Array, encode: Callable[[list[str]], Encoded]) -> pa.Array:
+        """The ids of distinct words. Those that are new are encoded and remembered."""
+        hashes = hash_rows(words)
+        order = np.argsort(hashes)
+        places = np.empty_like(order)
+        places[order] = np.searchsorted(self.hashes, hashes[order])
+        entries = self.entries[places]
+        known = self.words.take(pa.array(entries, mask=entries < 0))
+        new = order[np.asarray(pc.not_equal(known, words).fill_null(True))[order]]
+        if len(new):
+            unseen = words.take(new)
+            ids, offsets = encode(unseen.cast(pa.string()).to_numpy(zero_copy_only=False).tolist())
+            entries[new] = len(self.words) + np.arange(len(new))
+            self.words = pa.concat_arrays([self.words, unseen])
+            self.ids = pa.concat_arrays([self.ids, pack(ids.astype(ID_TYPE), offsets)])
+            self.hashes = np.insert(self.hashes, places[new], hashes[new])
+            self.entries = np.insert(self.entries, places[new], entries[new])
+        return self.ids.take(entries)
+
+
+@dataclass(frozen=True)
 class WordEncoder:
-    """Cuts texts before each blank that precedes a word, and encodes only parts it has not seen.
+    """Cuts texts into words, and applies ``encode`` only to words that it has not seen.
 
-    This equals encoding whole texts for any tokenizer that begins a new token at such a blank.
-    The cache belongs to one task, and starts afresh when it holds ``cache_bytes``.
+    A word begins at a blank that precedes one, and at a full stop or comma after a letter. This
+    equals encoding whole texts for any tokenizer that begins a new token at those places.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Encoded], cache_bytes: int = CACHE_BYTES):
-        self._encode, self._cache_bytes = encode, cache_bytes
-        self._forget()
+    encode: Callable[[list[str]], Encoded]
+    cache_bytes: int = CACHE_BYTES
+    worker_state: Broadcast | None = None
+
+    def for_job(self, spark: SparkSession) -> WordEncoder:
+        """A copy whose cache outlives a call, and is shared by the tasks that a worker runs.
+
+        A Python worker holds on to its own copy of a broadcast value until the job is over. The
+        cache starts afresh when it has reached ``cache_bytes``; results never depend on it.
+        """
+        return replace(self, worker_state=spark.sparkContext.broadcast({}))
 
     def __call__(self, texts: pa.Array, end_id: int | None = None) -> Encoded:
         """The ids of each text, followed by ``end_id`` if there is one."""
         data, offsets = unpack(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        blanks = np.flatnonzero(data[:-1] == 0x20)
+        blanks = np.flatnonzero(data[:-1] == ord(" "))
         is_cut[blanks] = BEGINS_WORD[data[blanks + 1]]
+        before_stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+        is_cut[before_stops + 1] = IS_LETTER[data[before_stops]]
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
 
         words = pack(data, cuts).dictionary_encode()
-        ids, word_offsets = self._lookup(words.dictionary.to_numpy(zero_copy_only=False))
-        ids, word_offsets = unpack(pack(ids, word_offsets).take(words.indices), ID_TYPE)
+        word_ids = self._cache().ids_of(words.dictionary, self.encode)
+        ids, word_offsets = unpack(word_ids.take(words.indices), ID_TYPE)
         id_offsets = word_offsets[np.searchsorted(cuts, offsets)]
         if end_id is None:
             return ids, id_offsets
         return np.insert(ids, id_offsets[1:], end_id), id_offsets + np.arange(len(id_offsets))
 
-    def _forget(self) -> None:
-        self._entries: dict[bytes, int] = {}
-        self._ids, self._offsets, self._size = np.empty(0, ID_TYPE), np.zeros(1, np.int64), 0
-
-    def _lookup(self, words: np.ndarray) -> Encoded:
-        if self._size > self._cache_bytes:
-            self._forget()
-        entries = np.fromiter(map(self._entries.get, words, repeat(-1)), np.int64, len(words))
-        unseen = words[entries < 0]
-        if len(unseen):
-            ids, offsets = self._encode([word.decode(errors="replace") for word in unseen])
-            entries[entries < 0] = len(self._entries) + np.arange(len(unseen))
-            self._entries.update(zip(unseen, count(len(self._entries))))
-            self._offsets = np.concatenate([self._offsets, len(self._ids) + offsets[1:]])
-            self._ids = np.concatenate([self._ids, ids.astype(ID_TYPE)])
-            self._size += ids.nbytes + sum(map(len, unseen)) + CACHE_ENTRY_BYTES * len(unseen)
-        lengths = self._offsets[entries + 1] - self._offsets[entries]
-        return self._ids[ranges(self._offsets[entries], lengths)], offsets_of(lengths)
+    def _cache(self) -> WordCache:
+        state = self.worker_state.value if self.worker_state else {}
+        if "cache" not in state or state["cache"].nbytes > self.cache_bytes:
+            state["cache"] = WordCache()
+        return state["cache"]
 
 
 def load_encoder(path: str) -> WordEncoder:
     """An encoder for a file of the ``tokenizers`` library, which adds no special tokens.
 
-    The file is read here and travels with the tasks. A tokenizer whose tokens span blanks, or
-    that pads or truncates, is refused.
+    The file is read here and travels with the tasks. A tokenizer whose tokens span words, or that
+    pads or truncates, is refused.
     """
     tokenizer = Tokenizer.from_file(path)
-
-    def encode(texts: list[str]) -> Encoded:
-        encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return flatten([encoding.ids for encoding in encodings])
-
-    def encode_in_task(texts: list[str]) -> Encoded:
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        return encode(texts)
-
-    probe = "One of the  words,\n and in the 2 lines."
-    by_word = WordEncoder(encode)(pa.array([probe]))[0]
-    if tokenizer.truncation or tokenizer.padding or not np.array_equal(by_word, encode([probe])[0]):
+    probe = "One of the  words,\n and in the U.S. 2 lines."
+    expected = tokenizer.encode(probe, add_special_tokens=False).ids
+    # The parts between special tokens are encoded separately, so one call can serve many words.
+    tokenizer.add_special_tokens([WORD_SEPARATOR])
+    separator = tokenizer.token_to_id(WORD_SEPARATOR)
+
+    def encode_joined(words: list[str]) -> list[int]:
+        joined = WORD_SEPARATOR.join([*words, ""])
+        return tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids
+
+    def encode(words: list[str]) -> Encoded:
+        groups = (words[at : at + WORDS_PER_CALL] for at in range(0, len(words), WORDS_PER_CALL))
+        ids = np.fromiter(chain.from_iterable(map(encode_joined, groups)), ID_TYPE)
+        ends = np.flatnonzero(ids == separator)
+        return ids[ids != separator], np.append(0, ends - np.arange(len(ends)))
+
+    encoder = WordEncoder(encode)
+    by_word = encoder(pa.array([probe]))[0].tolist()
+    if tokenizer.truncation or tokenizer.padding or by_word != expected:
         raise ValueError(f"{path} cannot be applied word by word.")
-    return WordEncoder(encode_in_task)
+    return encoder
