@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
-from dataclasses import dataclass, field, replace
-from itertools import chain
+from dataclasses import dataclass, field
+from itertools import chain, compress
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -23,17 +23,19 @@ Encoded = tuple[np.ndarray, np.ndarray]
 # Ids travel as binary values in this layout; ``numpy.frombuffer(ids, ID_TYPE)`` reads one.
 ID_TYPE = np.dtype("<u4")
 # Larger slices repeat more of their words.
-ENCODING_SLICE_BYTES = 2 * 1024 * 1024
+ENCODING_SLICE_BYTES = 4 * 1024 * 1024
 CACHE_BYTES = 56 * 1024 * 1024
 
 # First bytes of the UTF-8 forms of all white space outside ASCII.
 WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 BEGINS_WORD = np.array([byte > 0x20 and byte not in WIDE_SPACE_LEADS for byte in range(256)])
 IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+# Punctuation, without the brackets, bars and underscores that special tokens are written with.
+IS_MARK = np.array([byte in b"!\"#$%&()*+,./:;=?@" for byte in range(256)])
 
 # No word holds this, since a text would be cut at its blank.
 WORD_SEPARATOR = "\0 !"
-WORDS_PER_CALL = 256
+WORDS_PER_CALL = 64
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -79,50 +81,96 @@ class WordCache:
         return self.ids.take(entries)
 
 
-@dataclass(frozen=True)
+@dataclass
 class WordEncoder:
     """Cuts texts into words, and applies ``encode`` only to words that it has not seen.
 
-    A word begins at a blank that precedes one, and at a full stop or comma after a letter. This
-    equals encoding whole texts for any tokenizer that begins a new token at those places.
+    Cuts are made at a blank or line feed before a word, and at punctuation after a letter. This
+    equals encoding whole texts for any tokenizer that begins a new token at those places. The
+    cache starts afresh when it has reached ``cache_bytes``; results never depend on it.
     """
 
     encode: Callable[[list[str]], Encoded]
     cache_bytes: int = CACHE_BYTES
-    worker_state: Broadcast | None = None
+    cache: WordCache = field(default_factory=WordCache, init=False, repr=False)
 
-    def for_job(self, spark: SparkSession) -> WordEncoder:
-        """A copy whose cache outlives a call, and is shared by the tasks that a worker runs.
+    def for_job(self, spark: SparkSession) -> Callable[..., Encoded]:
+        """This encoder for use in tasks: each Python worker keeps one copy, cache included.
 
-        A Python worker holds on to its own copy of a broadcast value until the job is over. The
-        cache starts afresh when it has reached ``cache_bytes``; results never depend on it.
+        A worker holds on to the value of a broadcast for as long as its tasks use that broadcast.
         """
-        return replace(self, worker_state=spark.sparkContext.broadcast({}))
+        shared = spark.sparkContext.broadcast({"pickled": cloudpickle.dumps(self)})
+
+        def encode(texts: pa.Array, end_id: int | None = None) -> Encoded:
+            if "encoder" not in shared.value:
+                shared.value["encoder"] = cloudpickle.loads(shared.value["pickled"])
+            return shared.value["encoder"](texts, end_id)
+
+        return encode
 
     def __call__(self, texts: pa.Array, end_id: int | None = None) -> Encoded:
         """The ids of each text, followed by ``end_id`` if there is one."""
         data, offsets = unpack(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        blanks = np.flatnonzero(data[:-1] == ord(" "))
-        is_cut[blanks] = BEGINS_WORD[data[blanks + 1]]
-        before_stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
-        is_cut[before_stops + 1] = IS_LETTER[data[before_stops]]
+        at = np.flatnonzero(data[1:-1] < ord("A"))
+        before, byte, after = data[at], data[1:][at], data[2:][at]
+        leads_word = ((byte == ord(" ")) | (byte == ord("\n"))) & BEGINS_WORD.take(after)
+        is_cut[1:][at] = leads_word | (IS_MARK.take(byte) & IS_LETTER.take(before))
+        # White space at the end of a text leads no word, whatever the next text begins with.
+        is_cut[offsets - 1] = False
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
 
         words = pack(data, cuts).dictionary_encode()
-        word_ids = self._cache().ids_of(words.dictionary, self.encode)
+        if self.cache.nbytes > self.cache_bytes:
+            self.cache = WordCache()
+        word_ids = self.cache.ids_of(words.dictionary, self.encode)
         ids, word_offsets = unpack(word_ids.take(words.indices), ID_TYPE)
         id_offsets = word_offsets[np.searchsorted(cuts, offsets)]
         if end_id is None:
             return ids, id_offsets
         return np.insert(ids, id_offsets[1:], end_id), id_offsets + np.arange(len(id_offsets))
 
-    def _cache(self) -> WordCache:
-        state = self.worker_state.value if self.worker_state else {}
-        if "cache" not in state or state["cache"].nbytes > self.cache_bytes:
-            state["cache"] = WordCache()
-        return state["cache"]
+
+class _JoinedWords:
+    """Passes many words to a tokenizer as one text, which costs far less than a call for each."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        tokenizer.add_special_tokens([WORD_SEPARATOR])
+        self._separator = tokenizer.token_to_id(WORD_SEPARATOR)
+        vocabulary = tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix := getattr(tokenizer.model, "end_of_word_suffix", None):
+            self._ends_word[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
+
+    def __call__(self, words: list[str]) -> Encoded:
+        is_plain = np.fromiter(map(str.isalpha, map(str.lstrip, words)), bool, len(words))
+        is_plain &= self._ends_word.any()
+        plain, others = (list(compress(words, chosen.tolist())) for chosen in (is_plain, ~is_plain))
+        both = pa.concat_arrays([pack(*self._by_ends(plain)), pack(*self._by_separator(others))])
+        place = np.where(is_plain, is_plain.cumsum(), len(plain) + (~is_plain).cumsum()) - 1
+        return unpack(both.take(place), ID_TYPE)
+
+    def _by_ends(self, words: list[str]) -> Encoded:
+        """Each of these words has a token that ends it. If none has two, those tell them apart."""
+        ids = self._ids(words, " ")
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        return (ids, np.append(0, ends)) if len(ends) == len(words) else self._by_separator(words)
+
+    def _by_separator(self, words: list[str]) -> Encoded:
+        """Slower, but right for any word: the parts between special tokens are encoded apart."""
+        ids = self._ids(words, WORD_SEPARATOR)
+        ends = np.flatnonzero(ids == self._separator)
+        return ids[ids != self._separator], np.append(0, ends - np.arange(len(ends)))
+
+    def _ids(self, words: list[str], after_each: str) -> np.ndarray:
+        def encode(start: int) -> list[int]:
+            text = after_each.join([*words[start : start + WORDS_PER_CALL], ""])
+            return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+        starts = range(0, len(words), WORDS_PER_CALL)
+        return np.fromiter(chain.from_iterable(map(encode, starts)), ID_TYPE)
 
 
 def load_encoder(path: str) -> WordEncoder:
@@ -132,24 +180,11 @@ def load_encoder(path: str) -> WordEncoder:
     pads or truncates, is refused.
     """
     tokenizer = Tokenizer.from_file(path)
-    probe = "One of the  words,\n and in the U.S. 2 lines."
+    added = " ".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+    probe = f"One of the  words,\n and in the U.S. 2 lines.\n\nWhy? {added} too"
     expected = tokenizer.encode(probe, add_special_tokens=False).ids
-    # The parts between special tokens are encoded separately, so one call can serve many words.
-    tokenizer.add_special_tokens([WORD_SEPARATOR])
-    separator = tokenizer.token_to_id(WORD_SEPARATOR)
-
-    def encode_joined(words: list[str]) -> list[int]:
-        joined = WORD_SEPARATOR.join([*words, ""])
-        return tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids
-
-    def encode(words: list[str]) -> Encoded:
-        groups = (words[at : at + WORDS_PER_CALL] for at in range(0, len(words), WORDS_PER_CALL))
-        ids = np.fromiter(chain.from_iterable(map(encode_joined, groups)), ID_TYPE)
-        ends = np.flatnonzero(ids == separator)
-        return ids[ids != separator], np.append(0, ends - np.arange(len(ends)))
-
-    encoder = WordEncoder(encode)
-    by_word = encoder(pa.array([probe]))[0].tolist()
-    if tokenizer.truncation or tokenizer.padding or by_word != expected:
+    encoder = WordEncoder(_JoinedWords(tokenizer))
+    cuts_or_pads = tokenizer.truncation or tokenizer.padding
+    if cuts_or_pads or encoder(pa.array([probe]))[0].tolist() != expected:
         raise ValueError(f"{path} cannot be applied word by word.")
     return encoder

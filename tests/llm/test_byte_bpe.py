@@ -8,7 +8,7 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 import tiktoken
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from offerlens.llm import byte_bpe, queries
@@ -43,6 +43,7 @@ def as_lists(encoder: WordEncoder, texts: list[str]) -> list[list[int]]:
 
 @settings(deadline=None, database=None, derandomize=True)
 @given(texts=TEXTS)
+@example(texts=["\n\n", "0", "\xa0 ", "a"])
 def test_any_text_is_encoded_as_by_the_libraries(
     vocabulary, tiktoken_ids, encoder, library_ids, texts
 ):
