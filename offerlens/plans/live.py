@@ -147,34 +147,33 @@ def stream_machine_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _catch_up(listings.LiveMachineSessions, spark, data_dir)
 
 
-def _backlog_at_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored files are in no time order, so a watermark between batches would drop their rows."""
-    return stream_table(spark, data_dir, "offers", max_bytes_per_batch=None).select(*OBSERVATION)
+def _catch_up_by_minute(
+    kind: type[series.LiveSeries], spark: SparkSession, data_dir: str
+) -> DataFrame:
+    table = kind(spark, scratch_folder(spark, "live"))
+    table.catch_up(stream_table(spark, data_dir, "offers").select(*OBSERVATION))
+    return closed_minutes.with_open_minutes(table)
 
 
 STREAM_DEDUPE_SQL = f"""{WITH_HISTORY}
-SELECT side, ts, machine_id, num_gpus, seq, id, dph_total FROM clean
-WHERE ts + INTERVAL 11 MINUTE <= (SELECT max(timestamp) FROM history WHERE num_gpus IN (1, 2, 4, 8))
+SELECT side, ts, machine_id, num_gpus, seq, id, dph_total,
+    ts + INTERVAL 10 MINUTE >= max(ts) OVER () AS is_open
+FROM clean
 """
 
 
 def stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean rows, appended once for each minute that a ten-minute watermark has closed."""
-    deduped = closed_minutes.stream_dedupe(_backlog_at_once(spark, data_dir))
-    stored = closed_minutes.store_closed_minutes(deduped, scratch_folder(spark, "closed"))
-    return stored.select(*CLEAN_KEY, "seq", "id", "dph_total")
+    """Each listing's first arrival of every minute, with the minutes still open marked."""
+    return _catch_up_by_minute(closed_minutes.LiveFirstArrivals, spark, data_dir)
 
 
 STREAM_SPREAD_SQL = f"""{WITH_HISTORY}
-SELECT ts, {percentiles_sql("spread", (10, 25, 50, 75, 90))} FROM pairs
-WHERE num_gpus = 1
-    AND ts + INTERVAL 11 MINUTE <= (SELECT max(timestamp) FROM history WHERE num_gpus = 1)
-GROUP BY ts
+SELECT ts, {percentiles_sql("spread", (10, 25, 50, 75, 90))},
+    ts + INTERVAL 10 MINUTE >= (SELECT max(ts) FROM single) AS is_open
+FROM pairs WHERE num_gpus = 1 GROUP BY ts
 """
 
 
 def stream_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spread bands, appended once for each minute that a ten-minute watermark has closed."""
-    offers = single_config(_backlog_at_once(spark, data_dir))
-    bands = closed_minutes.stream_spread(closed_minutes.stream_dedupe(offers))
-    return closed_minutes.store_closed_minutes(bands, scratch_folder(spark, "closed"))
+    """Spread bands for every minute of the feed, with the minutes still open marked."""
+    return _catch_up_by_minute(series.LiveSpreadBands, spark, data_dir).drop("n_pairs")

@@ -43,11 +43,10 @@ def stream_table(
     spark: SparkSession,
     data_dir: str,
     name: str,
-    max_bytes_per_batch: int | None = MAX_BYTES_PER_BATCH,
+    max_bytes_per_batch: int = MAX_BYTES_PER_BATCH,
 ) -> DataFrame:
     """The same table as a stream of its files, those that arrive later included."""
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    if max_bytes_per_batch:
-        reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
+    reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
     # A file stream refuses the path of a single file, but accepts a pattern that matches one.
     return without_nan(reader.parquet(f"{data_dir}/{{{name}.parquet}}"))

@@ -1,74 +1,43 @@
-"""Watermarked streams that emit each minute once, when it is over.
+"""Live tables by minute that also say which minutes are still open.
 
-They are the light alternative to the live tables: Spark's state holds only the open minutes, and
-the output is append-only. The price is that rows later than ``delay`` may be dropped.
+Files reach a stream in no particular order, so a watermark would drop rows whenever a backlog takes
+more than one batch. These tables keep a log instead, and count every row however late it comes.
+``is_open`` tells a reader which minutes are so recent that more of their rows are to be expected.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlens.operators.cleaning import single_config, standard_configs, with_day
-from offerlens.operators.pricing import PRICE_PERCENTS, of_side
-from offerlens.operators.spreads import SPREAD_PERCENTS
-from offerlens.schema import ASK, BID, LISTING
-from offerlens.streaming.live_table import triggered
-
-ALLOWED_DELAY = "10 minutes"
+from offerlens.functions.times import MINUTE
+from offerlens.operators.cleaning import align_snapshots, dedupe_offers, standard_configs
+from offerlens.schema import LISTING
+from offerlens.streaming.series import LiveSeries
 
-
-def stream_dedupe(offers: DataFrame, delay: str = ALLOWED_DELAY) -> DataFrame:
-    """The first arrival of each standard listing in each minute ``window``."""
-    others = [name for name in offers.columns if name not in (*LISTING, "timestamp")]
-    return (
-        standard_configs(offers)
-        .withWatermark("timestamp", delay)
-        .groupBy(F.window("timestamp", "1 minute"), *LISTING)
-        .agg(*[F.expr(f"min_by(`{name}`, seq) AS `{name}`") for name in others])
-    )
+ALLOWED_DELAY_MINUTES = 10
 
 
-def _percentile_columns(value: str, percents: Sequence[int]) -> list[Column]:
-    """Spark's own exact percentiles, since a stream cannot rank.
+class LiveFirstArrivals(LiveSeries):
+    """The offer id and price that arrived first for each standard listing and minute."""
 
-    Their state is one count per distinct value, and stored prices have 10,000 values per dollar.
-    """
-    points = F.percentile(value, [percent / 100 for percent in percents])
-    return [points[index].alias(f"p{percent}") for index, percent in enumerate(percents)]
-
-
-def stream_price_percentiles(
-    deduped: DataFrame, percents: Sequence[int] = PRICE_PERCENTS
-) -> DataFrame:
-    """1-GPU supply and price percentiles per side for each closed minute."""
-    return (
-        single_config(deduped)
-        .groupBy("window", "side")
-        .agg(F.count("*").alias("n_offers"), *_percentile_columns("dph_total", percents))
+    key = (*LISTING, "ts")
+    series_schema = (
+        "side string, ts timestamp, machine_id bigint, num_gpus int, seq bigint, id bigint, "
+        "dph_total double"
     )
+    log_schema = f"{series_schema}, day date"
 
+    def sightings(self, batch: DataFrame) -> DataFrame:
+        return align_snapshots(standard_configs(batch))
 
-def stream_spread(deduped: DataFrame, percents: Sequence[int] = SPREAD_PERCENTS) -> DataFrame:
-    """1-GPU spread percentiles for each closed minute. An aggregation pairs the sides."""
-    return (
-        single_config(deduped)
-        .groupBy("window", "machine_id")
-        .agg(
-            F.count("*").alias("n_sides"),
-            (of_side(ASK, "dph_total") - of_side(BID, "dph_total")).alias("spread"),
-        )
-        .where(F.col("n_sides") == 2)
-        .groupBy("window")
-        .agg(*_percentile_columns("spread", percents))
-    )
+    def points(self, times: DataFrame) -> DataFrame:
+        return dedupe_offers(self.logged_at(times))
 
 
-def store_closed_minutes(windowed: DataFrame, folder: str) -> DataFrame:
-    """Append the minutes that have closed to a table by day, and return it with ``ts`` first."""
-    rows = windowed.select(F.col("window.start").alias("ts"), "*").drop("window")
-    writer = triggered(with_day(rows, "ts"), folder, interval=None).partitionBy("day")
-    writer.start(f"{folder}/minutes", format="parquet").awaitTermination()
-    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/minutes").drop("day")
+def with_open_minutes(table: LiveSeries, delay_minutes: int = ALLOWED_DELAY_MINUTES) -> DataFrame:
+    """The table's rows, with ``is_open`` unless it has seen a minute more than the delay later."""
+    last_day = table.log.read(sorted(table.log.partitions())[-1:])
+    latest = last_day.agg(F.max(F.unix_seconds("ts"))).first()[0] or 0
+    is_open = F.unix_seconds("ts") + delay_minutes * MINUTE >= latest
+    return table.read().withColumn("is_open", is_open)

@@ -22,6 +22,7 @@ from offerlens.operators.matching import matched_pairs
 from offerlens.operators.pricing import PRICE_PERCENTS, price_bands
 from offerlens.operators.spreads import SPREAD_PERCENTS, spread_bands
 from offerlens.primitives.joins import broadcast_if_small
+from offerlens.session import cached
 from offerlens.sources.stored_table import StoredTable
 from offerlens.streaming.live_table import LiveTable
 
@@ -55,9 +56,9 @@ class LiveSeries(LiveTable):
         return self.log.read_around(with_day(times, "ts"), "ts").join(times, "ts", "left_semi")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        sightings = self.sightings(batch)
-        self.log.append(with_day(sightings, "ts"))
-        times = broadcast_if_small(sightings.select("ts").distinct())
+        with cached(with_day(self.sightings(batch), "ts").select(*self.log.columns)) as sightings:
+            self.log.append(sightings)
+            times = broadcast_if_small(sightings.select("ts").distinct())
         self.series.upsert(with_day(self.points(times), self.key[-1]), self.key)
 
     def read(self) -> DataFrame:
