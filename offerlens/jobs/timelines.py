@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 from abc import ABC, abstractmethod
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens.functions.times import utc_day
@@ -18,7 +19,9 @@ from offerlens.operators.cleaning import (
     standard_configs,
     with_day,
 )
+from offerlens.primitives.joins import broadcast_if_small
 from offerlens.schema import LISTING
+from offerlens.session import cached
 from offerlens.sources.stored_table import Partition, StoredTable
 
 SIGHTINGS = (
@@ -33,17 +36,36 @@ def days_from(table: StoredTable, first: dt.date) -> set[Partition]:
     return {partition for partition in table.partitions() if partition[0] >= first.isoformat()}
 
 
+@dataclass(frozen=True)
+class Cuts:
+    """For each subject of a load the day ``cut`` of its earliest row, and the earliest of all."""
+
+    by_subject: DataFrame
+    first: dt.date
+
+    def mark(self, rows: DataFrame, day: Column) -> DataFrame:
+        """Add ``outdated``, which is true for the load's subjects from their cut on."""
+        joined = rows.join(self.by_subject, self.by_subject.drop("cut").columns, "left")
+        return joined.withColumn("outdated", day >= F.col("cut")).drop("cut")
+
+    def since(self, rows: DataFrame, day: Column) -> DataFrame:
+        """The rows of the load's subjects from their cut on."""
+        return self.mark(rows, day).where("outdated").drop("outdated")
+
+
 class Timeline(ABC):
     """Runs of sightings, kept together with the log of rows from which they were made.
 
-    A load appends to the log, cuts the stored runs back to the midnight before its earliest row,
-    and stitches them to the log from there on. Runs are filed by the day on which they end, so
-    older ones are neither read nor written: the cost of a load depends on how late it is, not on
-    the length of the history. Repeats in the log count once, so a load can be repeated.
+    A load appends to the log. For each subject that it has seen, it cuts the stored runs back to
+    the midnight before that subject's earliest new row, and stitches them to the log from there on.
+    Runs are filed by the day on which they end, so older ones are not read, and only days on which
+    such a run ends are written. Repeats in the log count once, so a load can be repeated.
     """
 
     log_schema: str
     run_schema: str
+    # Whose runs they are.
+    subject: tuple[str, ...]
     # What a run's daily pieces have in common.
     shared_columns: tuple[str, ...]
 
@@ -63,23 +85,27 @@ class Timeline(ABC):
     def stitch(self, pieces: DataFrame) -> DataFrame:
         """Runs from pieces, with ``end_day``."""
 
-    def load(self, offers: DataFrame) -> dt.date | None:
-        """Merge ``offers`` in. Returns the first day that may have changed, if there is one."""
-        cut = offers.agg(utc_day(F.min("timestamp"))).first()[0]
-        if cut is None:
-            return None
-        self.runs.recover()
-        self.log.append(self.sightings(offers))
-        recent = self.pieces(self.log.read(days_from(self.log, cut)))
-
-        def restitched(stored: DataFrame) -> DataFrame:
-            pieces = stored.select(*self.shared_columns, F.inline("days"))
-            earlier = pieces.where(F.col("day") < cut)
-            return self.stitch(earlier.unionByName(recent))
+    def load(self, offers: DataFrame) -> Cuts | None:
+        """Merge ``offers`` in. Returns what may have changed, if anything."""
+        with cached(self.sightings(offers).select(*self.log.columns)) as sightings:
+            days = sightings.groupBy(*self.subject).agg(F.min("day").alias("cut"))
+            days = broadcast_if_small(days)
+            cuts = Cuts(days, days.agg(F.min("cut")).first()[0])
+            if cuts.first is None:
+                return None
+            self.log.append(sightings)
+        log = self.log.read(days_from(self.log, cuts.first))
+        recent = self.pieces(cuts.since(log, F.col("day")))
 
+        self.runs.recover()
         # A run that ended just before midnight may yet be continued.
-        self.runs.rewrite(days_from(self.runs, cut - dt.timedelta(days=1)), restitched)
-        return cut
+        reach = F.date_add("end_day", 1)
+        scope = days_from(self.runs, cuts.first - dt.timedelta(days=1))
+        stored = cuts.since(self.runs.read(scope), reach)
+        pieces = cuts.mark(stored.select(*self.shared_columns, F.inline("days")), F.col("day"))
+        stitched = self.stitch(pieces.where("NOT outdated").drop("outdated").unionByName(recent))
+        self.runs.replace(scope, lambda runs: cuts.mark(runs, reach), stitched)
+        return cuts
 
     def backfill(self, offers: DataFrame, n_loads: int) -> None:
         """Load a long history in ``n_loads`` steps of arrival order, each a smaller job."""
@@ -99,6 +125,7 @@ class PriceHistory(Timeline):
         "dph_total double, next_price double, n_sightings bigint, "
         "days array<struct<day: date, start: timestamp, n: bigint>>, end_day date"
     )
+    subject = LISTING
     shared_columns = (*LISTING, "dph_total")
 
     def sightings(self, offers: DataFrame) -> DataFrame:
@@ -125,7 +152,7 @@ class SessionHistory(Timeline):
         "max_gpus int, days array<struct<day: date, start: timestamp, end: timestamp, n: bigint, "
         "gpus: int>>, end_day date"
     )
-    shared_columns = ("machine_id",)
+    subject = shared_columns = ("machine_id",)
 
     def sightings(self, offers: DataFrame) -> DataFrame:
         return with_day(known_machines(offers))

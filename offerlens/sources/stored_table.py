@@ -6,14 +6,17 @@ time. Partitions are sides and days, so a list of them stays small however many
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from offerlens.primitives.joins import join_on
-from offerlens.session import cached
+from offerlens.session import cached, checkpoint
 from offerlens.sources import folders
 
 # The values of a partition's columns, as text.
@@ -23,6 +26,7 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Spark replaces only partitions that receive rows. One that loses all its rows is therefore
 # overwritten with a single marker row, in which this column is true and which reading skips.
 VACANT = "_vacant"
+CONCURRENT_WRITES = 8
 
 
 def differs(new: Column, stored: Column) -> Column:
@@ -110,14 +114,47 @@ class StoredTable:
             if vacated := held - self.partitions_of(self._staged(staging)):
                 self._markers(vacated).write.mode("append").parquet(f"{staging}/rows")
             with folders.temporary_folder(self.spark, f"{staging}/publishing"):
-                self._write(self._staged(staging), "overwrite")
+                self._publish(staging)
+
+    def replace(
+        self,
+        scope: Collection[Partition] | None,
+        mark: Callable[[DataFrame], DataFrame],
+        rows: DataFrame | None = None,
+    ) -> None:
+        """At once, drop the rows in ``scope`` that ``mark`` finds ``outdated`` and add ``rows``.
+
+        Partitions that neither lose nor gain a row are left alone.
+        """
+        self.recover()
+        outdated = mark(self.read(scope)).where("outdated").select(*self.columns)
+        added = outdated.limit(0) if rows is None else checkpoint(rows.select(*self.columns))
+
+        def replaced(stored: DataFrame) -> DataFrame:
+            kept = mark(stored).where("outdated IS NOT TRUE")
+            return kept.select(*self.columns).union(added)
+
+        if changed := self.partitions_of(outdated.union(added)):
+            self.rewrite(changed, replaced)
+
+    def replace_folders(self, rows: DataFrame) -> None:
+        """Replace whole parent folders, all partitions that differ only in the last column.
+
+        Each gets as many files as there are partitions of ``rows`` that hold some of its rows.
+        """
+        self.recover()
+        with folders.temporary_folder(self.spark, f"{self.path}/_staging") as staging:
+            writer = rows.selectExpr(*self.columns).write.partitionBy(*self.partition_by[:-1])
+            writer.parquet(f"{staging}/folders")
+            with folders.temporary_folder(self.spark, f"{staging}/publishing"):
+                self._publish(staging)
 
     def recover(self) -> None:
         """Finish a rewrite that was stopped while it was publishing."""
         for flag in folders.matching(self.spark, self.path, "_staging/*/publishing/*"):
             staging = flag.rsplit("/", 2)[0]
             if not folders.exists(self.spark, f"{staging}/recovered"):
-                self._write(self._staged(staging), "overwrite")
+                self._publish(staging)
                 folders.touch(self.spark, f"{staging}/recovered")
 
     def upsert(
@@ -167,6 +204,26 @@ class StoredTable:
         writer = rows.hint("rebalance", *self.partition_by).write.partitionBy(*self.partition_by)
         writer.mode(mode).option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
+    def _publish(self, staging: str) -> None:
+        if folders.exists(self.spark, f"{staging}/rows"):
+            self._write(self._staged(staging), "overwrite")
+            return
+        *parents, last = self.partition_by
+        pattern = "/".join([*(f"{name}=*" for name in parents), "part-*"])
+        files = folders.matching(self.spark, f"{staging}/folders", pattern)
+        n_files = Counter("/".join(path.split("/")[-len(parents) - 1 : -1]) for path in files)
+
+        @inheritable_thread_target(self.spark)
+        def publish(folder: str) -> None:
+            reader = self.spark.read.schema(self._file_schema)
+            rows = reader.parquet(folders.literal(f"{staging}/folders/{folder}"))
+            writer = rows.drop(*parents, VACANT).coalesce(n_files[folder]).write.partitionBy(last)
+            writer.option("partitionOverwriteMode", "static")
+            writer.mode("overwrite").parquet(f"{self.path}/{folder}")
+
+        with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
+            list(pool.map(publish, n_files))
+
     def _staged(self, staging: str) -> DataFrame:
         return self.spark.read.schema(self._file_schema).parquet(folders.literal(f"{staging}/rows"))
 

@@ -31,6 +31,7 @@ LEDGER = (
 )
 # A batch has folders of its own within each day, so that repeating it replaces its first attempt.
 LAYOUT = ("side", "day", "batch")
+COLLECTED_OFFERS = f"{DAILY_OFFERS}, batch bigint"
 
 
 class Collector(LiveTable):
@@ -71,8 +72,7 @@ class TableCollector(Collector):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = f"{DAILY_OFFERS}, batch bigint"
-        self.offers = StoredTable(spark, self.offers_folder, schema, LAYOUT)
+        self.offers = StoredTable(spark, self.offers_folder, COLLECTED_OFFERS, LAYOUT)
 
     def store(self, responses: DataFrame, batch_id: int) -> None:
         offers = with_day(conform_offers(parse_responses(responses)))

@@ -10,12 +10,13 @@ from offerlens.jobs.timelines import PriceHistory, SessionHistory, days_from
 from offerlens.operators.cleaning import align_snapshots, known_machines, standard_configs, with_day
 from offerlens.operators.runs import MOVE_THRESHOLD, price_moves
 from offerlens.schema import LISTING
+from offerlens.session import checkpoint
 from offerlens.sources.stored_table import StoredTable
 from offerlens.streaming.live_table import LiveTable
 
 LISTING_STATE = (
     "side string, machine_id bigint, num_gpus int, first_ts timestamp, last_ts timestamp, "
-    "seq bigint, id bigint, host_id bigint, dph_total double"
+    "seq bigint, id bigint, host_id bigint, dph_total double, day date"
 )
 MOVES = (
     "side string, machine_id bigint, num_gpus int, ts timestamp, prev_price double, "
@@ -40,32 +41,33 @@ class LiveCleanOffers(LiveTable):
 class LiveListingState(LiveTable):
     """Every listing's latest offer, and whether the listing is on the market now.
 
-    A poll touches most listings of its side, so a batch is merged into whole sides at once.
+    Listings are filed by the day on which they were last seen. A batch rewrites only the days of
+    the listings that it changes, so those that left the market long ago are never written again.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.listings = StoredTable(spark, f"{folder}/listings", LISTING_STATE, ["side"])
+        self.listings = StoredTable(spark, f"{folder}/listings", LISTING_STATE, ["side", "day"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        sightings = (
-            align_snapshots(standard_configs(known_machines(batch)))
-            .withColumns({"first_ts": F.col("ts"), "last_ts": F.col("ts")})
-            .select(*self.listings.columns)
-        )
-        # The latest minute wins, and within it the first arrival.
-        recency = F.struct(-F.unix_seconds("last_ts"), "seq")
-        latest = F.min_by(F.struct("last_ts", "seq", "id", "host_id", "dph_total"), recency)
-        self.listings.rewrite(
-            self.listings.partitions_of(sightings),
-            lambda stored: stored.unionByName(sightings)
-            .groupBy(*LISTING)
-            .agg(F.min("first_ts").alias("first_ts"), latest.alias("latest"))
-            .select(*LISTING, "first_ts", "latest.*"),
-        )
+        def latest_of(rows: DataFrame) -> DataFrame:
+            # The latest minute wins, and within it the first arrival.
+            recency = F.struct(-F.unix_seconds("last_ts"), "seq")
+            latest = F.min_by(F.struct("last_ts", "seq", "id", "host_id", "dph_total"), recency)
+            first = F.min("first_ts").alias("first_ts")
+            states = rows.groupBy(*LISTING).agg(first, latest.alias("latest"))
+            return with_day(states.select(*LISTING, "first_ts", "latest.*"), "last_ts")
+
+        self.listings.recover()
+        sightings = align_snapshots(standard_configs(known_machines(batch)))
+        seen = checkpoint(latest_of(sightings.selectExpr("*", "ts AS first_ts", "ts AS last_ts")))
+        stored = self.listings.read().join(seen, list(LISTING), "left_semi")
+        changed = checkpoint(latest_of(stored.unionByName(seen)).subtract(stored))
+        marks = changed.select(*LISTING, F.lit(True).alias("outdated"))
+        self.listings.replace(None, lambda rows: rows.join(marks, list(LISTING), "left"), changed)
 
     def read(self) -> DataFrame:
-        listings = self.listings.read().drop("seq")
+        listings = self.listings.read().drop("seq", "day")
         # One row per side.
         now = F.broadcast(listings.groupBy("side").agg(F.max("last_ts").alias("now")))
         is_listed = F.col("last_ts") == F.col("now")
@@ -89,11 +91,15 @@ class LivePriceMoves(LiveTable):
         self.moves = StoredTable(spark, f"{folder}/moves", MOVES, ["day"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if cut := self.prices.load(batch):
+        if cuts := self.prices.load(batch):
             self.moves.recover()
-            versions = self.prices.runs.read(days_from(self.prices.runs, cut))
-            moves = with_day(price_moves(versions, self.threshold), "ts")
-            self.moves.rewrite(days_from(self.moves, cut), lambda _: moves)
+            versions = self.prices.runs.read(days_from(self.prices.runs, cuts.first))
+            moves = price_moves(cuts.since(versions, F.col("end_day")), self.threshold)
+            self.moves.replace(
+                days_from(self.moves, cuts.first),
+                lambda stored: cuts.mark(stored, F.col("day")),
+                with_day(moves, "ts"),
+            )
 
     def read(self) -> DataFrame:
         return self.moves.read().drop("day")

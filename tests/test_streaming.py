@@ -6,12 +6,13 @@ import json
 import random
 from operator import attrgetter
 
+import pyarrow.parquet as pq
 import pytest
 
-from offerlens.operators import pricing
-from offerlens.operators.cleaning import clean_offers
+from offerlens.jobs.compaction import compact_offers
 from offerlens.plans import live
 from offerlens.schema import CSV_HEADER
+from offerlens.sources.stored_table import StoredTable
 from offerlens.sources.tables import stream_table
 from offerlens.streaming import closed_minutes, collector, listings, series
 from offerlens.streaming.liveness import LivenessAlerts
@@ -146,19 +147,72 @@ def test_the_service_works_off_its_backlog_at_once_and_keeps_running(spark, tmp_
     assert_same_rows(stored.select("side", "id"), [("ask", 1), ("bid", 2)])
 
 
-def test_closed_minutes_are_emitted_once_and_drop_what_comes_after(spark, tmp_path):
-    def catch_up(rows):
-        deliver(tmp_path, "offers", rows)
-        deduped = closed_minutes.stream_dedupe(stream_table(spark, str(tmp_path), "offers"))
-        bands = closed_minutes.stream_price_percentiles(deduped)
-        return closed_minutes.store_closed_minutes(bands, str(tmp_path / "out"))
-
-    def batch_result(rows):
-        bands = pricing.price_bands(clean_offers(offers_frame(spark, rows)))
-        return bands.select("ts", *bands.drop("ts").columns)
-
-    sightings = [(0, 1, 0.2), (0.5, 1, 0.9), (0, 2, 0.4), (15, 1, 0.5)]
-    sightings += [(0, 3, 0.1), (15, 2, 0.7), (40, 1, 0.5)]
-    rows = markets.in_arrival_order(offer("ask", *sighting) for sighting in sightings)
-    assert_same_rows(catch_up(rows[:4]), batch_result(rows[:3]))
-    assert_same_rows(catch_up(rows[4:]), batch_result([*rows[:4], rows[5]]))
+def test_a_late_row_rewrites_only_the_state_of_its_own_day(spark, tmp_path):
+    state = listings.LiveListingState(spark, str(tmp_path))
+    state.apply(offers_frame(spark, [offer("ask", 1440 * n, n, 0.5) for n in range(3)]), 0)
+    before = stored_files(tmp_path)
+    late = offers_frame(spark, [offer("ask", 1400, 1, 0.9, seq=9)])
+    state.apply(late, 1)
+    after = stored_files(tmp_path)
+    assert {path.parent.name for path in before ^ after} == {"day=2024-01-02"}
+    state.apply(late, 1)
+    assert stored_files(tmp_path) == after
+
+
+@pytest.mark.parametrize(
+    "case",
+    [
+        (closed_minutes.LiveFirstArrivals, live.STREAM_DEDUPE_SQL),
+        (series.LiveSpreadBands, live.STREAM_SPREAD_SQL),
+    ],
+    ids=lambda case: case[0].__name__,
+)
+def test_no_minute_is_lost_when_every_batch_spans_all_times(
+    spark, side_by_side, sample_dir, tmp_path, case
+):
+    def check(case):
+        (kind, sql), folder = case, tmp_path / case[0].__name__
+        rows = pq.read_table(f"{sample_dir}/offers.parquet").to_pylist()
+        for parts in ([0, 1], [2]):
+            for part in parts:
+                deliver(folder, "offers", [r for r in rows if (r["machine_id"] or 0) % 3 == part])
+            table = kind(spark, str(folder / "live"))
+            table.catch_up(stream_table(spark, str(folder), "offers", max_bytes_per_batch=1))
+        assert (folder / "live/checkpoint/commits/2").exists()
+        result, expected = closed_minutes.with_open_minutes(table), run_sql(sql, sample_dir)
+        assert_same_rows(result.select(*expected.column_names), expected)
+        assert set(expected["is_open"].to_pylist()) == {False, True}
+
+    side_by_side(check)
+
+
+def test_compaction_merges_closed_days_and_the_collector_goes_on(spark, tmp_path, monkeypatch):
+    output = str(tmp_path / "out")
+    table = collector.TableCollector(spark, output)
+
+    def collect(*minutes: int) -> None:
+        polls = [response(minute, "ask", minute, [{"id": minute}]) for minute in minutes]
+        landing = land(tmp_path / "landing", f"{minutes[0]}.json", *polls)
+        collector.stream_ingest(spark, landing, output, interval=None).awaitTermination()
+
+    def compact() -> list[tuple]:
+        return [tuple(row[2:]) for row in sorted(compact_offers(spark, output).collect())]
+
+    def lose_the_day(self, staging: str) -> None:
+        spark.range(0).write.parquet(f"{self.path}/side=ask/day=2024-01-01", "overwrite")
+        raise RuntimeError("stopped by the test")
+
+    collect(0, 1440)
+    collect(5, 1445)
+    open_day = stored_files(tmp_path / "out/offers/side=ask/day=2024-01-02")
+    assert compact() == [(True, 2, 1), (False, 2, 2)]
+    compacted = stored_files(tmp_path)
+    assert compact() == [(True, 1, 1), (False, 2, 2)]
+    assert open_day < compacted == stored_files(tmp_path)
+
+    collect(10)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(StoredTable, "_publish", lose_the_day)
+        compact()
+    assert compact() == [(True, 1, 1), (False, 2, 2)]
+    assert_same_rows(table.read().select("id"), [(0,), (5,), (10,), (1440,), (1445,)])
