@@ -5,16 +5,18 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from offerlens.jobs import loading, report
+from offerlens.jobs.compaction import compact_offers
 from offerlens.jobs.history import CleanHistory
 from offerlens.jobs.summary import DailySummary
 from offerlens.jobs.sync import FileCopy
 from offerlens.plans import catalogue
 from offerlens.session import build_session
-from offerlens.sources.daily_files import read_lines
+from offerlens.sources.daily_files import FOLDER_RULES, read_lines
 from offerlens.sources.responses import stream_responses
 from offerlens.sources.tables import stream_table
 from offerlens.streaming import listings, series
@@ -40,21 +42,25 @@ def _sync(lines: DataFrame, folder: str) -> DataFrame:
 
 def _merge(lines: DataFrame, folder: str) -> DataFrame:
     history = CleanHistory(lines.sparkSession, folder)
-    history.merge_files(lines)
+    history.merge_files(lines, FOLDER_RULES)
     return history.read()
 
 
 def _summarise(lines: DataFrame, folder: str) -> DataFrame:
-    return DailySummary(lines.sparkSession, folder).refresh(lines)
+    return DailySummary(lines.sparkSession, folder, FOLDER_RULES).refresh(lines)
 
 
+_validate = partial(loading.validate_daily_csv, rules=FOLDER_RULES)
+_load = partial(loading.load_daily_csv, rules=FOLDER_RULES)
+_analyze = partial(report.analyze_market, rules=FOLDER_RULES)
+
 FILE_JOBS = {
     "sync": (_sync, "Make a stored copy equal to the daily files."),
-    "validate": (loading.validate_daily_csv, "Count the damage per file; quarantine bad lines."),
-    "load": (loading.load_daily_csv, "Load the daily files into a typed table."),
+    "validate": (_validate, "Count the damage per file; quarantine bad lines."),
+    "load": (_load, "Load the daily files into a typed table."),
     "merge": (_merge, "Merge the daily files into a stored clean history."),
     "summarise": (_summarise, "Refresh a stored daily summary."),
-    "analyze": (report.analyze_market, "Write the market report."),
+    "analyze": (_analyze, "Write the market report."),
 }
 
 
@@ -73,6 +79,10 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=purpose)
         command.add_argument("files", help="a folder of daily CSV files, or a copy made by sync")
         command.add_argument("output")
+        if name == "load":
+            command.add_argument("--strict", action="store_true", help="fail on a bad timestamp")
+    compact = commands.add_parser("compact", help="Merge a collected table's small files.")
+    compact.add_argument("folder", help="the output of collect --format parquet")
 
     collect = commands.add_parser("collect", help="Turn landed responses into daily offers.")
     collect.add_argument("--format", choices=COLLECTORS, default="csv")
@@ -109,7 +119,10 @@ def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         return spark.read.parquet(options.output)
     if options.command in FILE_JOBS:
         job, _ = FILE_JOBS[options.command]
-        return job(_lines_in(spark, options.files), options.output)
+        settings = {"strict": options.strict} if "strict" in options else {}
+        return job(_lines_in(spark, options.files), options.output, **settings)
+    if options.command == "compact":
+        return compact_offers(spark, options.folder)
     if options.command == "follow":
         table = LIVE_TABLES[options.table](spark, options.output)
         return _keep_current(table, stream_table(spark, options.data_dir, "offers"), options)

@@ -9,7 +9,8 @@ MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
-ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}Z\z"
+ISO_MILLISECONDS = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}Z"
+ISO_SECONDS_OR_MILLISECONDS = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{3})?Z"
 
 
 def floor_time(time: Column | str, seconds: int) -> Column:
@@ -33,9 +34,9 @@ def minutes_between(start: Column | str, end: Column | str) -> Column:
     return ((F.unix_seconds(end) - F.unix_seconds(start)) / MINUTE).cast("bigint")
 
 
-def parse_instant(text: Column) -> Column:
+def parse_instant(text: Column, form: str = ISO_MILLISECONDS) -> Column:
     """Read text like ``2026-06-15T05:00:00.107Z``. Other forms and impossible dates give null."""
-    return F.when(text.rlike(ISO_INSTANT), text.try_cast("timestamp"))
+    return F.when(text.rlike(rf"\A{form}\z"), text.try_cast("timestamp"))
 
 
 def format_instant(time: Column | str) -> Column:

@@ -2,21 +2,43 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens.operators.cleaning import clean_offers, with_day
-from offerlens.schema import CLEAN_KEY, DAILY_OFFERS
-from offerlens.sources.daily_files import classify_lines, in_file_order, typed_offers
-from offerlens.sources.stored_table import StoredTable
+from offerlens.schema import CLEAN_KEY, DAILY_OFFERS, LINE_KEY, LISTING
+from offerlens.sources.daily_files import (
+    LINE_RULES,
+    Rules,
+    in_file_order,
+    mark_vanished,
+    parse_files,
+    parsed_offers,
+)
+from offerlens.sources.stored_table import StoredTable, differs
 
-CLEAN_HISTORY = f"{DAILY_OFFERS}, seq bigint, ts timestamp, price_per_gpu double, source string"
+CLEAN_HISTORY = (
+    f"{DAILY_OFFERS}, seq bigint, ts timestamp, price_per_gpu double, source string, "
+    "file_path string, line_no bigint"
+)
 # Rows from files count as having arrived after every observation of the history.
 LAST_ARRIVAL = 2**63 - 1
 
 
-def _stored_rows(offers: DataFrame, source: str) -> DataFrame:
-    return with_day(clean_offers(offers, whole_rows=True)).withColumn("source", F.lit(source))
+def _history_rows(offers: DataFrame) -> DataFrame:
+    return with_day(clean_offers(offers, whole_rows=True)).selectExpr(
+        "*", "'history' AS source", "string(NULL) AS file_path", "bigint(NULL) AS line_no"
+    )
+
+
+def _file_rows(offers: DataFrame) -> DataFrame:
+    firsts = clean_offers(in_file_order(offers), whole_rows=True).select("*", "seq.*")
+    return firsts.withColumns({"source": F.lit("file"), "seq": F.lit(LAST_ARRIVAL)})
+
+
+def _is_earlier_or_corrected(new: Column, stored: Column) -> Column:
+    new_place, stored_place = (F.struct(row.file_path, row.line_no) for row in (new, stored))
+    return (stored.source == "file") & (new_place <= stored_place) & differs(new, stored)
 
 
 class CleanHistory:
@@ -27,19 +49,25 @@ class CleanHistory:
 
     def read(self) -> DataFrame:
         """All rows, with ``source``: whether each came from the ``history`` or from a ``file``."""
-        return self.table.read()
+        return self.table.read().drop(*LINE_KEY)
 
     def rebuild(self, offers: DataFrame) -> None:
         """Clean ``offers`` and replace the days that they cover."""
-        self.table.overwrite(_stored_rows(offers, "history"))
+        self.table.overwrite(_history_rows(offers))
 
     def merge_offers(self, offers: DataFrame) -> None:
         """Add observations. One that arrived before a stored row takes that row's place."""
-        rows = _stored_rows(offers, "history")
+        rows = _history_rows(offers)
         self.table.upsert(rows, CLEAN_KEY, lambda new, stored: new.seq < stored.seq, time="ts")
 
-    def merge_files(self, lines: DataFrame) -> None:
-        """Add what daily files know beyond the stored rows. Nothing stored is rewritten."""
-        offers = in_file_order(typed_offers(classify_lines(lines)))
-        rows = _stored_rows(offers, "file").withColumn("seq", F.lit(LAST_ARRIVAL))
-        self.table.upsert(rows, CLEAN_KEY, supersedes=None, time="ts")
+    def merge_files(self, lines: DataFrame, rules: Rules = LINE_RULES) -> None:
+        """Add what daily files know beyond the history, whose own rows always stay.
+
+        A row from a file gives way to one from an earlier file or line, and follows its own line
+        if that has changed or gone. So the order in which files are pulled does not matter.
+        """
+        parsed = parse_files(lines, rules)
+        offers, key = parsed_offers(parsed), [*LINE_KEY, *LISTING, "timestamp"]
+        scope = self.table.partitions_of(offers)
+        self.table.replace(scope, lambda stored: mark_vanished(stored, parsed, key))
+        self.table.upsert(_file_rows(offers), CLEAN_KEY, _is_earlier_or_corrected, time="ts")

@@ -3,19 +3,25 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from offerlens.schema import DAILY_OFFERS, LINE_KEY, LINES
-from offerlens.session import checkpoint
 from offerlens.sources.daily_files import (
-    classify_lines,
+    LINE_RULES,
+    RECORD_RULES,
+    Rules,
     damage_report,
     file_day,
+    mark_vanished,
+    parse_files,
+    parsed_offers,
+    parsed_paths,
+    refuse,
     rejected_lines,
-    typed_offers,
 )
 from offerlens.sources.stored_table import StoredTable
 
+FILE_DAYS = "file_path string, side string, day date, file_day string"
+
 
 def quarantine_table(spark: SparkSession, folder: str) -> StoredTable:
     """The lines that a job in ``folder`` could not use, each with the reason."""
@@ -29,49 +35,52 @@ def loaded_table(spark: SparkSession, folder: str) -> StoredTable:
     return StoredTable(spark, f"{folder}/offers", schema, ["side", "day"])
 
 
-def _file_paths(lines: DataFrame) -> DataFrame:
-    return lines.where(F.col("line_no") == 1).select("file_path")
-
-
-def screen_lines(lines: DataFrame, folder: str) -> DataFrame:
-    """Classify lines, and make the rejected ones these files' entries in the quarantine."""
-    classified = classify_lines(lines)
-    quarantine = quarantine_table(lines.sparkSession, folder)
-    files = _file_paths(lines)
-    rejected = rejected_lines(classified).withColumn("file_day", file_day())
+def set_rejects_aside(parsed: DataFrame, folder: str) -> None:
+    """Make the rejected records these files' entries in the quarantine."""
+    quarantine, files = quarantine_table(parsed.sparkSession, folder), parsed_paths(parsed)
+    rejected = rejected_lines(parsed).withColumn("file_day", file_day())
     quarantine.rewrite(
         quarantine.partitions_of(files.withColumn("file_day", file_day())),
         lambda stored: stored.join(files, "file_path", "left_anti").unionByName(rejected),
     )
-    return classified
 
 
-def validate_daily_csv(lines: DataFrame, folder: str) -> DataFrame:
+def validate_daily_csv(lines: DataFrame, folder: str, rules: Rules = LINE_RULES) -> DataFrame:
     """Quarantine the damaged lines, and count each kind of damage per file."""
-    return damage_report(screen_lines(lines, folder))
+    parsed = parse_files(lines, rules, columns=())
+    set_rejects_aside(parsed, folder)
+    return damage_report(parsed)
 
 
-def load_daily_csv(lines: DataFrame, folder: str) -> DataFrame:
+def load_daily_csv(
+    lines: DataFrame, folder: str, rules: Rules = RECORD_RULES, strict: bool = False
+) -> DataFrame:
     """Load files into the typed table and return it.
 
     Rows are keyed by file and line. Loading a file again adds only its new lines, corrects those
     that changed, such as a last line that was still being written, and drops those that are gone.
+    With ``strict``, a record with a bad timestamp fails the load before anything is stored.
     """
+    parsed = parse_files(lines, rules)
+    if strict:
+        refuse(parsed, "bad_timestamp")
+    set_rejects_aside(parsed, folder)
     table = loaded_table(lines.sparkSession, folder)
-    offers = typed_offers(screen_lines(lines, folder))
-    if table.partitions():
-        offers = checkpoint(offers)
-        _drop_vanished_lines(table, _file_paths(lines), offers)
-    table.upsert(offers, LINE_KEY)
+    _drop_vanished_lines(table, parsed, folder)
+    table.upsert(parsed_offers(parsed), LINE_KEY)
     return table.read()
 
 
-def _drop_vanished_lines(table: StoredTable, files: DataFrame, offers: DataFrame) -> None:
-    key = [*LINE_KEY, *table.partition_by]
+def _drop_vanished_lines(table: StoredTable, parsed: DataFrame, folder: str) -> None:
+    """A manifest lists the days on which each file has ever had rows; no other day is read.
 
-    def vanished(stored: DataFrame) -> DataFrame:
-        return stored.join(files, "file_path", "left_semi").join(offers, key, "left_anti")
-
-    table.recover()
-    if scope := table.partitions_of(vanished(table.read())):
-        table.rewrite(scope, lambda stored: stored.join(vanished(stored), key, "left_anti"))
+    It is extended before the table is, so it misses nothing even if a load is stopped.
+    """
+    manifest = StoredTable(table.spark, f"{folder}/files", FILE_DAYS, ["file_day"])
+    files, offers = parsed_paths(parsed).withColumn("file_day", file_day()), parsed_offers(parsed)
+    key = [*LINE_KEY, *table.partition_by]
+    if manifest.partitions():
+        listed = manifest.read(manifest.partitions_of(files)).join(files, "file_path", "left_semi")
+        table.replace(table.partitions_of(listed), lambda rows: mark_vanished(rows, parsed, key))
+    days = offers.select("file_path", "side", "day").distinct().withColumn("file_day", file_day())
+    manifest.upsert(days, manifest.columns, supersedes=None)

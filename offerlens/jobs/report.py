@@ -9,14 +9,20 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlens.jobs.loading import screen_lines
+from offerlens.jobs.loading import set_rejects_aside
 from offerlens.operators import pricing, spreads
 from offerlens.operators.cleaning import clean_offers, single_config
 from offerlens.operators.matching import matched_pairs
 from offerlens.primitives.joins import one_row
 from offerlens.session import checkpoint
 from offerlens.sources import folders
-from offerlens.sources.daily_files import in_file_order, typed_offers
+from offerlens.sources.daily_files import (
+    LINE_RULES,
+    Rules,
+    in_file_order,
+    parse_files,
+    parsed_offers,
+)
 
 NEEDED_COLUMNS = ("id", "machine_id", "num_gpus", "dph_total")
 COMPLETE = "_SUCCESS"
@@ -49,14 +55,16 @@ def latest_report(spark: SparkSession, folder: str) -> str | None:
     return max(complete).removesuffix(f"/{COMPLETE}") if complete else None
 
 
-def analyze_market(lines: DataFrame, folder: str) -> DataFrame:
+def analyze_market(lines: DataFrame, folder: str, rules: Rules = LINE_RULES) -> DataFrame:
     """Write a new report, and the quarantine, under ``folder``. Returns the report's summary.
 
     The files are parsed and cleaned once for all tables, which are then written side by side.
     Each report is named after its time, so earlier ones stay as they are.
     """
     spark = lines.sparkSession
-    offers = in_file_order(typed_offers(screen_lines(lines, folder), NEEDED_COLUMNS))
+    parsed = parse_files(lines, rules, NEEDED_COLUMNS)
+    set_rejects_aside(parsed, folder)
+    offers = in_file_order(parsed_offers(parsed))
     clean = checkpoint(clean_offers(offers, whole_rows=True).drop("seq", "day", "timestamp"))
     # Clean rows have no rivals left, so a constant can stand in for their arrival order.
     tables = report_tables(clean.withColumn("seq", F.lit(0)))

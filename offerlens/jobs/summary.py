@@ -11,11 +11,13 @@ from offerlens.operators.cleaning import clean_offers, single_config
 from offerlens.primitives.quantiles import percentiles
 from offerlens.session import checkpoint
 from offerlens.sources.daily_files import (
-    classify_lines,
+    LINE_RULES,
+    Rules,
     file_digests,
     file_side,
     in_file_order,
-    typed_offers,
+    parse_files,
+    parsed_offers,
 )
 from offerlens.sources.stored_table import Partition, StoredTable
 
@@ -24,10 +26,10 @@ SUMMARY = "side string, day date, n_offers bigint, median_price double"
 SOURCES = "file_path string, digest string, side string, day date"
 
 
-def _single_offers(lines: DataFrame, files: DataFrame) -> DataFrame:
+def _single_offers(lines: DataFrame, files: DataFrame, rules: Rules) -> DataFrame:
     """What the summary needs of the 1-GPU offers in ``files``."""
     columns = ("machine_id", "num_gpus", "dph_total")
-    return single_config(typed_offers(classify_lines(lines, files), columns))
+    return single_config(parsed_offers(parse_files(lines, rules, columns, files)))
 
 
 class DailySummary:
@@ -37,7 +39,8 @@ class DailySummary:
     refresh therefore parses only the files that changed and those that share a day with them.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, rules: Rules = LINE_RULES):
+        self.rules = rules
         self.days = StoredTable(spark, f"{folder}/summary", SUMMARY, DAY_KEY)
         self.sources = StoredTable(spark, f"{folder}/sources", SOURCES, ["side"])
 
@@ -49,21 +52,22 @@ class DailySummary:
         """Bring the summary in line with ``lines``, which are all the files as they are now."""
         self.days.recover()
         self.sources.recover()
-        current = file_digests(lines.where(file_side().isNotNull()))
+        side = file_side(self.rules)
+        current = file_digests(lines.where(side.isNotNull()))
         files = checkpoint(self.sources.read().join(current, ["file_path", "digest"], "full"))
         is_fresh, is_outdated = F.col("side").isNull(), F.col("n_lines").isNull()
         if files.where(is_fresh | is_outdated).isEmpty():
             return
 
         fresh, intact = files.where(is_fresh), files.where(~is_fresh & ~is_outdated)
-        offers = checkpoint(_single_offers(lines, fresh))
+        offers = _single_offers(lines, fresh, self.rules)
         found = offers.select("file_path", "day").distinct()
-        fresh = fresh.drop("day").join(found, "file_path", "left").withColumn("side", file_side())
+        fresh = fresh.drop("day").join(found, "file_path", "left").withColumn("side", side)
         changes = files.where(is_outdated).unionByName(fresh)
         touched = self.days.partitions_of(changes.dropna(subset="day"))
         neighbours = intact.where(self.days.within(touched))
         if not neighbours.isEmpty():
-            offers = offers.unionByName(_single_offers(lines, neighbours))
+            offers = offers.unionByName(_single_offers(lines, neighbours, self.rules))
         # No file has this digest. If the run stops, the next one therefore restates these days,
         # whatever has become of the files by then.
         self.sources.append(fresh.withColumn("digest", F.lit("pending")))

@@ -18,7 +18,10 @@ from offerlens.sources.daily_files import classify_lines, typed_offers
 from offerlens.sources.tables import read_table
 
 
-def _classified_sql(table: str) -> str:
+def _classified_sql(table: str, whole_seconds: bool = False) -> str:
+    time = "l.fields[list_position(h.fields, 'timestamp')]"
+    if whole_seconds:
+        time = rf"regexp_replace({time}, '(:\d\d)Z$', '\1.000Z')"
     return rf"""
 WITH split AS (
     SELECT *, file_path[-8:-6] AS side,
@@ -27,7 +30,7 @@ WITH split AS (
     FROM {table} WHERE file_path LIKE '%-asks.csv' OR file_path LIKE '%-bids.csv'
 ), stamped AS (
     SELECT l.*, h.fields AS names, h.line_text AS header,
-        l.fields[list_position(h.fields, 'timestamp')] AS iso_text,
+        {time} AS iso_text,
         try_strptime(iso_text, '%Y-%m-%dT%H:%M:%S.%gZ') AS timestamp
     FROM split l JOIN split h ON h.file_path = l.file_path AND h.line_no = 1
 )
@@ -49,11 +52,11 @@ def _value_sql(field: Field) -> str:
     return f"CASE WHEN {test} THEN {value} END AS {field.name}"
 
 
-def _loaded_sql(table: str) -> str:
+def _loaded_sql(table: str, whole_seconds: bool = False) -> str:
     return f"""
 SELECT file_path, line_no, side, timestamp::DATE AS day, timestamp,
     {", ".join(map(_value_sql, OFFER_FIELDS))}
-FROM ({_classified_sql(table)}) WHERE status IN ('short', 'complete')
+FROM ({_classified_sql(table, whole_seconds)}) WHERE status IN ('short', 'complete')
 """
 
 
@@ -93,7 +96,23 @@ def validate_daily_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.validate_daily_csv(_current_files(spark, data_dir), folder)
 
 
-LOAD_DAILY_CSV_SQL = _loaded_sql("csv_lines")
+WHOLE_RECORDS_SQL = r"""
+WITH stretches AS (
+    SELECT *, count_if(line_no = 2
+        OR regexp_matches(line_text, '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{3})?Z'))
+        OVER (PARTITION BY file_path ORDER BY line_no) AS stretch
+    FROM csv_lines
+), spans AS (
+    SELECT file_path AS path, line_no AS opens, lead(line_no) OVER quotes AS closes
+    FROM stretches WHERE len(string_split(line_text, '"')) % 2 = 0
+    WINDOW quotes AS (PARTITION BY file_path, stretch ORDER BY line_no)
+    QUALIFY row_number() OVER quotes % 2 = 1
+)
+SELECT file_path, min(line_no) AS line_no, string_agg(line_text, chr(10) ORDER BY line_no) line_text
+FROM csv_lines LEFT JOIN spans ON path = file_path AND line_no BETWEEN opens AND closes
+GROUP BY file_path, coalesce(opens, line_no)
+"""
+LOAD_DAILY_CSV_SQL = _loaded_sql(f"({WHOLE_RECORDS_SQL})", whole_seconds=True)
 
 
 def load_daily_csv(spark: SparkSession, data_dir: str) -> DataFrame:

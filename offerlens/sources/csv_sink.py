@@ -27,6 +27,11 @@ DIALECT = {
 }
 
 
+def _variant_text(value: Column) -> Column:
+    is_number = F.schema_of_variant(value).rlike(r"\A(?:DOUBLE|DECIMAL)")
+    return F.when(is_number, format_plain(value.try_cast("double"))).otherwise(value.cast("string"))
+
+
 def offer_text(offers: DataFrame, as_sent: Column | None = None) -> DataFrame:
     """Turn the CSV columns of typed offers into their text.
 
@@ -41,7 +46,7 @@ def offer_text(offers: DataFrame, as_sent: Column | None = None) -> DataFrame:
             formatted = format_plain(value) if field.type == "double" else value.cast("string")
         if as_sent is None:
             return formatted
-        return F.coalesce(formatted, as_sent[field.name].cast("string"))
+        return F.coalesce(formatted, _variant_text(as_sent[field.name]))
 
     fields = {field.name: text(field) for field in OFFER_FIELDS}
     return offers.withColumns({"timestamp": format_instant("timestamp"), **fields})

@@ -1,20 +1,28 @@
 """The collectors' daily CSV files, as numbered lines and as typed offers.
 
 ``lines`` are rows of ``file_path``, ``line_no`` (from 1) and ``line_text``. Each line is parsed by
-itself against its file's header, so a huge file is read by many tasks.
+itself against its file's header, so a huge file is read by many tasks. Only the few lines that
+fail by themselves are looked at together, in case they are parts of one record.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from offerlens.functions.binding import let
 from offerlens.functions.csv_text import has_open_quote, read_field, split_fields, unquote
-from offerlens.functions.times import parse_instant, utc_day
-from offerlens.primitives.joins import broadcast_if_small
+from offerlens.functions.times import (
+    ISO_MILLISECONDS,
+    ISO_SECONDS_OR_MILLISECONDS,
+    parse_instant,
+    utc_day,
+)
+from offerlens.primitives.joins import broadcast_if_small, join_on
+from offerlens.primitives.running import number_runs
 from offerlens.schema import CSV_COLUMNS, CSV_HEADER, LINE_KEY, OFFER_COLUMNS, OFFER_FIELDS
 from offerlens.session import checkpoint
 from offerlens.sources import csv_sink, folders
@@ -32,6 +40,21 @@ REJECTED = {
     "bad_timestamp": "n_bad_timestamp",
 }
 KEPT = {"short": "n_short", "complete": "n_complete"}
+DAMAGED = ("open_quote", "too_wide", "bad_timestamp")
+
+
+@dataclass(frozen=True)
+class Rules:
+    """What is accepted beyond daily files with one offer per line, stamped to the millisecond."""
+
+    line_breaks: bool = False
+    whole_seconds: bool = False
+    part_files: bool = False
+
+
+LINE_RULES = Rules()
+RECORD_RULES = Rules(line_breaks=True, whole_seconds=True)
+FOLDER_RULES = Rules(line_breaks=True, whole_seconds=True, part_files=True)
 
 
 def read_lines(spark: SparkSession, folder: str, names: str = "*.csv") -> DataFrame:
@@ -68,10 +91,10 @@ def read_lines(spark: SparkSession, folder: str, names: str = "*.csv") -> DataFr
     )
 
 
-def file_side() -> Column:
+def file_side(rules: Rules = LINE_RULES) -> Column:
     """The side that a file holds, by its ``file_path``; null if it is no offer file."""
     flat, part = (F.regexp_extract("file_path", pattern, 1) for pattern in (FLAT_FILE, PART_FILE))
-    return F.when(flat != "", flat).when(part != "", part)
+    return F.when(flat != "", flat).when(F.lit(rules.part_files) & (part != ""), part)
 
 
 def file_day() -> Column:
@@ -84,23 +107,85 @@ def _field(name: str) -> Column:
     return F.expr(f"get(fields, positions.{name})")
 
 
-def classify_lines(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
-    """The lines of all offer files, or of ``files``, split into ``fields`` and given a ``status``.
+def classify_lines(lines: DataFrame) -> DataFrame:
+    """The lines of all offer files, split into ``fields`` and given a ``status``.
 
     The status is ``header`` for line 1, and otherwise a key of ``REJECTED`` or ``KEPT``.
     """
-    first_lines = lines.where((F.col("line_no") == 1) & file_side().isNotNull())
+    return _classify(lines, _headers(lines, LINE_RULES, None), LINE_RULES)
+
+
+def parse_files(
+    lines: DataFrame,
+    rules: Rules = LINE_RULES,
+    columns: Sequence[str] = OFFER_COLUMNS,
+    files: DataFrame | None = None,
+) -> DataFrame:
+    """Parse all offer files, or ``files``, once, and keep the result for any number of uses.
+
+    There is a row per record, with its file, first line, side and ``status``. A usable record has
+    its day, timestamp and offer ``columns``; any other has its ``line_text``.
+    """
+
+    def parse(records: DataFrame) -> DataFrame:
+        text = F.when(~is_kept, F.col("line_text")).alias("line_text")
+        classified = _classify(records, headers, rules)
+        return classified.select(*LINE_KEY, *_offer_columns(columns), "status", text)
+
+    headers, is_kept = _headers(lines, rules, files), F.col("status").isin(*KEPT)
+    parsed = checkpoint(parse(lines))
+    if not rules.line_breaks:
+        return parsed
+    is_rejected = F.col("status").isin(*REJECTED)
+    records = checkpoint(_join_broken_records(parsed.where(is_rejected)))
+    if records.where("n_lines > 1").isEmpty():
+        return parsed
+    return parsed.where(~is_rejected).union(checkpoint(parse(records)))
+
+
+def _join_broken_records(rejected: DataFrame) -> DataFrame:
+    """Let a line with an open quote run through the next such line, unless a time comes first.
+
+    A line that holds a time begins a record, so a line that was merely cut off swallows no other.
+    """
+    text, in_file = F.col("line_text"), Window.partitionBy("file_path").orderBy("line_no")
+    follows = F.col("line_no") == F.lag("line_no").over(in_file) + 1
+    runs = number_runs(rejected, in_file, follows & ~text.rlike(ISO_SECONDS_OR_MILLISECONDS))
+
+    run, quotes = Window.partitionBy("file_path", "run"), has_open_quote(text).cast("int")
+    before, in_all = F.sum(quotes).over(run.orderBy("line_no")) - quotes, F.sum(quotes).over(run)
+    marked = runs.withColumn("continues", (before % 2 == 1) & (before < in_all))
+    parts = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
+    return (
+        number_runs(marked, in_file, F.col("continues"))
+        .groupBy("file_path", "run")
+        .agg(
+            F.min("line_no").alias("line_no"),
+            F.array_join(parts, "\n").alias("line_text"),
+            F.count("*").alias("n_lines"),
+        )
+    )
+
+
+def _headers(lines: DataFrame, rules: Rules, files: DataFrame | None) -> DataFrame:
+    first_lines = lines.where((F.col("line_no") == 1) & file_side(rules).isNotNull())
     if files is not None:
         first_lines = first_lines.join(files, "file_path", "left_semi")
     positions = [f"int(array_position(names, '{name}') - 1) AS {name}" for name in CSV_COLUMNS]
     names = F.transform(split_fields("line_text"), unquote)
     headers = first_lines.withColumn("names", names).select(
         "file_path",
-        file_side().alias("side"),
+        file_side(rules).alias("side"),
         F.col("line_text").alias("header"),
         F.size("names").alias("width"),
         F.expr(f"struct({', '.join(positions)})").alias("positions"),
     )
+    return broadcast_if_small(headers)
+
+
+def _classify(lines: DataFrame, headers: DataFrame, rules: Rules) -> DataFrame:
+    form = ISO_SECONDS_OR_MILLISECONDS if rules.whole_seconds else ISO_MILLISECONDS
+    timestamp = let(unquote(_field("timestamp")), lambda text: parse_instant(text, form))
     line = F.col("line_text")
     status = (
         F.when(F.col("line_no") == 1, "header")
@@ -113,24 +198,48 @@ def classify_lines(lines: DataFrame, files: DataFrame | None = None) -> DataFram
         .otherwise("complete")
     )
     return (
-        lines.join(broadcast_if_small(headers), "file_path")
+        lines.join(headers, "file_path")
         # Behind a generator the split runs once, not again for every filter pushed down to it.
         .withColumn("fields", F.explode(F.array(split_fields(line))))
-        .withColumn("timestamp", let(unquote(_field("timestamp")), parse_instant))
+        .withColumn("timestamp", timestamp)
         .withColumn("status", status)
     )
 
 
-def typed_offers(classified: DataFrame, columns: Sequence[str] = OFFER_COLUMNS) -> DataFrame:
-    """One row per usable line: its file and number, side, day, timestamp and offer ``columns``."""
+def _offer_columns(columns: Sequence[str]) -> list[Column | str]:
     fields = [field for field in OFFER_FIELDS if field.name in columns]
-    return classified.where(F.col("status").isin(*KEPT)).select(
-        *LINE_KEY,
-        "side",
-        utc_day("timestamp").alias("day"),
-        "timestamp",
-        *[read_field(_field(field.name), field.type).alias(field.name) for field in fields],
-    )
+    values = [read_field(_field(field.name), field.type).alias(field.name) for field in fields]
+    return ["side", utc_day("timestamp").alias("day"), "timestamp", *values]
+
+
+def typed_offers(classified: DataFrame) -> DataFrame:
+    """One row per usable line: its file and number, side, day, timestamp and offer fields."""
+    usable = classified.where(F.col("status").isin(*KEPT))
+    return usable.select(*LINE_KEY, *_offer_columns(OFFER_COLUMNS))
+
+
+def parsed_offers(parsed: DataFrame) -> DataFrame:
+    """The usable records of ``parse_files``."""
+    return parsed.where(F.col("status").isin(*KEPT)).drop("status", "line_text")
+
+
+def parsed_paths(parsed: DataFrame) -> DataFrame:
+    """The ``file_path`` of each file that ``parse_files`` has read."""
+    return parsed.where(F.col("status") == "header").select("file_path")
+
+
+def mark_vanished(stored: DataFrame, parsed: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add ``outdated``: whether a row's file was parsed again and has no offer with its ``key``."""
+    files = broadcast_if_small(parsed_paths(parsed).withColumn("is_reread", F.lit(True)))
+    offers = parsed_offers(parsed).select(*key, F.lit(True).alias("is_current"))
+    joined = join_on(stored.join(files, "file_path", "left"), offers, key, "left")
+    return joined.withColumn("outdated", F.col("is_reread") & F.col("is_current").isNull())
+
+
+def refuse(parsed: DataFrame, *statuses: str) -> None:
+    """Raise an error that names the first record with one of these statuses, if there is any."""
+    if first := parsed.where(F.col("status").isin(*statuses)).orderBy(*LINE_KEY).first():
+        raise ValueError(f"{first.file_path}, line {first.line_no}: {first.status}")
 
 
 def in_file_order(offers: DataFrame) -> DataFrame:
@@ -147,8 +256,9 @@ def rejected_lines(classified: DataFrame) -> DataFrame:
 def damage_report(classified: DataFrame) -> DataFrame:
     """Per offer file: whether its header is the standard one, and its lines by status."""
     status = F.col("status")
+    is_standard_header = (status == "header") & (F.col("line_text") == CSV_HEADER)
     return classified.groupBy("file_path").agg(
-        F.bool_and(F.col("header") == CSV_HEADER).alias("standard_header"),
+        F.bool_or(is_standard_header).alias("standard_header"),
         F.count_if(status != "header").alias("n_lines"),
         *[F.count_if(status == value).alias(name) for value, name in (REJECTED | KEPT).items()],
     )
@@ -182,7 +292,16 @@ def compare_files(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def read_offer_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """The offers under ``folder``: in daily files of any column order, and in our own layout."""
-    flat = typed_offers(classify_lines(read_lines(spark, folder, "*-{asks,bids}.csv")))
-    return flat.select("side", *CSV_COLUMNS).unionByName(csv_sink.written_offers(spark, folder))
+def read_offer_csv(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """The offers under ``folder``: in daily files of any column order, and in our own layout.
+
+    A damaged record in a daily file is an error, unless there is a ``quarantine``: a folder to
+    which all rejected records are then added as Parquet.
+    """
+    parsed = parse_files(read_lines(spark, folder, "*-{asks,bids}.csv"), RECORD_RULES)
+    if quarantine:
+        rejected_lines(parsed).write.mode("append").parquet(quarantine)
+    else:
+        refuse(parsed, *DAMAGED)
+    flat = parsed_offers(parsed).select("side", *CSV_COLUMNS)
+    return flat.unionByName(csv_sink.written_offers(spark, folder))

@@ -129,9 +129,11 @@ def _offers(responses: DataFrame, fields: Sequence[Field]) -> DataFrame:
 
     def elements(body: Column) -> Column:
         irregular = body["_mismatch"].isNotNull() | F.exists(body["offers"], maybe_converted)
-        return F.when(irregular, member_by_member).otherwise(body["offers"])
+        regular = F.transform(body["offers"], lambda offer: offer.withField("_as_sent", nothing))
+        return F.when(irregular, member_by_member).otherwise(regular)
 
-    declared = _parsed_body(f"struct<{ddl(fields)}, _as_sent struct<{variants}>>")
+    nothing = F.lit(None).cast(f"struct<{variants}>")
+    declared = _parsed_body(f"struct<{ddl(fields)}>")
     offers = F.posexplode(F.when(_unusable().isNull(), let(declared, elements)))
     return responses.select("*", offers.alias("index", "offer")).selectExpr(
         "response_id", "index + 1 AS position", "side", "timestamp", "offer.*"

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from offerlens.jobs import loading, publish, report
 from offerlens.jobs.history import CleanHistory
@@ -15,6 +16,7 @@ from offerlens.operators.matching import matched_pairs
 from offerlens.operators.search import Search
 from offerlens.plans import premiums, prices
 from offerlens.schema import CSV_HEADER, MARKET_OFFERS
+from offerlens.sources.stored_table import StoredTable
 from tests import markets
 from tests.compare import assert_matches_sql, assert_same_rows, stored_files
 from tests.faults import stopped_while_writing
@@ -214,3 +216,66 @@ def test_later_loads_close_split_and_rejoin_price_versions(spark, tmp_path):
     assert_same_rows(load((7, 3, 0.7)), split)
     # An earlier arrival without a price takes that minute over.
     assert_same_rows(load((6, 3, None)), closed)
+
+
+def test_a_load_rewrites_only_the_versions_of_the_listings_that_it_keeps(spark, tmp_path):
+    history = PriceHistory(spark, str(tmp_path))
+    sightings = [(0, 1, 0.5), (2, 1, 0.6), (0, 2, 0.5), (3, 2, 0.7)]
+    history.load(offers_frame(spark, [offer("ask", d * DAY, n, p) for d, n, p in sightings]))
+    before = stored_files(tmp_path)
+    assert history.load(offers_frame(spark, [offer("ask", -DAY, 1, 0.1, num_gpus=6)])) is None
+    assert stored_files(tmp_path) == before
+
+    history.load(offers_frame(spark, [offer("ask", DAY, 1, 0.5, seq=9)]))
+    replaced = {path.parent.name for path in before - stored_files(tmp_path)}
+    assert replaced == {"end_day=2024-01-03", "end_day=9999-12-31"}
+    counts = history.read().select("machine_id", "n_sightings")
+    assert_same_rows(counts, [(1, 2), (1, 1), (2, 1), (2, 1)])
+
+
+def test_the_order_and_timing_of_pulls_do_not_matter_to_a_merge(spark, tmp_path):
+    history, time = CleanHistory(spark, str(tmp_path)), markets.iso(at(0))
+    whole = ["timestamp,num_gpus,dph_total,machine_id", f"{time},1,0.3,71"]
+    other = ["timestamp,num_gpus,machine_id,dph_total", f"{time},1,5,0.25"]
+    final = {"b/0-asks.csv": daily(0, 0.5), "c/0-asks.csv": whole, "d/0-asks.csv": other}
+    # Made-up damage: two files were pulled just before their last character was written.
+    early = {path: [header, line[:-1]] for path, (header, line) in final.items()}
+    history.merge_files(lines_frame(spark, early))
+    history.merge_files(lines_frame(spark, final | {"a/0-asks.csv": daily(0, 0.1)}))
+    merged = history.read().select("machine_id", "dph_total")
+    assert_same_rows(merged, [(0, 0.1), (5, 0.25), (71, 0.3)])
+
+
+@pytest.mark.parametrize(
+    "job", [loading.validate_daily_csv, loading.load_daily_csv, report.analyze_market]
+)
+def test_a_file_job_reads_the_headers_and_then_each_line_once(spark, tmp_path, job):
+    n_read = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda text: n_read.add(1) or text, "string", useArrow=False)
+    lines = lines_frame(spark, {"0-asks.csv": [*daily(0, 0.1, 0.2, 0.3), 'made-up "damage']})
+    job(lines.withColumn("line_text", counted("line_text")), str(tmp_path)).collect()
+    assert n_read.value == 1 + 5
+
+
+def test_loading_one_more_file_reads_only_its_own_days(spark, tmp_path, monkeypatch):
+    files = {f"{date(day)}-asks.csv": daily(day, 0.5) for day in range(3)}
+    loading.load_daily_csv(lines_frame(spark, files), str(tmp_path))
+    scopes, read = [], StoredTable.read
+
+    def recorded(table, scope=None):
+        if table.path.endswith("/offers"):
+            scopes.append(scope)
+        return read(table, scope)
+
+    monkeypatch.setattr(StoredTable, "read", recorded)
+    again = lines_frame(spark, {f"{date(1)}-asks.csv": daily(1, 0.6, 0.7)})
+    assert loading.load_daily_csv(again, str(tmp_path)).count() == 4
+    *while_loading, _ = scopes
+    assert set().union(*while_loading) == {("ask", str(date(1)))}
+
+
+def test_a_strict_load_fails_on_a_bad_timestamp_and_stores_nothing(spark, tmp_path):
+    lines = lines_frame(spark, {"0-asks.csv": [*daily(0, 0.1), "", "a made-up time,7"]})
+    with pytest.raises(ValueError, match="0-asks.csv, line 4"):
+        loading.load_daily_csv(lines, str(tmp_path), strict=True)
+    assert not stored_files(tmp_path)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import math
 
+import pytest
+
 from offerlens.operators.cleaning import conform_offers
 from offerlens.schema import CSV_HEADER
 from offerlens.sources import csv_sink, daily_files, responses
@@ -139,3 +141,49 @@ def test_daily_files_are_matched_by_column_name(spark, tmp_path):
         read.select("side", "timestamp", "id", "dph_total"),
         [("ask", at(0), 7, 0.284), ("bid", at(0), None, 0.284)],
     )
+
+
+def test_real_files_keep_line_breaks_and_every_reject_is_reported(spark, tmp_path):
+    time = iso(at(0))
+    lines = [
+        "timestamp,id,geolocation",
+        f'{time},1,"Three',
+        "",
+        'lines, ""US"""',
+        "2024-01-01T10:00:00Z,2,",
+        f'{time},3,"cut off',
+        f'{time},4,"Two',
+        'lines"',
+        "noon,5,",
+    ]
+    folder, quarantine = tmp_path / "data", str(tmp_path / "rejects")
+    folder.mkdir()
+    (folder / "2024-01-01-asks.csv").write_text("\n".join(lines))
+    with pytest.raises(ValueError, match="line 6: open_quote"):
+        daily_files.read_offer_csv(spark, str(folder))
+
+    read = daily_files.read_offer_csv(spark, str(folder), quarantine)
+    assert_same_rows(
+        read.select("timestamp", "id", "geolocation"),
+        [(at(0), 1, 'Three\n\nlines, "US"'), (at(0), 2, None), (at(0), 4, "Two\nlines")],
+    )
+    rejects = spark.read.parquet(quarantine).select("line_no", "reason")
+    assert_same_rows(rejects, [(6, "open_quote"), (9, "bad_timestamp")])
+
+
+def test_part_files_count_as_offer_files_only_in_folders(spark, tmp_path):
+    row = offer("bid", 0, 1, 0.5, geolocation="Two\nlines, US")
+    csv_sink.write_offer_csv(offers_frame(spark, [row]), str(tmp_path))
+    lines = daily_files.read_lines(spark, str(tmp_path))
+    assert daily_files.parse_files(lines, daily_files.RECORD_RULES).isEmpty()
+    offers = daily_files.parsed_offers(daily_files.parse_files(lines, daily_files.FOLDER_RULES))
+    assert_same_rows(offers.select("side", "geolocation"), [("bid", "Two\nlines, US")])
+
+
+def test_what_was_sent_is_written_plainly_and_cannot_be_forged(spark):
+    landed = [
+        response(1, "ask", 0, [{"id": 0.00001, "host_id": 12345678.5}]),
+        response(2, "ask", 0, [{"id": 1, "_as_sent": {"host_id": "X"}}]),
+    ]
+    text = responses.response_text(responses_frame(spark, landed))
+    assert_same_rows(text.select("id", "host_id"), [("0.00001", "12345678.5"), ("1", None)])
