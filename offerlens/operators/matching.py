@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlens.operators.cleaning import with_arrival_order
-from offerlens.primitives.joins import join_on
-from offerlens.schema import ASK, CLEAN_KEY, PAIR_KEY, SIDES
+from offerlens.primitives.joins import broadcast_if_small, join_on
+from offerlens.schema import ASK, BID, CLEAN_KEY, PAIR_KEY, SIDES
 
 NEAREST_BID_MILLIS = 60_000
-NULL_ID_SALTS = 32
+LISTINGS_PER_TILE = 256
 
 
 def side_by_side(aligned: DataFrame, suffixes: tuple[str, str] = ("_ask", "_bid")) -> DataFrame:
@@ -50,24 +50,34 @@ def match_by_offer_id(
     """Join the sides on minute and offer id, with null ids equal.
 
     This misses listings whose id differs between the sides, and an id that several listings share
-    joins each to each. The null id is the one that many share, so it is salted: each such ask
-    takes one salt, and each such bid all of them.
+    joins each to each. Ids are counted first, which runs a job, and the product of a frequent one
+    is cut into a grid of tiles: each ask goes to one row of tiles, and each bid to one column.
     """
-    keys = ["ts", "id", "salt"]
+
+    def lanes(side: str) -> Column:
+        n_lanes = F.coalesce(f"{side}_lanes", F.lit(1))
+        own = F.array(F.pmod(F.hash("machine_id", "num_gpus"), n_lanes))
+        return F.when(F.col("side") == side, own).otherwise(F.sequence(F.lit(0), n_lanes - 1))
+
+    keys = ["ts", "id", "tile_row", "tile_column"]
     others = [name for name in clean.columns if name not in (*keys, "side")]
-    salts = (
-        F.when(F.col("id").isNotNull(), F.lit([0]))
-        .when(F.col("side") == ASK, F.array(F.pmod(F.hash("machine_id"), F.lit(NULL_ID_SALTS))))
-        .otherwise(F.sequence(F.lit(0), F.lit(NULL_ID_SALTS - 1)))
+    counts = [
+        F.expr(f"int(ceil(count_if(side = '{side}') / {LISTINGS_PER_TILE})) AS {side}_lanes")
+        for side in SIDES
+    ]
+    frequent = clean.groupBy("ts", "id").agg(*counts).where("bigint(ask_lanes) * bid_lanes > 1")
+    salted = (
+        join_on(clean, broadcast_if_small(frequent), ["ts", "id"], "left")
+        .withColumn("tile_row", F.explode(lanes(ASK)))
+        .withColumn("tile_column", F.explode(lanes(BID)))
     )
-    salted = clean.withColumn("salt", F.explode(salts))
     asks, bids = (
         salted.where(F.col("side") == side).selectExpr(
             *keys, *[f"`{name}` AS `{name}{suffix}`" for name in others]
         )
         for side, suffix in zip(SIDES, suffixes)
     )
-    return join_on(asks, bids, keys).drop("salt")
+    return join_on(asks, bids, keys).drop("tile_row", "tile_column")
 
 
 def match_coverage_series(aligned: DataFrame) -> DataFrame:

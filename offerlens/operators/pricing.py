@@ -196,5 +196,5 @@ def bulk_discount_within_machine(
         F.count_distinct("machine_id").alias("n_machines"),
         F.sum(F.when(delta < 0, F.col("count")).otherwise(0)).alias("n_discounted"),
     )
-    medians = percentiles(cells, keys, delta, {"median_delta_pct": 50}, weight="count")
+    medians = percentiles(cells, keys, delta, {"median_delta_pct": 50}, "count", unrounded=True)
     return join_on(totals, medians.drop("n_rows"), keys)

@@ -3,6 +3,9 @@
 Space is cut into cells of a few hundred points each. A point's neighbours within its own cell
 give a radius that its true neighbours cannot exceed, and the point then visits only the cells
 within that radius.
+
+The top of the tree of cells is built from a sample and broadcast. Cells that turn out too large
+are halved further on the executors, with each level of cuts kept as a table.
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlens.primitives.ranking import top_per_group
@@ -20,8 +23,9 @@ from offerlens.session import checkpoint, ship_with_tasks
 ship_with_tasks(__name__)
 
 CELL_POINTS = 512
-# The cuts are placed on a sample. Its size limit bounds the tree to some tens of megabytes; past
-# it, cells grow instead.
+# A cell may be this many times its intended size before it is halved again.
+CELL_SLACK = 4
+# The size limit of the sample bounds the broadcast tree to some tens of megabytes.
 SAMPLE_PER_CELL = 32
 MAX_SAMPLE = 2_000_000
 # Distances computed at a time within a task.
@@ -58,7 +62,7 @@ def nearest_neighbours(points: DataFrame, k: int, cell_points: int = CELL_POINTS
         _, distances = _closest(origins, np.stack(residents["point"]), wanted)
         radii = distances[:, -1] if len(residents) >= wanted else np.full(len(seekers), np.inf)
         row, cell = _cells_within(cells.value, origins, radii * (1 + 1e-12))
-        return seekers.iloc[row][["id", "point"]].assign(radius=radii[row], visited=cell)
+        return seekers.iloc[row][["id", "point"]].assign(radius=radii[row], cell=cell)
 
     def search(visits: pd.DataFrame, residents: pd.DataFrame) -> pd.DataFrame:
         if visits.empty or residents.empty:
@@ -73,12 +77,24 @@ def nearest_neighbours(points: DataFrame, k: int, cell_points: int = CELL_POINTS
         )
 
     placed = peers.mapInPandas(place, "id bigint, point array<double>, rank int, cell bigint")
+    max_points = max(CELL_SLACK * cell_points, wanted)
+    placed, levels = _halve_large_cells(placed, max_points)
     visits = placed.groupBy("cell").applyInPandas(
-        plan_visits, "id bigint, point array<double>, radius double, visited bigint"
+        plan_visits, "id bigint, point array<double>, radius double, cell bigint"
     )
+    for cuts in levels:
+        visits = _descend(visits, cuts, F.col("radius"))
+    # A cell with many visitors receives them in several parties.
+    visits = checkpoint(visits)
+    parties = visits.groupBy("cell").agg(F.ceil(F.count("*") / max_points).alias("n_parties"))
+    own_party = F.pmod(F.xxhash64("id"), F.col("n_parties")).alias("party")
+    every_party = F.explode(F.sequence(F.lit(0), F.col("n_parties") - 1)).alias("party")
+    visited = F.col("cell").alias("visited")
+    guests = visits.join(parties, "cell").select(visited, own_party, "point", "radius")
+    hosts = placed.join(parties, "cell").select("cell", every_party, "id", "point")
     found = (
-        visits.groupBy("visited")
-        .cogroup(placed.groupBy("cell"))
+        guests.groupBy("visited", "party")
+        .cogroup(hosts.groupBy("cell", "party"))
         .applyInPandas(search, "point array<double>, peer_id bigint, distance double")
     )
 
@@ -91,6 +107,42 @@ def nearest_neighbours(points: DataFrame, k: int, cell_points: int = CELL_POINTS
     return closest(others, "id", k).select("id", "rank", "peer_id", "distance")
 
 
+def _halve_large_cells(placed: DataFrame, max_points: int) -> tuple[DataFrame, list[DataFrame]]:
+    """Cut cells at the median of their widest axis until all are small. Also returns the cuts."""
+    levels = []
+    while True:
+        placed = checkpoint(placed)
+        large = placed.groupBy("cell").count().where(F.col("count") > max_points)
+        if large.isEmpty():
+            return placed, levels
+        median = F.percentile_approx("x", 0.5, 100)
+        # Points on the edge go to the lower half, unless that would leave the upper one empty.
+        cut = F.struct("axis", median.alias("edge"), (median < F.max("x")).alias("edge_is_low"))
+        cuts = (
+            placed.join(large, "cell", "left_semi")
+            .select("cell", F.posexplode("point").alias("axis", "x"))
+            .groupBy("cell", "axis")
+            .agg(cut.alias("cut"), (F.max("x") - F.min("x")).alias("width"))
+            .groupBy("cell")
+            .agg(F.max_by("cut", "width").alias("cut"))
+        )
+        levels.append(checkpoint(cuts))
+        placed = _descend(placed, levels[-1], F.lit(0))
+
+
+def _descend(rows: DataFrame, cuts: DataFrame, radius: Column) -> DataFrame:
+    """Move each row from a cell that was cut to the halves that reach into its radius."""
+    gap = F.col("point")[F.col("cut.axis")] - F.col("cut.edge")
+    is_low = (gap < 0) | ((gap == 0) & F.col("cut.edge_is_low"))
+    own, other = F.xxhash64("cell", is_low), F.xxhash64("cell", ~is_low)
+    halves = (
+        F.when(F.col("cut").isNull(), F.array("cell"))
+        .when((radius > 0) & (F.abs(gap) <= radius * (1 + 1e-12)), F.array(own, other))
+        .otherwise(F.array(own))
+    )
+    return rows.join(cuts, "cell", "left").withColumn("cell", F.explode(halves)).drop("cut")
+
+
 def _cut_cells(sample: np.ndarray, min_points: int) -> Cells:
     """Halve the sample along its widest axes until every part is small."""
     unbounded = np.full(sample.shape[1] if len(sample) else 1, np.inf)

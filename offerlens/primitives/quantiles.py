@@ -13,9 +13,14 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from offerlens.primitives.joins import broadcast_if_small
+from offerlens.session import checkpoint
+
 # Bands are about 3% wide. All finite doubles fall into fewer than 50,000 of them, and nulls
 # into one of their own that sorts last.
 BAND = "coalesce(floor(32 * signum(value) * log1p(abs(value) * 1000)), 9223372036854775807)"
+MAX_BAND_VALUES = 100_000
+SUB_BANDS = 1024
 
 
 def named_percentiles(percents: Iterable[int]) -> dict[str, int]:
@@ -29,14 +34,18 @@ def percentiles(
     value: Column | str,
     percents: Mapping[str, float],
     weight: str | None = None,
+    unrounded: bool = False,
 ) -> DataFrame:
     """Linearly interpolated percentiles of ``value`` per group.
 
     Returns the keys, ``n_rows`` and one column for each name in ``percents`` (0 to 100). Null
     values count in ``n_rows`` only; a group with nothing else has null percentiles. ``weight``
     names a column that says how many rows each input row stands for.
+
+    Stored prices have four decimals, which limits the distinct values of a band. Say that values
+    are ``unrounded`` to have the bands measured, which runs jobs, and the crowded ones subdivided.
     """
-    counts = _banded_counts(rows, keys, value, weight)
+    counts = _banded_counts(rows, keys, value, weight, unrounded)
     positions = {
         name: f"greatest(n_values - 1, 0) * {percent}D / 100" for name, percent in percents.items()
     }
@@ -57,30 +66,47 @@ def percentiles(
     )
 
 
-def cumulative_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def cumulative_counts(
+    rows: DataFrame, keys: Sequence[str], value: str, unrounded: bool = False
+) -> DataFrame:
     """One row per group and distinct non-null ``value``, with its place in ascending order.
 
     ``level`` numbers the distinct values from 1, ``n`` counts the rows at the value and
     ``cumulative`` those at or below it.
     """
-    counts = _banded_counts(rows.where(F.col(value).isNotNull()), keys, value, None)
+    counts = _banded_counts(rows.where(F.col(value).isNotNull()), keys, value, None, unrounded)
     return _ranked(counts, _band_totals(counts)).select(
         *[f"key.{key}" for key in keys], F.col("value").alias(value), "level", "n", "cumulative"
     )
 
 
 def _banded_counts(
-    rows: DataFrame, keys: Sequence[str], value: Column | str, weight: str | None
+    rows: DataFrame, keys: Sequence[str], value: Column | str, weight: str | None, unrounded: bool
 ) -> DataFrame:
     """Rows per group and value. Band totals, the join and the ranking share this partitioning."""
     value = F.col(value) if isinstance(value, str) else value
-    return (
+    counts = (
         rows.groupBy(*keys, value.cast("double").alias("value"))
         .agg((F.sum(weight) if weight else F.count("*")).alias("n"))
         # As one struct, keys that are null still match in an ordinary join.
         .select(F.struct(*keys).alias("key"), F.expr(BAND).alias("band"), "value", "n")
-        .repartition("key", "band")
     )
+    return (_subdivided(counts) if unrounded else counts).repartition("key", "band")
+
+
+def _subdivided(counts: DataFrame) -> DataFrame:
+    """Cut crowded bands evenly between their extremes until none is left. Bands become paths."""
+    counts = checkpoint(counts.withColumn("band", F.array("band")))
+    extremes = [F.min("value").alias("low"), F.max("value").alias("high")]
+    step = F.floor((F.col("value") - F.col("low")) / (F.col("high") - F.col("low")) * SUB_BANDS)
+    while True:
+        bands = counts.groupBy("key", "band").agg(F.count("*").alias("size"), *extremes)
+        crowded = broadcast_if_small(bands.where(F.col("size") > MAX_BAND_VALUES))
+        if crowded.isEmpty():
+            return counts
+        joined = counts.join(crowded, ["key", "band"], "left")
+        finer = joined.withColumn("band", F.array_append("band", F.zeroifnull(step)))
+        counts = checkpoint(finer.select(counts.columns))
 
 
 def _band_totals(counts: DataFrame) -> DataFrame:

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from offerlens.jobs.history import CleanHistory
 from offerlens.operators import changes, pricing, search, segments, shortlist, spreads
 from offerlens.operators.cleaning import clean_offers
-from offerlens.operators.matching import matched_pairs
+from offerlens.operators.matching import match_by_offer_id, matched_pairs
 from offerlens.plans import catalogue, inputs
+from offerlens.primitives import quantiles
 from tests.compare import physical_plan
 from tests.markets import offer, offers_frame
 
@@ -120,11 +121,18 @@ ANALYSES = {
     "price_movers": lambda rows: changes.price_movers(clean_offers(rows)),
     "best_value_offers": lambda rows: shortlist.best_value_offers(clean_offers(rows)),
     "cheapest_offers": lambda rows: search.cheapest_offers(rows).agg(F.max("rank")),
+    "match_by_a_shared_id": lambda rows: match_by_offer_id(
+        clean_offers(rows.where("seq < 18000").withColumn("id", F.lit(7)))
+    ).agg(F.max("dph_total_spot"), F.max("dph_total_ondemand")),
+    "crowded_percentiles": lambda rows: quantiles.percentiles(
+        rows, ["side"], 0.5 + F.col("reliability2") / 1000, {"median": 50}, unrounded=True
+    ),
 }
 
 
 @pytest.mark.parametrize("name", ANALYSES)
-def test_no_task_receives_a_hot_group(configure, skewed, name):
+def test_no_task_receives_a_hot_group(configure, monkeypatch, skewed, name):
+    monkeypatch.setattr(quantiles, "MAX_BAND_VALUES", 1000)
     configure("spark.sql.shuffle.partitions", 64)
     assert largest_shuffle_share(ANALYSES[name](skewed)) < 0.1
 

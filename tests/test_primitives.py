@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from offerlens.primitives import neighbours, quantiles
 from offerlens.primitives.components import connected_components
 from offerlens.primitives.joins import broadcast_if_small, join_on
 from offerlens.primitives.neighbours import nearest_neighbours
@@ -136,3 +137,31 @@ def test_only_a_side_that_fits_is_broadcast(spark, configure, max_bytes, broadca
     joined = spark.range(1000).join(broadcast_if_small(spark.range(100), max_bytes), "id")
     assert ("BroadcastHashJoin" in physical_plan(joined)) == broadcast
     assert joined.count() == 100
+
+
+def test_cells_stay_small_and_peers_exact_with_a_tiny_sample(spark, monkeypatch):
+    closest = neighbours._closest
+
+    def in_small_groups(origins, targets, k):
+        if max(len(origins), len(targets)) > 160:
+            raise ValueError("The group is too large.")
+        return closest(origins, targets, k)
+
+    monkeypatch.setattr(neighbours, "MAX_SAMPLE", 1)
+    monkeypatch.setattr(neighbours, "_closest", in_small_groups)
+    points = np.random.default_rng(4).integers(-9, 10, size=(700, 3)).astype(float)
+    distances = np.linalg.norm(points[:, None] - points, axis=2) + np.diag(np.full(700, np.inf))
+    peers = np.argsort(distances, kind="stable")[:, :5].tolist()
+    rows = [{"id": number, "point": point} for number, point in enumerate(points.tolist())]
+    found = nearest_neighbours(frame(spark, rows, "id bigint, point array<double>"), 5, 40)
+    expected = [(own, rank, peer) for own in range(700) for rank, peer in enumerate(peers[own], 1)]
+    assert_same_rows(found.drop("distance"), expected)
+
+
+def test_subdividing_crowded_bands_keeps_percentiles_exact(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "MAX_BAND_VALUES", 50)
+    spreads = np.repeat([1, 1e-3, 1e-7], 200)
+    values = 0.5 + spreads * np.random.default_rng(0).random(len(spreads))
+    rows = frame(spark, [{"k": 1, "v": value} for value in [*values, None]], "k int, v double")
+    found = quantiles.percentiles(rows, ["k"], "v", {"a": 10, "b": 50, "c": 95}, unrounded=True)
+    assert_same_rows(found, [(1, 601, *np.percentile(values, [10, 50, 95]).tolist())], 1e-14)
