@@ -16,6 +16,7 @@ TERMS = ("1", *(f"ln({name})" for name in FEATURES))
 PENALTIES = (0.0, 1.0, 1.0, 1.0)
 # Newton's method doubles its correct digits at each step, so one this small is the last needed.
 FINAL_STEP = 1e-5
+MAX_PASSES = 100
 
 
 def negative_spread_chance(pairs: DataFrame) -> DataFrame:
@@ -57,13 +58,17 @@ def _fit(cells: DataFrame, overall_log_odds: float) -> Column:
 
     best, best_loss = np.array([overall_log_odds, 0, 0, 0]), math.inf
     step = np.zeros_like(best)
-    while best_loss == math.inf or np.abs(step).max() > FINAL_STEP:
+    for _ in range(MAX_PASSES):
         trial = best + step
         rows = cells.withColumn("log_odds", linear(TERMS, trial)).withColumns(working)
         loss, sums = rows.agg(log_loss, normal_sums(TERMS, "target", "weight")).first()
         loss += trial**2 @ PENALTIES / 2
         if loss <= best_loss * (1 + 1e-12):
             best, best_loss, step = trial, loss, solve(sums, PENALTIES) - trial
-        else:
+            if np.abs(step).max() <= FINAL_STEP:
+                return linear(TERMS, best + step)
+        elif np.abs(step).max() > FINAL_STEP:
             step /= 2
-    return linear(TERMS, best + step)
+        else:
+            break
+    raise ArithmeticError("The model of negative spreads does not converge.")

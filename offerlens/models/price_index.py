@@ -22,6 +22,8 @@ from offerlens.session import cached, checkpoint
 SLOT = ("side", "hour")
 # The largest correction to a log price level that is still worth another pass.
 TOLERANCE = 1e-11
+# Passes in a row that may fail to find a smaller correction before the fit is given up.
+PATIENCE = 50
 
 
 def mix_adjusted_price_index(clean: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
@@ -82,7 +84,11 @@ def _solve(
     effects = np.zeros(len(slots))
     residual = slots["excess"].to_numpy()
     direction = step = correction(residual)
-    while np.abs(step).max(initial=0) > tolerance:
+    smallest, n_stalled = np.inf, 0
+    while not (size := np.abs(step).max(initial=0)) <= tolerance:
+        smallest, n_stalled = (size, 0) if size < smallest else (smallest, n_stalled + 1)
+        if n_stalled > PATIENCE or not np.isfinite(size):
+            raise ArithmeticError("The price index does not converge.")
         image = excess(direction) + direction
         progress = residual @ step
         length = progress / (direction @ image)

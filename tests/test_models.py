@@ -7,9 +7,19 @@ import random
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
-from offerlens.models import absences, delisting, fair_price, forecast, hardware, shifts
+from offerlens.models import (
+    absences,
+    delisting,
+    fair_price,
+    forecast,
+    hardware,
+    negative_spread,
+    price_index,
+    shifts,
+)
 from offerlens.models.negative_spread import negative_spread_chance
 from offerlens.models.price_index import mix_adjusted_price_index
 from offerlens.operators.cleaning import clean_offers
@@ -284,3 +294,12 @@ def test_planted_causes_of_absence_are_recovered(spark):
     listings = fetched(absences.listing_utilisation(clean), "machine_id")
     assert listings.utilisation.mean() == pytest.approx(true_utilisation, abs=0.01)
     assert listings.naive_utilisation.mean() > true_utilisation + 0.03
+
+
+def test_a_solver_that_does_not_converge_fails(spark, sample_dir, monkeypatch):
+    slots = pa.table({"side": ["ask"] * 3, "n_rows": [1, 1, 1], "excess": [1.0, 2.0, -3.0]})
+    with pytest.raises(ArithmeticError):
+        price_index._solve(slots, lambda effects: effects * np.nan, 1e-9)
+    monkeypatch.setattr(negative_spread, "MAX_PASSES", 1)
+    with pytest.raises(ArithmeticError):
+        estimates.negative_spread_model(spark, sample_dir)
