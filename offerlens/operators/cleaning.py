@@ -80,14 +80,13 @@ def with_day(rows: DataFrame, time: str = "timestamp") -> DataFrame:
 def with_arrival_order(offers: DataFrame) -> DataFrame:
     """Give offers without a ``seq`` the order in which the market returns them.
 
-    That is by poll, and within a poll cheapest first. A hash of the row settles remaining ties.
+    That is by poll, and within a poll by price and then id, nulls last. A hash of the row settles
+    remaining ties.
     """
     if "seq" in offers.columns:
         return offers
-    unpriced = F.col("dph_total").isNull()
-    return offers.withColumn(
-        "seq", F.struct("timestamp", unpriced, "dph_total", "id", F.xxhash64(*offers.columns))
-    )
+    order = ["timestamp", F.isnull("dph_total"), "dph_total", F.isnull("id"), "id"]
+    return offers.withColumn("seq", F.struct(*order, F.xxhash64(*offers.columns)))
 
 
 def dedupe_offers(aligned: DataFrame, whole_rows: bool = False) -> DataFrame:

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,19 +42,30 @@ def _front(offers: DataFrame, *together: Column | str) -> DataFrame:
 
 
 def _drop_beaten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sweep from cheap to dear, keeping a staircase of rising reliability and falling speed."""
-    current, scores, speeds = None, [], []
+    """Filter batches in price order. The front of an unfinished snapshot joins the next batch."""
+    carried = []
     for batch in batches:
-        keep = []
-        columns = (batch["ts"].cast(pa.int64()), batch["reliability2"], batch["inet_down"])
-        for ts, score, speed in zip(*(column.to_numpy().tolist() for column in columns)):
-            if ts != current:
-                current, scores, speeds = ts, [], []
-            start = bisect_left(scores, score)
-            keep.append(start == len(scores) or speeds[start] < speed)
-            if keep[-1]:
-                end = bisect_right(scores, score)
-                while start and speeds[start - 1] <= speed:
-                    start -= 1
-                scores[start:end], speeds[start:end] = [score], [speed]
-        yield batch.filter(pa.array(keep, pa.bool_()))
+        rows = pa.concat_batches([*carried, batch])
+        ts, score, speed = (rows[name].to_numpy() for name in ("ts", "reliability2", "inet_down"))
+        stays = ~_matched_by_earlier(ts, score, speed)
+        carried = [rows.filter(stays & (ts == ts[-1]))]
+        yield batch.filter(stays[-len(batch) :])
+
+
+def _matched_by_earlier(ts: np.ndarray, score: np.ndarray, speed: np.ndarray) -> np.ndarray:
+    """Whether an earlier row of the same snapshot is at least as reliable and at least as fast.
+
+    Any two rows lie in the two halves of exactly one aligned block. For each block size, one
+    running maximum in order of falling reliability sets all first halves against the second ones.
+    """
+    n_rows = len(ts)
+    # Earlier snapshots sort after later ones, so their rows never count against those.
+    by_score = np.lexsort((-score, -ts.view(np.int64)))
+    speed_rank = 1 + np.unique(speed, return_inverse=True)[1]
+    matched = np.zeros(n_rows, bool)
+    for level in range(n_rows.bit_length()):
+        row = by_score[np.argsort(by_score >> level + 1, kind="stable")]
+        floor, is_second = (row >> level + 1) * (n_rows + 1), (row >> level & 1).astype(bool)
+        fastest = np.maximum.accumulate(floor + speed_rank[row] * ~is_second) - floor
+        matched[row] |= is_second & (fastest >= speed_rank[row])
+    return matched

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -64,7 +65,7 @@ def spot_time_to_outbid(bids: DataFrame) -> DataFrame:
     """For each spot price, when the listing's price next rose above it, however far ahead.
 
     No window function finds the next greater value, and a self-join would pair every row with its
-    whole future. One backward pass over each listing does it in linear time.
+    whole future. One backward pass over each listing does it, a batch of rows at a time.
     """
     listing = ["machine_id", "num_gpus"]
     return (
@@ -87,16 +88,27 @@ def spot_time_to_outbid(bids: DataFrame) -> DataFrame:
 
 
 def _add_next_higher(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Walk each listing from newest to oldest, keeping the later prices that set a record."""
-    current, records = None, []
+    """Rows come newest first. An unfinished listing's record prices join the next batch."""
+    carried = []
     for batch in batches:
-        outbid = []
-        columns = [column.to_numpy().tolist() for column in batch.columns]
-        for machine, size, second, price in zip(*columns):
-            if (machine, size) != current:
-                current, records = (machine, size), []
-            while records and records[-1][0] <= price:
-                records.pop()
-            outbid.append(records[-1][1] if records else None)
-            records.append((price, second))
-        yield batch.append_column("outbid", pa.array(outbid, pa.int64()))
+        rows = pa.concat_batches([*carried, batch])
+        machine, size, second, price = (column.to_numpy() for column in rows.columns)
+        higher = _last_higher(price)
+        is_own = (higher >= 0) & (machine[higher] == machine) & (size[higher] == size)
+        yield batch.append_column("outbid", pa.array(second[higher], mask=~is_own)[-len(batch) :])
+
+        highest_after = np.append(np.maximum.accumulate(price[:0:-1])[::-1], -np.inf)
+        is_unfinished = (machine == machine[-1]) & (size == size[-1])
+        carried = [rows.filter(is_unfinished & (price > highest_after))]
+
+
+def _last_higher(values: np.ndarray) -> np.ndarray:
+    """For each value the index of the nearest greater one before it, or -1, by binary lifting."""
+    # Level k holds the maximum of the 2**k values before each index.
+    maxima = [np.append(-np.inf, values[:-1])]
+    index = np.arange(len(values))
+    for level in range(len(values).bit_length() - 1):
+        maxima.append(np.maximum(maxima[-1], maxima[-1][(index - 2**level).clip(0)]))
+    for level in reversed(range(len(maxima))):
+        index = (index - 2**level * (maxima[level][index] <= values)).clip(0)
+    return index - 1
