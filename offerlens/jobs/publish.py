@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from offerlens.operators import sketches
 from offerlens.operators.cleaning import conform_offers, with_day
-from offerlens.operators.search import STANDING_SEARCH, Search, cheapest_offers, search_offers
+from offerlens.operators.search import STANDING_SEARCH, Search, first_offers, search_offers
 from offerlens.operators.segments import daily_market_rollup
 from offerlens.schema import DAILY_OFFERS
 from offerlens.sources.csv_sink import manifest, write_offer_csv
@@ -27,9 +27,9 @@ def _store(rows: DataFrame, folder: str, schema: str, *partition_by: str) -> Dat
 def search_and_collect(
     market: DataFrame, folder: str, search: Search = STANDING_SEARCH
 ) -> DataFrame:
-    """Store each poll's cheapest matches of ``search``, rounded and ranked, by side and day."""
-    cheapest = cheapest_offers(search_offers(market, search), search.max_offers)
-    stored = with_day(conform_offers(cheapest, keep=["rank"]))
+    """Store each poll's first matches of ``search``, rounded and ranked, by side and day."""
+    found = first_offers(search_offers(market, search), search.max_offers, search.order)
+    stored = with_day(conform_offers(found, keep=["rank"]))
     return _store(stored, folder, f"{DAILY_OFFERS}, rank int", "side", "day")
 
 

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import product
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.functions.decimals import nan_to_null
 from offerlens.primitives.joins import broadcast_if_small
+from offerlens.primitives.quantiles import percentiles
 from offerlens.primitives.ranking import top_per_group
 from offerlens.schema import SIDES
 
@@ -24,6 +27,22 @@ LOWER_LIMITS = {
 REQUIRED_VALUES = ("rentable", "verified", "resource_type")
 
 
+class SortKey(NamedTuple):
+    """A field by which results are ordered. Null and NaN always come last."""
+
+    field: str
+    descending: bool = False
+
+
+CHEAPEST = (SortKey("dph_total"), SortKey("total_flops"))
+TIE_BREAKS = tuple(map(SortKey, ("dph_total", "id", "machine_id", "num_gpus")))
+COMPARED_ORDERS = {
+    "cheapest": CHEAPEST,
+    "most_reliable": (SortKey("reliability2", descending=True),),
+    "most_powerful": (SortKey("total_flops", descending=True),),
+}
+
+
 @dataclass(frozen=True)
 class Search:
     """Search settings; ``None`` means no test. The defaults are the collector's standing search."""
@@ -37,6 +56,7 @@ class Search:
     max_offers: int = 512
     resource_type: str | None = "gpu"
     side: str | None = None
+    order: Sequence[SortKey] | None = CHEAPEST
 
 
 STANDING_SEARCH = Search()
@@ -51,9 +71,13 @@ def _meets(setting: Callable[[str], Column]) -> Column:
     return reduce(operator.and_, [setting(name).isNull() | test for name, test in tests.items()])
 
 
-def _cheapest_first() -> list[Column]:
-    measures = [nan_to_null("dph_total"), nan_to_null("total_flops")]
-    return [F.asc_nulls_last(column) for column in (*measures, "id", "machine_id", "num_gpus")]
+def _sorted_by(raw: DataFrame, order: Sequence[SortKey] | None) -> list[Column]:
+    def column(key: SortKey) -> Column:
+        value = nan_to_null(key.field) if types[key.field] == "double" else F.col(key.field)
+        return value.desc_nulls_last() if key.descending else value.asc_nulls_last()
+
+    types = dict(raw.dtypes)
+    return [column(key) for key in dict.fromkeys([*(order or ()), *TIE_BREAKS])]
 
 
 def search_offers(raw: DataFrame, search: Search = STANDING_SEARCH) -> DataFrame:
@@ -66,9 +90,47 @@ def search_offers(raw: DataFrame, search: Search = STANDING_SEARCH) -> DataFrame
     return found
 
 
+def first_offers(raw: DataFrame, k: int, order: Sequence[SortKey] | None) -> DataFrame:
+    """The first ``k`` offers of each poll and side in ``order``, with ``rank``."""
+    return top_per_group(raw, POLL, _sorted_by(raw, order), k)
+
+
 def cheapest_offers(raw: DataFrame, k: int = STANDING_SEARCH.max_offers) -> DataFrame:
     """The ``k`` cheapest offers of each poll and side, with ``rank``. Ties go to fewer TFLOPS."""
-    return top_per_group(raw, POLL, _cheapest_first(), k)
+    return first_offers(raw, k, CHEAPEST)
+
+
+def search_limit_bias(
+    raw: DataFrame,
+    search: Search = STANDING_SEARCH,
+    orders: Mapping[str, Sequence[SortKey]] = COMPARED_ORDERS,
+) -> DataFrame:
+    """Per order and poll: offers, 1-GPU supply and its median price, matching and collected."""
+
+    def figures(rows: DataFrame, keys: list[str], label: str) -> DataFrame:
+        is_single = F.col("num_gpus").eqNullSafe(1)
+        rows, price = rows.withColumn("is_single", is_single), nan_to_null("dph_total")
+        by_size = percentiles(
+            rows, [*keys, "is_single"], F.when(is_single, price), {"median": 50}, unrounded=True
+        )
+        return by_size.groupBy(*keys).agg(
+            F.sum("n_rows").alias(f"n_{label}"),
+            F.expr("sum(if(is_single, n_rows, 0))").alias(f"supply_{label}"),
+            F.max("median").alias(f"median_{label}"),
+        )
+
+    matches, keys = search_offers(raw, search), ["sort_order", *POLL]
+    collected = reduce(
+        lambda rows, more: rows.union(more),
+        [
+            first_offers(matches, search.max_offers, order).withColumn("sort_order", F.lit(name))
+            for name, order in orders.items()
+        ],
+    )
+    matching = figures(matches, list(POLL), "matching")
+    both = figures(collected, keys, "collected").join(matching, list(POLL))
+    measures = product(("n", "supply", "median"), ("matching", "collected"))
+    return both.select(*keys, *map("_".join, measures))
 
 
 def run_saved_searches(raw: DataFrame, searches: DataFrame) -> DataFrame:
@@ -97,7 +159,7 @@ def run_saved_searches(raw: DataFrame, searches: DataFrame) -> DataFrame:
         .where(_meets(lambda name: F.col(f"settings.{name}")))
     )
     longest = searches.agg(F.max("max_offers")).first()[0] or 0
-    keys = ["search_id", *POLL]
-    return top_per_group(matches, keys, _cheapest_first(), longest, F.col("max_offers")).select(
+    keys, order = ["search_id", *POLL], _sorted_by(raw, CHEAPEST)
+    return top_per_group(matches, keys, order, longest, F.col("max_offers")).select(
         *keys, "rank", "id", "machine_id", nan_to_null("dph_total").alias("dph_total")
     )

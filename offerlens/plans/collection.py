@@ -132,6 +132,30 @@ def search_and_collect(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select(*RANKED_COLUMNS)
 
 
+SEARCH_LIMIT_BIAS_SQL = f"""{WITH_MARKET}, ordered AS (
+    SELECT *, unnest(['cheapest', 'most_reliable', 'most_powerful']) AS sort_order,
+        unnest([dph_total, -reliability2, -total_flops]) AS first_key,
+        unnest([total_flops, 0, 0]) AS second_key
+    FROM market WHERE {STANDING_TESTS}
+), marked AS (
+    SELECT *, 512 >= row_number() OVER (PARTITION BY sort_order, side, timestamp
+        ORDER BY first_key, second_key, dph_total, id, machine_id, num_gpus) AS collected
+    FROM ordered
+)
+SELECT sort_order, side, timestamp, count(*) AS n_matching,
+    count(*) FILTER (collected) AS n_collected, count(*) FILTER (num_gpus = 1) AS supply_matching,
+    count(*) FILTER (collected AND num_gpus = 1) AS supply_collected,
+    median(dph_total) FILTER (num_gpus = 1) AS median_matching,
+    median(dph_total) FILTER (collected AND num_gpus = 1) AS median_collected
+FROM marked GROUP BY ALL
+"""
+
+
+def search_limit_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the search's order and limit hide: collected supply and prices against all matches."""
+    return search.search_limit_bias(read_raw_table(spark, data_dir, "market_offers"))
+
+
 RUN_SAVED_SEARCHES_SQL = f"""{WITH_MARKET}
 SELECT search_id, m.side, timestamp,
     row_number() OVER (PARTITION BY search_id, m.side, timestamp {CHEAPEST_FIRST})::INT AS rank,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from offerlens.jobs.timelines import PriceHistory
-from offerlens.operators import changes, spot
+from offerlens.operators import backtest, changes, spot
 from offerlens.operators.cleaning import one_side
 from offerlens.plans import inputs
 from offerlens.plans.inputs import WITH_HISTORY
@@ -165,3 +165,8 @@ GROUP BY b.machine_id, b.num_gpus, b.ts, b.dph_total
 def spot_time_to_outbid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk of interruption: how long each spot price held before a higher one came."""
     return spot.spot_time_to_outbid(inputs.tracked(spark, data_dir, BID))
+
+
+def spot_bid_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What keeping one spot rental going under a maximum bid would have given, day by day."""
+    return backtest.spot_bid_backtest(inputs.tracked(spark, data_dir))

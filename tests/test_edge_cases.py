@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 
 import pytest
 
@@ -165,3 +166,41 @@ def test_conforming_and_uniting_fill_absent_columns_with_null(spark):
     assert conformed.columns == ["side", *CSV_COLUMNS]
     both = union_snapshots(conformed, raw, raw).select("dph_total", "id", "rack")
     assert_same_rows(both, [(0.4063, None, None), (0.40625, None, "r1"), (0.40625, None, "r1")])
+
+
+def test_without_an_arrival_order_a_null_id_loses_the_tie(spark):
+    offers = offers_frame(spark, [offer("ask", 0, 1, 0.5), offer("ask", 0, 1, 0.5, id=7)])
+    assert_same_rows(clean_offers(offers.drop("seq")).select("id"), [(7,)])
+
+
+def test_the_shortlist_equals_comparing_all_pairs_across_batches(spark, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 37)
+    rng = random.Random(0)
+    pairs = [(rng.randrange(9), rng.randrange(9)) for _ in range(400)]
+    merits = [(n % 3, -1 - a - b - rng.randrange(3), a, b) for n, (a, b) in enumerate(pairs)]
+    rows = [
+        offer("ask", minute, machine, -thrift, reliability2=score, inet_down=speed)
+        for machine, (minute, thrift, score, speed) in enumerate(merits)
+    ]
+
+    def beats(one: tuple, other: tuple) -> bool:
+        return one != other and one[0] == other[0] and all(a >= b for a, b in zip(one, other))
+
+    expected = [(n,) for n, own in enumerate(merits) if not any(beats(m, own) for m in merits)]
+    best = shortlist.best_value_offers(cleaned(spark, *rows), slices=2)
+    assert_same_rows(best.select("machine_id"), expected)
+
+
+def test_the_order_of_a_search_decides_what_its_limit_hides(spark):
+    offers = [(0.2, 1, 0.91), (0.4, 1, 0.99), (0.9, 1, 0.95), (0.3, 2, 0.92)]
+    rows = [
+        offer("ask", 0, n, price, **ON_THE_LIMITS) | {"num_gpus": size, "reliability2": score}
+        for n, (price, size, score) in enumerate(offers)
+    ]
+    orders = {"cheap": search.CHEAPEST, "reliable": [search.SortKey("reliability2", True)]}
+    limited = search.Search(max_offers=2)
+    bias = search.search_limit_bias(frame(spark, rows, MARKET_OFFERS), limited, orders)
+    assert_same_rows(
+        bias.drop("side", "timestamp"),
+        [("cheap", 4, 2, 3, 1, 0.4, 0.2), ("reliable", 4, 2, 3, 2, 0.4, 0.65)],
+    )
