@@ -23,8 +23,8 @@ Encoded = tuple[np.ndarray, np.ndarray]
 # Ids travel as binary values in this layout; ``numpy.frombuffer(ids, ID_TYPE)`` reads one.
 ID_TYPE = np.dtype("<u4")
 # Larger slices repeat more of their words.
-ENCODING_SLICE_BYTES = 4 * 1024 * 1024
-CACHE_BYTES = 56 * 1024 * 1024
+ENCODING_SLICE_BYTES = 2 * 1024 * 1024
+CACHE_BYTES = 64 * 1024 * 1024
 
 # First bytes of the UTF-8 forms of all white space outside ASCII.
 WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
@@ -43,42 +43,58 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return str(Path(folder or os.environ["TOKENIZER_DIR"]) / name)
 
 
-def _no_values() -> pa.Array:
-    return pa.array([], pa.binary())
+class _GrowingColumn:
+    """Binary values that are appended in place, without copying those that are there."""
+
+    def __init__(self):
+        self._data, self._offsets = bytearray(), bytearray(8)
+
+    def __len__(self) -> int:
+        return len(self._offsets) // 8 - 1
+
+    @property
+    def nbytes(self) -> int:
+        return len(self._data) + len(self._offsets)
+
+    def append(self, values: np.ndarray, offsets: np.ndarray) -> None:
+        self._offsets += (len(self._data) + offsets[1:] * values.itemsize).tobytes()
+        self._data += values.tobytes()
+
+    def take(self, indices: pa.Array | np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.large_binary(), len(self), buffers).take(indices)
 
 
-@dataclass
 class WordCache:
     """Words with their ids, found through a sorted array of the words' hashes."""
 
-    words: pa.Array = field(default_factory=_no_values)
-    ids: pa.Array = field(default_factory=_no_values)
-    hashes: np.ndarray = field(default_factory=lambda: np.array([2**64 - 1], np.uint64))
-    entries: np.ndarray = field(default_factory=lambda: np.array([-1], np.int32))
+    def __init__(self):
+        self._words, self._ids = _GrowingColumn(), _GrowingColumn()
+        self._hashes, self._entries = np.array([2**64 - 1], np.uint64), np.array([-1], np.int32)
 
     @property
     def nbytes(self) -> int:
         """The memory in use."""
-        return self.words.nbytes + self.ids.nbytes + self.hashes.nbytes + self.entries.nbytes
+        return sum(part.nbytes for part in (self._words, self._ids, self._hashes, self._entries))
 
     def ids_of(self, words: pa.Array, encode: Callable[[list[str]], Encoded]) -> pa.Array:
         """The ids of distinct words. Those that are new are encoded and remembered."""
         hashes = hash_rows(words)
         order = np.argsort(hashes)
         places = np.empty_like(order)
-        places[order] = np.searchsorted(self.hashes, hashes[order])
-        entries = self.entries[places]
-        known = self.words.take(pa.array(entries, mask=entries < 0))
+        places[order] = np.searchsorted(self._hashes, hashes[order])
+        entries = self._entries[places]
+        known = self._words.take(pa.array(entries, mask=entries < 0))
         new = order[np.asarray(pc.not_equal(known, words).fill_null(True))[order]]
         if len(new):
             unseen = words.take(new)
             ids, offsets = encode(unseen.cast(pa.string()).to_numpy(zero_copy_only=False).tolist())
-            entries[new] = len(self.words) + np.arange(len(new))
-            self.words = pa.concat_arrays([self.words, unseen])
-            self.ids = pa.concat_arrays([self.ids, pack(ids.astype(ID_TYPE), offsets)])
-            self.hashes = np.insert(self.hashes, places[new], hashes[new])
-            self.entries = np.insert(self.entries, places[new], entries[new])
-        return self.ids.take(entries)
+            entries[new] = len(self._words) + np.arange(len(new))
+            self._words.append(*unpack(unseen))
+            self._ids.append(ids.astype(ID_TYPE), offsets)
+            self._hashes = np.insert(self._hashes, places[new], hashes[new])
+            self._entries = np.insert(self._entries, places[new], entries[new])
+        return self._ids.take(entries)
 
 
 @dataclass
