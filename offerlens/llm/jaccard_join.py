@@ -1,8 +1,8 @@
 """Exact near-duplicate groups by the Jaccard similarity of word shingles.
 
 Shingles are ordered by the number of documents that have them, counted over the whole corpus. Each
-document then chooses how far to lengthen its prefix in that order: every further token costs a
-posting list to scan, but lets it demand one more common token before a pair is verified.
+document then chooses how far to lengthen its prefix in that order: every further token has to be compared
+with all its candidates, but lets it demand one more common token before a pair is verified.
 
 Shingles stay inside tasks, which work on chunks of documents. For counting, a chunk sends each of
 its distinct shingles once, so even one that every document has makes no large group.
@@ -27,8 +27,6 @@ from offerlens.llm.union_find import unite
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 MAX_MATCHES = 8
-# What intersecting one token of a candidate costs, with scanning one posting as the unit.
-VERIFICATION_COST = 0.1
 
 CHUNK_BYTES = 2 * 1024 * 1024
 ROW_OVERHEAD_BYTES = 64
@@ -213,13 +211,14 @@ def choose_matches(
     """For each document, the number of prefix matches to demand at the least estimated cost.
 
     ``frequency`` lists the document counts of each one's ``n_shared`` tokens in ascending order.
-    A prefix for ``m`` matches scans the postings of its tokens, and since a candidate takes ``m``
-    of those postings, at most one in ``m`` has to be verified.
+    The cost is in tokens compared: the prefix with every candidate, and the whole set with those
+    that pass. Each of those takes up ``m`` of the other occurrences of the prefix's tokens.
     """
     matches = np.arange(1, MAX_MATCHES + 1)
     overlap, first = _least_overlap(size, percent)[:, None], arrays.offsets_of(n_shared)[:-1, None]
     length = (n_shared[:, None] - overlap + matches).clip(0, n_shared[:, None])
     postings = np.concatenate([[0], np.cumsum(frequency - 1, dtype=np.float64)])
-    scanned = postings[first + length] - postings[first]
-    cost = scanned * (1 + VERIFICATION_COST * size[:, None] / matches)
+    occurrences = postings[first + length] - postings[first]
+    n_candidates = occurrences[:, :1]
+    cost = n_candidates * length + np.minimum(n_candidates, occurrences / matches) * size[:, None]
     return 1 + np.where(matches <= overlap, cost, np.inf).argmin(axis=1)

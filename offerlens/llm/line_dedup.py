@@ -55,7 +55,6 @@ def dedupe_lines(
             link_rest=lambda unsettled: _link_tiles(unsettled.join(texts, "node"), percent),
             connect=unite,
             leader_rank=F.lit(0),
-            pairs_are_final=True,
         )
         labels = bucket_components(postings, linker, store)
         survivors = (

@@ -38,8 +38,6 @@ class Linker:
     connect: Callable[[DataFrame], DataFrame]
     # Of the postings in a bucket, one with the lowest value leads first.
     leader_rank: Column
-    # Whether ``link_pairs`` judges each pair by itself, so that a leader need not be tried again.
-    pairs_are_final: bool
 
 
 def bucket_components(postings: DataFrame, linker: Linker, store: Store) -> DataFrame:
@@ -56,8 +54,7 @@ def bucket_components(postings: DataFrame, linker: Linker, store: Store) -> Data
         led = _with_leaders(unsettled, rank)
         links = linker.link_pairs(led.where("component != other_component"))
         labels = _relabel(labels, store(links), linker)
-        rest = led.where("node != other_node") if linker.pairs_are_final else unsettled
-        unsettled = store(_unsettled(rest.select(columns), labels))
+        unsettled = store(_unsettled(led.where("node != other_node").select(columns), labels))
 
         sizes = unsettled.groupBy("bucket").agg(
             F.count("*").alias("n"), F.count_if("is_outside").alias("n_outside")

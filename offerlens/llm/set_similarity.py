@@ -3,6 +3,9 @@
 Let every set be listed in one global order. If two sets of sizes ``a`` and ``b`` share at least
 ``k`` tokens, their first ``m`` common tokens lie among the first ``a - k + m`` of one and the first
 ``b - k + m`` of the other (Wang, Li and Feng, "Can We Beat the Prefix Filtering?", 2012).
+
+Pairs meet through the prefixes for one match. They must then show all the matches that they asked
+for in their lengthened prefixes, and only those that do have their whole sets compared.
 """
 
 from __future__ import annotations
@@ -49,9 +52,13 @@ def group_similar_sets(
         .select("node", "size", "matches", "tokens")
         .join(copies.select(F.col("original").alias("node")), "node", "left_semi")
     )
+    asks_for_more = not candidates.where("matches > 1").isEmpty()
 
     def link_pairs(pairs: DataFrame) -> DataFrame:
-        return _verify(_with_enough_matches(pairs, percent), candidates, percent)
+        pairs = _with_first_match(pairs, percent)
+        if asks_for_more:
+            pairs = _with_enough_matches(pairs, candidates, percent)
+        return _verify(pairs, candidates, percent)
 
     def link_rest(unsettled: DataFrame) -> DataFrame:
         outside, members = tiles(unsettled, F.lit(1), POSTINGS_PER_TILE)
@@ -59,69 +66,74 @@ def group_similar_sets(
         once = "component != other_component AND (NOT other_is_outside OR node < other_node)"
         return link_pairs(outside.join(members, "tile").where(once))
 
-    linker = Linker(link_pairs, link_rest, connect, F.col("position"), pairs_are_final=False)
+    linker = Linker(link_pairs, link_rest, connect, F.col("position"))
     labels = bucket_components(store(_postings(candidates, percent, partitions)), linker, store)
     members = with_totals(sets.drop("tokens", "matches"), copies, "identity", "left")
     members = members.withColumn("original", F.coalesce("original", "node"))
     return _name_groups(store(with_components(members, labels, "original")))
 
 
-def _within_reach(side: str, other_size: str, matches: Column, percent: int) -> Column:
-    """Whether a posting lies early enough in its list to count for a partner of that size."""
-    size, position = F.col(f"{side}size"), F.col(f"{side}position")
-    greatest_overlap = size - position + matches - 1
-    return greatest_overlap * (100 + percent) >= (size + F.col(other_size)) * percent
+def _needed_overlap(size: str, other_size: str, percent: int) -> Column:
+    return F.expr(f"(({size} + {other_size}) * {percent} + {99 + percent}) div {100 + percent}")
+
+
+def _prefix(tokens: str, n_shared: Column, overlap: Column, matches: Column | int) -> Column:
+    return F.slice(tokens, 1, F.greatest(n_shared - overlap + matches, F.lit(0)).cast("int"))
 
 
 def _postings(sets: DataFrame, percent: int, partitions: Column | None) -> DataFrame:
-    """A row for each prefix token that could count for some other set in its bucket."""
-    length = F.size("tokens") - F.ceil(F.col("size") * percent / 100) + F.col("matches")
+    """A row for each token that could be a set's first match with another set in its bucket."""
+    n_shared = F.size("tokens")
+    prefix = _prefix("tokens", n_shared, F.ceil(F.col("size") * percent / 100), 1)
     postings = sets.select(
-        "node",
-        "size",
-        "matches",
-        (F.col("size") - F.size("tokens")).alias("n_unique"),
-        F.slice("tokens", 1, length.cast("int")).alias("prefix"),
-    ).select("*", F.posexplode("prefix").alias("index", "bucket"))
+        "node", "size", n_shared.alias("n_shared"), F.posexplode(prefix).alias("index", "bucket")
+    )
     if partitions is not None:
         postings = postings.withColumn("partition", F.explode(partitions))
         postings = postings.withColumn("bucket", F.xxhash64("bucket", "partition"))
-    postings = postings.selectExpr(
-        "bucket", "node", "size", "matches", "n_unique + index AS position"
-    )
+    postings = postings.selectExpr("bucket", "node", "size", "size - n_shared + index AS position")
     buckets = postings.groupBy("bucket").agg(F.min("size").alias("least"), F.count("*").alias("n"))
     return (
         with_totals(postings, buckets.where("n > 1"), "bucket")
-        .where(_within_reach("", "least", F.col("matches"), percent))
+        .where(F.expr("size - position") >= _needed_overlap("size", "least", percent))
         .select(postings.columns)
     )
 
 
-def _with_enough_matches(pairs: DataFrame, percent: int) -> DataFrame:
-    """From a row per pair and common prefix token, the pairs that have as many as they need."""
-    matches = F.least("matches", "other_matches")
+def _with_first_match(pairs: DataFrame, percent: int) -> DataFrame:
+    """The distinct pairs that have a common token with enough others left after it."""
+    tokens_left = F.expr("least(size - position, other_size - other_position)")
     return (
-        pairs.where(f"100 * least(size, other_size) >= {percent} * greatest(size, other_size)")
-        .where(_within_reach("", "other_size", matches, percent))
-        .where(_within_reach("other_", "size", matches, percent))
-        .groupBy(
-            F.greatest("node", "other_node").alias("node"),
-            F.least("node", "other_node").alias("other"),
-        )
-        .agg((F.count("*") >= F.min(matches)).alias("is_candidate"))
-        .where("is_candidate")
+        pairs.where(tokens_left >= _needed_overlap("size", "other_size", percent))
+        .selectExpr("greatest(node, other_node) AS node", "least(node, other_node) AS other_node")
+        .distinct()
     )
 
 
-def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    others = sets.selectExpr("node AS other", "size AS other_size", "tokens AS other_tokens")
-    overlap = F.size(F.array_intersect("tokens", "other_tokens")).cast("long")
-    return (
-        pairs.join(sets.select("node", "size", "tokens"), "node")
-        .join(others, "other")
-        .where(overlap * (100 + percent) >= (F.col("size") + F.col("other_size")) * percent)
-        .select("node", "other")
+def _with_enough_matches(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose lengthened prefixes share as many tokens as the less demanding one asks."""
+    n_shared = F.size("tokens")
+    longest = _prefix("tokens", n_shared, F.ceil(F.col("size") * percent / 100), F.col("matches"))
+    prefixes = sets.withColumns({"n_shared": n_shared, "prefix": longest}).drop("tokens")
+    overlap = _needed_overlap("size", "other_size", percent)
+    matches = F.least("matches", "other_matches")
+    own, other = (
+        _prefix(f"{side}prefix", F.col(f"{side}n_shared"), overlap, matches)
+        for side in ("", "other_")
     )
+    return _pairs_where(pairs, prefixes, F.size(F.array_intersect(own, other)) >= matches)
+
+
+def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    overlap = F.size(F.array_intersect("tokens", "other_tokens"))
+    links = _pairs_where(pairs, sets, overlap >= _needed_overlap("size", "other_size", percent))
+    return links.toDF("node", "other")
+
+
+def _pairs_where(pairs: DataFrame, sets: DataFrame, condition: Column) -> DataFrame:
+    others = sets.toDF(*[f"other_{name}" for name in sets.columns])
+    both = pairs.join(sets, "node").join(others, "other_node")
+    return both.where(condition).select("node", "other_node")
 
 
 def _name_groups(members: DataFrame) -> DataFrame:

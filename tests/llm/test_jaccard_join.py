@@ -59,7 +59,6 @@ def test_thresholds_chains_and_odd_rows(spark):
 def test_links_that_no_leader_finds(spark, monkeypatch, percent):
     monkeypatch.setattr(set_similarity, "POSTINGS_PER_TILE", 16)
     monkeypatch.setattr(jaccard_join, "CHUNK_BYTES", 4000)
-    monkeypatch.setattr(jaccard_join, "VERIFICATION_COST", 5)
     rng = random.Random(percent)
     words = [f"w{n}" for n in range(85 - percent + 8)]
     rows = [(n, " ".join(rng.sample(words, rng.randint(1, 11)))) for n in range(400)]
