@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import re
 
 import pytest
 
@@ -11,6 +12,13 @@ from tests.compare import assert_matches_sql, physical_plan
 
 QUERIES = catalogue()
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+# These need an algorithm that column expressions lack, and run it on whole batches.
+USING_PYTHON = (
+    "best_value_offers",
+    "comparable_machines",
+    "spot_bid_backtest",
+    "spot_time_to_outbid",
+)
 
 
 @pytest.mark.parametrize("name", QUERIES)
@@ -24,6 +32,7 @@ def test_query_gives_the_stated_result(
         result = QUERIES[name](spark, folders[market])
         plan = physical_plan(result)
         assert not [step for step in UNSCALABLE_STEPS if step in plan]
+        assert name in USING_PYTHON or not re.search("InArrow|InPandas|EvalPython", plan)
         sql = getattr(inspect.getmodule(QUERIES[name]), f"{name.upper()}_SQL", None)
         return assert_matches_sql(result, sql, folders[market]) if sql else len(result.toArrow())
 
