@@ -14,7 +14,13 @@ from offerlens.plans import inputs
 from offerlens.plans.inputs import WITH_HISTORY
 from offerlens.schema import CLEAN_KEY, CSV_HEADER, OFFER_FIELDS, Field
 from offerlens.session import scratch_folder
-from offerlens.sources.daily_files import classify_lines, typed_offers
+from offerlens.sources.daily_files import (
+    RECORD_RULES,
+    classify_lines,
+    parse_files,
+    parsed_offers,
+    typed_offers,
+)
 from offerlens.sources.tables import read_table
 
 
@@ -141,7 +147,8 @@ UNION ALL BY NAME SELECT * EXCLUDE (day) FROM ({LOAD_DAILY_CSV_SQL})
 
 def union_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every observation there is, from the history and the daily files, repeats included."""
-    from_files = typed_offers(classify_lines(_current_files(spark, data_dir))).drop("day")
+    parsed = parse_files(_current_files(spark, data_dir), RECORD_RULES)
+    from_files = parsed_offers(parsed).drop("day")
     return cleaning.union_snapshots(inputs.offers(spark, data_dir), from_files)
 
 
