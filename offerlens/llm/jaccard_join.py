@@ -1,8 +1,8 @@
 """Exact near-duplicate groups by the Jaccard similarity of word shingles.
 
 Shingles are ordered by the number of documents that have them, counted over the whole corpus. Each
-document then chooses how far to lengthen its prefix in that order: every further token has to be compared
-with all its candidates, but lets it demand one more common token before a pair is verified.
+document then chooses how far to lengthen its prefix in that order: every further token has to be
+compared with all its candidates, but lets it demand one more match before a pair is verified.
 
 Shingles stay inside tasks, which work on chunks of documents. For counting, a chunk sends each of
 its distinct shingles once, so even one that every document has makes no large group.

@@ -2,11 +2,17 @@ from __future__ import annotations
 
 import duckdb
 import pytest
+from hypothesis import HealthCheck, settings
 from tokenizers import Tokenizer
 
 from offerlens.llm.queries import WORD_TOKENIZER
 from offerlens.llm.tokenizing import load_encoder, tokenizer_file
 
+settings.register_profile(
+    "repeatable", deadline=None, derandomize=True, suppress_health_check=[HealthCheck.too_slow]
+)
+settings.load_profile("repeatable")
+
 
 @pytest.fixture(scope="session")
 def encoder():

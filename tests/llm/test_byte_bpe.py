@@ -8,7 +8,7 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 import tiktoken
-from hypothesis import example, given, settings
+from hypothesis import example, given
 from hypothesis import strategies as st
 
 from offerlens.llm import byte_bpe, queries
@@ -41,7 +41,6 @@ def as_lists(encoder: WordEncoder, texts: list[str]) -> list[list[int]]:
     return [ids[start:stop].tolist() for start, stop in zip(offsets, offsets[1:])]
 
 
-@settings(deadline=None, database=None, derandomize=True)
 @given(texts=TEXTS)
 @example(texts=["\n\n", "0", "\xa0 ", "a"])
 def test_any_text_is_encoded_as_by_the_libraries(

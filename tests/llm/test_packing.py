@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from offerlens.llm import queries
@@ -39,7 +39,6 @@ def assert_gapless(pieces: list[dict], sequence_length: int) -> None:
     assert all(0 < p["length"] <= sequence_length - p["offset"] for p in pieces)
 
 
-@settings(deadline=None, database=None)
 @given(st.lists(QUEUES, min_size=1, max_size=6))
 def test_the_schedule_is_that_of_serving_turn_by_turn(queues):
     sizes, weights = map(np.array, zip(*queues))

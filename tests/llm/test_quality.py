@@ -4,7 +4,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from offerlens.llm import queries
@@ -13,7 +13,7 @@ from offerlens.llm.quality import REPORTED, assess_quality, train_quality_model
 from offerlens.llm.text_statistics import count_statistics
 from tests.compare import assert_same_rows
 from tests.llm import corpora
-from tests.llm.corpora import ODD_ROWS, documents, prose, records
+from tests.llm.corpora import ODD_ROWS, documents, records
 
 PARTS = [*"ab é#\n\r\xa0", "a a a a ", "a b a b a b\n"]
 TEXTS = st.lists(st.none() | st.lists(st.sampled_from(PARTS), max_size=40).map("".join), min_size=1)
@@ -29,7 +29,6 @@ def brute_force(text: str | None) -> list[int]:
     return [len(words), n_chars, n_symbols, len(lines) - len(set(lines)), len(repeated)]
 
 
-@settings(deadline=None, database=None)
 @given(TEXTS)
 def test_statistics_as_brute_force(texts):
     counts = count_statistics(pa.array(texts, pa.string()))

@@ -7,7 +7,7 @@ from os.path import commonprefix
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from offerlens.llm import queries
@@ -48,7 +48,6 @@ def assert_as_brute_force(rows: list[dict], window: int) -> None:
         assert row["n_removed"] == sum(stop - start for start, stop in spans)
 
 
-@settings(deadline=None, database=None)
 @given(FEW_BYTES, st.sampled_from([1, 7, 8, 20, 1000]))
 def test_suffixes_are_sorted_to_the_depth_with_their_common_prefixes(text, depth):
     data = np.frombuffer(text, np.uint8)
@@ -59,7 +58,6 @@ def test_suffixes_are_sorted_to_the_depth_with_their_common_prefixes(text, depth
     assert common_prefixes(data, order, depth).tolist() == shared
 
 
-@settings(deadline=None, database=None)
 @given(st.lists(st.sets(st.binary(min_size=2, max_size=2), min_size=1), min_size=1, max_size=6))
 def test_merging_finds_the_keys_of_several_runs(runs):
     keys = [key for run in runs for key in sorted(run)]

@@ -5,7 +5,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from offerlens.llm import pfor, queries
@@ -19,7 +19,6 @@ from tests.llm.corpora import ODD_ROWS, documents, prose, records
 VALUES = st.integers(0, 3) | st.integers(0, 2**32 - 1) | st.just(2**32 - 1)
 
 
-@settings(deadline=None, database=None)
 @given(st.lists(VALUES, min_size=1, max_size=400), st.sampled_from([1, 50, 95, 100]))
 def test_blocks_round_trip(values, percentile):
     data, sizes = pfor.encode_blocks(np.array(values), percentile)
