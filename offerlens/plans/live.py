@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offerlens.operators.cleaning import single_config
 from offerlens.plans.collection import FEED_HEALTH_SQL, PARSE_RESPONSES_SQL
 from offerlens.plans.inputs import STORED_FIELDS, WITH_HISTORY, percentiles_sql
 from offerlens.plans.preparation import OBSERVATION
