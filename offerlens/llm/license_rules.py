@@ -32,8 +32,10 @@ _NO_FURTHER_TERM = rf"(?! (?:{_NON_COMMERCIAL}|{_SHARE_ALIKE}|{_NO_DERIVATIVES})
 LICENSE_NAMES = {
     "AGPL-3.0": rf"(?:affero general public license|agpl){_VERSION}v?3",
     "Apache-2.0": rf"apache(?: software)?(?: license)?{_VERSION}2",
+    "Artistic-2.0": rf"artistic(?: license)?{_VERSION}2",
     "BSD-2-Clause": "(?:bsd 2 clause|2 clause bsd|simplified bsd)",
     "BSD-3-Clause": "(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd)",
+    "BSL-1.0": r"(?:boost software license|bsl 1\.0)",
     "CC-BY": f"{_CREATIVE_COMMONS}{_NO_FURTHER_TERM}",
     "CC-BY-NC": f"{_CREATIVE_COMMONS} {_NON_COMMERCIAL}{_NO_FURTHER_TERM}",
     "CC-BY-NC-ND": f"{_CREATIVE_COMMONS} {_NON_COMMERCIAL} {_NO_DERIVATIVES}",
@@ -41,6 +43,9 @@ LICENSE_NAMES = {
     "CC-BY-ND": f"{_CREATIVE_COMMONS} {_NO_DERIVATIVES}",
     "CC-BY-SA": f"{_CREATIVE_COMMONS} {_SHARE_ALIKE}",
     "CC0-1.0": "(?:cc0|creative commons zero)",
+    "EPL-1.0": rf"(?:eclipse public license|epl){_VERSION}1",
+    "EPL-2.0": rf"(?:eclipse public license|epl){_VERSION}2",
+    "GFDL-1.3": rf"(?:gnu free documentation license|gfdl){_VERSION}1\.3",
     "GPL-2.0": rf"(?:gnu general public license|gpl){_VERSION}v?2",
     "GPL-3.0": rf"(?:gnu general public license|gpl){_VERSION}v?3",
     "ISC": "isc(?= license| or | and |$)",
@@ -48,7 +53,9 @@ LICENSE_NAMES = {
     "LGPL-3.0": rf"(?:lesser general public license|lgpl){_VERSION}v?3",
     "MIT": "mit(?= license| or | and |$)",
     "MPL-2.0": rf"(?:mozilla public license|mpl){_VERSION}2",
+    "ODbL-1.0": "(?:open database license|odbl)",
     "Unlicense": "unlicense",
+    "Zlib": "zlib(?= license| or | and |$)",
 }
 
 # Identifiers of sentences. A sentence may have several, such as a grant of two licences.
@@ -62,11 +69,18 @@ SENTENCES = {
     "MitPermission": "permission is hereby granted free of charge to any person obtaining a copy",
     "MitKeepNotice": "copyright notice and this permission notice shall be included in all copies",
     "IscPermission": "permission to use copy modify and(?: or)? distribute this software for any",
+    "IscKeepNotice": "copyright notice and this permission notice appear in all copies",
     "BsdPermission": "redistribution and use in source and binary forms with or without",
     "BsdSource": "redistributions of source code must retain the above copyright notice",
     "BsdBinary": "redistributions in binary form must reproduce the above copyright notice",
     "BsdAdvertising": "all advertising materials mentioning features or use of this software",
     "BsdEndorsement": "used to endorse or promote products derived from this software",
+    "BoostPermission": "permission is hereby granted free of charge to any person or organization",
+    "BoostKeepNotice": "copyright notices in the software and this entire statement",
+    "ZlibPermission": "permission is granted to anyone to use this software for any purpose",
+    "ZlibOrigin": "origin of this software must not be misrepresented",
+    "ZlibAltered": "altered source versions must be plainly marked as such",
+    "UnlicenseFreedom": "anyone is free to copy modify publish use compile sell or distribute",
     "AsIs": r"software is provided(?: \S+){0,12}? as is",
     **{f"Grant:{license}": f"{_GRANT} {name}" for license, name in LICENSE_NAMES.items()},
 }
@@ -94,7 +108,11 @@ RULES = (
     Rule("BSD-2-Clause", ("BsdPermission", "BsdSource", "BsdBinary")),
     Rule("MIT", ("MitPermission", "MitKeepNotice")),
     Rule("MIT-0", ("MitPermission", "AsIs")),
-    Rule("ISC", ("IscPermission", "AsIs")),
+    Rule("ISC", ("IscPermission", "IscKeepNotice")),
+    Rule("0BSD", ("IscPermission", "AsIs")),
+    Rule("BSL-1.0", ("BoostPermission", "BoostKeepNotice")),
+    Rule("Zlib", ("ZlibPermission", "ZlibOrigin", "ZlibAltered")),
+    Rule("Unlicense", ("PublicDomain", "UnlicenseFreedom")),
     *(Rule(license, (f"Grant:{license}",)) for license in LICENSE_NAMES),
     Rule("Public-Domain", ("PublicDomain",)),
     Rule("All-Rights-Reserved", ("RightsReserved",)),

@@ -25,12 +25,29 @@ BSD = [
 ]
 GNU = """You can redistribute it and/or modify it under the terms of the GNU {} as
 published by the Free Software Foundation; either version {} of the License, or any later one."""
+ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or
+without fee is hereby granted{}. THE SOFTWARE IS PROVIDED "AS IS"."""
+KEEP = ", provided that the above copyright notice and this permission notice appear in all copies"
+ZLIB = """Permission is granted to anyone to use this software for any purpose:
+1. The origin of this software must not be misrepresented. An acknowledgment would be appreciated.
+2. Altered source versions must be plainly marked as such."""
+BOOST = """Permission is hereby granted, free of charge, to any person or organization to use it.
+The copyright notices in the Software and this entire statement must be included."""
+UNLICENSE = """This is free and unencumbered software released into the public domain.
+Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software."""
 
 CASES = {
     "wrapped comment": (MIT, ["MIT"]),
     "three clauses": ("\n".join(BSD), ["BSD-3-Clause"]),
     "two clauses": ("\n".join(BSD[:3]), ["BSD-2-Clause"]),
     "clauses out of order": ("\n".join(BSD[::-1]), []),
+    "with a condition": (ISC.format(KEEP), ["ISC"]),
+    "without that condition": (ISC.format(""), ["0BSD"]),
+    "other sentence between clauses": (ZLIB, ["Zlib"]),
+    "opening like another": (BOOST, ["BSL-1.0"]),
+    "more than a dedication": (UNLICENSE, ["Unlicense"]),
+    "version joined to v": ("Made available under the Eclipse Public License v2.0.", ["EPL-2.0"]),
+    "data": ("The map is available under the Open Database License.", ["ODbL-1.0"]),
     "general": (GNU.format("General Public License", 2), ["GPL-2.0"]),
     "lesser": (GNU.format("Lesser General Public License", 2.1), ["LGPL-2.1"]),
     "affero": (GNU.format("Affero General Public License", 3), ["AGPL-3.0"]),
