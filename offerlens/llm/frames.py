@@ -17,6 +17,7 @@ from offerlens.sources import folders
 Store = Callable[[DataFrame], DataFrame]
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 TABLE_OPTIONS = {
     "compression": "zstd",
     "parquet.compression.codec.zstd.level": "1",
@@ -25,15 +26,22 @@ TABLE_OPTIONS = {
 }
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting of the session for the jobs that run in a block."""
+    earlier = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, earlier)
+
+
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     """Once the table is written nothing needs the shuffles behind it, so their files are freed."""
     spark = rows.sparkSession
-    earlier = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
-    try:
+    with setting(spark, SHUFFLE_CLEANUP_SETTING, "true"):
         rows.write.options(**TABLE_OPTIONS).parquet(path)
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, earlier)
     return spark.read.schema(rows.schema).parquet(folders.literal(path))
 
 

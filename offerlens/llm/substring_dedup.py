@@ -19,6 +19,8 @@ from offerlens.llm.passages import MAX_WINDOW_BYTES, candidate_passages
 from offerlens.llm.shards import MAX_ANCHOR_TOTAL, SHARD_BYTES, repeated_spans
 
 MIN_REPEAT_BYTES = 400
+# Near copies compress so well that a small partition can unpack into a very large Arrow batch.
+BATCH_BYTES = "4m"
 CUT = "struct<removed: array<struct<start: long, stop: long>>, n_removed: long, kept_bytes: binary>"
 
 
@@ -48,7 +50,10 @@ def remove_repeats(
             for part in arrays.text_slices(texts, 4 * arrays.SLICE_BYTES):
                 yield cut_spans(texts[part], spans[part], whole_characters)
 
-    with frames.workspace(docs.sparkSession) as store:
+    with (
+        frames.setting(docs.sparkSession, frames.BATCH_BYTES_SETTING, BATCH_BYTES),
+        frames.workspace(docs.sparkSession) as store,
+    ):
         found = candidate_passages(docs, min_bytes, store)
         found = store(found.withColumn("digest", frames.digest(F.concat("segments", "data"))))
         content = ("data", "segments", "home", "home_total")
