@@ -14,11 +14,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlens.operators.cleaning import one_side
+from offerlens.operators.host_logs import with_logged_state
 from offerlens.operators.snapshots import with_calendar
 from offerlens.schema import ASK, BID
 from offerlens.session import checkpoint
 
 CAUSES = ("rental", "outage", "missed")
+# What it means if a host logs this state while its listing is absent.
+LOGGED_CAUSES = {"rented": "rental", "offline": "outage", "listed": "missed"}
 PRIOR_SHARES = (0.6, 0.05, 0.35)
 # For each clue and answer, how likely it is under a rental, an outage and a missed sighting.
 PRIOR_CLUES = {
@@ -146,6 +149,22 @@ def listing_utilisation(clean: DataFrame) -> DataFrame:
     )
 
 
+def audit_causes(absences: DataFrame, logs: DataFrame) -> DataFrame:
+    """Count ``absence_causes`` by their ``cause`` and by the one that hosts logged as they began.
+
+    ``share`` is taken within each logged cause. Absences that the logs do not cover are left out.
+    """
+    n_logged = F.sum("n_absences").over(Window.partitionBy("logged_cause"))
+    return (
+        with_logged_state(absences, logs, "left_ts")
+        .where(F.col("state").isNotNull())
+        .groupBy(F.col("state").alias("logged_cause"), "cause")
+        .agg(F.count("*").alias("n_absences"), F.sum("n_absent").alias("n_snapshots"))
+        .replace(LOGGED_CAUSES, subset="logged_cause")
+        .withColumn("share", F.col("n_absences") / n_logged)
+    )
+
+
 def _fit_mixture(patterns: pa.Table) -> np.ndarray:
     """For each combination of clues, the chance of each cause."""
     counts = patterns["count"].to_numpy()[:, None]

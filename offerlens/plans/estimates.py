@@ -14,9 +14,11 @@ from offerlens.models import (
     price_index,
     shifts,
 )
-from offerlens.operators.cleaning import known_machines, single_config
+from offerlens.operators import host_logs
+from offerlens.operators.cleaning import clean_offers, known_machines, single_config
 from offerlens.plans import inputs
 from offerlens.schema import ASK, BID
+from offerlens.sources.tables import read_table
 
 
 def comparable_machines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +67,12 @@ def market_shift_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     return shifts.detect_shifts(shifts.market_levels(inputs.tracked(spark, data_dir)))
 
 
+def archive_market_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive's weeks of hourly price level and supply, with the lasting shifts marked."""
+    clean = known_machines(clean_offers(read_table(spark, data_dir, "offer_archive")))
+    return shifts.detect_shifts(shifts.market_levels(clean))
+
+
 def absence_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every absence of a listing, judged as a rental, a host outage or a missed sighting."""
     return absences.absence_causes(inputs.tracked(spark, data_dir))
@@ -73,3 +81,31 @@ def absence_causes(spark: SparkSession, data_dir: str) -> DataFrame:
 def absence_cause_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's true utilisation, with outages and missed sightings told from rentals."""
     return absences.listing_utilisation(inputs.tracked(spark, data_dir))
+
+
+def absence_cause_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the causes inferred for absences agree with what the hosts logged."""
+    logs = read_table(spark, data_dir, "host_logs")
+    return absences.audit_causes(absence_causes(spark, data_dir), logs)
+
+
+LOGGED_UTILISATION_SQL = """
+WITH lines AS (
+    SELECT *, (epoch_ms(timestamp) + 59999) // 60000 AS minute FROM host_logs
+), periods AS (
+    SELECT *, lead(minute, 1, minute) OVER (
+        PARTITION BY machine_id, num_gpus ORDER BY timestamp, log_id) - minute AS held
+    FROM lines
+)
+SELECT machine_id, num_gpus,
+    sum(if(state = 'listed', held, 0))::BIGINT AS listed_minutes,
+    sum(if(state = 'rented', held, 0))::BIGINT AS rented_minutes,
+    sum(if(state = 'offline', held, 0))::BIGINT AS offline_minutes,
+    rented_minutes / nullif(rented_minutes + listed_minutes, 0) AS utilisation
+FROM periods GROUP BY machine_id, num_gpus
+"""
+
+
+def logged_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listing's time listed, rented and offline according to its host, and its utilisation."""
+    return host_logs.logged_utilisation(read_table(spark, data_dir, "host_logs"))

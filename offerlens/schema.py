@@ -75,6 +75,7 @@ DAILY_OFFERS = f"side string, day date, timestamp timestamp, {ddl(OFFER_FIELDS)}
 MARKET_OFFERS = f"side string, timestamp timestamp, {ddl(OFFER_FIELDS + SEARCH_FIELDS)}"
 RESPONSES = "response_id bigint, timestamp timestamp, side string, body string, error string"
 LINES = "file_path string, line_no bigint, line_text string"
+HOST_LOGS = "log_id bigint, timestamp timestamp, machine_id bigint, num_gpus int, state string"
 SAVED_SEARCHES = (
     "search_id bigint, side string, gpu_names array<string>, min_disk_space double, "
     "min_duration double, min_reliability double, rentable boolean, verified boolean, "

@@ -13,6 +13,8 @@ TABLE_SCHEMAS = {
     "csv_lines": schema.LINES,
     "mirror_lines": schema.LINES,
     "saved_searches": schema.SAVED_SEARCHES,
+    "offer_archive": schema.OFFERS,
+    "host_logs": schema.HOST_LOGS,
 }
 
 # A backlog is worked off in steps of this size, so that a restart repeats little.

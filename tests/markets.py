@@ -272,6 +272,24 @@ def odd_files(seed: int = 0) -> tuple[dict[str, list[str]], dict[str, list[str]]
     return files, older
 
 
+# Out of time order, with a corrected line, a repeated one, a confirmation and an unknown state.
+ODD_LOGS = [
+    dict(log_id=log_id, timestamp=at(minutes), machine_id=machine, num_gpus=gpus, state=state)
+    for log_id, minutes, machine, gpus, state in [
+        (1, 9.5, 1, 1, "offline"),
+        (4, 9.5, 1, 1, "rented"),
+        (4, 9.5, 1, 1, "rented"),
+        (5, 0, 1, 1, "listed"),
+        (6, 20.1, 1, 1, "rented"),
+        (7, 40, 1, 1, "offline"),
+        (8, 44.9, 1, 1, None),
+        (9, 44.2, 1, 1, "listed"),
+        (12, 60, 1, 1, "rented"),
+        (13, 5, 2, 6, "listed"),
+    ]
+]
+
+
 def write_odd_market(folder: Path, seed: int = 0) -> str:
     """A data folder in which every table has the odd rows that real collection produces."""
     rng = random.Random(seed)
@@ -294,6 +312,8 @@ def write_odd_market(folder: Path, seed: int = 0) -> str:
     return write_tables(
         folder,
         offers=odd_offers(seed),
+        offer_archive=odd_offers(seed + 2),
+        host_logs=ODD_LOGS,
         market_offers=market + market[::50],
         api_responses=odd_responses(seed),
         csv_lines=numbered(files),
