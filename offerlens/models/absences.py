@@ -1,8 +1,8 @@
-"""Why listings vanish: a rental, an outage of the host, or a sighting that the poll missed.
+"""Why listings vanish: a rental, an outage of the machine or host, or a sighting that was missed.
 
 Nobody labels absences, so the causes are learned as the hidden classes of a naive Bayes mixture.
-Spark gathers four clues about each absence and counts their combinations; expectation
-maximisation runs on those counts, of which there are at most 96. Prior beliefs about the clues
+Spark gathers five clues about each absence and counts their combinations; expectation
+maximisation runs on those counts, of which there are at most 384. Prior beliefs about the clues
 start the fit and keep each class tied to its meaning.
 """
 
@@ -33,6 +33,11 @@ PRIOR_CLUES = {
     },
     "spot_side": {"still listed": (0.05, 0.02, 0.85), "gone too": (0.95, 0.98, 0.15)},
     "offer_id": {"changed": (0.50, 0.10, 0.01), "kept": (0.50, 0.90, 0.99)},
+    "rest_of_machine": {
+        "stayed": (0.70, 0.01, 0.90),
+        "came back apart": (0.25, 0.14, 0.07),
+        "came back together": (0.05, 0.85, 0.03),
+    },
     "rest_of_host": {
         "stayed": (0.90, 0.02, 0.90),
         "partly left": (0.08, 0.08, 0.08),
@@ -77,6 +82,13 @@ def _absences(asks: DataFrame) -> DataFrame:
     # A host's only machine says nothing by leaving, but rules an outage out if a bundle stays.
     n_left, n_others = F.col("n_left"), F.col("n_machines") - 1
     others_left = F.when(n_left == 0, 0).otherwise(F.try_divide(n_left - 1, n_others))
+    bundles = Window.partitionBy("machine_id", "ts")
+    returning = Window.partitionBy("machine_id", "ts", "returned_ts")
+    rest_of_machine = (
+        F.when(F.bool_or(n_absent == 0).over(bundles), "stayed")
+        .when(F.count("*").over(returning) > 1, "came back together")
+        .when(F.count("*").over(bundles) > 1, "came back apart")
+    )
     clues = {
         "length": F.when(n_absent == 1, "one poll")
         .when(n_absent <= 3, "a few polls")
@@ -84,12 +96,16 @@ def _absences(asks: DataFrame) -> DataFrame:
         .otherwise("longer"),
         "spot_side": F.when(F.col("seen_on_spot"), "still listed").otherwise("gone too"),
         "offer_id": F.when(F.col("id_changed"), "changed").when(~F.col("id_changed"), "kept"),
+        "rest_of_machine": F.col("rest_of_machine"),
         "rest_of_host": F.when(others_left >= 0.8, "left too")
+        # One machine can go down by itself, so the others staying up is no evidence against that.
+        .when(F.col("rest_of_machine") == "came back together", NO_CLUE)
         .when(others_left >= 0.2, "partly left")
         .when(others_left < 0.2, "stayed"),
     }
     return (
-        asks.where(n_absent > 0)
+        asks.withColumn("rest_of_machine", rest_of_machine)
+        .where(n_absent > 0)
         .join(hosts, ["host_id", "ts"], "left")
         .select(
             "machine_id",

@@ -74,7 +74,7 @@ def archive_market_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def absence_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every absence of a listing, judged as a rental, a host outage or a missed sighting."""
+    """Every absence of a listing, judged as a rental, an outage or a missed sighting."""
     return absences.absence_causes(inputs.tracked(spark, data_dir))
 
 

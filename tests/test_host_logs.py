@@ -34,3 +34,6 @@ def test_inferred_causes_agree_with_the_logs_more_than_any_constant_guess(spark,
     audit = estimates.absence_cause_audit(spark, sample_dir).toArrow().to_pandas()
     agreeing = audit.n_absences[audit.cause == audit.logged_cause].sum()
     assert agreeing > audit.groupby("logged_cause").n_absences.sum().max()
+    # Outages are rare, so the total would hide a model that never finds one.
+    named = audit[audit.cause == "outage"]
+    assert named.n_absences[named.logged_cause == "outage"].sum() > named.n_absences.sum() / 2
