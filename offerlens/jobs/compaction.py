@@ -50,7 +50,7 @@ def compact_offers(
         and unfinished.isdisjoint(batches)
     }
     if scattered:
-        table.replace_folders(_merged(table, scattered, rows_per_file))
+        _merge(table, scattered, rows_per_file)
 
     after = files_by_day(table)
     report = [(*key, key[1] < open_day, len(before[key]), len(after[key])) for key in before]
@@ -66,16 +66,17 @@ def _unfinished(spark: SparkSession, folder: str) -> set[str]:
     return batches("offsets") - batches("commits")
 
 
-def _merged(table: StoredTable, days: dict[Partition, list[str]], rows_per_file: int) -> DataFrame:
-    """These days' rows, dealt out so that each day lies in as few partitions as it needs files."""
-    rows = table.read({(*day, batch) for day, batches in days.items() for batch in batches})
-    counts = rows.groupBy("side", "day").count().collect()
-    n_files = [
-        (side, day, min(-(-count // rows_per_file), len(days[side, str(day)]) - 1))
-        for side, day, count in counts
-    ]
-    # One row per side and day.
-    plan = F.broadcast(table.spark.createDataFrame(n_files, "side string, day date, n_files long"))
-    file = F.pmod(F.xxhash64(*table.columns), F.col("n_files"))
-    dealt = rows.join(plan, ["side", "day"]).repartition("side", "day", file)
-    return dealt.withColumn("batch", F.lit(MERGED_BATCH).cast("bigint"))
+def _merge(table: StoredTable, days: dict[Partition, list[str]], rows_per_file: int) -> None:
+    """Rewrite these days in as few files as they need. One that fits a file is not shuffled."""
+
+    def read(*chosen: Partition) -> DataFrame:
+        return table.read({(*day, batch) for day in chosen for batch in days[day]})
+
+    def merged(day: Partition) -> DataFrame:
+        rows = read(day).withColumn("batch", F.lit(MERGED_BATCH).cast("bigint"))
+        n_files = min(-(-n_rows[day] // rows_per_file), len(days[day]) - 1)
+        return rows.coalesce(1) if n_files == 1 else rows.repartition(n_files)
+
+    counts = read(*days).groupBy("side", "day").count().collect()
+    n_rows = {(side, str(day)): count for side, day, count in counts}
+    table.replace_folders(n_rows, merged)

@@ -85,10 +85,11 @@ class StoredTable:
         ends = [F.timestamp_micros(F.lit(end)) for end in (min(firsts), max(lasts))]
         return self.read(scope).where(F.col(time).between(*ends))
 
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows``."""
+    def append(self, rows: DataFrame, rebalance: bool = True) -> None:
+        """Add ``rows``. Those that are dealt out by partition already need no ``rebalance``."""
         self.recover()
-        self._write(rows.selectExpr(*self.columns), "append")
+        write = self._write if rebalance else self._write_as_dealt
+        write(rows.selectExpr(*self.columns), "append")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the partitions in which ``rows`` belong. They must not come from this table."""
@@ -137,15 +138,24 @@ class StoredTable:
         if changed := self.partitions_of(outdated.union(added)):
             self.rewrite(changed, replaced)
 
-    def replace_folders(self, rows: DataFrame) -> None:
+    def replace_folders(
+        self, parents: Collection[Partition], rows_of: Callable[[Partition], DataFrame]
+    ) -> None:
         """Replace whole parent folders, all partitions that differ only in the last column.
 
-        Each gets as many files as there are partitions of ``rows`` that hold some of its rows.
+        Each is written by a job of its own, with a file for each partition of ``rows_of(parent)``.
         """
+
+        @inheritable_thread_target(self.spark)
+        def stage(parent: Partition) -> None:
+            folder = "/".join(map("{}={}".format, self.partition_by, parent))
+            rows = rows_of(parent).selectExpr(*self.columns).drop(*self.partition_by[:-1])
+            rows.write.parquet(f"{staging}/folders/{folder}")
+
         self.recover()
         with folders.temporary_folder(self.spark, f"{self.path}/_staging") as staging:
-            writer = rows.selectExpr(*self.columns).write.partitionBy(*self.partition_by[:-1])
-            writer.parquet(f"{staging}/folders")
+            with ThreadPoolExecutor(self._concurrent_writes()) as pool:
+                list(pool.map(stage, parents))
             with folders.temporary_folder(self.spark, f"{staging}/publishing"):
                 self._publish(staging)
 
@@ -201,9 +211,15 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         # Rebalancing splits a large partition over many tasks and gives a small one a single file.
-        writer = rows.hint("rebalance", *self.partition_by).write.partitionBy(*self.partition_by)
+        self._write_as_dealt(rows.hint("rebalance", *self.partition_by), mode)
+
+    def _write_as_dealt(self, rows: DataFrame, mode: str) -> None:
+        writer = rows.write.partitionBy(*self.partition_by)
         writer.mode(mode).option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
+    def _concurrent_writes(self) -> int:
+        return max(CONCURRENT_WRITES, self.spark.sparkContext.defaultParallelism)
+
     def _publish(self, staging: str) -> None:
         if folders.exists(self.spark, f"{staging}/rows"):
             self._write(self._staged(staging), "overwrite")
@@ -221,7 +237,7 @@ class StoredTable:
             writer.option("partitionOverwriteMode", "static")
             writer.mode("overwrite").parquet(f"{self.path}/{folder}")
 
-        with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
+        with ThreadPoolExecutor(self._concurrent_writes()) as pool:
             list(pool.map(publish, n_files))
 
     def _staged(self, staging: str) -> DataFrame:

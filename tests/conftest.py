@@ -6,9 +6,12 @@ from contextlib import chdir
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from offerlens.primitives import dealing
 from offerlens.session import build_session
 from tests import markets
+from tests.compare import physical_plan
 
 SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
@@ -46,6 +49,30 @@ def empty_dir(tmp_path_factory) -> str:
     return markets.write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def busy_dir(tmp_path_factory) -> str:
+    return markets.write_busy_market(tmp_path_factory.mktemp("busy"))
+
+
+@pytest.fixture
+def small_tasks(monkeypatch) -> None:
+    """Let a few thousand rows take the paths that millions would."""
+    monkeypatch.setattr(dealing, "ROWS_PER_TASK", 100)
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The physical plan of each frame that is written during a test."""
+    plans, start = [], DataFrameWriter.__init__
+
+    def recorded(writer, rows) -> None:
+        plans.append(physical_plan(rows))
+        start(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", recorded)
+    return plans
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

@@ -290,6 +290,22 @@ ODD_LOGS = [
 ]
 
 
+def write_busy_market(folder: Path) -> str:
+    """Five hours of polls on each of two days: 2,100 rows, with copies and second sightings."""
+    minutes = [day * 1440 + poll * 30 for day in range(2) for poll in range(10)]
+    polls = [
+        offer(side, minute, n or None, (minute + n) % 89 / 100, id=n * 7 % 50)
+        for minute in minutes
+        for side in SIDES
+        for n in range(50)
+    ]
+    rows = in_arrival_order([*polls, *({**row, "dph_total": 9.0} for row in polls[::40])])
+    rows += rows[:2000:40]
+    pulled = csv_file(offer("ask", 1440, n, 0.5) for n in range(300))
+    lines = numbered({"2024-01-02-asks.csv": pulled})
+    return write_tables(folder, offers=rows[::-1], market_offers=rows, csv_lines=lines)
+
+
 def write_odd_market(folder: Path, seed: int = 0) -> str:
     """A data folder in which every table has the odd rows that real collection produces."""
     rng = random.Random(seed)
