@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from offerlens.functions.decimals import nan_to_null, round_fixed
 from offerlens.functions.times import MINUTE, floor_time, utc_day
+from offerlens.primitives.dealing import collapse_by_key
 from offerlens.schema import OFFER_FIELDS, PAIR_KEY, STANDARD_GPU_COUNTS, Field
 
 
@@ -92,18 +93,22 @@ def with_arrival_order(offers: DataFrame) -> DataFrame:
 def dedupe_offers(aligned: DataFrame, whole_rows: bool = False) -> DataFrame:
     """Keep the first arrival, the lowest ``seq``, of each listing and minute.
 
-    Rows with equal ``seq`` must be copies. Repeats collapse before the shuffle, and columns that
+    Rows with equal ``seq`` must be copies. They are counted first, which runs a job. Columns that
     the caller does not use are never read. An aggregate per column is fastest for the few columns
     of an analysis; ask for ``whole_rows`` when most are kept, as a ranking is then twice as fast.
     """
-    aligned = with_arrival_order(aligned)
-    key = [*PAIR_KEY, "side"]
-    if whole_rows:
+
+    def ranked(rows: DataFrame) -> DataFrame:
         arrival = F.row_number().over(Window.partitionBy(*key).orderBy("seq"))
-        return aligned.withColumn("arrival", arrival).where("arrival = 1").drop("arrival")
-    others = [name for name in aligned.columns if name not in (*key, "seq")]
-    firsts = [F.expr(f"min_by(`{name}`, seq) AS `{name}`") for name in others]
-    return aligned.groupBy(*key).agg(F.min("seq").alias("seq"), *firsts)
+        return rows.withColumn("arrival", arrival).where("arrival = 1").drop("arrival")
+
+    def aggregated(rows: DataFrame) -> DataFrame:
+        others = [name for name in rows.columns if name not in (*key, "seq")]
+        firsts = [F.expr(f"min_by(`{name}`, seq) AS `{name}`") for name in others]
+        return rows.groupBy(*key).agg(F.min("seq").alias("seq"), *firsts)
+
+    key = [*PAIR_KEY, "side"]
+    return collapse_by_key(with_arrival_order(aligned), key, ranked if whole_rows else aggregated)
 
 
 def unit_price(offers: DataFrame) -> DataFrame:

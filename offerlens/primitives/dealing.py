@@ -6,11 +6,40 @@ them, all of which a sort, or an aggregate by a nearly unique key, then keeps in
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 ROWS_PER_TASK = 250_000
+# Keys are counted in this many buckets, so the count stays small however many keys there are.
+BUCKETS = 1024
+
+Collapse = Callable[[DataFrame], DataFrame]
 
 
 def tasks_for(rows: DataFrame, n_rows: int) -> int:
     """Enough tasks for ``n_rows`` of these rows, and to keep every core busy."""
     return max(-(-n_rows // ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def collapse_by_key(rows: DataFrame, key: Sequence[str], collapse: Collapse) -> DataFrame:
+    """``collapse(rows)`` in tasks of a bounded size. The rows are counted first, which runs a job.
+
+    ``collapse`` drops the repeats within each ``key``, and changes nothing when applied again.
+    """
+    rows, n_rows = _thinned(rows, key, collapse)
+    if n_rows > ROWS_PER_TASK:
+        rows = rows.repartition(tasks_for(rows, n_rows), *key)
+    return collapse(rows)
+
+
+def _thinned(rows: DataFrame, key: Sequence[str], collapse: Collapse) -> tuple[DataFrame, int]:
+    """Collapse the keys that would crowd a task before they are shuffled, and count all rows."""
+    bucket = F.pmod(F.xxhash64(*key), F.lit(BUCKETS))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    n_rows = sum(sizes.values())
+    if crowded := [n for n, size in sizes.items() if size > n_rows / BUCKETS + ROWS_PER_TASK]:
+        is_crowded = bucket.isin(crowded)
+        rows = rows.where(~is_crowded).unionByName(collapse(rows.where(is_crowded)))
+    return rows, n_rows

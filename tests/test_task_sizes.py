@@ -2,19 +2,29 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from offerlens.jobs.compaction import compact_offers
-from offerlens.operators.cleaning import with_day
-from offerlens.plans import inputs
+from offerlens.operators.cleaning import clean_offers, with_day
+from offerlens.plans import inputs, preparation
 from offerlens.sources.stored_table import StoredTable
 from offerlens.streaming.collector import COLLECTED_OFFERS, LAYOUT
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows, physical_plan
+from tests.markets import offer, offers_frame
 
 pytestmark = pytest.mark.usefixtures("small_tasks")
 
 
+def assert_dealt_before_held(plan: str) -> None:
+    """No sort or aggregate holds a whole input split, and 2,100 rows go to 21 tasks or more."""
+    first_stage = plan.rpartition("Exchange")[2]
+    assert not re.search("Sort|Aggregate", first_stage)
+    assert int(re.search(r"(\d+)\), REPARTITION_BY_NUM", first_stage)[1]) >= 21
+
+
 @pytest.mark.parametrize(("rows_per_file", "n_files"), [(1000, 1), (200, 3)])
 def test_compaction_shuffles_only_days_of_several_files(
     spark, tmp_path, busy_dir, written_plans, rows_per_file, n_files
@@ -27,3 +37,18 @@ def test_compaction_shuffles_only_days_of_several_files(
     assert {"Exchange" in plan for plan in written_plans} == {False, n_files > 1}
     assert_same_rows(report.drop("side", "day"), [(True, 5, n_files), (False, 5, 5)] * 2)
     assert_same_rows(table.read().drop("batch"), offers.select(*table.columns).drop("batch"))
+
+
+def test_the_clean_table_is_ranked_in_bounded_tasks(spark, busy_dir, written_plans):
+    result = preparation.clean_offers(spark, busy_dir)
+    assert_matches_sql(result, preparation.CLEAN_OFFERS_SQL, busy_dir)
+    assert_dealt_before_held(written_plans[0])
+
+
+@pytest.mark.parametrize("whole_rows", [False, True])
+def test_a_crowded_listing_collapses_before_it_is_dealt_out(spark, whole_rows):
+    rows = [offer("ask", 0, n if n % 2 else None, n / 100) for n in range(600)]
+    clean = clean_offers(offers_frame(spark, rows), whole_rows=whole_rows)
+    expected = [(None, 0.0), *((n, n / 100) for n in range(1, 600, 2))]
+    assert_same_rows(clean.select("machine_id", "dph_total"), expected)
+    assert re.search("partial_min|1, Partial", physical_plan(clean).rpartition("Exchange")[2])
