@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from offerlens.jobs.compaction import compact_offers
 from offerlens.operators.cleaning import clean_offers, with_day
-from offerlens.plans import inputs, preparation
+from offerlens.plans import inputs, live, preparation
 from offerlens.sources.stored_table import StoredTable
 from offerlens.streaming.collector import COLLECTED_OFFERS, LAYOUT
 from tests.compare import assert_matches_sql, assert_same_rows, physical_plan
@@ -52,3 +52,9 @@ def test_a_crowded_listing_collapses_before_it_is_dealt_out(spark, whole_rows):
     expected = [(None, 0.0), *((n, n / 100) for n in range(1, 600, 2))]
     assert_same_rows(clean.select("machine_id", "dph_total"), expected)
     assert re.search("partial_min|1, Partial", physical_plan(clean).rpartition("Exchange")[2])
+
+
+def test_a_large_batch_is_ranked_in_bounded_tasks(spark, busy_dir, written_plans):
+    result = live.stream_clean_offers(spark, busy_dir)
+    assert_matches_sql(result, live.STREAM_CLEAN_OFFERS_SQL, busy_dir)
+    assert_dealt_before_held(written_plans[0])
