@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from offerlens.jobs.compaction import compact_offers
 from offerlens.operators.cleaning import clean_offers, with_day
-from offerlens.plans import inputs, live, preparation
+from offerlens.plans import files, inputs, live, preparation
 from offerlens.sources.stored_table import StoredTable
 from offerlens.streaming.collector import COLLECTED_OFFERS, LAYOUT
 from tests.compare import assert_matches_sql, assert_same_rows, physical_plan
@@ -58,3 +58,11 @@ def test_a_large_batch_is_ranked_in_bounded_tasks(spark, busy_dir, written_plans
     result = live.stream_clean_offers(spark, busy_dir)
     assert_matches_sql(result, live.STREAM_CLEAN_OFFERS_SQL, busy_dir)
     assert_dealt_before_held(written_plans[0])
+
+
+def test_a_merge_ranks_history_and_files_in_bounded_tasks(spark, busy_dir, written_plans):
+    result = files.merge_files_into_history(spark, busy_dir)
+    assert_matches_sql(result, files.MERGE_FILES_INTO_HISTORY_SQL, busy_dir)
+    history, from_files = written_plans
+    assert_dealt_before_held(history)
+    assert "REPARTITION_BY_NUM" in from_files and "1, Partial" not in from_files
