@@ -35,7 +35,7 @@ def search_and_collect(
 
 def export_history_csv(offers: DataFrame, folder: str) -> DataFrame:
     """Write each observation once, in arrival order, as daily CSV files; return their manifest."""
-    write_offer_csv(offers.distinct(), folder, mode="overwrite", order=["seq"])
+    write_offer_csv(offers, folder, mode="overwrite", order=["seq"], distinct=True)
     return manifest(offers.sparkSession, folder)
 
 

@@ -34,6 +34,20 @@ def collapse_by_key(rows: DataFrame, key: Sequence[str], collapse: Collapse) ->
     return collapse(rows)
 
 
+def deal_in_order(rows: DataFrame, key: Sequence[str], distinct: bool = False) -> DataFrame:
+    """The rows in ranges of ``key`` of a bounded size. They are counted first, which runs a job.
+
+    Copies fall into the same range, so dropping them with ``distinct`` takes no second shuffle.
+    """
+    if distinct:
+        rows, n_rows = _thinned(rows, key, lambda copies: copies.distinct())
+    else:
+        n_rows = rows.count()
+    n_tasks = [tasks_for(rows, n_rows)] if n_rows > ROWS_PER_TASK else []
+    dealt = rows.repartitionByRange(*n_tasks, *key)
+    return dealt.distinct() if distinct else dealt
+
+
 def _thinned(rows: DataFrame, key: Sequence[str], collapse: Collapse) -> tuple[DataFrame, int]:
     """Collapse the keys that would crowd a task before they are shuffled, and count all rows."""
     bucket = F.pmod(F.xxhash64(*key), F.lit(BUCKETS))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from offerlens.functions.csv_text import quote
 from offerlens.functions.decimals import format_fixed, format_plain
 from offerlens.functions.times import format_instant, utc_day
+from offerlens.primitives.dealing import deal_in_order
 from offerlens.schema import CSV_COLUMNS, CSV_HEADER, OFFER_FIELDS, Field
 from offerlens.sources import folders
 from offerlens.sources.tables import without_nan
@@ -63,14 +64,19 @@ def write_text(
 
 
 def write_offer_csv(
-    offers: DataFrame, folder: str, mode: str = "append", order: Sequence[str] = ("timestamp", "id")
+    offers: DataFrame,
+    folder: str,
+    mode: str = "append",
+    order: Sequence[str] = ("timestamp", "id"),
+    distinct: bool = False,
 ) -> None:
     """Append offers to the daily files or, with ``overwrite``, replace the days they fall on.
 
-    A large day is cut into several files, which follow each other in ``order`` too.
+    A large day is cut into several files, which follow each other in ``order`` too. With
+    ``distinct``, rows that are equal in every column are written once.
     """
     days = offers.withColumn("day", utc_day("timestamp"))
-    text = offer_text(days.repartitionByRange(*BY_SIDE_AND_DAY, *order))
+    text = offer_text(deal_in_order(days, [*BY_SIDE_AND_DAY, *order], distinct))
     write_text(text, folder, mode, BY_SIDE_AND_DAY, order)
 
 

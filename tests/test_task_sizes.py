@@ -7,12 +7,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from offerlens.jobs import publish
 from offerlens.jobs.compaction import compact_offers
 from offerlens.operators.cleaning import clean_offers, with_day
-from offerlens.plans import files, inputs, live, preparation
+from offerlens.plans import collection, files, inputs, live, preparation
 from offerlens.sources.stored_table import StoredTable
 from offerlens.streaming.collector import COLLECTED_OFFERS, LAYOUT
-from tests.compare import assert_matches_sql, assert_same_rows, physical_plan
+from tests.compare import assert_matches_sql, assert_same_rows, physical_plan, stored_files
 from tests.markets import offer, offers_frame
 
 pytestmark = pytest.mark.usefixtures("small_tasks")
@@ -66,3 +67,19 @@ def test_a_merge_ranks_history_and_files_in_bounded_tasks(spark, busy_dir, writt
     history, from_files = written_plans
     assert_dealt_before_held(history)
     assert "REPARTITION_BY_NUM" in from_files and "1, Partial" not in from_files
+
+
+def test_an_export_drops_copies_and_orders_lines_in_one_shuffle(
+    spark, tmp_path, busy_dir, written_plans
+):
+    offers = inputs.offers(spark, busy_dir)
+    manifest = publish.export_history_csv(offers, str(tmp_path))
+    assert_matches_sql(manifest, collection.EXPORT_HISTORY_CSV_SQL, busy_dir)
+    (plan,) = written_plans
+    assert plan.count("Exchange") == 1
+    assert_dealt_before_held(plan)
+
+    parts = sorted(stored_files(tmp_path / "side=ask" / "day=2024-01-01"))
+    ids = [int(line.split(",")[1]) for part in parts for line in part.read_text().splitlines()[1:]]
+    day = with_day(offers).where("side = 'ask' AND day = DATE '2024-01-01'").distinct()
+    assert len(parts) > 1 and ids == [row.id for row in day.orderBy("seq").collect()]
