@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from offerlens.jobs import publish
 from offerlens.jobs.compaction import compact_offers
 from offerlens.operators.cleaning import clean_offers, with_day
-from offerlens.plans import collection, files, inputs, live, preparation
+from offerlens.plans import collection, files, inputs, live, premiums, preparation
 from offerlens.sources.stored_table import StoredTable
 from offerlens.streaming.collector import COLLECTED_OFFERS, LAYOUT
 from tests.compare import assert_matches_sql, assert_same_rows, physical_plan, stored_files
@@ -83,3 +83,12 @@ def test_an_export_drops_copies_and_orders_lines_in_one_shuffle(
     ids = [int(line.split(",")[1]) for part in parts for line in part.read_text().splitlines()[1:]]
     day = with_day(offers).where("side = 'ask' AND day = DATE '2024-01-01'").distinct()
     assert len(parts) > 1 and ids == [row.id for row in day.orderBy("seq").collect()]
+
+
+def test_matching_by_id_cleans_in_bounded_tasks(spark, busy_dir):
+    result = premiums.match_by_offer_id(spark, busy_dir)
+    *above_scans, _ = physical_plan(result).split("FileScan")
+    assert len(above_scans) == 2
+    for plan in above_scans:
+        assert_dealt_before_held(plan)
+    assert assert_matches_sql(result, premiums.MATCH_BY_OFFER_ID_SQL, busy_dir) > 0
