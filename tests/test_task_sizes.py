@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from offerlens.jobs import publish
 from offerlens.jobs.compaction import compact_offers
 from offerlens.operators.cleaning import clean_offers, with_day
-from offerlens.plans import collection, files, inputs, live, premiums, preparation
+from offerlens.plans import collection, files, inputs, live, premiums, preparation, tracking
 from offerlens.sources.stored_table import StoredTable
 from offerlens.streaming.collector import COLLECTED_OFFERS, LAYOUT
 from tests.compare import assert_matches_sql, assert_same_rows, physical_plan, stored_files
@@ -92,3 +92,9 @@ def test_matching_by_id_cleans_in_bounded_tasks(spark, busy_dir):
     for plan in above_scans:
         assert_dealt_before_held(plan)
     assert assert_matches_sql(result, premiums.MATCH_BY_OFFER_ID_SQL, busy_dir) > 0
+
+
+def test_candles_are_cleaned_in_bounded_tasks(spark, busy_dir):
+    result = tracking.hourly_price_candles(spark, busy_dir)
+    assert_dealt_before_held(physical_plan(result))
+    assert assert_matches_sql(result, tracking.HOURLY_PRICE_CANDLES_SQL, busy_dir) > 0
