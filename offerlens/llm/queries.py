@@ -38,13 +38,17 @@ def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def removed_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of each text without the 400-byte strings that occur more than once."""
+    """What is left of each text without the 400-byte strings that occur more than once.
+
+    The digest is of the exact bytes. In ``kept_text``, the remains of a cut character are U+FFFD.
+    """
     return remove_repeats(read_documents(spark, data_dir)).select(
         "doc_id",
         F.octet_length(text_or_empty()).cast("long").alias("n_bytes"),
         "n_removed",
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept_bytes").cast("string")).alias("kept_text"),
     )
 
 

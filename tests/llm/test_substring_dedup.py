@@ -111,11 +111,20 @@ def test_an_empty_table(spark):
     assert records(remove_repeats(documents(spark, []))) == []
 
 
+def test_the_query_returns_what_is_left_as_valid_text(spark, tmp_path):
+    passage = prose(1, 200).encode("ascii", "ignore").decode()[:400]
+    # The two accented letters share their first byte, so the repeat ends inside them.
+    rows = [(1, f"<{passage}ä>"), (2, f"({passage}ö)"), (3, passage[:399]), (4, None)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    result = queries.removed_repeats(spark, str(tmp_path)).select("doc_id", "kept_text")
+    assert_same_rows(result, [(1, "<\ufffd>"), (2, "(\ufffd)"), (3, passage[:399]), (4, "")])
+
+
 def test_the_query_on_the_sample(spark, sample_dir, sample_sql):
     docs = sample_sql("SELECT doc_id, text FROM documents").to_pydict()
     expected = [
-        (n, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        (n, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), kept_text)
         for n, text, (spans, kept) in zip(*docs.values(), brute_force(docs["text"], 400))
-        for size in [len(text.encode())]
+        for size, kept_text in [(len(text.encode()), kept.decode(errors="replace"))]
     ]
     assert_same_rows(queries.removed_repeats(spark, sample_dir), expected)
