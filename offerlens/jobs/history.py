@@ -26,7 +26,7 @@ LAST_ARRIVAL = 2**63 - 1
 
 
 def _history_rows(offers: DataFrame) -> DataFrame:
-    return with_day(clean_offers(offers, whole_rows=True)).selectExpr(
+    return with_day(clean_offers(offers, whole_rows=True, in_order=True)).selectExpr(
         "*", "'history' AS source", "string(NULL) AS file_path", "bigint(NULL) AS line_no"
     )
 
@@ -36,6 +36,10 @@ def _file_rows(offers: DataFrame) -> DataFrame:
     return firsts.withColumns({"source": F.lit("file"), "seq": F.lit(LAST_ARRIVAL)})
 
 
+def _arrived_earlier(new: Column, stored: Column) -> Column:
+    return new.seq < stored.seq
+
+
 def _is_earlier_or_corrected(new: Column, stored: Column) -> Column:
     new_place, stored_place = (F.struct(row.file_path, row.line_no) for row in (new, stored))
     return (stored.source == "file") & (new_place <= stored_place) & differs(new, stored)
@@ -53,12 +57,12 @@ class CleanHistory:
 
     def rebuild(self, offers: DataFrame) -> None:
         """Clean ``offers`` and replace the days that they cover."""
-        self.table.overwrite(_history_rows(offers))
+        self.table.overwrite(_history_rows(offers), rebalance=False)
 
     def merge_offers(self, offers: DataFrame) -> None:
         """Add observations. One that arrived before a stored row takes that row's place."""
         rows = _history_rows(offers)
-        self.table.upsert(rows, CLEAN_KEY, lambda new, stored: new.seq < stored.seq, time="ts")
+        self.table.upsert(rows, CLEAN_KEY, _arrived_earlier, time="ts", rebalance=False)
 
     def merge_files(self, lines: DataFrame, rules: Rules = LINE_RULES) -> None:
         """Add what daily files know beyond the history, whose own rows always stay.

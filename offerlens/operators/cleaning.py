@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from offerlens.functions.decimals import nan_to_null, round_fixed
 from offerlens.functions.times import MINUTE, floor_time, utc_day
-from offerlens.primitives.dealing import collapse_by_key
-from offerlens.schema import OFFER_FIELDS, PAIR_KEY, STANDARD_GPU_COUNTS, Field
+from offerlens.primitives.dealing import collapse_by_key, collapse_in_order
+from offerlens.schema import CLEAN_KEY, OFFER_FIELDS, PAIR_KEY, STANDARD_GPU_COUNTS, Field
 
 
 def conform_offers(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -90,12 +90,15 @@ def with_arrival_order(offers: DataFrame) -> DataFrame:
     return offers.withColumn("seq", F.struct(*order, F.xxhash64(*offers.columns)))
 
 
-def dedupe_offers(aligned: DataFrame, whole_rows: bool = False) -> DataFrame:
+def dedupe_offers(
+    aligned: DataFrame, whole_rows: bool = False, in_order: bool = False
+) -> DataFrame:
     """Keep the first arrival, the lowest ``seq``, of each listing and minute.
 
     Rows with equal ``seq`` must be copies. They are counted first, which runs a job. Columns that
     the caller does not use are never read. An aggregate per column is fastest for the few columns
     of an analysis; ask for ``whole_rows`` when most are kept, as a ranking is then twice as fast.
+    With ``in_order`` each task holds a range of side and time, ready to be stored by side and day.
     """
 
     def ranked(rows: DataFrame) -> DataFrame:
@@ -107,8 +110,9 @@ def dedupe_offers(aligned: DataFrame, whole_rows: bool = False) -> DataFrame:
         firsts = [F.expr(f"min_by(`{name}`, seq) AS `{name}`") for name in others]
         return rows.groupBy(*key).agg(F.min("seq").alias("seq"), *firsts)
 
-    key = [*PAIR_KEY, "side"]
-    return collapse_by_key(with_arrival_order(aligned), key, ranked if whole_rows else aggregated)
+    key = CLEAN_KEY if in_order else (*PAIR_KEY, "side")
+    collapse = collapse_in_order if in_order else collapse_by_key
+    return collapse(with_arrival_order(aligned), key, ranked if whole_rows else aggregated)
 
 
 def unit_price(offers: DataFrame) -> DataFrame:
@@ -117,7 +121,11 @@ def unit_price(offers: DataFrame) -> DataFrame:
 
 
 def clean_offers(
-    offers: DataFrame, counts: Sequence[int] = STANDARD_GPU_COUNTS, whole_rows: bool = False
+    offers: DataFrame,
+    counts: Sequence[int] = STANDARD_GPU_COUNTS,
+    whole_rows: bool = False,
+    in_order: bool = False,
 ) -> DataFrame:
     """Standard bundle sizes, one row per listing and minute, with ``ts`` and ``price_per_gpu``."""
-    return unit_price(dedupe_offers(align_snapshots(standard_configs(offers, counts)), whole_rows))
+    aligned = align_snapshots(standard_configs(offers, counts))
+    return unit_price(dedupe_offers(aligned, whole_rows, in_order))

@@ -34,18 +34,25 @@ def collapse_by_key(rows: DataFrame, key: Sequence[str], collapse: Collapse) ->
     return collapse(rows)
 
 
+def collapse_in_order(rows: DataFrame, key: Sequence[str], collapse: Collapse) -> DataFrame:
+    """Like ``collapse_by_key``, but each task gets a range of ``key``, which takes a sample."""
+    rows, n_rows = _thinned(rows, key, collapse)
+    return collapse(_in_ranges(rows, key, n_rows))
+
+
 def deal_in_order(rows: DataFrame, key: Sequence[str], distinct: bool = False) -> DataFrame:
     """The rows in ranges of ``key`` of a bounded size. They are counted first, which runs a job.
 
     Copies fall into the same range, so dropping them with ``distinct`` takes no second shuffle.
     """
     if distinct:
-        rows, n_rows = _thinned(rows, key, lambda copies: copies.distinct())
-    else:
-        n_rows = rows.count()
+        return collapse_in_order(rows, key, lambda copies: copies.distinct())
+    return _in_ranges(rows, key, rows.count())
+
+
+def _in_ranges(rows: DataFrame, key: Sequence[str], n_rows: int) -> DataFrame:
     n_tasks = [tasks_for(rows, n_rows)] if n_rows > ROWS_PER_TASK else []
-    dealt = rows.repartitionByRange(*n_tasks, *key)
-    return dealt.distinct() if distinct else dealt
+    return rows.repartitionByRange(*n_tasks, *key)
 
 
 def _thinned(rows: DataFrame, key: Sequence[str], collapse: Collapse) -> tuple[DataFrame, int]:

@@ -88,13 +88,12 @@ class StoredTable:
     def append(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Add ``rows``. Those that are dealt out by partition already need no ``rebalance``."""
         self.recover()
-        write = self._write if rebalance else self._write_as_dealt
-        write(rows.selectExpr(*self.columns), "append")
+        self._write(self._laid_out(rows.selectExpr(*self.columns), rebalance), "append")
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Replace the partitions in which ``rows`` belong. They must not come from this table."""
         self.recover()
-        self._write(rows.selectExpr(*self.columns), "overwrite")
+        self._write(self._laid_out(rows.selectExpr(*self.columns), rebalance), "overwrite")
 
     def rewrite(
         self, scope: Collection[Partition], change: Callable[[DataFrame], DataFrame]
@@ -173,16 +172,18 @@ class StoredTable:
         key: Sequence[str],
         supersedes: Callable[[Column, Column], Column] | None = differs,
         time: str | None = None,
+        rebalance: bool = True,
     ) -> None:
         """Add rows with a new ``key``, and replace stored rows where ``supersedes(new, stored)``.
 
         ``rows`` are unique on ``key``, and a key stays in one partition. Without ``supersedes``,
         stored rows always win. Only partitions with a replaced row are rewritten; the others are
         appended to. If the key has a ``time`` column, naming it lets Spark skip stored files.
+        ``rebalance`` is as for ``append``, and concerns the rows that go into an empty table.
         """
         self.recover()
         if not self.partitions():
-            self.append(rows)
+            self.append(rows, rebalance)
             return
 
         def replacements(old: DataFrame) -> DataFrame:
@@ -209,11 +210,11 @@ class StoredTable:
     def _folder(self, partition: Partition) -> str:
         return "/".join([self.path, *map("{}={}".format, self.partition_by, partition)])
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
+    def _laid_out(self, rows: DataFrame, rebalance: bool = True) -> DataFrame:
         # Rebalancing splits a large partition over many tasks and gives a small one a single file.
-        self._write_as_dealt(rows.hint("rebalance", *self.partition_by), mode)
+        return rows.hint("rebalance", *self.partition_by) if rebalance else rows
 
-    def _write_as_dealt(self, rows: DataFrame, mode: str) -> None:
+    def _write(self, rows: DataFrame, mode: str) -> None:
         writer = rows.write.partitionBy(*self.partition_by)
         writer.mode(mode).option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
@@ -222,7 +223,7 @@ class StoredTable:
 
     def _publish(self, staging: str) -> None:
         if folders.exists(self.spark, f"{staging}/rows"):
-            self._write(self._staged(staging), "overwrite")
+            self._write(self._laid_out(self._staged(staging)), "overwrite")
             return
         *parents, last = self.partition_by
         pattern = "/".join([*(f"{name}=*" for name in parents), "part-*"])

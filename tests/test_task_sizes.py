@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from offerlens.jobs import publish
 from offerlens.jobs.compaction import compact_offers
+from offerlens.jobs.history import CleanHistory
 from offerlens.operators.cleaning import clean_offers, with_day
 from offerlens.plans import collection, files, inputs, live, premiums, preparation, tracking
+from offerlens.primitives import dealing
 from offerlens.sources.stored_table import StoredTable
 from offerlens.streaming.collector import COLLECTED_OFFERS, LAYOUT
 from tests.compare import assert_matches_sql, assert_same_rows, physical_plan, stored_files
@@ -61,6 +64,20 @@ def test_a_large_batch_is_ranked_in_bounded_tasks(spark, busy_dir, written_plans
     assert_dealt_before_held(written_plans[0])
 
 
+@pytest.mark.parametrize("store", [CleanHistory.merge_offers, CleanHistory.rebuild])
+def test_the_history_is_written_by_the_tasks_that_rank_it(
+    spark, tmp_path, busy_dir, written_plans, store
+):
+    history, offers = CleanHistory(spark, str(tmp_path)), inputs.offers(spark, busy_dir)
+    store(history, offers)
+    (plan,) = written_plans
+    assert plan.count("Exchange") == 1
+    sizes = [pq.read_metadata(path).num_rows for path in stored_files(tmp_path)]
+    assert max(sizes) < 2 * dealing.ROWS_PER_TASK
+    expected = clean_offers(offers)
+    assert_same_rows(history.read().select(*expected.columns), expected)
+
+
 def test_a_merge_ranks_history_and_files_in_bounded_tasks(spark, busy_dir, written_plans):
     result = files.merge_files_into_history(spark, busy_dir)
     assert_matches_sql(result, files.MERGE_FILES_INTO_HISTORY_SQL, busy_dir)
