@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offerlens.primitives import dealing
 from offerlens.session import checkpoint
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -22,6 +23,31 @@ def join_on(
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def join_dealt(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], n_rows: int, how: str = "inner"
+) -> DataFrame:
+    """``join_on`` in tasks of a bounded size, for sides of about ``n_rows`` together.
+
+    Spark splits none of these tasks, so no key may be hot.
+    """
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        # Null fields of structs are equal. A null-safe join would shuffle the dealt rows again.
+        key = F.struct(*keys)
+        rows = rows.repartition(dealing.tasks_for(rows, n_rows), key)
+        return rows.withColumn("_key", key).drop(*keys)
+
+    plain = join_on(left, right, keys, how)
+    if n_rows <= dealing.ROWS_PER_TASK:
+        return plain
+    if how == "left_anti":
+        # Spark would move an anti join in front of the dealing, but leaves an outer join behind it.
+        found = right.select(*keys, F.lit(True).alias("_found"))
+        return join_dealt(left, found, keys, n_rows, "left").where("_found IS NULL").drop("_found")
+    joined = dealt(left).join(dealt(right), "_key", how).select("*", "_key.*")
+    return joined.select(*[f"`{name}`" for name in plain.columns])
+
+
 def with_totals(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join rows to an aggregate by ``key``, in a way that lets Spark split a hot key over tasks.
 

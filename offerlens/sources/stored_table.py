@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from offerlens.primitives.joins import join_on
+from offerlens.primitives.joins import join_dealt
 from offerlens.session import cached, checkpoint
 from offerlens.sources import folders
 
@@ -186,20 +186,24 @@ class StoredTable:
             self.append(rows, rebalance)
             return
 
+        def without(these: DataFrame, those: DataFrame) -> DataFrame:
+            return join_dealt(these, those.select(*key), key, n_rows, "left_anti")
+
         def replacements(old: DataFrame) -> DataFrame:
-            both = join_on(rows, old.select(*key, F.struct(*self.columns).alias("stored")), key)
+            packed = old.select(*key, F.struct(*self.columns).alias("stored"))
+            both = join_dealt(rows, packed, key, n_rows)
             return both.where(supersedes(F.struct(*self.columns), F.col("stored"))).drop("stored")
 
         def merged(old: DataFrame) -> DataFrame:
-            kept = join_on(old, replacements(old).select(*key), key, "left_anti")
-            added = join_on(rows.where(self.within(changed)), kept.select(*key), key, "left_anti")
+            kept = without(old, replacements(old))
+            added = without(rows.where(self.within(changed)), kept)
             return kept.unionByName(added.selectExpr(*self.columns))
 
         with cached(rows):
             stored = self.read_around(rows, time) if time else self.read(self.partitions_of(rows))
+            n_rows = rows.count() + stored.count()
             changed = self.partitions_of(replacements(stored)) if supersedes else set()
-            elsewhere = rows.where(~self.within(changed))
-            self.append(join_on(elsewhere, stored.select(*key), key, "left_anti"))
+            self.append(without(rows.where(~self.within(changed)), stored))
             if changed:
                 self.rewrite(changed, merged)
 

@@ -13,7 +13,7 @@ from offerlens.jobs.compaction import compact_offers
 from offerlens.jobs.history import CleanHistory
 from offerlens.operators.cleaning import clean_offers, with_day
 from offerlens.plans import collection, files, inputs, live, premiums, preparation, tracking
-from offerlens.primitives import dealing
+from offerlens.primitives import dealing, joins
 from offerlens.sources.stored_table import StoredTable
 from offerlens.streaming.collector import COLLECTED_OFFERS, LAYOUT
 from tests.compare import assert_matches_sql, assert_same_rows, physical_plan, stored_files
@@ -29,6 +29,13 @@ def assert_dealt_before_held(plan: str) -> None:
     assert int(re.search(r"(\d+)\), REPARTITION_BY_NUM", first_stage)[1]) >= 21
 
 
+def assert_joined_as_dealt(plan: str, n_rows: int) -> None:
+    """Both sides reach the join in tasks for ``n_rows``, and are not shuffled again."""
+    assert "SortMergeJoin" in plan and "ENSURE_REQUIREMENTS" not in plan
+    n_tasks = re.search(r"(\d+)\), REPARTITION_BY_NUM", plan.partition("SortMergeJoin")[2])[1]
+    assert int(n_tasks) * dealing.ROWS_PER_TASK >= n_rows
+
+
 @pytest.mark.parametrize(("rows_per_file", "n_files"), [(1000, 1), (200, 3)])
 def test_compaction_shuffles_only_days_of_several_files(
     spark, tmp_path, busy_dir, written_plans, rows_per_file, n_files
@@ -86,6 +93,34 @@ def test_a_merge_ranks_history_and_files_in_bounded_tasks(spark, busy_dir, writt
     assert "REPARTITION_BY_NUM" in from_files and "1, Partial" not in from_files
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_a_dealt_join_matches_null_and_repeated_keys(spark, how):
+    left = spark.range(90).selectExpr("id AS l", "nullif(id % 7, 1) AS a", "nullif(id % 3, 1) AS b")
+    right = spark.range(40).selectExpr("nullif(id % 2, 1) AS b", "nullif(id % 5, 1) AS a", "id")
+    dealt = joins.join_dealt(left, right, ["a", "b"], 130, how)
+    plain = joins.join_on(left, right, ["a", "b"], how)
+    assert dealt.dtypes == plain.dtypes
+    assert_same_rows(dealt, plain)
+
+
+def test_an_upsert_meets_the_stored_rows_in_bounded_tasks(
+    spark, tmp_path, configure, written_plans
+):
+    def rows(n_rows: int, value: str):
+        return spark.range(n_rows).selectExpr("id % 2 AS part", "nullif(id, 4) AS k", f"{value} v")
+
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.shuffle.partitions", 200)
+    table = StoredTable(spark, str(tmp_path), "part bigint, k bigint, v int", ["part"])
+    table.append(rows(1000, "0"))
+    update = rows(1500, "int(id % 4 = 0)")
+    table.upsert(update, ["part", "k"])
+    _, appended, rewritten, _ = written_plans
+    assert_joined_as_dealt(appended, 2500)
+    assert_joined_as_dealt(rewritten, 2500)
+    assert_same_rows(table.read(), update)
+
+
 def test_an_export_drops_copies_and_orders_lines_in_one_shuffle(
     spark, tmp_path, busy_dir, written_plans
 ):
