@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlens.operators.cleaning import with_arrival_order
-from offerlens.primitives.joins import broadcast_if_small, join_on
+from offerlens.primitives.dealing import collapse_by_key
+from offerlens.primitives.joins import broadcast_if_small, join_dealt, join_on
 from offerlens.schema import ASK, BID, CLEAN_KEY, PAIR_KEY, SIDES
+from offerlens.session import cached
 
 NEAREST_BID_MILLIS = 60_000
 LISTINGS_PER_TILE = 256
@@ -44,13 +46,28 @@ def matched_pairs(aligned: DataFrame) -> DataFrame:
     return spread(match_by_listing(aligned))
 
 
+def _frequent_ids(clean: DataFrame) -> tuple[DataFrame, int]:
+    """The lanes per side of each minute's ids that need several tiles, and the number of rows."""
+
+    def totalled(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("ts", "id").agg(*[F.sum(side).alias(side) for side in SIDES])
+
+    ones = [f"bigint(side <=> '{side}') AS {side}" for side in SIDES]
+    lanes = [
+        f"int(greatest(ceil({side} / {LISTINGS_PER_TILE}), 1)) AS {side}_lanes" for side in SIDES
+    ]
+    with cached(clean.selectExpr("ts", "id", *ones)) as ids:
+        tiles = collapse_by_key(ids, ["ts", "id"], totalled).selectExpr("ts", "id", *lanes)
+        return broadcast_if_small(tiles.where("ask_lanes > 1 OR bid_lanes > 1")), ids.count()
+
+
 def match_by_offer_id(
     clean: DataFrame, suffixes: tuple[str, str] = ("_ondemand", "_spot")
 ) -> DataFrame:
     """Join the sides on minute and offer id, with null ids equal.
 
     This misses listings whose id differs between the sides, and an id that several listings share
-    joins each to each. Ids are counted first, which runs a job, and the product of a frequent one
+    joins each to each. Ids are counted first, which runs jobs, and the product of a frequent one
     is cut into a grid of tiles: each ask goes to one row of tiles, and each bid to one column.
     """
 
@@ -61,13 +78,9 @@ def match_by_offer_id(
 
     keys = ["ts", "id", "tile_row", "tile_column"]
     others = [name for name in clean.columns if name not in (*keys, "side")]
-    counts = [
-        F.expr(f"int(ceil(count_if(side = '{side}') / {LISTINGS_PER_TILE})) AS {side}_lanes")
-        for side in SIDES
-    ]
-    frequent = clean.groupBy("ts", "id").agg(*counts).where("bigint(ask_lanes) * bid_lanes > 1")
+    frequent, n_rows = _frequent_ids(clean)
     salted = (
-        join_on(clean, broadcast_if_small(frequent), ["ts", "id"], "left")
+        join_on(clean, frequent, ["ts", "id"], "left")
         .withColumn("tile_row", F.explode(lanes(ASK)))
         .withColumn("tile_column", F.explode(lanes(BID)))
     )
@@ -77,7 +90,7 @@ def match_by_offer_id(
         )
         for side, suffix in zip(SIDES, suffixes)
     )
-    return join_on(asks, bids, keys).drop("tile_row", "tile_column")
+    return join_dealt(asks, bids, keys, n_rows).drop("tile_row", "tile_column")
 
 
 def match_coverage_series(aligned: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from offerlens.jobs import publish
 from offerlens.jobs.compaction import compact_offers
 from offerlens.jobs.history import CleanHistory
 from offerlens.operators.cleaning import clean_offers, with_day
+from offerlens.operators.matching import match_by_offer_id
 from offerlens.plans import collection, files, inputs, live, premiums, preparation, tracking
 from offerlens.primitives import dealing, joins
 from offerlens.sources.stored_table import StoredTable
@@ -146,6 +147,28 @@ def test_matching_by_id_cleans_in_bounded_tasks(spark, busy_dir):
     assert assert_matches_sql(result, premiums.MATCH_BY_OFFER_ID_SQL, busy_dir) > 0
 
 
+def test_matching_by_id_counts_and_joins_in_bounded_tasks(spark, busy_dir, configure, monkeypatch):
+    def recorded(rows):
+        counts.append(physical_plan(rows))
+        return checkpoint(rows)
+
+    counts, checkpoint = [], joins.checkpoint
+    monkeypatch.setattr(joins, "checkpoint", recorded)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    result = premiums.match_by_offer_id(spark, busy_dir)
+    assert "ENSURE_REQUIREMENTS" not in counts[0]
+    assert_joined_as_dealt(physical_plan(result), 2000)
+    assert assert_matches_sql(result, premiums.MATCH_BY_OFFER_ID_SQL, busy_dir) > 0
+
+
+def test_an_id_that_is_frequent_on_one_side_joins_each_to_each(spark):
+    asks = [offer("ask", minute, n, 0.5, id=None) for minute in (0, 5) for n in range(600)]
+    bids = [offer("bid", 5, n, 0.2, id=None) for n in range(2)]
+    matched = match_by_offer_id(clean_offers(offers_frame(spark, asks + bids)))
+    expected = [(ask, bid) for ask in range(600) for bid in range(2)]
+    assert_same_rows(matched.select("machine_id_ondemand", "machine_id_spot"), expected)
+
+
 def test_candles_are_cleaned_in_bounded_tasks(spark, busy_dir):
     result = tracking.hourly_price_candles(spark, busy_dir)
     assert_dealt_before_held(physical_plan(result))
