@@ -157,13 +157,19 @@ def is_continuation(data: np.ndarray) -> np.ndarray:
     return data & 0xC0 == 0x80
 
 
-def split_words(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The runs of bytes between white space, and the offsets of each text's words among them."""
-    inside = ~is_space(data)
-    continues = np.zeros(len(data) + 1, bool)
+def word_bounds(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts and ends, given which bytes are ``inside`` one."""
+    continues = np.zeros(len(inside) + 1, bool)
     continues[1:-1] = inside[1:] & inside[:-1]
     continues[offsets] = False
     starts = np.flatnonzero(inside & ~continues[:-1])
     ends = np.flatnonzero(inside & ~continues[1:]) + 1
+    return starts, ends
+
+
+def split_words(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The runs of bytes between white space, and the offsets of each text's words among them."""
+    inside = ~is_space(data)
+    starts, ends = word_bounds(inside, offsets)
     words = pack(data[inside], offsets_of(ends - starts))
     return words.dictionary_encode(), np.searchsorted(starts, offsets)

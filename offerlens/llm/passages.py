@@ -4,6 +4,8 @@ A window is a string of that length. Its anchor is the lowest hash among its sub
 thirds its length (Schleimer, Wilkerson and Aiken, "Winnowing", 2003). Equal windows have equal
 anchors, and neighbouring windows mostly share theirs, so a few anchors stand for all windows. A
 window whose anchor occurs only once in the corpus is certainly unique; the others form passages.
+
+Strings are made of symbols, either ``BYTE`` or ``WORD``, and all lengths and positions count those.
 """
 
 from __future__ import annotations
@@ -25,12 +27,23 @@ POSITION_MASK = np.uint64(MAX_WINDOW_BYTES + WINDOWS_PER_STEP - 1)
 HASH_BASE = 0x9E3779B97F4A7C15
 SEGMENT_BYTES_PER_BATCH = 1 << 20
 
+BYTE = np.dtype(np.uint8)
+WORD = np.dtype(np.uint64)
+
 # A segment is a run of windows with one anchor, which occurs ``weight`` times in the segment and
 # ``total`` times in the corpus.
 SEGMENT = np.dtype([("n_windows", "<i8"), ("anchor", "<i8"), ("weight", "<i8"), ("total", "<i8")])
 
 
-def candidate_passages(docs: DataFrame, window: int, store: Store) -> DataFrame:
+def read_symbols(texts: pa.Array, symbol: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """Values and offsets of the texts' bytes, or of the 64-bit hashes of their words."""
+    if symbol == BYTE:
+        return arrays.unpack(texts)
+    words, offsets = arrays.split_words(*arrays.unpack(texts))
+    return arrays.hash_rows(words.dictionary)[words.indices.to_numpy()], offsets
+
+
+def candidate_passages(docs: DataFrame, window: int, symbol: np.dtype, store: Store) -> DataFrame:
     """A row per passage: the ``key`` of its document, its ``start`` there, and its ``data``.
 
     ``segments`` is its packed array of ``SEGMENT``. ``home`` is its commonest anchor, which related
@@ -39,7 +52,7 @@ def candidate_passages(docs: DataFrame, window: int, store: Store) -> DataFrame:
     """
 
     def find_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        anchoring = Anchoring(window)
+        anchoring = Anchoring(window, symbol)
         found = (
             segments
             for batch in batches
@@ -51,7 +64,7 @@ def candidate_passages(docs: DataFrame, window: int, store: Store) -> DataFrame:
     def cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in arrays.text_slices(batch["text"], 4 * arrays.SLICE_BYTES):
-                yield _passages(batch[part], window)
+                yield _passages(batch[part], window, symbol)
 
     texts = docs.select(document_key().alias("key"), "text").where(F.octet_length("text") >= window)
     schema = "key binary, start long, n_windows long, anchor long, weight long"
@@ -69,8 +82,8 @@ def candidate_passages(docs: DataFrame, window: int, store: Store) -> DataFrame:
 class Anchoring:
     """Finds the anchors of windows of one length, with a polynomial rolling hash."""
 
-    def __init__(self, window: int):
-        self._window, self._choices = window, max(1, window // 3)
+    def __init__(self, window: int, symbol: np.dtype):
+        self._window, self._symbol, self._choices = window, symbol, max(1, window // 3)
         size = WINDOWS_PER_STEP + window
         self._powers = np.full(size, HASH_BASE, np.uint64).cumprod()
         self._inverses = np.full(size, pow(HASH_BASE, -1, 2**64), np.uint64).cumprod() * HASH_BASE
@@ -78,7 +91,7 @@ class Anchoring:
 
     def segments(self, docs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         """The segments that together hold every window of these documents."""
-        data, offsets = arrays.unpack(docs["text"])
+        data, offsets = read_symbols(docs["text"], self._symbol)
         edges = np.concatenate([offsets, offsets - self._window + 1])
         for at in range(0, len(data) - self._window + 1, WINDOWS_PER_STEP):
             hashes, lowest = self._lowest(data[at : at + WINDOWS_PER_STEP + self._window - 1])
@@ -117,9 +130,9 @@ class Anchoring:
         return hashes, lowest
 
 
-def _passages(docs: pa.RecordBatch, window: int) -> pa.RecordBatch:
-    """Join each document's adjacent segments, and cut their bytes out of its text."""
-    data, offsets = arrays.unpack(docs["text"])
+def _passages(docs: pa.RecordBatch, window: int, symbol: np.dtype) -> pa.RecordBatch:
+    """Join each document's adjacent segments, and cut their symbols out of its text."""
+    data, offsets = read_symbols(docs["text"], symbol)
     listed, list_offsets = arrays.from_lists(docs["segments"])
     doc, start = arrays.owners(np.diff(list_offsets)), listed.field("start").to_numpy()
     segments = np.rec.fromarrays([listed.field(name).to_numpy() for name in SEGMENT.names], SEGMENT)

@@ -16,7 +16,7 @@ from offerlens.llm.licenses import scan_licenses
 from offerlens.llm.line_dedup import dedupe_lines
 from offerlens.llm.packing import pack_mixture
 from offerlens.llm.quality import assess_quality, train_quality_model
-from offerlens.llm.substring_dedup import remove_repeats
+from offerlens.llm.substring_dedup import MIN_PASSAGE_WORDS, remove_repeats
 from offerlens.llm.tokenizing import load_encoder, tokenizer_file
 from offerlens.session import scratch_folder
 
@@ -41,14 +41,19 @@ def removed_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each text without the 400-byte strings that occur more than once.
 
     The digest is of the exact bytes. In ``kept_text``, the remains of a cut character are U+FFFD.
+
+    A repeated passage of over 50 words can be shorter than 400 bytes, and then stays in both.
+    ``clean_text`` lacks all such passages as well, and ``n_passage_bytes`` counts their bytes.
     """
-    return remove_repeats(read_documents(spark, data_dir)).select(
+    return remove_repeats(read_documents(spark, data_dir), min_words=MIN_PASSAGE_WORDS).select(
         "doc_id",
         F.octet_length(text_or_empty()).cast("long").alias("n_bytes"),
         "n_removed",
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
         F.make_valid_utf8(F.col("kept_bytes").cast("string")).alias("kept_text"),
+        "n_passage_bytes",
+        "clean_text",
     )
 
 

@@ -40,9 +40,14 @@ RUNS = pa.schema(
 
 
 def repeated_spans(
-    passages: DataFrame, window: int, store: Store, shard_bytes: int, max_anchor_total: int
+    passages: DataFrame,
+    window: int,
+    symbol: np.dtype,
+    store: Store,
+    shard_bytes: int,
+    max_anchor_total: int,
 ) -> DataFrame:
-    """Spans of bytes (``passage``, ``start``, ``stop``) that repeated windows cover.
+    """Spans of symbols (``passage``, ``start``, ``stop``) that repeated windows cover.
 
     ``passages`` are distinct candidate passages, with a number ``passage``, their ``size`` and how
     many ``copies`` the corpus has. The spans may overlap.
@@ -50,14 +55,14 @@ def repeated_spans(
     total = passages.agg(F.sum(F.col("size") - window + 1)).first()[0] or 0
     n_parts = {
         width: group_count(passages.sparkSession, total * (width + 64), KEY_BYTES_PER_PART)
-        for width in (window, DIGEST_BYTES)
+        for width in (window * symbol.itemsize, DIGEST_BYTES)
     }
     both = pa.unify_schemas([SPANS, RUNS])
 
     def sort_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in arrays.slices(batch["size"].to_numpy(), shard_bytes):
-                findings = Shard(batch[part], window).findings(n_parts, max_anchor_total)
+            for part in arrays.slices(batch["size"].to_numpy() * symbol.itemsize, shard_bytes):
+                findings = Shard(batch[part], window, symbol).findings(n_parts, max_anchor_total)
                 yield from pa.concat_tables(findings, promote_options="default").to_batches()
 
     def merge(runs: pa.Table) -> pa.Table:
@@ -78,9 +83,9 @@ def repeated_spans(
 class Shard:
     """The windows of some passages, in suffix order, and which of them are equal."""
 
-    def __init__(self, passages: pa.RecordBatch, window: int):
+    def __init__(self, passages: pa.RecordBatch, window: int, symbol: np.dtype):
         self._window, self._passage_ids = window, passages["passage"].to_numpy()
-        self._data, self._offsets = arrays.unpack(passages["data"])
+        self._data, self._offsets = arrays.unpack(passages["data"], symbol)
         self._segments, segment_offsets = arrays.unpack(passages["segments"], SEGMENT)
         self._passage_of = arrays.owners(np.diff(segment_offsets))
         self._copies = passages["copies"].to_numpy()[self._passage_of]
@@ -109,7 +114,7 @@ class Shard:
         is_hot = self._segments["total"][self._segment_at[unsettled]] > max_anchor_total
         return [
             _spans(*self._locate(np.flatnonzero(self._is_repeated)), self._window),
-            self._suffix_runs(unsettled[~is_hot], n_parts[self._window]),
+            self._suffix_runs(unsettled[~is_hot], n_parts[self._window * self._data.itemsize]),
             self._digest_runs(unsettled[is_hot], n_parts[DIGEST_BYTES]),
         ]
 
@@ -125,11 +130,11 @@ class Shard:
         sent = sent[np.argsort(part_of[sent])]
         sizes = self._segments["n_windows"][sent] + self._window - 1
         data, offsets = arrays.unpack(arrays.excerpts(self._data, self._first[sent], sizes))
-        shift = np.zeros(len(part_of), np.int64)
-        shift[sent] = offsets[:-1] - self._first[sent]
+        shift, step = np.zeros(len(part_of), np.int64), self._data.itemsize
+        shift[sent] = offsets[:-1] - step * self._first[sent]
         data_offsets = offsets[np.append(arrays.runs(part_of[sent])[0], len(sent))]
-        at = windows + shift[segment]
-        return self._runs(windows, part_of[segment], self._window, data, data_offsets, at)
+        at = step * windows + shift[segment]
+        return self._runs(windows, part_of[segment], step * self._window, data, data_offsets, at)
 
     def _digest_runs(self, windows: np.ndarray, n_parts: int) -> pa.Table:
         view = memoryview(self._data)
@@ -176,6 +181,6 @@ def _merge_runs(runs: pa.Table, window: int) -> pa.Table:
 
 
 def _spans(passage: np.ndarray, start: np.ndarray, window: int) -> pa.Table:
-    """The bytes that each run of consecutive windows covers."""
+    """The symbols that each run of consecutive windows covers."""
     first, count = arrays.runs(passage, start - np.arange(len(start)))
     return pa.table([passage[first], start[first], start[first] + count + window - 1], schema=SPANS)

@@ -15,13 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.llm import arrays, frames
-from offerlens.llm.passages import MAX_WINDOW_BYTES, candidate_passages
+from offerlens.llm.passages import BYTE, MAX_WINDOW_BYTES, WORD, candidate_passages
 from offerlens.llm.shards import MAX_ANCHOR_TOTAL, SHARD_BYTES, repeated_spans
 
 MIN_REPEAT_BYTES = 400
+MIN_PASSAGE_WORDS = 51
 # Near copies compress so well that a small partition can unpack into a very large Arrow batch.
 BATCH_BYTES = "4m"
-CUT = "struct<removed: array<struct<start: long, stop: long>>, n_removed: long, kept_bytes: binary>"
+CUT = "removed: array<struct<start: long, stop: long>>, n_removed: long, kept_bytes: binary"
+PASSAGE_CUT = f"{CUT}, n_passage_bytes: long, clean_text: string"
 
 
 def remove_repeats(
@@ -30,6 +32,7 @@ def remove_repeats(
     whole_characters: bool = False,
     shard_bytes: int = SHARD_BYTES,
     max_anchor_total: int = MAX_ANCHOR_TOTAL,
+    min_words: int | None = None,
 ) -> DataFrame:
     """Add or replace ``removed`` (maximal spans of bytes), ``n_removed`` and ``kept_bytes``.
 
@@ -39,30 +42,60 @@ def remove_repeats(
     ``whole_characters`` a character goes if any of its bytes does, and ``kept_bytes`` is valid
     UTF-8. A null text is empty, and ids may be null or repeated.
 
+    Many short words can take fewer than ``min_bytes``. With ``min_words``, the input is also
+    searched for passages of that many words that start anywhere else, whatever white space lies
+    between the words. That leaves the three columns as they are and adds ``n_passage_bytes``, the
+    bytes in such passages, and ``clean_text``, the characters that neither kind of repeat touches.
+
     ``shard_bytes`` and ``max_anchor_total`` bound the work of a task and do not affect the result.
     """
     if not 1 <= min_bytes <= MAX_WINDOW_BYTES:
         raise ValueError(f"min_bytes must be between 1 and {MAX_WINDOW_BYTES}.")
+    if min_words is not None and not 1 <= min_words <= MAX_WINDOW_BYTES:
+        raise ValueError(f"min_words must be between 1 and {MAX_WINDOW_BYTES}.")
 
-    @F.arrow_udf(CUT)
+    @F.arrow_udf(f"struct<{CUT}>")
     def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, spans in batches:
             for part in arrays.text_slices(texts, 4 * arrays.SLICE_BYTES):
                 yield cut_spans(texts[part], spans[part], whole_characters)
 
+    @F.arrow_udf(f"struct<{PASSAGE_CUT}>")
+    def cut_both(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, spans, words in batches:
+            for part in arrays.text_slices(texts, 4 * arrays.SLICE_BYTES):
+                yield cut_spans_and_words(texts[part], spans[part], words[part], whole_characters)
+
+    by_bytes = _find_repeats(docs, min_bytes, BYTE, shard_bytes, max_anchor_total)
+    if min_words is None:
+        return frames.with_findings(docs, by_bytes, lambda spans: cut("text", spans))
+    by_words = _find_repeats(docs, min_words, WORD, shard_bytes, max_anchor_total)
+    both = by_bytes.join(by_words.toDF("key", "words"), "key", "full")
+    return frames.with_findings(
+        docs,
+        both.select("key", F.struct("spans", "words")),
+        lambda found: cut_both("text", found["spans"], found["words"]),
+    )
+
+
+def _find_repeats(
+    docs: DataFrame, window: int, symbol: np.dtype, shard_bytes: int, max_anchor_total: int
+) -> DataFrame:
+    """The ``key`` of each document with a repeated window, and the ``spans`` of symbols covered."""
     with (
         frames.setting(docs.sparkSession, frames.BATCH_BYTES_SETTING, BATCH_BYTES),
         frames.workspace(docs.sparkSession) as store,
     ):
-        found = candidate_passages(docs, min_bytes, store)
+        found = candidate_passages(docs, window, symbol, store)
         found = store(found.withColumn("digest", frames.digest(F.concat("segments", "data"))))
         content = ("data", "segments", "home", "home_total")
+        size = (F.length("data") / symbol.itemsize).cast("int")
         distinct = store(
             found.groupBy("digest")
             .agg(F.count("*").alias("copies"), *[F.first(name).alias(name) for name in content])
-            .withColumns({"passage": F.monotonically_increasing_id(), "size": F.length("data")})
+            .withColumns({"passage": F.monotonically_increasing_id(), "size": size})
         )
-        spans = repeated_spans(distinct, min_bytes, store, shard_bytes, max_anchor_total)
+        spans = repeated_spans(distinct, window, symbol, store, shard_bytes, max_anchor_total)
         by_digest = (
             spans.groupBy("passage")
             .agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
@@ -76,8 +109,39 @@ def remove_repeats(
             .groupBy("key")
             .agg(F.collect_set("span").alias("spans"))
         )
-        by_document = frames.stored(by_document, "repeats")
-    return frames.with_findings(docs, by_document, lambda spans: cut("text", spans))
+        return frames.stored(by_document, "repeats")
+
+
+def cut_spans_and_words(
+    texts: pa.Array, spans: pa.Array, word_spans: pa.Array, whole_characters: bool
+) -> pa.StructArray:
+    """``cut_spans``, followed by the bytes in the spans of words and the text without either."""
+    passages = _in_bytes(texts, word_spans)
+    clean = cut_spans(texts, _joined(spans, passages), True).field("kept_bytes")
+    return (
+        pa.RecordBatch.from_struct_array(cut_spans(texts, spans, whole_characters))
+        .append_column("n_passage_bytes", cut_spans(texts, passages, False).field("n_removed"))
+        .append_column("clean_text", clean.view(pa.string()))
+        .to_struct_array()
+    )
+
+
+def _in_bytes(texts: pa.Array, word_spans: pa.Array) -> pa.Array:
+    """Each span of words as the bytes from the start of its first word to the end of its last."""
+    data, offsets = arrays.unpack(texts)
+    starts, ends = arrays.word_bounds(~arrays.is_space(data), offsets)
+    listed, list_offsets = arrays.from_lists(word_spans)
+    origin = offsets[arrays.owners(np.diff(list_offsets))]
+    first, stop = (np.searchsorted(starts, origin) + at.to_numpy() for at in listed.flatten())
+    spans = pa.record_batch({"start": starts[first] - origin, "stop": ends[stop - 1] - origin})
+    return arrays.to_lists(spans.to_struct_array(), list_offsets)
+
+
+def _joined(*columns: pa.Array) -> pa.Array:
+    """Each row's lists as one."""
+    values, offsets = zip(*map(arrays.from_lists, columns))
+    row = np.concatenate([arrays.owners(np.diff(each)) for each in offsets])
+    return arrays.to_lists(pa.concat_arrays(values).take(np.argsort(row)), sum(offsets))
 
 
 def cut_spans(texts: pa.Array, spans: pa.Array, whole_characters: bool) -> pa.StructArray:

@@ -1,4 +1,7 @@
-"""Suffix arrays of one shard of bytes, their common prefixes, and the merging of several."""
+"""Suffix arrays of one shard of symbols, their common prefixes, and the merging of several.
+
+Symbols are bytes or wider unsigned integers, which sort in the order of their bytes in memory.
+"""
 
 from __future__ import annotations
 
@@ -16,7 +19,7 @@ STEPS_PER_LANE = 64
 
 
 def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
-    """The starts of all suffixes, in the order of their first ``depth`` bytes at least.
+    """The starts of all suffixes, in the order of their first ``depth`` symbols at least.
 
     Prefix doubling after Larsson and Sadakane, "Faster Suffix Sorting" (2007): a suffix's rank is
     where its group begins, and each pass sorts only the groups that still have several members, by
@@ -24,13 +27,10 @@ def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
     """
     size = len(data)
     if size > MAX_SHARD_BYTES:
-        raise ValueError(f"A shard holds at most {MAX_SHARD_BYTES} bytes.")
-    symbols, keys = np.pad(data.astype(np.int16) + 1, (0, FIRST_DEPTH)), np.zeros(size, np.int64)
-    for shift in range(FIRST_DEPTH):
-        keys <<= 9
-        keys |= symbols[shift : shift + size]
+        raise ValueError(f"A shard holds at most {MAX_SHARD_BYTES} symbols.")
+    keys, sorted_depth = _first_keys(data)
     order = suffixes = np.argsort(keys)
-    keys, unsorted, sorted_depth = keys[order], np.arange(size, dtype=np.int32), FIRST_DEPTH
+    keys, unsorted = keys[order], np.arange(size, dtype=np.int32)
     # Ranks count from one, so that the end of the shard, at zero, sorts before everything.
     rank = np.zeros(size + depth, np.int32)
 
@@ -52,16 +52,28 @@ def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
     return order
 
 
+def _first_keys(data: np.ndarray) -> tuple[np.ndarray, int]:
+    """Integers that order the suffixes by their first symbols, and how many symbols those are."""
+    if data.itemsize > 1:
+        return data.view(f">u{data.itemsize}"), 1
+    size = len(data)
+    symbols, keys = np.pad(data.astype(np.int16) + 1, (0, FIRST_DEPTH)), np.zeros(size, np.int64)
+    for shift in range(FIRST_DEPTH):
+        keys <<= 9
+        keys |= symbols[shift : shift + size]
+    return keys, FIRST_DEPTH
+
+
 def common_prefixes(data: np.ndarray, order: np.ndarray, depth: int) -> np.ndarray:
-    """How many bytes, up to ``depth``, each suffix in ``order`` shares with the one before it.
+    """How many symbols, up to ``depth``, each suffix in ``order`` shares with the one before it.
 
     Kasai et al. (2001): going through the text, a suffix shares with its predecessor at most one
-    byte less than the previous suffix did, so comparing resumes there. The text is cut into lanes
+    symbol less than the previous suffix did, so comparing resumes there. The text is cut into lanes
     that take these steps together, comparing eight bytes at a time.
     """
     size, padded_size = len(data), -(-len(data) // STEPS_PER_LANE) * STEPS_PER_LANE
     padded = np.pad(data, (0, padded_size - size + 8))
-    words = np.ndarray(padded_size + 1, "<u8", padded, strides=1)
+    words = np.ndarray(padded_size + 1, "<u8", padded, strides=data.itemsize)
     rank, predecessor = np.full(padded_size + 2, -1, np.int32), np.full(padded_size, size)
     rank[order], predecessor[order[1:]] = np.arange(size), order[:-1]
 
@@ -73,7 +85,7 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, depth: int) -> np.ndarr
         while len(lanes):
             known = shared[lanes]
             difference = words[position[lanes] + known] ^ words[other[lanes] + known]
-            known += np.bitwise_count(~difference & (difference - 1)) >> 3
+            known += np.bitwise_count(~difference & (difference - 1)) // (8 * data.itemsize)
             shared[lanes] = known
             lanes = lanes[(difference == 0) & (known < limit[lanes])]
         by_step[step] = shared = np.minimum(shared, limit)

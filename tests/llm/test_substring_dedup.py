@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
 from collections import Counter
 from os.path import commonprefix
 
@@ -41,6 +42,35 @@ def brute_force(texts: list[str | None], window: int) -> list[tuple[list[tuple],
     return results
 
 
+def brute_force_passages(texts: list[str | None], window: int, n_words: int) -> list[tuple]:
+    """Each text's bytes in repeated passages, and its characters outside every repeat."""
+
+    def passages(data: bytes) -> list[tuple[bytes, int, int]]:
+        words = list(re.finditer(rb"\S+", data))
+        bounds = [(first.start(), last.end()) for first, last in zip(words, words[n_words - 1 :])]
+        return [(b" ".join(data[start:stop].split()), start, stop) for start, stop in bounds]
+
+    encoded = [(text or "").encode() for text in texts]
+    counts, results = Counter(key for data in encoded for key, _, _ in passages(data)), []
+    for data, (spans, _) in zip(encoded, brute_force(texts, window)):
+        removed = np.zeros(len(data), bool)
+        for key, start, stop in passages(data):
+            if counts[key] > 1:
+                removed[start:stop] = True
+        n_passage_bytes = int(removed.sum())
+        for start, stop in spans:
+            removed[start:stop] = True
+        kept = np.frombuffer(data, np.uint8)[~removed].tobytes()
+        results.append((n_passage_bytes, kept.decode(errors="ignore")))
+    return results
+
+
+def assert_passages_as_brute_force(rows: list[dict], window: int, n_words: int) -> None:
+    assert_as_brute_force(rows, window)
+    expected = brute_force_passages([row["text"] for row in rows], window, n_words)
+    assert [(row["n_passage_bytes"], row["clean_text"]) for row in rows] == expected
+
+
 def assert_as_brute_force(rows: list[dict], window: int) -> None:
     for row, (spans, kept) in zip(rows, brute_force([row["text"] for row in rows], window)):
         assert [(span["start"], span["stop"]) for span in row["removed"]] == spans
@@ -58,6 +88,16 @@ def test_suffixes_are_sorted_to_the_depth_with_their_common_prefixes(text, depth
     assert common_prefixes(data, order, depth).tolist() == shared
 
 
+@given(st.lists(st.sampled_from([0, 1, 256, 2**64 - 1]), max_size=200), st.sampled_from([1, 3, 51]))
+def test_wide_symbols_are_sorted_by_their_bytes(symbols, depth):
+    data = np.array(symbols * 2, np.uint64)
+    order = suffix_array(data, depth)
+    prefixes = [[symbol.tobytes() for symbol in data[at : at + depth]] for at in order]
+    assert sorted(order) == list(range(len(data))) and prefixes == sorted(prefixes)
+    shared = [len(commonprefix(pair)) for pair in zip([[], *prefixes], prefixes)]
+    assert common_prefixes(data, order, depth).tolist() == shared
+
+
 @given(st.lists(st.sets(st.binary(min_size=2, max_size=2), min_size=1), min_size=1, max_size=6))
 def test_merging_finds_the_keys_of_several_runs(runs):
     keys = [key for run in runs for key in sorted(run)]
@@ -111,6 +151,45 @@ def test_an_empty_table(spark):
     assert records(remove_repeats(documents(spark, []))) == []
 
 
+@pytest.mark.parametrize("max_anchor_total", [3, 1000], ids=["digests", "suffixes"])
+def test_passages_across_tiny_shards(spark, max_anchor_total):
+    rng = random.Random(2)
+    blocks = [rng.choices(["a", "b", "é", "\0c"], k=rng.randint(1, 11)) for _ in range(25)]
+    texts = [sum(rng.choices(blocks, k=rng.randint(1, 9)), []) for _ in range(120)]
+    texts = ["".join(word + rng.choice([" ", "\n", " \t"]) for word in words) for words in texts]
+    docs = documents(spark, enumerate(texts))
+    found = records(remove_repeats(docs, 20, False, 600, max_anchor_total, min_words=12))
+    assert_passages_as_brute_force(found, 20, 12)
+    assert sum(bool(row["clean_text"].strip() and row["n_passage_bytes"]) for row in found) > 30
+
+
+@pytest.mark.parametrize(
+    "rows",
+    [[], [(1, "a b " * 40_000), (2, edited(prose(906, 25_000), 400, 1)), *ODD_ROWS]],
+    ids=["empty", "odd"],
+)
+def test_passages_in_odd_tables(spark, rows):
+    found = records(remove_repeats(documents(spark, rows), min_words=51))
+    assert len(found) == len(rows)
+    assert_passages_as_brute_force(found, 400, 51)
+
+
+def test_the_query_finds_passages_of_over_fifty_short_words(spark, tmp_path):
+    passage, fifty = " ".join(f"a{n}" for n in range(51)), " ".join(f"b{n}" for n in range(50))
+    texts = [f"one {passage} two", f"three {passage} four", f"five {fifty}", f"six {fifty}"]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    result = queries.removed_repeats(spark, str(tmp_path))
+    assert_same_rows(
+        result.select("doc_id", "n_removed", "kept_text", "n_passage_bytes", "clean_text"),
+        [
+            (0, 0, texts[0], len(passage), "one  two"),
+            (1, 0, texts[1], len(passage), "three  four"),
+            (2, 0, texts[2], 0, texts[2]),
+            (3, 0, texts[3], 0, texts[3]),
+        ],
+    )
+
+
 def test_the_query_returns_what_is_left_as_valid_text(spark, tmp_path):
     passage = prose(1, 200).encode("ascii", "ignore").decode()[:400]
     # The two accented letters share their first byte, so the repeat ends inside them.
@@ -127,4 +206,6 @@ def test_the_query_on_the_sample(spark, sample_dir, sample_sql):
         for n, text, (spans, kept) in zip(*docs.values(), brute_force(docs["text"], 400))
         for size, kept_text in [(len(text.encode()), kept.decode(errors="replace"))]
     ]
+    passages = brute_force_passages(docs["text"], 400, 51)
+    expected = [row + more for row, more in zip(expected, passages, strict=True)]
     assert_same_rows(queries.removed_repeats(spark, sample_dir), expected)
